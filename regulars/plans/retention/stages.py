@@ -1,0 +1,60 @@
+"""Stages of a run that are stored when finished and picked up again after a stop."""
+
+import hashlib
+import logging
+from collections.abc import Callable, Iterable
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from regulars.settings import Settings
+from regulars.sources import files
+from regulars.sources.outputs import Output
+from regulars.sources.tables import locate_table
+
+log = logging.getLogger(__name__)
+
+
+def fingerprint(
+    spark: SparkSession, data_dir: str, inputs: Iterable[str], settings: Settings
+) -> str:
+    """A digest that changes with the settings or any input file. Fails if an input is missing."""
+    listings = [files.describe(spark, locate_table(spark, data_dir, name)) for name in inputs]
+    return hashlib.sha256(repr((listings, settings)).encode()).hexdigest()
+
+
+class Stages:
+    """Outputs in one folder, each of which is reused if it was made under the same fingerprint."""
+
+    def __init__(self, spark: SparkSession, output_dir: str | None, fingerprint: str):
+        self._spark = spark
+        self._output_dir = output_dir
+        self._notes = {"fingerprint": fingerprint}
+
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows of a stage, built first if need be."""
+        output, finished = self._look_up(name)
+        return output.load_table() if finished else output.save_table(build(), **self._notes)
+
+    def model(self, name: str, kind: type, fit: Callable[[], Any]) -> Any:
+        """The saved model of a stage, fitted first if need be."""
+        output, finished = self._look_up(name)
+        if finished:
+            return output.load_model(kind)
+        model = fit()
+        output.save_model(model, **self._notes)
+        return model
+
+    def export(self, name: str, rows: DataFrame, check: Callable[[DataFrame], None]) -> DataFrame:
+        """The CSV export of a stage as read back, written and checked first if need be."""
+        output, finished = self._look_up(name)
+        if finished:
+            return output.load_csv(rows.schema)
+        return output.save_csv(rows, check, **self._notes)
+
+    def _look_up(self, name: str) -> tuple[Output, bool]:
+        output = Output.named(self._spark, self._output_dir, name)
+        latest = output.latest()
+        finished = latest is not None and latest.notes == self._notes
+        log.info("stage %s: %s", name, "reusing" if finished else "building")
+        return output, finished
