@@ -1,8 +1,5 @@
 """Which inputs matter to the churn models, overall and for each customer."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,6 +8,7 @@ from pyspark.sql import functions as F
 from regulars.churn.inputs import CHURNED, INPUTS
 from regulars.churn.leaves import base_log_odds, leaves_of, shapley_values
 from regulars.churn.network import NetModel
+from regulars.churn.stack import BaseModels
 from regulars.churn.trees import TreeModel
 from regulars.functions.formulas import double
 from regulars.functions.matrices import map_rows
@@ -23,10 +21,7 @@ REPEATS = 10
 
 
 def permutation_importance(
-    customers: DataFrame,
-    models: Mapping[str, TreeModel | NetModel],
-    seed: int,
-    repeats: int = REPEATS,
+    customers: DataFrame, models: BaseModels, seed: int, repeats: int = REPEATS
 ) -> DataFrame:
     """How far each model's F1 falls when one input is permuted among all the customers.
 
@@ -54,7 +49,8 @@ def permutation_importance(
         return f"aggregate(drops, 0D, (total, drop) -> total + {term}) / {repeats}"
 
     return (
-        reduce(DataFrame.unionByName, (outcomes(name, model) for name, model in models.items()))
+        outcomes("trees", models.trees)
+        .unionByName(outcomes("net", models.net))
         .groupBy("model", "feature")
         .agg(F.expr(f"sort_array(collect_list(struct(turn, {F1} AS f1))).f1 AS f1s"))
         .selectExpr(
@@ -83,9 +79,10 @@ def attributions(customers: DataFrame, model: TreeModel) -> DataFrame:
             contributions[owner] += values
         return contributions.T
 
-    scored = model.encoder.transform(model.score(customers, "predicted_prob"))
+    scored = model.score(customers.select("user_id", *INPUTS), "predicted_prob")
     parts = map_rows(by_input, vector_to_array("features")).alias("parts")
-    explained = materialise(scored.select("user_id", "predicted_prob", parts), "attributions")
+    explained = model.encoder.transform(scored).select("user_id", "predicted_prob", parts)
+    explained = materialise(explained, "attributions")
     sizes = [f"coalesce(avg(abs(parts[{at}])), 0D)" for at in range(len(INPUTS))]
     entries = ", ".join(
         f"'{name}', parts[{at}], {double(size)}"

@@ -40,8 +40,8 @@ class NetSettings:
     hidden1: int = 64
     hidden2: int = 32
     hidden3: int = 16
-    epochs: int = 12
-    learning_rate: float = 0.008
+    epochs: int = 10
+    learning_rate: float = 0.01
     dropout: float = 0.1
     threshold: float = DECISION_THRESHOLD
 

@@ -1,4 +1,4 @@
-"""Seeded random searches for model settings, judged on a validation fifth of the train users."""
+"""Seeded random searches for model settings, rated on a validation fifth of the train users."""
 
 import math
 from collections.abc import Sequence

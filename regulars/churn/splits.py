@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from regulars.operators.ranking import shuffled
 
 FOLDS = 5
+# The columns that `split_by_class` adds besides `split`.
+DRAWS = ("position", "class_size", "fold", "validates")
 
 
 def split_by_date(customers: DataFrame, cutoff: date) -> DataFrame:

@@ -43,9 +43,9 @@ _MODEL_CLASSES = {k.__name__: k for k in (GBTClassificationModel, RandomForestCl
 class BoostSettings:
     """Settings of the boosted trees. Each level of each tree costs one pass over the users."""
 
-    trees: int = 15
-    max_depth: int = 3
-    learning_rate: float = 0.2
+    trees: int = 12
+    max_depth: int = 2
+    learning_rate: float = 0.3
     min_leaf_weight: int = 10
     row_share: float = 1.0
     column_share: float = 1.0

@@ -5,20 +5,22 @@ The measures here describe cleaned, deduplicated orders. They share names with t
 are defined differently on purpose.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.customers.habits import HABITS
 from regulars.customers.profiles import DEMOGRAPHICS
 from regulars.customers.taste import PREFERENCE_TYPE
+from regulars.sources.scratch import materialise
 
 
-def order_summaries(distinct_orders: DataFrame) -> DataFrame:
-    """Per user: totals, dates and the most frequent region, ties going to the first by name.
+def order_statistics(distinct_orders: DataFrame, **extra: Column) -> DataFrame:
+    """Spend, frequency and recency per user, and any `extra` aggregates of the same orders.
 
-    The state per user is bounded by the calendar and the regions, not by their number of orders.
+    Recency counts from the latest of all these orders. The state per user is bounded by the
+    calendar, not by their number of orders.
     """
-    return distinct_orders.groupBy("user_id").agg(
+    summaries = distinct_orders.groupBy("user_id").agg(
         F.expr("count(*) AS total_order_count"),
         F.expr("min(order_date) AS first_order_date"),
         F.expr("max(order_date) AS last_order_date"),
@@ -26,12 +28,9 @@ def order_summaries(distinct_orders: DataFrame) -> DataFrame:
         F.expr("sum(if(sales_amount > 0, sales_amount, 0D)) AS total_sales_amount"),
         F.expr("count_if(sales_amount > 0) AS paid_orders"),
         F.expr("size(collect_set(order_date)) AS order_days"),
-        F.mode("region", deterministic=True).alias("region"),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-
-
-def order_statistics(summaries: DataFrame) -> DataFrame:
-    """Spend, frequency and recency per user, counted from the latest order in `summaries`."""
+    summaries = materialise(summaries, "order_summaries")
     latest = summaries.selectExpr("coalesce(max(unix_date(last_order_date)), 0)").first()[0]
     return summaries.selectExpr(
         "user_id",
@@ -50,7 +49,7 @@ def order_statistics(summaries: DataFrame) -> DataFrame:
         "order_days - 1L AS revisit_count",
         "active_days / (total_order_count + 1) AS avg_days_between_orders",
         "revisit_count / (total_order_count + 1) AS revisit_rate",
-        "region",
+        *extra,
     )
 
 
@@ -64,7 +63,7 @@ def feature_table(
 ) -> DataFrame:
     """One row per user with cleaned orders; only `known` users have demographics and a label."""
     return (
-        statistics.join(known.join(habits, "user_id"), "user_id", "left")
+        statistics.join(known.join(habits, "user_id", "left"), "user_id", "left")
         .join(user_categories.selectExpr("user_id", PREFERENCE_TYPE), "user_id", "left")
         .select(
             *statistics.drop("region").columns,

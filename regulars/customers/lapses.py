@@ -101,7 +101,7 @@ def monthly_trend(orders: DataFrame, rule: ChurnRule) -> DataFrame:
 
 
 def _changes_of_state(dated: DataFrame, rule: ChurnRule) -> DataFrame:
-    """Rows of `month_end` and `change`: a user 'joined' the repeat customers, 'left' or 'returned'."""
+    """Rows of `month_end` and `change`: a repeat customer 'joined', 'left' or 'returned'."""
     by_month = "OVER (PARTITION BY user_id ORDER BY active)"
     active_months = (
         dated.where("user_id IS NOT NULL")

@@ -1,4 +1,4 @@
-"""What users like to eat, judged by the categories of the restaurants they order from."""
+"""What users like to eat, going by the categories of the restaurants they order from."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from regulars.functions.formulas import double, squared_distance, uniform_draw
 from regulars.functions.matrices import nearest, sums_by_label

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: str, **merged: str) -> DataFrame:
-    """Per key, the row with the lowest `order`. Columns in `merged` take that aggregate instead."""
+    """Per key, the row with the lowest `order`. Columns in `merged` take that aggregate."""
     return _pick(rows, keys, order, "min", merged)
 
 
 def last_row(rows: DataFrame, keys: Sequence[str], order: str, **merged: str) -> DataFrame:
-    """Per key, the row with the highest `order`. Columns in `merged` take that aggregate instead."""
+    """Per key, the row with the highest `order`. Columns in `merged` take that aggregate."""
     return _pick(rows, keys, order, "max", merged)
 
 

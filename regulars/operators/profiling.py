@@ -4,28 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StringType
+from pyspark.sql.types import ArrayType, DateType, MapType, StringType, StructType
 
 from regulars.functions.formulas import finite
 from regulars.sources.local import local_frame
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_NULLS = "count_if({} IS NULL)"
+_CATEGORICAL = (StringType, DateType, ArrayType)
+_NESTED = (ArrayType, MapType, StructType)
+
+
+def column_listing(rows: DataFrame) -> DataFrame:
+    """A table's shape: per column its `position`, `data_type`, `is_nested` and `row_count`."""
+    columns = local_frame(
+        rows.sparkSession,
+        [
+            (at, field.name, field.dataType.simpleString(), isinstance(field.dataType, _NESTED))
+            for at, field in enumerate(rows.schema)
+        ],
+        "position int, column_name string, data_type string, is_nested boolean",
+    )
+    return columns.withColumn("row_count", rows.selectExpr("count(*)").scalar())
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per column: `row_count` and `null_count`, with NaN and infinities counted as null."""
-    return _per_column(rows, {"null_count": "count_if({} IS NULL)"})
+    return _per_column(rows, null_count=_NULLS)
 
 
 def sketched_profile(rows: DataFrame) -> DataFrame:
     """Like `null_counts`, plus a HyperLogLog `distinct_estimate`. Only sketches are shuffled."""
     # Hashing first admits every type, and the empty text, which the sketch would skip.
     sketch = f"hll_sketch_agg(xxhash64({{0}}), {_SKETCH_BITS}) FILTER (WHERE {{0}} IS NOT NULL)"
-    return _per_column(
-        rows,
-        {"null_count": "count_if({} IS NULL)", "distinct_estimate": f"hll_sketch_estimate({sketch})"},
-    )
+    return _per_column(rows, null_count=_NULLS, distinct_estimate=f"hll_sketch_estimate({sketch})")
 
 
 def distinct_counts(rows: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +49,7 @@ def distinct_counts(rows: DataFrame, identifiers: Sequence[str] = ()) -> DataFra
     is_list = {
         field.name: isinstance(field.dataType, ArrayType)
         for field in rows.schema
-        if isinstance(field.dataType, (StringType, DateType, ArrayType)) or field.name in identifiers
+        if isinstance(field.dataType, _CATEGORICAL) or field.name in identifiers
     }
     lists = [name if listed else f"array({name})" for name, listed in is_list.items()]
     texts = ", ".join(f"CAST({values} AS array<string>)" for values in lists)
@@ -56,7 +69,7 @@ def distinct_counts(rows: DataFrame, identifiers: Sequence[str] = ()) -> DataFra
     )
 
 
-def _per_column(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
+def _per_column(rows: DataFrame, **measures: str) -> DataFrame:
     """One row per column with the given aggregates, whose templates take the column's value."""
 
     def profile(name: str, kind: str) -> str:

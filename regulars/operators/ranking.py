@@ -80,8 +80,9 @@ def _accumulate(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    within_slice = {name: F.sum(F.expr(term)).over(so_far) for name, term in totals.items()}
     return (
-        sliced.withColumns({name: F.sum(F.expr(term)).over(so_far) for name, term in totals.items()})
+        sliced.withColumns(within_slice)
         .join(F.broadcast(offsets), slice_key)
         .withColumns({name: F.expr(f"{name} + _{name}") for name in totals})
         .drop("_slice", *(f"_{name}" for name in totals))

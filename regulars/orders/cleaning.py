@@ -41,9 +41,10 @@ def keep_clean(orders: DataFrame, listings: DataFrame) -> DataFrame:
     Equal to `passed(inspect(...))`, but filters both sides before they are joined.
     """
     tests = _fault_tests()
-    sound = orders.where(~(tests["missing_field"] | tests["dollar_order"] | tests["negative_amount"]))
+    faulty = tests["missing_field"] | tests["dollar_order"] | tests["negative_amount"]
+    sound = orders.where(~faulty).select(*ORDER_COLUMNS)
     usable = listings.where("complete").drop("complete")
-    joined = look_up(sound.select(*ORDER_COLUMNS), usable, "r_id", "order_no", how="inner")
+    joined = look_up(sound, usable, "r_id", "order_no", how="inner")
     return joined.select(*ORDER_COLUMNS, *usable.drop("r_id").columns)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regulars.functions.text import trim_space
 from regulars.operators.joins import look_up
+from regulars.sources.scratch import materialise
 
 # The twelve cuisine categories, and the name of each one's indicator column.
 CATEGORIES = (
@@ -37,34 +38,34 @@ FOCUS_GROUPS = {
 
 
 def classify_entries(listings: DataFrame, cuisine_categories: DataFrame) -> DataFrame:
-    """One row per comma-separated cuisine entry: `r_id`, `pos`, `token` and `category`.
+    """One row per comma-separated entry of `cuisine`, with its `pos`, `token` and `category`.
 
     A token that the map lists without a category is discarded; one that the map lacks is its own
     category. `pos` counts from 1 before anything is discarded.
     """
-    pieces = listings.selectExpr("r_id", "posexplode(split(cuisine, ',')) AS (at, piece)")
-    tokens = pieces.select(
-        "r_id", F.expr("at + 1 AS pos"), trim_space(F.lower("piece")).alias("token")
-    )
+    kept = listings.drop("cuisine").columns
+    pieces = listings.selectExpr(*kept, "posexplode(split(cuisine, ',')) AS (at, piece)")
+    tokens = pieces.withColumn("token", trim_space(F.lower("piece")))
     mapped = cuisine_categories.selectExpr("token", "category", "category IS NULL AS discarded")
     return (
         look_up(tokens, mapped, "token", spread_by="r_id")
         .where("discarded IS NOT TRUE")
-        .selectExpr("r_id", "pos", "token", "coalesce(category, token) AS category")
+        .selectExpr(*kept, "at + 1 AS pos", "token", "coalesce(category, token) AS category")
     )
 
 
-def with_entry_counts(listings: DataFrame, entries: DataFrame) -> DataFrame:
-    """The listings that keep any entry, with their `entry_count` and distinct `categories`."""
-    offers = entries.groupBy("r_id").agg(
-        F.count("*").alias("entry_count"), F.collect_set("category").alias("categories")
+def summarise_entries(entries: DataFrame) -> DataFrame:
+    """Back to one row per listing, with its `entry_count` and its distinct `categories`."""
+    listing = entries.drop("pos", "token", "category").columns
+    return entries.groupBy(*listing).agg(
+        F.expr("count(*) AS entry_count"), F.expr("collect_set(category) AS categories")
     )
-    return listings.drop("cuisine").join(offers, "r_id")
 
 
 def expand_orders(orders: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per order and cuisine entry of its restaurant."""
     kept = ("user_id", "r_id", "order_date", "sales_qty", "sales_amount", "cost")
+    entries = materialise(entries.select("r_id", "pos", "token", "category"), "cuisine_entries")
     expanded = look_up(orders.select("order_no", *kept), entries, "r_id", "order_no", how="inner")
     return expanded.select("order_no", "pos", *kept, "token", "category")
 

@@ -16,7 +16,7 @@ def enrich(orders: DataFrame, buyers: DataFrame, restaurants: DataFrame) -> Data
     wide = with_rating_features(with_spend_features(orders, cost_tertiles(orders)))
     sides = (("user", "user_id", buyers), ("restaurant", "r_id", restaurants))
     for side, key, features in sides:
-        renamed = features.withColumnsRenamed({flag: f"{flag}_by_{side}" for flag in FLAGS.values()})
+        renamed = features.withColumnsRenamed({f: f"{f}_by_{side}" for f in FLAGS.values()})
         joined = look_up(wide, materialise(renamed, f"{side}_features"), key, "order_no")
         wide = joined.select(*wide.columns, *renamed.drop(key).columns)
     return wide

@@ -70,8 +70,9 @@ def with_rating_features(rated: DataFrame) -> DataFrame:
     """Add `RATING_FEATURES` to listings or orders with `rating`, `rating_count` and `cost`."""
     scales = " ".join(f"WHEN '{label}' THEN '{scale}'" for label, scale in REVIEW_SCALES.items())
     return rated.withColumn("numeric_rating", plain_decimal("rating")).selectExpr(
-        "*",
+        *rated.columns,
         f"int(rating = '{UNRATED}') AS is_unrated",
+        "numeric_rating",
         """CASE WHEN is_unrated = 1 THEN 'unrated'
                 WHEN numeric_rating IS NULL THEN 'unknown'
                 WHEN numeric_rating < 3.5D THEN 'low'

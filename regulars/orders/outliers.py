@@ -75,7 +75,7 @@ def removal_counts(orders: DataFrame, fences: dict[str, Fence]) -> dict[str, int
 
 def fence_report(values: DataFrame, fences: dict[str, Fence]) -> DataFrame:
     """Per measure: its fence and the exact weight of all values and of those outside it."""
-    cases = " ".join(f"WHEN '{name}' THEN {_within('value', fences.get(name))}" for name in MEASURES)
+    cases = " ".join(f"WHEN '{m}' THEN {_within('value', fences.get(m))}" for m in MEASURES)
     counts = values.groupBy(F.col("series").alias("measure")).agg(
         F.expr("sum(weight) AS row_count"),
         F.expr(f"sum(if(CASE series {cases} END, 0, weight)) AS outliers"),

@@ -1,7 +1,5 @@
 """How the stages of the analysis build on each other."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.churn import inputs, splits
@@ -10,13 +8,17 @@ from regulars.churn.stack import ChurnModel
 from regulars.churn.trees import TreeModel, TreeTrainer
 from regulars.customers import features, habits, lifetime, profiles, taste
 from regulars.operators.joins import is_small
+from regulars.operators.modes import most_frequent
 from regulars.orders import cleaning, cuisines, enriched, listings, outliers, regions
+from regulars.plans.stage import stage
 from regulars.segments.model import SegmentModel, paying_users
 from regulars.session import concurrently
 from regulars.settings import DEFAULTS, Settings
 from regulars.sources.scratch import materialise
 from regulars.sources.tables import Tables
 
+_ORDER_INPUTS = ("food_orders", "restaurants", "city_aliases", "city_regions")
+
 
 class Analysis:
     """The stages of the analysis over one data folder.
@@ -33,56 +35,61 @@ class Analysis:
         self.settings = settings
         self.tables = Tables(spark, data_dir, **given)
 
-    @cached_property
+    @stage
     def region_map(self) -> DataFrame:
         """The current region of each mapped city."""
         return regions.merge_batches(self.tables["city_regions"])
 
-    @cached_property
-    def listings(self) -> DataFrame:
+    @stage
+    def standard_listings(self) -> DataFrame:
         """One standardised listing per restaurant."""
-        raw, aliases = self.tables["restaurants"], self.tables["city_aliases"]
-        return materialise(listings.standardise_listings(raw, aliases, self.region_map), "listings")
+        raw, aliases, _ = self.tables.open("restaurants", "city_aliases", "city_regions")
+        return listings.standardise_listings(raw, aliases, self.region_map)
+
+    @stage
+    def listings(self) -> DataFrame:
+        """The standardised listings, stored so that joins can tell their size."""
+        return materialise(self.standard_listings, "listings")
 
-    @cached_property
+    @stage
     def clean_orders(self) -> DataFrame:
         """The orders without a fault, with their listings."""
         return cleaning.keep_clean(self.tables["food_orders"], self.listings)
 
-    @cached_property
+    @stage
     def cuisine_entries(self) -> DataFrame:
-        """The classified cuisine entries of all complete listings."""
-        complete = self.listings.where("complete")
-        return cuisines.classify_entries(complete, self.tables["cuisine_categories"])
+        """The complete listings, once for each of their classified cuisine entries."""
+        categories, *_ = self.tables.open("cuisine_categories", *_ORDER_INPUTS)
+        return cuisines.classify_entries(self.standard_listings.where("complete"), categories)
 
-    @cached_property
+    @stage
     def menus(self) -> DataFrame:
-        """The listings that keep a cuisine entry, with their entry count and categories."""
-        return materialise(cuisines.with_entry_counts(self.listings, self.cuisine_entries), "menus")
+        """The complete listings that keep a cuisine entry, with entry count and categories."""
+        return materialise(cuisines.summarise_entries(self.cuisine_entries), "menus")
 
-    @cached_property
+    @stage
     def classified_orders(self) -> DataFrame:
         """The clean orders that have a cuisine, with the columns of `menus`."""
         orders = cleaning.keep_clean(self.tables["food_orders"], self.menus)
         # Repeating a broadcast join is cheaper than storing its result; repeating a shuffle is not.
         return orders if is_small(self.menus) else materialise(orders, "classified_orders")
 
-    @cached_property
+    @stage
     def measure_tally(self) -> DataFrame:
         """How often each quantity, amount and cost occurs among the classified orders."""
         return materialise(outliers.tally_measures(self.classified_orders), "measure_tally")
 
-    @cached_property
+    @stage
     def fences(self) -> dict[str, outliers.Fence]:
         """The exact outlier fences."""
         return outliers.exact_fences(self.measure_tally, self.settings.fence_factor)
 
-    @cached_property
+    @stage
     def inlier_orders(self) -> DataFrame:
         """The classified orders within all fences."""
         return self.classified_orders.where(outliers.is_inlier(self.fences))
 
-    @cached_property
+    @stage
     def distinct_orders(self) -> DataFrame:
         """One inlier order per restaurant, user and day, with its listing."""
         return self.visits(*(name for name in listings.LISTING_COLUMNS if name != "cuisine"))
@@ -92,131 +99,124 @@ class Analysis:
         orders = self.inlier_orders.select(*cleaning.ORDER_COLUMNS, *listing_columns)
         return cleaning.one_per_visit(orders)
 
-    @cached_property
+    @stage
     def restaurant_features(self) -> DataFrame:
         """The cuisine features of the restaurants with inlier orders."""
         active = self.inlier_orders.select("r_id").distinct()
         return cuisines.restaurant_features(self.menus.join(active, "r_id"))
 
-    @cached_property
+    @stage
     def user_categories(self) -> DataFrame:
         """The cuisine categories that each user has ordered from."""
         return taste.categories_per_user(self.inlier_orders)
 
-    @cached_property
-    def user_preferences(self) -> DataFrame:
-        """The categories of each user with the classification of their taste."""
-        return taste.with_preferences(materialise(self.user_categories, "user_categories"))
-
-    @cached_property
+    @stage
     def lifetime_values(self) -> DataFrame:
         """Lifetime value and churn label of the repeat customers."""
         return lifetime.lifetime_values(self.tables["food_orders"], self.settings.churn_rule)
 
-    @cached_property
+    @stage
     def habits(self) -> DataFrame:
         """The usual weekday and restaurant of the repeat customers."""
         return habits.usual_habits(self.tables["food_orders"])
 
-    @cached_property
+    @stage
     def profiles(self) -> DataFrame:
         """The demographics of each user."""
         return profiles.demographic_profiles(self.tables["app_users"])
 
-    @cached_property
+    @stage
     def known_customers(self) -> DataFrame:
         """Demographics and label of the repeat customers with an account."""
         return features.known_customers(self.profiles, self.lifetime_values)
 
-    @cached_property
+    @stage
     def enriched_orders(self) -> DataFrame:
         """The distinct orders with all features of the order, its buyer and its restaurant."""
         known = self.profiles.join(self.lifetime_values, "user_id").join(self.habits, "user_id")
-        tastes = self.user_preferences.selectExpr("*", *cuisines.category_flags())
+        categories = materialise(self.user_categories, "user_categories")
+        tastes = taste.with_preferences(categories.selectExpr("*", *cuisines.category_flags()))
         orders = materialise(self.distinct_orders, "distinct_orders")
         buyers = tastes.join(known, "user_id", "left")
         return enriched.enrich(orders, buyers, self.restaurant_features)
 
-    @cached_property
+    @stage
     def order_statistics(self) -> DataFrame:
-        """Spend, frequency, recency and usual region of each user with distinct orders."""
-        summaries = features.order_summaries(self.visits("region"))
-        return features.order_statistics(materialise(summaries, "order_summaries"))
+        """Spend, frequency and recency of each user with distinct orders."""
+        return features.order_statistics(self.visits())
 
-    @cached_property
+    @stage
     def user_features(self) -> DataFrame:
         """The customer feature table."""
+        visits = self.visits("region")
+        usual_region = most_frequent("region", among=self.tables["city_regions"].select("region"))
+        statistics = features.order_statistics(visits, region=usual_region)
         return features.feature_table(
-            self.order_statistics, self.known_customers, self.habits, self.user_categories
+            statistics, self.known_customers, self.habits, self.user_categories
         )
 
-    @cached_property
+    @stage
     def paying_users(self) -> DataFrame:
         """The order statistics of the users who can be segmented."""
         return paying_users(self.order_statistics)
 
-    @cached_property
+    @stage
     def segment_model(self) -> SegmentModel:
         """The fitted segments."""
         return SegmentModel.fit(self.paying_users, self.settings.segments, self.settings.seed)
 
-    @cached_property
-    def segments(self) -> DataFrame:
-        """The segment of each paying user."""
-        assigned = self.segment_model.assign(self.paying_users)
-        return assigned.select("user_id", "segment", "distance", "is_vip")
-
-    @cached_property
+    @stage
     def training_set(self) -> DataFrame:
         """The labelled customers with their model inputs."""
         labelled = self.order_statistics.join(self.known_customers, "user_id")
         return inputs.labelled_customers(labelled)
 
-    @cached_property
+    @stage
     def split_customers(self) -> DataFrame:
         """The training set with its stratified split, folds and validation fifth."""
         customers = materialise(self.training_set, "training_set")
         return materialise(splits.split_by_class(customers, self.settings.seed), "split_customers")
 
-    @cached_property
+    @stage
     def training_side(self) -> inputs.TrainingSide:
         """All train users."""
         return inputs.TrainingSide.of(self.split_customers)
 
-    @cached_property
+    @stage
     def boosted_trees(self) -> TreeModel:
         """Boosted trees fitted on all train users."""
         with TreeTrainer(self.training_side, self.settings.seed) as trainer:
             return trainer.boost(self.settings.boost)
 
-    @cached_property
+    @stage
     def neural_net(self) -> NetModel:
         """A neural net fitted on all train users."""
         return fit_net(self.training_side, self.settings.net, self.settings.seed)
 
-    @cached_property
+    @stage
     def churn_model(self) -> ChurnModel:
         """The fitted stack."""
         settings = self.settings
         return ChurnModel.fit(self.split_customers, settings.boost, settings.net, settings.seed)
 
-    @cached_property
+    @stage
     def risk_scores(self) -> DataFrame:
         """The training set with its split and the stack's probabilities and risk levels."""
-        customers = self.split_customers.select(*self.training_set.columns, "split")
+        customers = self.split_customers.drop(*splits.DRAWS)
         return materialise(self.churn_model.score(customers, self.settings.risk_levels), "scores")
 
-    @cached_property
+    @stage
     def test_scores(self) -> DataFrame:
         """The risk scores of the test users."""
         return self.risk_scores.where("split = 'test'")
 
-    @cached_property
+    @stage
     def segmented_scores(self) -> DataFrame:
-        """The risk scores with each user's segment. Both models are fitted side by side."""
-        users = self.paying_users
-        scores, model = concurrently(
-            self.spark, lambda: self.risk_scores, lambda: self.segment_model
-        )
-        segments = model.assign(users).select("user_id", "segment", "is_vip")
-        return scores.join(segments, "user_id", "left")
+        """The risk scores with each user's segment."""
+        segment_model, _ = self.fit_models()
+        return self.risk_scores.join(segment_model.members(self.paying_users), "user_id", "left")
+
+    def fit_models(self) -> tuple[SegmentModel, ChurnModel]:
+        """The segment model and the churn model, fitted side by side."""
+        fits = concurrently(self.spark, lambda: self.segment_model, lambda: self.churn_model)
+        return tuple(fits)

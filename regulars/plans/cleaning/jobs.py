@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from regulars.operators.checks import require_count
 from regulars.operators.profiling import sketched_profile
 from regulars.orders import cleaning, regions, reports
-from regulars.orders.listings import standardise_listings
 from regulars.plans.analysis import Analysis
 from regulars.sources.outputs import Output
 from regulars.sources.schemas import PERSONAL_COLUMNS
@@ -25,9 +24,7 @@ def city_region_merge(
 
 def restaurant_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each restaurant one listing with a standard city, region, numeric cost and rating."""
-    tables = Tables(spark, data_dir)
-    region_map = regions.merge_batches(tables["city_regions"])
-    return standardise_listings(tables["restaurants"], tables["city_aliases"], region_map)
+    return Analysis(spark, data_dir).standard_listings
 
 
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

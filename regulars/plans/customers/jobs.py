@@ -67,14 +67,15 @@ def user_preferences(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Classify each user's taste by its breadth, its popularity and the cuisine groups in it."""
-    return Analysis(spark, data_dir, settings).user_preferences.drop("categories")
+    categories = Analysis(spark, data_dir, settings).user_categories
+    return taste.with_preferences(materialise(categories, "user_categories")).drop("categories")
 
 
 def user_order_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compute spend, frequency and recency of each user from cleaned, deduplicated orders."""
-    return Analysis(spark, data_dir, settings).order_statistics.drop("region")
+    return Analysis(spark, data_dir, settings).order_statistics
 
 
 def user_features(

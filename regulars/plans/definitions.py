@@ -1,13 +1,14 @@
 """The SQL definitions that lie beside the jobs, as complete DuckDB statements.
 
-A definition reads the input tables by name. If it also reads other definitions, its first line
+A definition reads the input tables by name. If it also reads other definitions, a comment
 names them: `-- uses: clean_orders, city_region_merge`.
 """
 
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def definition_files() -> dict[str, Path]:
@@ -25,8 +26,8 @@ def with_dependencies(sql: str) -> str:
     texts = {name: path.read_text(encoding="utf-8") for name, path in definition_files().items()}
 
     def needed(text: str) -> Iterator[str]:
-        if text.startswith(_USES):
-            for name in text.splitlines()[0].removeprefix(_USES).replace(",", " ").split():
+        for names in _USES.findall(text):
+            for name in names.split(", "):
                 yield from needed(texts[name])
                 yield name
 

@@ -110,11 +110,18 @@ def model_comparison(
     return evaluation.compare_models(Analysis(spark, data_dir, settings).test_scores)
 
 
+def model_class_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Report precision, recall and F1 per class of the net, the trees and the stack."""
+    return evaluation.report_by_model(Analysis(spark, data_dir, settings).test_scores)
+
+
 def train_test_class_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Report the stack's scores per class on train and test customers, to reveal overfitting."""
-    return evaluation.class_report(Analysis(spark, data_dir, settings).risk_scores)
+    return evaluation.report_by_split(Analysis(spark, data_dir, settings).risk_scores)
 
 
 def churn_precision_recall(
@@ -131,7 +138,7 @@ def churn_feature_importance(
     analysis = Analysis(spark, data_dir, settings)
     test = analysis.split_customers.where("split = 'test'")
     trees, net = concurrently(spark, lambda: analysis.boosted_trees, lambda: analysis.neural_net)
-    return explanation.permutation_importance(test, {"trees": trees, "net": net}, settings.seed)
+    return explanation.permutation_importance(test, stack.BaseModels(trees, net), settings.seed)
 
 
 def churn_attributions(

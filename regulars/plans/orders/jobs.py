@@ -1,10 +1,12 @@
 """Cuisines, outliers, order and restaurant features, and the reports on these stages."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regulars.operators.histogram import histogram
-from regulars.operators.profiling import distinct_counts
+from regulars.operators.profiling import column_listing, distinct_counts
 from regulars.operators.ranking import with_rank
 from regulars.orders import cuisines, features, outliers, reports
 from regulars.plans.analysis import Analysis
@@ -18,8 +20,7 @@ HISTOGRAM_BINS = 50
 def order_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each clean order into its classified cuisine entries, without the discarded ones."""
     analysis = Analysis(spark, data_dir)
-    entries = materialise(analysis.cuisine_entries, "cuisine_entries")
-    return cuisines.expand_orders(analysis.clean_orders, entries)
+    return cuisines.expand_orders(analysis.clean_orders, analysis.cuisine_entries)
 
 
 def unmapped_cuisine_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,7 @@ def inlier_order_cuisines(
     analysis = Analysis(spark, data_dir, settings)
     removal = outliers.removal_counts(analysis.classified_orders, analysis.fences)
     Output.named(spark, output_dir, "outlier_report").save_report(removal)
-    entries = materialise(analysis.cuisine_entries, "cuisine_entries")
-    return cuisines.expand_orders(analysis.inlier_orders, entries)
+    return cuisines.expand_orders(analysis.inlier_orders, analysis.cuisine_entries)
 
 
 def measure_histograms(
@@ -128,6 +128,21 @@ def distinct_profile(
     return distinct_counts(orders, identifiers=("user_id", "r_id")).withColumn("rank", rank)
 
 
+def table_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the row count and the numbered, typed columns of the main derived tables."""
+    analysis = Analysis(spark, data_dir, settings)
+    tables = {
+        "clean_orders": analysis.clean_orders,
+        "enriched_orders": analysis.enriched_orders,
+        "user_features": analysis.user_features,
+    }
+    shapes = [
+        column_listing(rows).selectExpr(f"'{name}' AS table_name", "*")
+        for name, rows in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, shapes)
+
+
 def region_month_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

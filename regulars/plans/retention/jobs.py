@@ -1,25 +1,22 @@
-"""From raw exports to scored customers in one run, and rescoring without training."""
+"""From raw exports to scored customers in one run, its reports, and rescoring without training."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regulars.churn import inputs, splits
+from regulars.churn import evaluation, explanation, risk
 from regulars.churn.stack import ChurnModel
-from regulars.operators.checks import require_unique
 from regulars.plans.analysis import Analysis
 from regulars.plans.feeds.jobs import order_upsert
-from regulars.plans.retention.stages import Stages, fingerprint
+from regulars.plans.retention.run import RetentionRun
+from regulars.segments import maps, reports
 from regulars.segments.model import SegmentModel, paying_users
 from regulars.session import concurrently
 from regulars.settings import DEFAULTS, Settings
 from regulars.sources import schemas
+from regulars.sources.local import local_frame
 from regulars.sources.outputs import Output
-from regulars.sources.scratch import materialise, scratch_path
-from regulars.sources.tables import locate_table, read_table
-
-_EXPORTS = ("food_orders", "restaurants", "app_users")
-_MAPS = ("city_aliases", "city_regions", "cuisine_categories")
+from regulars.sources.scratch import scratch_path
 
 
 def retention_run(
@@ -27,30 +24,48 @@ def retention_run(
 ) -> DataFrame:
     """Run the whole analysis and export every labelled customer with segment and churn risk.
 
-    Each stage is stored in `output_dir` as it finishes. A run that is started again reuses the
-    finished stages, unless an input file or a setting has changed since.
+    A run that is started again after a stop reuses the stages that were finished.
     """
-    stages = Stages(spark, output_dir, fingerprint(spark, data_dir, _EXPORTS + _MAPS, settings))
-    exports = concurrently(spark, *(partial(_land, spark, data_dir, n, stages) for n in _EXPORTS))
-    analysis = Analysis(spark, data_dir, settings, **dict(zip(_EXPORTS, exports)))
-    features = stages.table("customer_features", lambda: analysis.user_features)
-    _, segments, scores = concurrently(
-        spark,
-        lambda: stages.table("enriched_orders", lambda: analysis.enriched_orders),
-        lambda: _segment(features, stages, settings),
-        lambda: _score(features, stages, settings),
-    )
-    described = ("churn", "region", "preference_type", "total_sales_amount", "last_order_date")
-    customers = (
-        features.select("user_id", *described)
-        .join(segments.select("user_id", "segment", "is_vip"), "user_id", "left")
-        .join(scores.select("user_id", "split", "predicted_prob", "risk_level"), "user_id")
-    )
+    return RetentionRun(spark, data_dir, output_dir, settings).finish()
 
-    def each_once(exported: DataFrame) -> None:
-        require_unique(exported, "user_id", expected=inputs.labelled_customers(features).count())
 
-    return stages.export("scored_customers", customers, each_once)
+def retention_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write all segment, model and risk reports of a run from its saved models, and list them."""
+    run = RetentionRun(spark, data_dir, output_dir, settings)
+    users = paying_users(run.features)
+    model, scores = concurrently(spark, lambda: run.segment_model, lambda: run.risk_scores)
+    base, seed = run.churn_model.base, settings.seed
+    test = scores.where("split = 'test'")
+    labelled = model.assign(users).where("churn IS NOT NULL")
+    at_risk = labelled.join(test.select("user_id", "predicted_prob", "risk_level"), "user_id")
+    builders = {
+        "segment_profile": partial(reports.feature_means, users, model),
+        "vip_segment_score": partial(model.vip_scores, users),
+        "segment_silhouette": partial(reports.silhouette, users, model, seed),
+        "segment_davies_bouldin": partial(reports.davies_bouldin, users, model),
+        "segment_projection": partial(maps.linear_map, users, model),
+        "segment_neighbour_map": partial(maps.neighbour_map, users, model, seed),
+        "model_comparison": partial(evaluation.compare_models, test),
+        "model_class_report": partial(evaluation.report_by_model, test),
+        "train_test_class_report": partial(evaluation.report_by_split, scores),
+        "churn_precision_recall": partial(evaluation.precision_recall_curve, test),
+        "churn_feature_importance": partial(explanation.permutation_importance, test, base, seed),
+        "churn_attributions": partial(explanation.attributions, test, base.trees),
+        "segment_risk_shares": partial(risk.shares_by_segment, at_risk, model),
+        "risk_feature_profile": partial(risk.behaviour_by_level, at_risk),
+        "risk_label_mix": partial(risk.labels_by_level, test),
+        "risk_score_histogram": partial(risk.probability_histogram, at_risk),
+        "churn_rate_by_attribute": partial(risk.churn_rates, labelled),
+        "vip_churn_rate_by_attribute": partial(risk.churn_rates, labelled.where("is_vip")),
+    }
+
+    def write(name: str) -> tuple[str, int]:
+        return name, run.stages.table(f"reports/{name}", builders[name]).count()
+
+    written = concurrently(spark, *(partial(write, name) for name in builders))
+    return local_frame(spark, written, "report string, row_count bigint")
 
 
 def score_current_customers(
@@ -75,45 +90,13 @@ def score_current_customers(
 def saved_model_rescore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score current customers with saved models, after fitting any that is not saved yet.
+    """Score current customers with the saved models, after fitting them if there are none yet.
 
     Models are fitted on the exports alone, without the order feed.
     """
     output_dir = output_dir or scratch_path(spark, "models")
-    analysis = Analysis(spark, data_dir, settings)
-
-    def ensure_saved(name: str) -> None:
-        output = Output.named(spark, output_dir, name)
-        if output.latest() is None:
-            output.save_model(getattr(analysis, name))
-
-    for name in ("churn_model", "segment_model"):
-        ensure_saved(name)
+    saved = [Output.named(spark, output_dir, name) for name in ("segment_model", "churn_model")]
+    if not all(output.latest() for output in saved):
+        for output, model in zip(saved, Analysis(spark, data_dir, settings).fit_models()):
+            output.save_model(model)
     return score_current_customers(spark, data_dir, output_dir, settings)
-
-
-def _land(spark: SparkSession, data_dir: str, name: str, stages: Stages) -> DataFrame:
-    """An export without personal data. CSV is parsed once and read as Parquet from then on."""
-    rows = read_table(spark, data_dir, name)
-    if name == "app_users":
-        rows = rows.drop(*schemas.PERSONAL_COLUMNS)
-    if locate_table(spark, data_dir, name).endswith(".csv"):
-        return stages.table(f"landed_{name}", lambda: rows)
-    return rows
-
-
-def _segment(features: DataFrame, stages: Stages, settings: Settings) -> DataFrame:
-    users = paying_users(features)
-    fit = partial(SegmentModel.fit, users, settings.segments, settings.seed)
-    assigned = stages.model("segment_model", SegmentModel, fit).assign(users)
-    segments = assigned.select("user_id", "segment", "distance", "is_vip")
-    return stages.table("customer_segments", lambda: segments)
-
-
-def _score(features: DataFrame, stages: Stages, settings: Settings) -> DataFrame:
-    labelled = inputs.labelled_customers(features)
-    split = stages.table("split_customers", lambda: splits.split_by_class(labelled, settings.seed))
-    fit = partial(ChurnModel.fit, split, settings.boost, settings.net, settings.seed)
-    model = stages.model("churn_model", ChurnModel, fit)
-    customers = split.select(*labelled.columns, "split")
-    return stages.table("risk_scores", lambda: model.score(customers, settings.risk_levels))

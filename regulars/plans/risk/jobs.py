@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.churn import risk
+from regulars.customers.habits import HABITS
 from regulars.customers.profiles import mail_addresses
 from regulars.plans.analysis import Analysis
-from regulars.segments.model import paying_users
+from regulars.segments.model import SegmentModel, paying_users
 from regulars.settings import DEFAULTS, Settings
 from regulars.sources.outputs import Output
+from regulars.sources.scratch import materialise
 
 
 def segment_risk_shares(
@@ -45,16 +47,18 @@ def churn_rate_by_attribute(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank the actual churn rate by gender, marital status, occupation, region and taste."""
-    return risk.churn_rates(_labelled_features(Analysis(spark, data_dir, settings)))
+    users = paying_users(Analysis(spark, data_dir, settings).user_features)
+    return risk.churn_rates(users.where("churn IS NOT NULL"))
 
 
 def vip_churn_rate_by_attribute(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank the actual churn rate by the same attributes within the VIP segment."""
-    analysis = Analysis(spark, data_dir, settings)
-    segmented = analysis.segment_model.assign(_labelled_features(analysis))
-    return risk.churn_rates(segmented.where("is_vip"))
+    features = Analysis(spark, data_dir, settings).user_features.drop(*HABITS)
+    users = materialise(paying_users(features), "paying_users")
+    segmented = SegmentModel.fit(users, settings.segments, settings.seed).assign(users)
+    return risk.churn_rates(segmented.where("is_vip AND churn IS NOT NULL"))
 
 
 def vip_mailing_list(
@@ -66,7 +70,3 @@ def vip_mailing_list(
     targets = risk.mailing_list(analysis.segmented_scores, addresses)
     Output.named(spark, output_dir, "vip_mailing_list").save_csv(targets.where("send").drop("send"))
     return targets
-
-
-def _labelled_features(analysis: Analysis) -> DataFrame:
-    return paying_users(analysis.user_features).where("churn IS NOT NULL")

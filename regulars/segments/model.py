@@ -87,6 +87,10 @@ class SegmentModel:
             .selectExpr("*", f"segment = {self.vip_segment} AS is_vip")
         )
 
+    def members(self, users: DataFrame) -> DataFrame:
+        """Just `user_id` and the columns that `assign` adds."""
+        return self.assign(users).select("user_id", "segment", "distance", "is_vip")
+
     def centre_formula(self) -> str:
         """SQL for the centre of the row's `segment`, as an array over the scaled features."""
         centres = ", ".join(f"array({', '.join(map(double, centre))})" for centre in self.centres)

@@ -39,7 +39,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     header = spark.read.options(**_READ_OPTIONS).csv(path).columns
     require_columns(header, schema, path)
-    layout = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    declared = {field.name: field for field in schema}
+    layout = StructType([declared.get(name, StructField(name, StringType())) for name in header])
     return spark.read.options(**_READ_OPTIONS).schema(layout).csv(path).select(*schema.names)

@@ -1,8 +1,11 @@
 """The input tables of one data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.errors import InputError
+from regulars.session import concurrently
 from regulars.sources import files
 from regulars.sources.csv_files import read_csv
 from regulars.sources.schemas import SCHEMAS, conform
@@ -36,3 +39,7 @@ class Tables:
         if name not in self._opened:
             self._opened[name] = read_table(self.spark, self.folder, name)
         return self._opened[name]
+
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several inputs at once; listing files and reading footers is mostly waiting."""
+        return concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
