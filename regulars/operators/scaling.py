@@ -1,7 +1,7 @@
 """Feature scaling with statistics that are fitted once and applied as plain expressions."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ class Scaler:
 
     centres: dict[str, float | None]
     scales: dict[str, float]
-    logged: Sequence[str] = ()
+    logged: list[str] = field(default_factory=list)
 
     def formula(self, feature: str) -> str:
         """SQL for one scaled feature."""

@@ -8,6 +8,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from regulars.sources.schemas import require_columns
 
+# Stands for an empty field while reading. Spark's default would turn "" into null as well.
+_NULL_MARKER = "\x00null\x00"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -19,8 +21,7 @@ _READ_OPTIONS = {
     "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,
-    # The default null marker is the empty text, which would turn "" into null as well.
-    "nullValue": "\x00null\x00",
+    "nullValue": _NULL_MARKER,
 }
 
 
@@ -33,12 +34,30 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns by their header names, whatever their order in the files.
 
-    Further columns are ignored. A missing column fails at once, and a value that does not parse
-    fails the job that reads it. Since fields may hold line breaks, each file is read by one task:
-    deliver large inputs as many files.
+    Exports from spreadsheets and pandas are understood: 'Family size' is `family_size`, a first
+    column without a name is the schema's row number, and a whole number may end in '.0'. Further
+    columns are ignored. A missing column fails at once, and a value that does not parse fails the
+    job that reads it.
+
+    Since fields may hold line breaks, each file is read by one task: deliver large inputs as many
+    files.
     """
     header = spark.read.options(**_READ_OPTIONS).csv(path).columns
-    require_columns(header, schema, path)
-    declared = {field.name: field for field in schema}
-    layout = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    return spark.read.options(**_READ_OPTIONS).schema(layout).csv(path).select(*schema.names)
+    names = [title.strip().lower().replace(" ", "_") for title in header]
+    if header[:1] == ["_c0"]:
+        header[0] = _NULL_MARKER
+        if schema.names[0].endswith("_no") and schema.names[0] not in names:
+            names[0] = schema.names[0]
+    require_columns(names, schema, path)
+    texts = StructType([StructField(title, StringType()) for title in header])
+    rows = spark.read.options(**_READ_OPTIONS).schema(texts).csv(path).toDF(*names)
+    return rows.selectExpr(*map(_parsed, schema))
+
+
+def _parsed(field: StructField) -> str:
+    name, kind = field.name, field.dataType.simpleString()
+    if kind == "string":
+        return name
+    text = f"if(endswith({name}, '.0'), left({name}, length({name}) - 2), {name})"
+    failure = f"raise_error('column {name} holds a value that is no {kind}: ' || {name})"
+    return f"if({name} != '', coalesce(try_cast({text} AS {kind}), {failure}), NULL) AS {name}"

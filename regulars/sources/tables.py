@@ -10,12 +10,15 @@ from regulars.sources import files
 from regulars.sources.csv_files import read_csv
 from regulars.sources.schemas import SCHEMAS, conform
 
+# The shorter names under which the service delivers its three CSV exports.
+EXPORT_NAMES = {"food_orders": "orders", "restaurants": "restaurant", "app_users": "users"}
+
 
 def locate_table(spark: SparkSession, folder: str, name: str) -> str:
     """The path of an input: `<name>.parquet`, or else `<name>.csv`, as a file or a folder."""
-    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}.csv"):
-        if files.exists(spark, path):
-            return path
+    for entry in (f"{name}.parquet", f"{name}.csv", f"{EXPORT_NAMES.get(name, name)}.csv"):
+        if files.exists(spark, f"{folder}/{entry}"):
+            return f"{folder}/{entry}"
     raise InputError(f"input {name} is missing: no {name}.parquet or {name}.csv in {folder}")
 
 
