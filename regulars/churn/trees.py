@@ -49,6 +49,7 @@ class BoostSettings:
     min_leaf_weight: int = 10
     row_share: float = 1.0
     column_share: float = 1.0
+    min_split_gain: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -155,6 +156,7 @@ class TreeTrainer:
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
             minInstancesPerNode=settings.min_leaf_weight,
+            minInfoGain=settings.min_split_gain,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.column_share)),
             seed=self._seed,

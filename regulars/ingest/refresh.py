@@ -9,7 +9,7 @@ from regulars.ingest.upserts import UpsertTable
 from regulars.operators.dedup import last_row
 from regulars.operators.joins import look_up
 from regulars.sources.incremental import IncrementalTable
-from regulars.sources.outputs import Output
+from regulars.sources.outputs import Output, Version
 from regulars.sources.scratch import materialise
 
 
@@ -21,31 +21,37 @@ def sync_lifetime_values(stored: Output, orders: UpsertTable, rule: ChurnRule) -
     refresh that found changes.
     """
     target, last = orders.output.current(), stored.latest()
-    notes = {"orders_version": target.number, "rule": repr(rule)}
+    notes = {"orders": target.number, "rule": repr(rule)}
     after = orders.read(target)
     if last is None:
         values = lifetime.lifetime_values(after, rule).selectExpr("*", "churn AS previous_churn")
     elif last.notes == notes:
         return stored.load_table()
     else:
-        before = orders.read(orders.output.version(last.notes["orders_version"]))
-        values = _refresh(stored.load_table().drop("previous_churn"), before, after, rule)
+        affected = _affected_users(orders, orders.output.version(last.notes["orders"]), target)
+        values = _refresh(stored.load_table().drop("previous_churn"), after, affected, rule)
     return stored.save_table(values, **notes)
 
 
-def _refresh(values: DataFrame, before: DataFrame, after: DataFrame, rule: ChurnRule) -> DataFrame:
-    from_feed, line = "source_line IS NOT NULL", ["order_no", "source_line"]
-    changed = after.where(from_feed).join(before.where(from_feed), line, "left_anti")
-    changed = materialise(changed.select("order_no", "user_id"), "changed_orders")
-    former_buyers = before.join(changed, "order_no", "left_semi").select("user_id")
-    affected = materialise(changed.select("user_id").union(former_buyers).distinct(), "affected")
+def _affected_users(orders: UpsertTable, earlier: Version, later: Version) -> DataFrame:
+    """Everyone whom a change names, and everyone who owned a changed order before."""
+    changes = orders.batches_between(earlier, later)
+    former_owners = orders.read(earlier).join(changes, "order_no", "left_semi")
+    users = changes.select("user_id").union(former_owners.select("user_id")).distinct()
+    return materialise(users.selectExpr("user_id", "true AS affected"), "affected_users")
 
-    latest = F.lit(after.agg(F.max("order_date")).first()[0]).cast("date")
-    their_orders = look_up(after, affected, "user_id", "order_no", how="inner")
-    recomputed = lifetime.values_from_totals(lifetime.order_totals(their_orders), latest, rule)
+
+def _refresh(
+    values: DataFrame, orders: DataFrame, affected: DataFrame, rule: ChurnRule
+) -> DataFrame:
+    # Orders of all other users collapse into one row, which only serves to find the latest date.
+    marked = look_up(orders, affected, "user_id", spread_by="order_no")
+    relevant = marked.withColumn("user_id", F.expr("if(affected, user_id, NULL)"))
+    totals = materialise(lifetime.order_totals(relevant), "user_totals")
+    latest = lifetime.latest_date(totals, "last_order_date")
     others = lifetime.with_recency(values.join(affected, "user_id", "left_anti"), latest, rule)
-    labels = values.selectExpr("user_id", "churn AS previous_churn")
-    return others.unionByName(recomputed).join(labels, "user_id", "left")
+    current = others.unionByName(lifetime.values_from_totals(totals, latest, rule))
+    return current.join(values.selectExpr("user_id", "churn AS previous_churn"), "user_id", "left")
 
 
 class MappedOrders:

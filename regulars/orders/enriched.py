@@ -1,22 +1,37 @@
 """The wide order table: each order with all that is known of its buyer and its restaurant."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from regulars.operators.joins import look_up
+from regulars.operators.profiling import distinct_counts
 from regulars.orders.cuisines import FLAGS
-from regulars.orders.features import cost_tertiles, with_rating_features, with_spend_features
 from regulars.sources.scratch import materialise
 
 
-def enrich(orders: DataFrame, buyers: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Orders with their own features and those of their buyer and restaurant.
+class EnrichedOrders(NamedTuple):
+    """Featured orders, and the features of exactly those buyers and restaurants that they name."""
+
+    orders: DataFrame
+    buyers: DataFrame
+    restaurants: DataFrame
+
+    def joined(self) -> DataFrame:
+        """One wide row per order. Category flags end in `_by_user` or `_by_restaurant`."""
+        with_buyers = _attach(self.orders, self.buyers, "user_id", "user")
+        return _attach(with_buyers, self.restaurants, "r_id", "restaurant")
+
+    def distinct_counts(self) -> DataFrame:
+        """The distinct values per categorical column of the wide table, found without the joins."""
+        return (
+            distinct_counts(self.orders)
+            .unionByName(distinct_counts(self.buyers, identifiers=["user_id"]))
+            .unionByName(distinct_counts(self.restaurants, identifiers=["r_id"]))
+        )
+
 
-    Both sides have category flags, which get the endings `_by_user` and `_by_restaurant`.
-    """
-    wide = with_rating_features(with_spend_features(orders, cost_tertiles(orders)))
-    sides = (("user", "user_id", buyers), ("restaurant", "r_id", restaurants))
-    for side, key, features in sides:
-        renamed = features.withColumnsRenamed({f: f"{f}_by_{side}" for f in FLAGS.values()})
-        joined = look_up(wide, materialise(renamed, f"{side}_features"), key, "order_no")
-        wide = joined.select(*wide.columns, *renamed.drop(key).columns)
-    return wide
+def _attach(orders: DataFrame, features: DataFrame, key: str, side: str) -> DataFrame:
+    renamed = features.withColumnsRenamed({flag: f"{flag}_by_{side}" for flag in FLAGS.values()})
+    joined = look_up(orders, materialise(renamed, f"{side}_features"), key, spread_by="order_no")
+    return joined.select(*orders.columns, *renamed.drop(key).columns)

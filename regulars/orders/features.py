@@ -46,9 +46,12 @@ def cost_tertiles(orders: DataFrame) -> tuple[float, float]:
     return (found["cost"][0].lower, found["cost"][1].lower) if found else (0.0, 0.0)
 
 
-def with_spend_features(orders: DataFrame, tertiles: tuple[float, float]) -> DataFrame:
-    """Add `SPEND_FEATURES`: when an order was placed, and its price against the usual one."""
-    low, mid = map(double, tertiles)
+def with_spend_features(orders: DataFrame) -> DataFrame:
+    """Add `SPEND_FEATURES`: when an order was placed, and its price against the usual one.
+
+    The orders are read more than once.
+    """
+    low, mid = map(double, cost_tertiles(orders))
     return orders.selectExpr(
         "*",
         "month(order_date) AS order_month",

@@ -10,7 +10,8 @@ from regulars.functions.text import digits_as_number, title_case, trim_space
 from regulars.operators.dedup import first_row
 from regulars.operators.joins import look_up
 
-LISTING_COLUMNS = ("name", "city", "region", "rating", "rating_count", "cost", "cuisine")
+DETAILS = ("name", "city", "region", "rating", "rating_count", "cost")
+LISTING_COLUMNS = (*DETAILS, "cuisine")
 UNRATED = "Unrated"
 _NO_RATING = "--"
 _REQUIRED = ("name", "city", "rating", "rating_count", "cost", "cuisine")

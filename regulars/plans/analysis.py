@@ -9,7 +9,9 @@ from regulars.churn.trees import TreeModel, TreeTrainer
 from regulars.customers import features, habits, lifetime, profiles, taste
 from regulars.operators.joins import is_small
 from regulars.operators.modes import most_frequent
-from regulars.orders import cleaning, cuisines, enriched, listings, outliers, regions
+from regulars.orders import cleaning, cuisines, listings, outliers, regions
+from regulars.orders.enriched import EnrichedOrders
+from regulars.orders.features import with_rating_features, with_spend_features
 from regulars.plans.stage import stage
 from regulars.segments.model import SegmentModel, paying_users
 from regulars.session import concurrently
@@ -34,6 +36,7 @@ class Analysis:
         self.spark = spark
         self.settings = settings
         self.tables = Tables(spark, data_dir, **given)
+        self._classified: list[DataFrame] = []
 
     @stage
     def region_map(self) -> DataFrame:
@@ -67,48 +70,52 @@ class Analysis:
         """The complete listings that keep a cuisine entry, with entry count and categories."""
         return materialise(cuisines.summarise_entries(self.cuisine_entries), "menus")
 
-    @stage
-    def classified_orders(self) -> DataFrame:
-        """The clean orders that have a cuisine, with the columns of `menus`."""
-        orders = cleaning.keep_clean(self.tables["food_orders"], self.menus)
-        # Repeating a broadcast join is cheaper than storing its result; repeating a shuffle is not.
-        return orders if is_small(self.menus) else materialise(orders, "classified_orders")
+    def classified_orders(self, *menu_columns: str) -> DataFrame:
+        """The clean orders that have a cuisine, with `cost`, `entry_count` and these columns.
+
+        Repeating a broadcast join is cheaper than storing its result, but repeating a shuffle is
+        not. So with many restaurants the result is stored, and serves all requests that it covers.
+        """
+        wanted = list(dict.fromkeys(["cost", "entry_count", *menu_columns]))
+        for orders in self._classified:
+            if set(wanted) <= set(orders.columns):
+                return orders
+        menus = self.menus.select("r_id", "complete", *wanted)
+        orders = cleaning.keep_clean(self.tables["food_orders"], menus)
+        if not is_small(menus):
+            orders = materialise(orders, "classified_orders")
+        self._classified.append(orders)
+        return orders
 
     @stage
     def measure_tally(self) -> DataFrame:
         """How often each quantity, amount and cost occurs among the classified orders."""
-        return materialise(outliers.tally_measures(self.classified_orders), "measure_tally")
+        return materialise(outliers.tally_measures(self.classified_orders()), "measure_tally")
 
     @stage
     def fences(self) -> dict[str, outliers.Fence]:
         """The exact outlier fences."""
         return outliers.exact_fences(self.measure_tally, self.settings.fence_factor)
 
-    @stage
-    def inlier_orders(self) -> DataFrame:
+    def inlier_orders(self, *menu_columns: str) -> DataFrame:
         """The classified orders within all fences."""
-        return self.classified_orders.where(outliers.is_inlier(self.fences))
-
-    @stage
-    def distinct_orders(self) -> DataFrame:
-        """One inlier order per restaurant, user and day, with its listing."""
-        return self.visits(*(name for name in listings.LISTING_COLUMNS if name != "cuisine"))
+        return self.classified_orders(*menu_columns).where(outliers.is_inlier(self.fences))
 
-    def visits(self, *listing_columns: str) -> DataFrame:
-        """The rows of `distinct_orders`, with only these listing columns in the shuffle."""
-        orders = self.inlier_orders.select(*cleaning.ORDER_COLUMNS, *listing_columns)
-        return cleaning.one_per_visit(orders)
+    def distinct_orders(self, *listing_columns: str) -> DataFrame:
+        """One inlier order per restaurant, user and day, with just these listing columns."""
+        orders = self.inlier_orders(*listing_columns)
+        return cleaning.one_per_visit(orders.select(*cleaning.ORDER_COLUMNS, *listing_columns))
 
     @stage
     def restaurant_features(self) -> DataFrame:
         """The cuisine features of the restaurants with inlier orders."""
-        active = self.inlier_orders.select("r_id").distinct()
+        active = self.inlier_orders().select("r_id").distinct()
         return cuisines.restaurant_features(self.menus.join(active, "r_id"))
 
     @stage
     def user_categories(self) -> DataFrame:
         """The cuisine categories that each user has ordered from."""
-        return taste.categories_per_user(self.inlier_orders)
+        return taste.categories_per_user(self.inlier_orders("categories"))
 
     @stage
     def lifetime_values(self) -> DataFrame:
@@ -131,29 +138,34 @@ class Analysis:
         return features.known_customers(self.profiles, self.lifetime_values)
 
     @stage
-    def enriched_orders(self) -> DataFrame:
+    def enriched_orders(self) -> EnrichedOrders:
         """The distinct orders with all features of the order, its buyer and its restaurant."""
-        known = self.profiles.join(self.lifetime_values, "user_id").join(self.habits, "user_id")
-        categories = materialise(self.user_categories, "user_categories")
+        inliers = self.inlier_orders(*listings.DETAILS, "categories")
+        orders, categories = concurrently(
+            self.spark,
+            lambda: materialise(self.distinct_orders(*listings.DETAILS), "distinct_orders"),
+            lambda: materialise(taste.categories_per_user(inliers), "user_categories"),
+        )
         tastes = taste.with_preferences(categories.selectExpr("*", *cuisines.category_flags()))
-        orders = materialise(self.distinct_orders, "distinct_orders")
-        buyers = tastes.join(known, "user_id", "left")
-        return enriched.enrich(orders, buyers, self.restaurant_features)
+        known = self.profiles.join(self.lifetime_values, "user_id").join(self.habits, "user_id")
+        return EnrichedOrders(
+            orders=with_rating_features(with_spend_features(orders)),
+            buyers=tastes.join(known, "user_id", "left"),
+            restaurants=self.restaurant_features,
+        )
 
     @stage
     def order_statistics(self) -> DataFrame:
         """Spend, frequency and recency of each user with distinct orders."""
-        return features.order_statistics(self.visits())
+        return features.order_statistics(self.distinct_orders())
 
     @stage
     def user_features(self) -> DataFrame:
         """The customer feature table."""
-        visits = self.visits("region")
+        categories = taste.categories_per_user(self.inlier_orders("region", "categories"))
         usual_region = most_frequent("region", among=self.tables["city_regions"].select("region"))
-        statistics = features.order_statistics(visits, region=usual_region)
-        return features.feature_table(
-            statistics, self.known_customers, self.habits, self.user_categories
-        )
+        statistics = features.order_statistics(self.distinct_orders("region"), region=usual_region)
+        return features.feature_table(statistics, self.known_customers, self.habits, categories)
 
     @stage
     def paying_users(self) -> DataFrame:

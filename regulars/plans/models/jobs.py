@@ -54,7 +54,7 @@ def boosted_trees_search(
     Output.named(spark, output_dir, "best_boost_settings").save_report({"boost": asdict(best)})
     with TreeTrainer(analysis.training_side, seed) as trainer:
         Output.named(spark, output_dir, "tuned_boosted_trees").save_model(trainer.boost(best))
-    return trials
+    return trials.drop("min_split_gain")
 
 
 def neural_net_search(

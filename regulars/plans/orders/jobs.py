@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regulars.operators.histogram import histogram
-from regulars.operators.profiling import column_listing, distinct_counts
+from regulars.operators.profiling import column_listing
 from regulars.operators.ranking import with_rank
-from regulars.orders import cuisines, features, outliers, reports
+from regulars.orders import cuisines, features, listings, outliers, reports
 from regulars.plans.analysis import Analysis
 from regulars.settings import DEFAULTS, Settings
 from regulars.sources.outputs import Output
@@ -40,7 +40,7 @@ def approx_outlier_bounds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate the outlier fences from sketches, and count exactly the rows outside them."""
-    orders = Analysis(spark, data_dir).classified_orders
+    orders = Analysis(spark, data_dir).classified_orders()
     fences = outliers.estimated_fences(orders, settings.fence_factor)
     return outliers.fence_report(outliers.measure_values(orders), fences)
 
@@ -50,9 +50,9 @@ def inlier_order_cuisines(
 ) -> DataFrame:
     """Keep the cuisine entries of the orders within all fences, and report how many went."""
     analysis = Analysis(spark, data_dir, settings)
-    removal = outliers.removal_counts(analysis.classified_orders, analysis.fences)
+    removal = outliers.removal_counts(analysis.classified_orders(), analysis.fences)
     Output.named(spark, output_dir, "outlier_report").save_report(removal)
-    return cuisines.expand_orders(analysis.inlier_orders, analysis.cuisine_entries)
+    return cuisines.expand_orders(analysis.inlier_orders(), analysis.cuisine_entries)
 
 
 def measure_histograms(
@@ -60,7 +60,7 @@ def measure_histograms(
 ) -> DataFrame:
     """Tabulate quantity, amount and cost: raw, and on a log scale without the outliers."""
     analysis = Analysis(spark, data_dir, settings)
-    inliers = materialise(outliers.tally_measures(analysis.inlier_orders), "inlier_tally")
+    inliers = materialise(outliers.tally_measures(analysis.inlier_orders()), "inlier_tally")
     series = "struct('{}' AS stage, series AS measure) AS series"
     raw = analysis.measure_tally.selectExpr(series.format("raw"), "value", "weight")
     logged = inliers.selectExpr(series.format("log"), "log1p(value) AS value", "weight")
@@ -71,7 +71,7 @@ def measure_histograms(
 
 def distinct_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reduce the clean, outlier-free orders to the first of each restaurant, user and day."""
-    return Analysis(spark, data_dir, settings).distinct_orders
+    return Analysis(spark, data_dir, settings).distinct_orders(*listings.DETAILS)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,9 +80,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEF
     stages = {
         "raw": analysis.tables["food_orders"],
         "clean": analysis.clean_orders,
-        "cuisines": analysis.classified_orders,
-        "inliers": analysis.inlier_orders,
-        "distinct": analysis.visits(),
+        "cuisines": analysis.classified_orders(),
+        "inliers": analysis.inlier_orders(),
+        "distinct": analysis.distinct_orders(),
     }
     return reports.funnel(stages)
 
@@ -91,16 +91,15 @@ def order_spend_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Derive calendar fields, cost tertile, price per item and spending level of each order."""
-    orders = materialise(Analysis(spark, data_dir, settings).visits("cost"), "visits")
-    featured = features.with_spend_features(orders, features.cost_tertiles(orders))
-    return featured.select("order_no", *features.SPEND_FEATURES)
+    orders = materialise(Analysis(spark, data_dir, settings).distinct_orders("cost"), "orders")
+    return features.with_spend_features(orders).select("order_no", *features.SPEND_FEATURES)
 
 
 def order_rating_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Derive rating level, review scale and value for money of each order's restaurant."""
-    orders = Analysis(spark, data_dir, settings).visits("rating", "rating_count", "cost")
+    orders = Analysis(spark, data_dir, settings).distinct_orders("rating", "rating_count", "cost")
     return features.with_rating_features(orders).select("order_no", *features.RATING_FEATURES)
 
 
@@ -115,7 +114,7 @@ def enriched_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the wide table of distinct orders with all order, buyer and restaurant features."""
-    orders = Analysis(spark, data_dir, settings).enriched_orders
+    orders = Analysis(spark, data_dir, settings).enriched_orders.joined()
     return Output.named(spark, output_dir, "enriched_orders").save_table(orders)
 
 
@@ -123,9 +122,9 @@ def distinct_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank the categorical and list columns of the wide order table by their distinct values."""
-    orders = Analysis(spark, data_dir, settings).enriched_orders
+    counts = Analysis(spark, data_dir, settings).enriched_orders.distinct_counts()
     rank = F.row_number().over(Window.orderBy(F.desc("distinct_values"), "column_name"))
-    return distinct_counts(orders, identifiers=("user_id", "r_id")).withColumn("rank", rank)
+    return counts.withColumn("rank", rank)
 
 
 def table_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -133,7 +132,7 @@ def table_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     analysis = Analysis(spark, data_dir, settings)
     tables = {
         "clean_orders": analysis.clean_orders,
-        "enriched_orders": analysis.enriched_orders,
+        "enriched_orders": analysis.enriched_orders.joined(),
         "user_features": analysis.user_features,
     }
     shapes = [
@@ -147,5 +146,6 @@ def region_month_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the dashboard extract of orders, buyers and sales by region and month, with totals."""
-    sales = reports.sales_by_region_and_month(Analysis(spark, data_dir, settings).visits("region"))
+    orders = Analysis(spark, data_dir, settings).distinct_orders("region")
+    sales = reports.sales_by_region_and_month(orders)
     return Output.named(spark, output_dir, "region_month_sales").save_csv(sales)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,6 +36,12 @@ def describe(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)

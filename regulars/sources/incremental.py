@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regulars.sources import files
 from regulars.sources.outputs import Output, Version
 
 COMPACT_AFTER_BATCHES = 32
+# The snapshot is rewritten only when the batches have grown to this share of its size.
+REWRITE_SHARE = 0.25
 
 
 class IncrementalTable:
@@ -67,7 +70,7 @@ class IncrementalTable:
                 progress={**reached, **progress},
             )
         if self.combine and len(version.notes["batches"]) >= self.compact_after:
-            self.compact()
+            self._tidy(version)
         return True
 
     def compact(self) -> None:
@@ -76,8 +79,8 @@ class IncrementalTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
-        notes = (version or self.output.current()).notes
-        reader = self.output.spark.read.schema(StructType.fromJson(notes["schema"]))
+        version = version or self.output.current()
+        notes, reader = version.notes, self._reader(version)
         if not notes["batches"]:
             return reader.parquet(self.output.folder(notes["snapshot"]))
         changes = reader.parquet(*map(self.output.folder, notes["batches"]))
@@ -86,6 +89,28 @@ class IncrementalTable:
         snapshot = reader.parquet(self.output.folder(notes["snapshot"]))
         return self._merge(snapshot, changes) if self.combine else snapshot.unionByName(changes)
 
+    def batches_between(self, earlier: Version, later: Version) -> DataFrame:
+        """The rows of the batches applied after one version, up to another, as they were given."""
+        numbers = range(earlier.number + 1, later.number + 1)
+        commits = filter(None, map(self.output.version, numbers))
+        folders = [commit.folder for commit in commits if commit.number in commit.notes["batches"]]
+        return self._reader(later).parquet(*folders)
+
+    def _tidy(self, latest: Version) -> None:
+        """Fold the batches into one, or into the snapshot once that is worth rewriting it."""
+        spark, snapshot = self.output.spark, latest.notes["snapshot"]
+        folders = [self.output.folder(number) for number in latest.notes["batches"]]
+        stored = files.total_size(spark, self.output.folder(snapshot)) if snapshot else 0
+        if sum(files.total_size(spark, folder) for folder in folders) >= REWRITE_SHARE * stored:
+            self.compact()
+            return
+        with self.output.publish(**latest.notes) as version:
+            self.combine(self._reader(latest).parquet(*folders)).write.parquet(version.folder)
+            version.notes["batches"] = [version.number]
+
+    def _reader(self, version: Version) -> DataFrameReader:
+        return self.output.spark.read.schema(StructType.fromJson(version.notes["schema"]))
+
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """Only snapshot rows that a change touches go through `combine` and its shuffle."""
         changed = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys))

@@ -41,6 +41,7 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._last_seen = 0
 
     @classmethod
     def named(cls, spark: SparkSession, output_dir: str | None, name: str) -> "Output":
@@ -51,17 +52,16 @@ class Output:
         """Where the version with this number lies."""
         return f"{self.path}/v{number:06d}"
 
-    def version(self, number: int) -> Version:
-        """A committed version."""
+    def version(self, number: int) -> Version | None:
+        """The version with this number, if it was committed."""
         folder = self.folder(number)
+        if not files.exists(self.spark, f"{folder}/{COMMIT_FILE}"):
+            return None
         return Version(number, folder, files.read_json(self.spark, f"{folder}/{COMMIT_FILE}"))
 
     def latest(self) -> Version | None:
         """The newest committed version, if any."""
-        for number in sorted(self._numbers(), reverse=True):
-            if files.exists(self.spark, f"{self.folder(number)}/{COMMIT_FILE}"):
-                return self.version(number)
-        return None
+        return next(filter(None, map(self.version, range(self._last_number(), 0, -1))), None)
 
     def current(self) -> Version:
         """The newest committed version, which must exist."""
@@ -73,7 +73,7 @@ class Output:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Lend out the next version to write to, and commit it unless the block fails."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._last_number() + 1
         version = Version(number, self.folder(number), notes)
         yield version
         files.write_json(self.spark, f"{version.folder}/{COMMIT_FILE}", version.notes)
@@ -127,6 +127,13 @@ class Output:
         """The current model of an output written by `save_model`."""
         return kind.load(self.spark, self.current().folder)
 
-    def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)]
+    def _last_number(self) -> int:
+        """The highest version, committed or not. A long history is listed only once."""
+        number = self._last_seen
+        if not number:
+            names = files.list_names(self.spark, self.path)
+            number = max((int(n[1:]) for n in names if re.fullmatch(r"v[0-9]+", n)), default=0)
+        while files.exists(self.spark, self.folder(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number

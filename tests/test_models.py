@@ -65,6 +65,12 @@ def test_forest_holds_up_on_unseen_users_and_survives_saving(spark, analysis, he
     assert frame(loaded.score(held_out, "risk"), "user_id").risk.equals(test.risk)
 
 
+def test_the_stack_holds_the_same_models_as_the_single_fits(analysis, scores):
+    single = stack.BaseModels(analysis.boosted_trees, analysis.neural_net)
+    found = frame(single.score(analysis.split_customers), "user_id")
+    assert found[PROBABILITIES[:2]].equals(scores[PROBABILITIES[:2]])
+
+
 def test_blend_and_levels(analysis, scores):
     blend = analysis.churn_model.blend
     mixed = blend.tree_weight * scores.tree_prob + blend.net_weight * scores.net_prob

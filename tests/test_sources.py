@@ -102,10 +102,21 @@ def test_checks_name_what_is_wrong(spark):
         require_unique(rows, "id", expected=4)
 
 
-def test_incremental_table_applies_each_batch_once_across_compactions(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table = IncrementalTable(Output(spark, str(tmp_path)), ["key"], add_up, compact_after=2)
+    table.replace(spark.range(100_000).selectExpr("id AS key", "1L AS n"))
+    for batch in range(3):
+        table.apply(spark_frame(spark, key=[5, -1], n=[10, 10]), {"batch": batch})
+    notes = table.output.current().notes
+    assert (notes["snapshot"], len(notes["batches"])) == (1, 1)
+    assert sorted(table.read().where("n != 1").collect()) == [(-1, 30), (5, 31)]
+
 
+def test_incremental_table_applies_each_batch_once_across_compactions(spark, tmp_path):
     table = IncrementalTable(Output(spark, str(tmp_path)), ["key"], add_up, compact_after=2)
     for batch in range(5):
         rows = spark_frame(spark, key=[None, "shared", f"own {batch}"], n=[1, 10, 100])
