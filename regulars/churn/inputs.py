@@ -76,7 +76,7 @@ class TrainingSide:
         if broken := sum(group.unusable for group in groups):
             raise DataCheckError(f"{broken} train users have a null, NaN or infinite numeric input")
         side = cls(rows, {(group.part, group.churn): group.users for group in groups})
-        side.class_sizes(NO_PART)
+        side.require_both_classes(NO_PART)
         return side
 
     @property
@@ -85,13 +85,17 @@ class TrainingSide:
         return sum(self.counts.values())
 
     def class_sizes(self, held_out: int) -> list[int]:
-        """The users who stayed and who churned outside a part. Neither may be none."""
+        """The users who stayed and who churned outside a part."""
         sizes = [0, 0]
         for (part, churn), users in self.counts.items():
             if part != held_out:
                 sizes[churn] += users
-        if not all(sizes):
+        return sizes
+
+    def require_both_classes(self, held_out: int) -> None:
+        """Fail unless there is something to learn outside a part."""
+        stayed, churned = self.class_sizes(held_out)
+        if not (stayed and churned):
             raise DataCheckError(
-                f"training needs both classes, but {sizes[0]} users stayed and {sizes[1]} churned"
+                f"training needs both classes, but {stayed} users stayed and {churned} churned"
             )
-        return sizes

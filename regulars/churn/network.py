@@ -1,18 +1,19 @@
 """A feed-forward net on the log-scaled numeric inputs, trained by parameter averaging.
 
-In each epoch every partition runs mini-batch Adam over its own users, starting from the shared
-weights, and the results are averaged. All nets of a search or cross-validation share that one pass.
+In each pass every partition runs mini-batch Adam over its own users, starting from the shared
+weights, and the results are averaged. All nets of a search or cross-validation share each pass.
 MLlib's perceptron has no dropout or Adam, and its default solver ignores the learning rate.
 """
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regulars.churn.inputs import (
     DECISION_THRESHOLD,
@@ -31,17 +32,19 @@ log = logging.getLogger(__name__)
 _LOGGED_VALUES = [unscaled(name, LOGGED_INPUTS) for name in NUMERIC_INPUTS]
 _MIN_STEPS_PER_EPOCH = 8
 _MAX_BATCH_ROWS = 1024
+# Partitions too small to fill their batches run this many epochs before they are averaged.
+MAX_EPOCHS_PER_PASS = 4
 
 
 @dataclass(frozen=True)
 class NetSettings:
-    """Layer sizes, training settings and decision threshold. An epoch is a pass over the users."""
+    """Layer sizes, training settings and decision threshold."""
 
     hidden1: int = 64
     hidden2: int = 32
     hidden3: int = 16
-    epochs: int = 10
-    learning_rate: float = 0.01
+    epochs: int = 12
+    learning_rate: float = 0.005
     dropout: float = 0.1
     threshold: float = DECISION_THRESHOLD
 
@@ -52,7 +55,7 @@ class NetSettings:
         return [(inputs + 1, outputs) for inputs, outputs in zip(sizes, sizes[1:])]
 
 
-@dataclass
+@dataclass(frozen=True)
 class NetModel:
     """A net with its scaler, and the mean training loss of each epoch so far."""
 
@@ -72,6 +75,10 @@ class NetModel:
         """Add each customer's churn probability as `column`."""
         return customers.withColumn(column, net_probabilities([self])[0])
 
+    def next_epochs(self, count: int) -> range:
+        """The numbers of up to `count` epochs that training still has to run."""
+        return range(len(self.losses), self.settings.epochs)[:count]
+
     def standardise(self, logged: np.ndarray) -> np.ndarray:
         """Scale logged inputs. A value that has no logarithm counts as average."""
         centres = np.array([self.scaler.centres[name] for name in NUMERIC_INPUTS], dtype=float)
@@ -119,26 +126,44 @@ def fit_net(side: TrainingSide, settings: NetSettings, seed: int) -> NetModel:
 def fit_nets(
     side: TrainingSide, requests: Sequence[tuple[NetSettings, int]], seed: int
 ) -> list[NetModel]:
-    """Fit a net for each pair of settings and held-out part, with a scaler of its own users."""
-    held_out = sorted({part for _, part in requests})
-    for part in held_out:
-        side.class_sizes(part)
-    parts = ", ".join(map(str, held_out))
-    members = side.rows.selectExpr("*", f"explode(array({parts})) AS other").where("part != other")
-    scalers = fit_standard_scalers(members, "other", NUMERIC_INPUTS, LOGGED_INPUTS)
-    fits = [
-        (NetModel(settings, scalers[part].rounded(), _initial_weights(settings, seed), []), part)
+    """Fit a net for each pair of settings and held-out part."""
+    *_, fitted = train_nets(side, requests, seed)
+    return fitted
+
+
+def train_nets(
+    side: TrainingSide, requests: Sequence[tuple[NetSettings, int]], seed: int
+) -> Iterator[list[NetModel]]:
+    """Like `fit_nets`, but yield the nets after every pass.
+
+    A net that has had some of its epochs equals the net that is asked to have only that many.
+    """
+    held_out = [part for _, part in requests]
+    scalers = _scalers_without(side, sorted(set(held_out)))
+    nets = [
+        NetModel(settings, scalers[part], _initial_weights(settings, seed), [])
         for settings, part in requests
     ]
     with Blocks(side.rows, "user_id", ["part", "churn", *_LOGGED_VALUES], side.size) as blocks:
-        for epoch in range(max(settings.epochs for settings, _ in requests)):
-            learning = [(net, part) for net, part in fits if epoch < net.settings.epochs]
-            sums = blocks.total(partial(_train_block, learning, epoch, seed))
-            for net, _ in learning:
-                (users, loss), weights, sums = np.split(sums, [2, 2 + len(net.weights)])
-                net.weights = weights / users
-                net.losses.append(float(loss / users))
-    return [net for net, _ in fits]
+        stride = MAX_EPOCHS_PER_PASS if _batch_size(blocks.rows_per_block) < _MAX_BATCH_ROWS else 1
+        while learning := [at for at, net in enumerate(nets) if net.next_epochs(stride)]:
+            fits = [(nets[at], held_out[at]) for at in learning]
+            sums = blocks.total(partial(_train_block, fits, stride, seed))
+            for at, (net, _) in zip(learning, fits):
+                ends = np.cumsum([1, len(net.next_epochs(stride)), len(net.weights)])
+                users, losses, weights, sums = np.split(sums, ends)
+                history = net.losses + (losses / users).tolist()
+                nets[at] = replace(net, weights=weights / users, losses=history)
+            yield list(nets)
+
+
+def _scalers_without(side: TrainingSide, parts: list[int]) -> dict[int, Scaler]:
+    """For each part, the scaler of the train users outside it."""
+    for part in parts:
+        side.require_both_classes(part)
+    copies = side.rows.withColumn("held_out", F.explode(F.lit(parts))).where("part != held_out")
+    scalers = fit_standard_scalers(copies, "held_out", NUMERIC_INPUTS, LOGGED_INPUTS)
+    return {part: scaler.rounded() for part, scaler in scalers.items()}
 
 
 def _layers(weights: np.ndarray, settings: NetSettings) -> list[np.ndarray]:
@@ -157,37 +182,45 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def _batch_size(rows: int) -> int:
+    return min(rows // _MIN_STEPS_PER_EPOCH + 1, _MAX_BATCH_ROWS)
+
+
 def _train_block(
-    fits: list[tuple[NetModel, int]], epoch: int, seed: int, block: np.ndarray
+    fits: list[tuple[NetModel, int]], stride: int, seed: int, block: np.ndarray
 ) -> np.ndarray:
-    """Per net: the block's users, their summed loss, and the new weights times the users."""
+    """Per net: the block's users, their summed loss by epoch, and the new weights times users."""
     results = []
     for net, held_out in fits:
-        random = np.random.default_rng([seed, epoch, len(block)])
-        rows = block[random.permutation(np.flatnonzero(block[:, 0] != held_out))]
-        inputs, labels = net.standardise(rows[:, 2:]).astype("f4"), rows[:, 1:2].astype("f4")
-        weights, loss = _adam_epoch(net, inputs, labels, epoch, random)
-        results += [[len(rows), loss], len(rows) * weights.astype("f8")]
+        random = np.random.default_rng([seed, len(net.losses), len(block)])
+        rows = block[block[:, 0] != held_out]
+        examples = np.column_stack([rows[:, 1], net.standardise(rows[:, 2:])]).astype(np.float32)
+        weights, losses = _adam(net, examples, net.next_epochs(stride), random)
+        results += [[len(rows), *losses], len(rows) * weights.astype(np.float64)]
     return np.concatenate(results)
 
 
-def _adam_epoch(
-    net: NetModel, inputs: np.ndarray, labels: np.ndarray, epoch: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """One pass of Adam (Kingma and Ba, 2015), at a rate that falls linearly over the epochs."""
-    settings, weights, loss = net.settings, net.weights.astype("f4"), 0.0
-    gradient, momentum, energy = np.zeros((3, len(weights)), "f4")
+def _adam(
+    net: NetModel, examples: np.ndarray, epochs: range, random: np.random.Generator
+) -> tuple[np.ndarray, list[float]]:
+    """Epochs of Adam (Kingma and Ba, 2015); returns the new weights and each epoch's loss."""
+    settings, weights = net.settings, net.weights.astype(np.float32)
+    gradient, momentum, energy = np.zeros((3, len(weights)), np.float32)
     layers, slopes = _layers(weights, settings), _layers(gradient, settings)
-    rate = settings.learning_rate * (1 - epoch / settings.epochs)
-    size = min(len(inputs) // _MIN_STEPS_PER_EPOCH + 1, _MAX_BATCH_ROWS)
-    for step, start in enumerate(range(0, len(inputs), size), start=1):
-        rows = slice(start, start + size)
-        loss += _backpropagate(layers, slopes, inputs[rows], labels[rows], settings.dropout, random)
-        momentum += 0.1 * (gradient - momentum)
-        energy += 0.001 * (gradient * gradient - energy)
-        corrected = rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        weights -= corrected * momentum / (np.sqrt(energy) + 1e-6)
-    return weights, loss
+    size, step, losses = _batch_size(len(examples)), 0, []
+    for epoch in epochs:
+        order, loss = random.permutation(len(examples)), 0.0
+        for start in range(0, len(order), size):
+            batch = examples[order[start : start + size]]
+            labels, inputs = batch[:, :1], batch[:, 1:]
+            loss += _backpropagate(layers, slopes, inputs, labels, settings.dropout, random)
+            step += 1
+            momentum += 0.1 * (gradient - momentum)
+            energy += 0.001 * (gradient * gradient - energy)
+            rate = settings.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            weights -= rate * momentum / (np.sqrt(energy) + 1e-6)
+        losses.append(loss)
+    return weights, losses
 
 
 def _backpropagate(
@@ -199,14 +232,16 @@ def _backpropagate(
     random: np.random.Generator,
 ) -> float:
     """Write the gradient of the mean cross-entropy into `slopes` and return the summed loss."""
-    signals, boost = [inputs], 1 / (1 - dropout)
+    signals, gates = [inputs], []
     for layer in layers[:-1]:
         raw = signals[-1] @ layer[:-1] + layer[-1]
-        raw *= (raw > 0) & (random.random(raw.shape, dtype="f4") >= dropout)
-        signals.append(raw * boost)
+        kept = random.integers(2**16, size=raw.shape, dtype=np.uint16) >= int(dropout * 2**16)
+        gates.append((kept & (raw > 0)) * np.float32(1 / (1 - dropout)))
+        signals.append(raw * gates[-1])
     logits = signals[-1] @ layers[-1][:-1] + layers[-1][-1]
     error = (_sigmoid(logits) - labels) / len(labels)
-    for layer, slope, signal in zip(layers[::-1], slopes[::-1], signals[::-1]):
-        slope[:-1], slope[-1] = signal.T @ error, error.sum(axis=0)
-        error = (error @ (boost * layer[:-1].T)) * (signal > 0)
+    for layer, slope in zip(reversed(layers), reversed(slopes)):
+        slope[:-1], slope[-1] = signals.pop().T @ error, error.sum(axis=0)
+        if gates:
+            error = (error @ layer[:-1].T) * gates.pop()
     return float((np.logaddexp(0, logits) - labels * logits).sum())

@@ -1,4 +1,9 @@
-"""Seeded random searches for model settings, rated on a validation fifth of the train users."""
+"""Seeded random searches for model settings, rated on a validation fifth of the train users.
+
+The first trees of an ensemble are the smaller ensemble with the same settings, and likewise the
+first epochs of a net. So trials come in families that differ only in the length of their training
+and in their threshold, and each family needs a single fit.
+"""
 
 import math
 from collections.abc import Sequence
@@ -13,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regulars.churn.inputs import CHURNED, TrainingSide
 from regulars.churn.leaves import Leaf, leaves_of, staged_log_odds
-from regulars.churn.network import NetSettings, fit_nets, net_probabilities
+from regulars.churn.network import MAX_EPOCHS_PER_PASS, NetSettings, net_probabilities, train_nets
 from regulars.churn.trees import BoostSettings, TreeTrainer
 from regulars.functions.formulas import double
 from regulars.functions.matrices import map_rows
@@ -40,7 +45,8 @@ NET_RANGES = {
     "dropout": (0.1, 0.5),
     "threshold": (0.3, 0.7),
 }
-TRIALS_PER_FIT = 10
+BOOST_FAMILY_SIZE = 10
+NET_FAMILY_SIZE = 5
 # Every boosted fit may spend this many passes over the users, so deeper trees come fewer.
 PASSES_PER_FIT = 600
 _VALIDATION = 1
@@ -54,11 +60,7 @@ class SearchResult(NamedTuple):
 
 
 def search_boosted_trees(customers: DataFrame, trials: int, seed: int) -> SearchResult:
-    """Find the boosted-tree settings with the best F1 for churn.
-
-    The first trees of an ensemble are the smaller ensemble with the same settings. So trials come
-    in families that differ only in their number of trees, and each family needs a single fit.
-    """
+    """Find the boosted-tree settings with the best F1 for churn."""
     families = propose_boost_families(trials, seed)
     spark = customers.sparkSession
     with TreeTrainer(TrainingSide.of(customers, part="validates"), seed) as trainer:
@@ -77,34 +79,53 @@ def search_boosted_trees(customers: DataFrame, trials: int, seed: int) -> Search
 
 
 def search_nets(customers: DataFrame, trials: int, seed: int) -> SearchResult:
-    """Find the net settings and threshold with the best macro F1. All trials train together."""
-    candidates = propose_nets(trials, seed)
+    """Find the net settings and decision threshold with the best macro F1."""
+    families = propose_net_families(trials, seed)
     side = TrainingSide.of(customers, part="validates")
-    nets = fit_nets(side, [(settings, _VALIDATION) for settings in candidates], seed)
+    passes = train_nets(side, [(family[-1], _VALIDATION) for family in families], seed)
+    states = {(at, len(net.losses)): net for nets in passes for at, net in enumerate(nets)}
+    nets = [states[at, trial.epochs] for at, family in enumerate(families) for trial in family]
+    candidates = [settings for family in families for settings in family]
     cuts = [settings.threshold for settings in candidates]
     return _rate_trials(side.rows, net_probabilities(nets), cuts, candidates, "macro_f1", MACRO_F1)
 
 
-def propose_nets(trials: int, seed: int) -> list[NetSettings]:
-    """`trials` different settings, with learning rates spread evenly on a log scale."""
-    drawn = _draw(NET_RANGES, trials, np.random.default_rng(seed), log_scaled="learning_rate")
-    return [NetSettings(**settings) for settings in drawn]
-
-
 def propose_boost_families(trials: int, seed: int) -> list[list[BoostSettings]]:
     """`trials` different settings, in families with rising numbers of trees."""
-    random = np.random.default_rng(seed)
-    members = np.array_split(range(trials), math.ceil(trials / TRIALS_PER_FIT))
+    random, sizes = np.random.default_rng(seed), _family_sizes(trials, BOOST_FAMILY_SIZE)
     fewest, most = BOOST_RANGES["trees"]
     families = []
-    for drawn, family in zip(_draw(BOOST_RANGES, len(members), random), members):
+    for drawn, size in zip(_draw(BOOST_RANGES, len(sizes), random), sizes):
         shared = BoostSettings(**drawn)
-        sizes = np.arange(fewest, min(most, PASSES_PER_FIT // shared.max_depth) + 1)
-        strata = np.array_split(sizes, len(family))
-        families.append([replace(shared, trees=int(random.choice(stratum))) for stratum in strata])
+        affordable = range(fewest, min(most, PASSES_PER_FIT // shared.max_depth) + 1)
+        families.append([replace(shared, trees=n) for n in _spread(affordable, size, random)])
+    return families
+
+
+def propose_net_families(trials: int, seed: int) -> list[list[NetSettings]]:
+    """`trials` different settings, in families with rising epochs and a threshold each."""
+    random, sizes = np.random.default_rng(seed), _family_sizes(trials, NET_FAMILY_SIZE)
+    fewest, most = NET_RANGES["epochs"]
+    families = []
+    for drawn, size in zip(_draw(NET_RANGES, len(sizes), random, "learning_rate"), sizes):
+        shared = NetSettings(**drawn)
+        epochs = _spread(range(fewest, most + 1, MAX_EPOCHS_PER_PASS), size, random)
+        cuts = _draw({"threshold": NET_RANGES["threshold"]}, size, random)
+        families.append([replace(shared, epochs=n, **cut) for n, cut in zip(epochs, cuts)])
     return families
 
 
+def _family_sizes(trials: int, largest: int) -> list[int]:
+    if trials < 1:
+        raise ValueError("a search needs at least one trial")
+    return [len(family) for family in np.array_split(range(trials), math.ceil(trials / largest))]
+
+
+def _spread(choices: range, count: int, random: np.random.Generator) -> list[int]:
+    """One random choice from each of `count` consecutive stretches."""
+    return [int(random.choice(stretch)) for stretch in np.array_split(choices, count)]
+
+
 def _draw(
     ranges: dict[str, tuple], count: int, random: np.random.Generator, log_scaled: str = ""
 ) -> list[dict[str, Any]]:

@@ -147,6 +147,7 @@ class TreeTrainer:
 
     def boost(self, settings: BoostSettings, held_out: int = NO_PART) -> TreeModel:
         """Fit boosted trees in which both classes weigh the same in total."""
+        self._side.require_both_classes(held_out)
         stayed, churned = self._side.class_sizes(held_out)
         weight = F.expr(f"if({CHURNED}, {double(stayed / churned)}, 1D)")
         learner = GBTClassifier(

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from regulars.churn import explanation, leaves, network, search, stack
-from regulars.churn.inputs import INPUTS
+from regulars.churn.inputs import INPUTS, NO_PART
 from regulars.churn.stack import ChurnModel, RiskLevels
 from regulars.churn.trees import BoostSettings, ForestSettings, TreeModel, TreeTrainer
 from regulars.settings import DEFAULTS
@@ -144,6 +144,14 @@ def test_net_reports_a_falling_loss(analysis):
     assert losses[-1] < losses[0]
 
 
+def test_the_first_epochs_of_a_net_are_the_shorter_training(analysis):
+    longer = replace(DEFAULTS.net, epochs=DEFAULTS.net.epochs + 5)
+    passes = network.train_nets(analysis.training_side, [(longer, NO_PART)], DEFAULTS.seed)
+    states = {len(net.losses): net.weights for (net,) in passes}
+    assert max(states) == longer.epochs
+    assert np.array_equal(states[DEFAULTS.net.epochs], analysis.neural_net.weights)
+
+
 def test_the_first_trees_of_an_ensemble_are_the_smaller_ensemble(spark, deep_trees, held_out):
     found = leaves.leaves_of(spark, deep_trees[0].ensemble)
     staged = leaves.staged_log_odds(found, vectors_of(deep_trees[0], held_out), [4, 2])
@@ -203,7 +211,7 @@ def test_permutation_importance(spark, analysis, scores, held_out):
 @pytest.mark.parametrize("trials", [1, 23, 50])
 def test_proposals_differ_and_stay_within_their_ranges(trials):
     boosts = list(itertools.chain(*search.propose_boost_families(trials, 42)))
-    nets = search.propose_nets(trials, 42)
+    nets = list(itertools.chain(*search.propose_net_families(trials, 42)))
     for proposed, ranges in ((boosts, search.BOOST_RANGES), (nets, search.NET_RANGES)):
         assert len(set(proposed)) == len(proposed) == trials
         for name, (low, high) in ranges.items():
