@@ -5,13 +5,12 @@ separate batches can be merged, since more orders only ever shorten a silence. A
 one spell per silence in the calendar, however many orders they place.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.customers.lifetime import REPEAT_ORDERS, ChurnRule, latest_date
 
 _IN_TIME = "PARTITION BY user_id ORDER BY first_date, last_date"
-_UP_TO_ROW = f"{_IN_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = f"{_IN_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -45,20 +44,23 @@ def merge_spells(pieces: DataFrame, rule: ChurnRule) -> DataFrame:
     )
 
 
-def lapses_between(spells: DataFrame, latest: Column, rule: ChurnRule) -> DataFrame:
-    """One row per time that a repeat customer churned, with the day of their return if any."""
-    return (
-        spells.where("user_id IS NOT NULL")
-        .selectExpr(
-            "user_id",
-            "last_date AS last_order_date",
-            f"date_add(last_date, {rule.silence_days + 1}) AS churned_on",
-            f"lead(first_date) OVER ({_IN_TIME}) AS returned_on",
-            f"sum(orders) OVER ({_UP_TO_ROW}) AS orders_so_far",
-        )
-        .where(f"orders_so_far >= {REPEAT_ORDERS}")
-        .where(F.col("churned_on") <= latest)
-        .drop("orders_so_far")
+def with_lapses(spells: DataFrame, rule: ChurnRule) -> DataFrame:
+    """Add the lapse that follows each spell: when it begins, and when it ends if it has.
+
+    `churned_on` is null while the user is no repeat customer. For a last spell it can lie ahead.
+    """
+    repeating = f"user_id IS NOT NULL AND sum(orders) OVER ({_IN_TIME}) >= {REPEAT_ORDERS}"
+    return spells.selectExpr(
+        "*",
+        f"if({repeating}, date_add(last_date, {rule.silence_days + 1}), NULL) AS churned_on",
+        f"lead(first_date) OVER ({_IN_TIME}) AS returned_on",
+    )
+
+
+def begun_lapses(spells: DataFrame) -> DataFrame:
+    """Of the rows of `with_lapses`, the lapses that have begun by the latest order of all."""
+    return spells.where(F.col("churned_on") <= latest_date(spells, "last_date")).selectExpr(
+        "user_id", "last_date AS last_order_date", "churned_on", "returned_on"
     )
 
 

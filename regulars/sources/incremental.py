@@ -89,6 +89,10 @@ class IncrementalTable:
         snapshot = reader.parquet(self.output.folder(notes["snapshot"]))
         return self._merge(snapshot, changes) if self.combine else snapshot.unionByName(changes)
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys; null is a key like any other."""
+        return self._by_key(self.read(), keys, "left_semi")
+
     def batches_between(self, earlier: Version, later: Version) -> DataFrame:
         """The rows of the batches applied after one version, up to another, as they were given."""
         numbers = range(earlier.number + 1, later.number + 1)
@@ -113,8 +117,10 @@ class IncrementalTable:
 
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """Only snapshot rows that a change touches go through `combine` and its shuffle."""
-        changed = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        touched = snapshot.join(changed, same_key, "left_semi")
-        untouched = snapshot.join(changed, same_key, "left_anti")
+        touched = self._by_key(snapshot, changes, "left_semi")
+        untouched = self._by_key(snapshot, changes, "left_anti")
         return untouched.unionByName(self.combine(touched.unionByName(changes)))
+
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
+        return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], how)

@@ -4,7 +4,6 @@ A result that is read more than once is written there as Parquet. That cuts its
 the loss of executors, lets later stages read single columns, and tells Spark its true size.
 """
 
-import re
 import tempfile
 import threading
 import uuid
@@ -22,7 +21,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise InputError("set spark.checkpoint.dir to a folder that all executors can reach")
     return f"file://{tempfile.gettempdir()}"
 

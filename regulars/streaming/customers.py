@@ -1,7 +1,5 @@
 """Streaming jobs that keep each customer's value and churn state current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.customers import lapses, lifetime
@@ -28,21 +26,32 @@ class UserLifetime(StreamJob):
 
 
 class UserLapses(StreamJob):
-    """Keeps each user's spells of activity; the gaps between them are the lapses.
+    """Keeps each user's spells of activity, each with the lapse that follows it.
 
-    A late order extends a spell, joins two or adds one in between, which shortens, withdraws or
-    splits the lapse that it interrupts.
+    A batch rewrites the rows of the users who ordered in it. A late order extends a spell, joins
+    two or adds one in between, which shortens, withdraws or splits the lapse that it interrupts.
+    A coming lapse is stored ahead of time, so idle users churn without being rewritten.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, rule: ChurnRule = ChurnRule()):
         super().__init__(spark, output_dir)
         self.rule = rule
-        self.spells = self.table("spells", ["user_id"], partial(lapses.merge_spells, rule=rule))
+        self.lapses = self.table("lapses", ["user_id"], _last_written)
 
     def process(self, batch: DataFrame, progress: dict[str, int]) -> None:
-        self.spells.apply(lapses.spell_pieces(batch, self.rule), progress)
+        pieces = lapses.spell_pieces(batch, self.rule)
+        if self.lapses.exists():
+            known = self.lapses.rows_for(pieces.select("user_id").distinct())
+            pieces = pieces.unionByName(known.select(*pieces.columns))
+        rewritten = lapses.with_lapses(lapses.merge_spells(pieces, self.rule), self.rule)
+        self.lapses.apply(rewritten.selectExpr("*", f"{progress['batch']}L AS batch"), progress)
 
     def result(self) -> DataFrame:
         """Every lapse so far; those without `returned_on` are the customers churned now."""
-        spells = self.spells.read()
-        return lapses.lapses_between(spells, lifetime.latest_date(spells, "last_date"), self.rule)
+        return lapses.begun_lapses(self.lapses.read())
+
+
+def _last_written(rows: DataFrame) -> DataFrame:
+    """All rows that the latest batch of each user wrote."""
+    marked = rows.selectExpr("*", "batch = max(batch) OVER (PARTITION BY user_id) AS is_current")
+    return marked.where("is_current").drop("is_current")

@@ -57,5 +57,5 @@ def test_lapses(orders, days_by_user, rule):
         if ((following or latest) - day).days > rule.silence_days
     ]
     spells = lapses.merge_spells(lapses.spell_pieces(orders, rule), rule)
-    found = lapses.lapses_between(spells, lifetime.latest_date(orders), rule)
+    found = lapses.begun_lapses(lapses.with_lapses(spells, rule))
     assert sorted(found.collect()) == expected

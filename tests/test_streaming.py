@@ -1,5 +1,7 @@
 """Streams that get their rows in no order, and are stopped midway, agree with a batch run."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from regulars.plans.definitions import definition
 from regulars.sources.tables import read_table
 from regulars.streaming.customers import UserLapses, UserLifetime
 from regulars.streaming.orders import CleanOrders, FeedIngest, OrderDedup, RegionCoverage
-from tests.helpers import assert_same_rows, frame, run_sql, stopping_before
+from tests.helpers import assert_same_rows, frame, run_sql, spark_frame, stopping_before
 
 
 @pytest.fixture(scope="module")
@@ -51,13 +53,28 @@ def test_lifetime_values(spark, dirty_dir, replay, tmp_path):
 
 def test_lapses(spark, dirty_dir, replay, tmp_path):
     job, orders = UserLapses(spark, str(tmp_path)), read_table(spark, dirty_dir, "food_orders")
-    found = replay(job, job.spells)
+    found = replay(job, job.lapses)
     spells = lapses.merge_spells(lapses.spell_pieces(orders, job.rule), job.rule)
-    assert_same_rows(found, lapses.lapses_between(spells, lifetime.latest_date(orders), job.rule))
+    assert_same_rows(found, lapses.begun_lapses(lapses.with_lapses(spells, job.rule)))
     churned = lifetime.lifetime_values(orders, job.rule).where("churn = 1").select("user_id")
     assert_same_rows(found.where("returned_on IS NULL").select("user_id"), churned)
 
 
+def test_late_orders_split_and_withdraw_a_stored_lapse(spark, tmp_path):
+    job, start = UserLapses(spark, str(tmp_path)), date(2018, 1, 1)
+
+    def lapses_after(batch, *days):
+        dates = [start + timedelta(day) for day in days]
+        job.process(spark_frame(spark, user_id=[1] * len(days), order_date=dates), {"batch": batch})
+        spans = job.result().select("last_order_date", "returned_on").collect()
+        return sorted(tuple((day - start).days for day in span) for span in spans)
+
+    assert lapses_after(0, 0, 600) == []
+    assert lapses_after(1, 0) == [(0, 600)]
+    assert lapses_after(2, 300) == [(0, 300), (300, 600)]
+    assert lapses_after(3, 100) == [(300, 600)]
+
+
 def test_order_dedup(spark, dirty_dir, replay, tmp_path):
     job, key = OrderDedup(spark, str(tmp_path)), ["r_id", "user_id", "order_date"]
     orders = read_table(spark, dirty_dir, "food_orders")
