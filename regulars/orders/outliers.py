@@ -4,6 +4,7 @@ An order weighs as much as its restaurant has cuisine entries, which its `entry_
 """
 
 import math
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -56,9 +57,16 @@ def exact_fences(tally: DataFrame, factor: float) -> dict[str, Fence]:
 def estimated_fences(orders: DataFrame, factor: float) -> dict[str, Fence]:
     """Fences from quantile sketches, in one pass that shuffles no values."""
     entries = orders.selectExpr(*MEASURES, "explode(sequence(1, entry_count))")
-    sketch = f"percentile_approx(log1p({{0}}), array(0.25D, 0.75D), {SKETCH_ACCURACY}) AS {{0}}"
-    quartiles = entries.selectExpr(*map(sketch.format, MEASURES)).first().asDict()
-    return {name: Fence.around(*found, factor) for name, found in quartiles.items() if found}
+    sketches = [
+        f"percentile_approx({name}, array(0.25D, 0.75D), {SKETCH_ACCURACY})"
+        f" FILTER (WHERE {name} > -1)"
+        for name in MEASURES
+    ]
+    return {
+        name: Fence.around(*map(math.log1p, quartiles), factor)
+        for name, quartiles in zip(MEASURES, entries.selectExpr(*sketches).first())
+        if quartiles
+    }
 
 
 def is_inlier(fences: dict[str, Fence]) -> str:
@@ -94,7 +102,9 @@ def fence_report(values: DataFrame, fences: dict[str, Fence]) -> DataFrame:
 
 
 def _within(value: str, fence: Fence | None) -> str:
+    """The fence on the scale of the value itself, so that the test can reach the Parquet scan."""
     if fence is None:
         return "false"
-    low, high = double(fence.lower_bound - _SLACK), double(fence.upper_bound + _SLACK)
-    return f"(log1p({value}) BETWEEN {low} AND {high})"
+    low = max(math.expm1(fence.lower_bound - _SLACK), math.nextafter(-1, 0))
+    high = math.expm1(min(fence.upper_bound + _SLACK, math.log(sys.float_info.max)))
+    return f"({value} BETWEEN {double(low)} AND {double(high)})"

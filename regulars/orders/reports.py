@@ -1,7 +1,6 @@
 """Summaries of order tables for data-quality reviews and dashboards."""
 
-from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +8,13 @@ from pyspark.sql import functions as F
 from regulars.operators.dedup import first_row
 from regulars.operators.joins import look_up
 from regulars.operators.profiling import null_counts
+from regulars.orders.cleaning import VISIT_KEY
 from regulars.orders.listings import UNRATED
+from regulars.sources.local import local_frame
+from regulars.sources.scratch import materialise
 
 UNMAPPED = "Unmapped"
+FUNNEL_STAGES = ("raw", "clean", "cuisines", "inliers", "distinct")
 _PROFILED_LISTING_COLUMNS = ("name", "city", "rating", "rating_count", "cost", "cuisine", "address")
 
 
@@ -36,28 +39,55 @@ def unrated_orders(clean_orders: DataFrame) -> DataFrame:
     ).selectExpr("*", "try_divide(unrated_orders, order_count) AS unrated_share")
 
 
-def funnel(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, orders, users and restaurants left at each of some consecutive stages.
+def funnel(inspected: DataFrame, is_inlier: str) -> DataFrame:
+    """Rows, orders, users and restaurants left at each of the `FUNNEL_STAGES`.
 
-    Each stage has one row per order. One with an `entry_count` stands for that many rows per order.
+    `inspected` has all orders with their fault, cost and `entry_count`. Each stage is a subset of
+    the one before, so it is enough to know how far each order, user and restaurant gets.
     """
+    orders = inspected.selectExpr(
+        *VISIT_KEY,
+        "entry_count",
+        f"""CASE WHEN reason IS NOT NULL THEN 1
+                 WHEN entry_count IS NULL THEN 2
+                 WHEN {is_inlier} THEN 5
+                 ELSE 3 END AS reach""",
+    )
+    orders = materialise(orders, "order_reach")
 
-    def measure(number: int, name: str, orders: DataFrame) -> DataFrame:
-        rows = "entry_count" if "entry_count" in orders.columns else "1"
-        return orders.selectExpr(
-            f"{number} AS stage_no",
-            f"'{name}' AS stage",
-            f"coalesce(sum({rows}), 0) AS row_count",
-            "count(*) AS order_count",
-            "count(DISTINCT user_id) AS user_count",
-            "count(DISTINCT r_id) AS restaurant_count",
-        )
+    def furthest(key: str, name: str) -> DataFrame:
+        reaches = orders.dropna(subset=key).groupBy(key).agg(F.max("reach").alias("reach"))
+        return reaches.selectExpr("reach", f"1 AS {name}")
 
-    sizes = [measure(number, *stage) for number, stage in enumerate(stages.items(), start=1)]
-    return reduce(DataFrame.unionByName, sizes).selectExpr(
-        "*",
-        "coalesce(lag(order_count) OVER (ORDER BY stage_no) - order_count, 0) AS orders_lost",
-        "try_divide(order_count, first(order_count) OVER (ORDER BY stage_no)) AS kept_share",
+    units = [
+        orders.selectExpr("reach", "1 AS orders", "entry_count AS entries"),
+        orders.where("reach = 5").groupBy("reach", *VISIT_KEY).agg(F.lit(1).alias("visits")),
+        furthest("user_id", "users"),
+        furthest("r_id", "restaurants"),
+        local_frame(inspected.sparkSession, [(5,)], "reach int"),
+    ]
+    kinds = ("orders", "entries", "visits", "users", "restaurants")
+    totals = [F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in kinds]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), units)
+        .groupBy("reach")
+        .agg(*totals)
+        .selectExpr("*", "explode(sequence(1, reach)) AS stage_no")
+        .groupBy("stage_no")
+        .agg(*totals)
+        .selectExpr(
+            "stage_no",
+            f"element_at(array{FUNNEL_STAGES}, stage_no) AS stage",
+            "element_at(array(orders, orders, entries, entries, visits), stage_no) AS row_count",
+            "if(stage_no = 5, visits, orders) AS order_count",
+            "users AS user_count",
+            "restaurants AS restaurant_count",
+        )
+        .selectExpr(
+            "*",
+            "coalesce(lag(order_count) OVER (ORDER BY stage_no) - order_count, 0) AS orders_lost",
+            "try_divide(order_count, first(order_count) OVER (ORDER BY stage_no)) AS kept_share",
+        )
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regulars.operators.histogram import histogram
 from regulars.operators.profiling import column_listing
 from regulars.operators.ranking import with_rank
-from regulars.orders import cuisines, features, listings, outliers, reports
+from regulars.orders import cleaning, cuisines, features, listings, outliers, reports
 from regulars.plans.analysis import Analysis
 from regulars.settings import DEFAULTS, Settings
 from regulars.sources.outputs import Output
@@ -77,14 +77,10 @@ def distinct_orders(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the rows, orders, users and restaurants that each cleaning stage leaves."""
     analysis = Analysis(spark, data_dir, settings)
-    stages = {
-        "raw": analysis.tables["food_orders"],
-        "clean": analysis.clean_orders,
-        "cuisines": analysis.classified_orders(),
-        "inliers": analysis.inlier_orders(),
-        "distinct": analysis.distinct_orders(),
-    }
-    return reports.funnel(stages)
+    listed = analysis.standard_listings.select("r_id", "complete")
+    known = listed.join(analysis.menus.select("r_id", "cost", "entry_count"), "r_id", "left")
+    inspected = cleaning.inspect(analysis.tables["food_orders"], materialise(known, "listings"))
+    return reports.funnel(inspected, outliers.is_inlier(analysis.fences))
 
 
 def order_spend_features(
