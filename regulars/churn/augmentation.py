@@ -45,7 +45,7 @@ def interpolate_minority(customers: DataFrame, seed: int) -> DataFrame:
     points = minority.select("user_id", vector(map(scaler.formula, NUMERIC_INPUTS)))
     near = nearest_neighbours(points.toDF("id", "point"), SMOTE_NEIGHBOURS, seed)
     starts = materialise(minority.join(near.toDF("user_id", "neighbours"), "user_id"), "starts")
-    ends = minority.selectExpr("user_id neighbour_id", *(f"{x} AS _{x}" for x in NUMERIC_INPUTS))
+    ends = minority.selectExpr("user_id AS neighbour_id", *(f"{x} AS _{x}" for x in NUMERIC_INPUTS))
     pick, weight = (uniform_draw(seed, "sample_no", repr(use)) for use in ("pick", "weight"))
     drawn = _serve_shortfall(starts, sizes).selectExpr(
         "*", f"neighbours[int({pick} * size(neighbours))] AS neighbour_id", f"{weight} AS weight"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regulars.functions.aggregates import means
 from regulars.operators.histogram import histogram
 from regulars.operators.ranking import with_rank
 from regulars.segments.model import SegmentModel
@@ -48,11 +49,10 @@ def shares_by_segment(scores: DataFrame, model: SegmentModel) -> DataFrame:
 
 def behaviour_by_level(scores: DataFrame) -> DataFrame:
     """The mean of each profiled feature per risk level, also rescaled to 0..1 within the level."""
-    means = [F.expr(f"avg({name}) AS {name}") for name in PROFILED_FEATURES]
     low, high = (f"{f}(mean_value) OVER (PARTITION BY risk_level)" for f in ("min", "max"))
     return (
         scores.groupBy("risk_level")
-        .agg(F.count("*").alias("user_count"), *means)
+        .agg(F.count("*").alias("user_count"), *means(*PROFILED_FEATURES))
         .unpivot(["risk_level", "user_count"], list(PROFILED_FEATURES), "feature", "mean_value")
         .selectExpr(
             "risk_level",

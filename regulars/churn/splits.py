@@ -37,7 +37,9 @@ def split_by_class(customers: DataFrame, seed: int) -> DataFrame:
             "group_size - tested AS class_size",
         )
         .selectExpr(
-            "*", f"int(position % {FOLDS}) AS fold", f"position < {_fifth('class_size')} validates"
+            "*",
+            f"int(position % {FOLDS}) AS fold",
+            f"position < {_fifth('class_size')} AS validates",
         )
     )
 

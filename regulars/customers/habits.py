@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.customers.lifetime import REPEAT_ORDERS
+from regulars.functions.aggregates import sums
 
 HABITS = ("most_active_weekday", "most_visited_restaurant")
 # In the order of Spark's `weekday`.
@@ -18,14 +19,14 @@ def usual_habits(orders: DataFrame) -> DataFrame:
         .groupBy("user_id", "r_id")
         .agg(
             F.count("*").alias("visits"),
-            *(F.expr(f"count_if(day = {number}) {name}") for number, name in enumerate(WEEKDAYS)),
+            *(F.expr(f"count_if(day = {day}) AS {name}") for day, name in enumerate(WEEKDAYS)),
         )
     )
     favourite = "min_by(r_id, (-visits, r_id)) FILTER (WHERE r_id IS NOT NULL) AS favourite"
     busiest_day = " ".join(f"WHEN {name} THEN '{name}'" for name in sorted(WEEKDAYS))
     return (
         visits.groupBy("user_id")
-        .agg(F.expr(favourite), *(F.expr(f"sum({name}) {name}") for name in ("visits", *WEEKDAYS)))
+        .agg(F.expr(favourite), *sums("visits", *WEEKDAYS))
         .where(f"visits >= {REPEAT_ORDERS}")
         .selectExpr(
             "user_id",

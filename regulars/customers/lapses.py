@@ -16,9 +16,10 @@ _BEFORE_ROW = f"{_IN_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 def spell_pieces(orders: DataFrame, rule: ChurnRule) -> DataFrame:
     """Each user's dated orders, summed up in calendar blocks too short to hide a lapse."""
+    block = F.expr(f"floor(unix_date(order_date) / {rule.silence_days + 1}) AS block")
     return (
         orders.where("order_date IS NOT NULL")
-        .groupBy("user_id", F.expr(f"floor(unix_date(order_date) / {rule.silence_days + 1}) block"))
+        .groupBy("user_id", block)
         .agg(
             F.expr("min(order_date) AS first_date"),
             F.expr("max(order_date) AS last_date"),
@@ -79,7 +80,8 @@ def monthly_trend(orders: DataFrame, rule: ChurnRule) -> DataFrame:
     changes = (
         _changes_of_state(dated, rule)
         .groupBy("month_end")
-        .agg(*(F.expr(f"count_if(change = '{k}') {k}") for k in ("joined", "left", "returned")))
+        .pivot("change", ["joined", "lapsed", "returned"])
+        .count()
     )
     return (
         calendar.join(F.broadcast(changes), "month_end", "left")
@@ -87,8 +89,8 @@ def monthly_trend(orders: DataFrame, rule: ChurnRule) -> DataFrame:
         .selectExpr(
             "as_of",
             "sum(joined) OVER (ORDER BY as_of) AS user_count",
-            "sum(left - returned) OVER (ORDER BY as_of) AS churned",
-            "left AS newly_churned",
+            "sum(lapsed - returned) OVER (ORDER BY as_of) AS churned",
+            "lapsed AS newly_churned",
             "returned",
         )
         .selectExpr(
@@ -103,7 +105,7 @@ def monthly_trend(orders: DataFrame, rule: ChurnRule) -> DataFrame:
 
 
 def _changes_of_state(dated: DataFrame, rule: ChurnRule) -> DataFrame:
-    """Rows of `month_end` and `change`: a repeat customer 'joined', 'left' or 'returned'."""
+    """Rows of `month_end` and `change`: a repeat customer 'joined', 'lapsed' or 'returned'."""
     by_month = "OVER (PARTITION BY user_id ORDER BY active)"
     active_months = (
         dated.where("user_id IS NOT NULL")
@@ -128,7 +130,7 @@ def _changes_of_state(dated: DataFrame, rule: ChurnRule) -> DataFrame:
     unnoticed = "(was_gone AND gone <=> active)"
     return active_months.selectExpr(
         f"""stack(3, 'joined', if(so_far - orders < {REPEAT_ORDERS}, active, NULL),
-                     'left', if({unnoticed}, NULL, gone),
+                     'lapsed', if({unnoticed}, NULL, gone),
                      'returned', if(was_gone AND NOT {unnoticed}, active, NULL))
             AS (change, month_end)"""
     ).where("month_end IS NOT NULL")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regulars.functions.aggregates import sums
 from regulars.functions.formulas import finite
 
 REPEAT_ORDERS = 2
@@ -78,7 +79,7 @@ def merge_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("user_id").agg(
         F.expr("min(first_order_date) AS first_order_date"),
         F.expr("max(last_order_date) AS last_order_date"),
-        *(F.expr(f"sum({name}) AS {name}") for name in added),
+        *sums(*added),
     )
 
 

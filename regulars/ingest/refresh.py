@@ -36,7 +36,8 @@ def sync_lifetime_values(stored: Output, orders: UpsertTable, rule: ChurnRule) -
 def _affected_users(orders: UpsertTable, earlier: Version, later: Version) -> DataFrame:
     """Everyone whom a change names, and everyone who owned a changed order before."""
     changes = orders.batches_between(earlier, later)
-    former_owners = orders.read(earlier).join(changes, "order_no", "left_semi")
+    changed = changes.select("order_no").distinct()
+    former_owners = orders.read(earlier).join(changed, "order_no", "left_semi")
     users = changes.select("user_id").union(former_owners.select("user_id")).distinct()
     return materialise(users.selectExpr("user_id", "true AS affected"), "affected_users")
 

@@ -79,4 +79,5 @@ class PointCloud(Blocks):
         draw = uniform_draw(seed, *(f"floor({axis} * 1000003 + 0.37D)" for axis in self._axes))
         distinct = self._points.groupBy(*self._axes).count()
         waiting = distinct.selectExpr(f"-ln({draw}) / ({weight}) AS wait", *self._axes)
-        return np.array(waiting.orderBy(*waiting.columns).take(count))[:, 1:]
+        drawn = waiting.orderBy(*waiting.columns).limit(count).toArrow()
+        return np.column_stack([drawn[axis].to_numpy() for axis in self._axes])

@@ -25,7 +25,7 @@ def require_count(found: int, expected: int, what: str) -> None:
 
 def require_finite(rows: DataFrame, columns: Sequence[str]) -> None:
     """No value of these numeric columns is null, NaN or infinite."""
-    gaps = rows.selectExpr(*(f"count_if({finite(name)} IS NULL) {name}" for name in columns))
+    gaps = rows.selectExpr(*(f"count_if({finite(name)} IS NULL) AS {name}" for name in columns))
     broken = {name: count for name, count in gaps.first().asDict().items() if count}
     if broken:
         raise DataCheckError(f"null, NaN or infinite values by column: {broken}")

@@ -197,8 +197,7 @@ def _halve(points: DataFrame, pairs: DataFrame, space: _Space) -> tuple[DataFram
     parts = points.groupBy("parent", "box").agg(space.shape())
     pairs = pairs.selectExpr("a_node", "b_node", "a_box AS a_parent", "b_box AS b_parent")
     for side in "ab":
-        own = parts.selectExpr(f"parent {side}_parent", f"box {side}_box", f"shape {side}")
-        pairs = pairs.join(own, f"{side}_parent")
+        pairs = pairs.join(parts.toDF(f"{side}_parent", f"{side}_box", side), f"{side}_parent")
     pairs = pairs.where(space.may_touch()).selectExpr(
         "a_box",
         "b_box",

@@ -10,7 +10,9 @@ def histogram(values: DataFrame, bins: int) -> DataFrame:
     Returns `series`, `bin`, `bin_start`, `bin_end` and `weight`, empty bins included. The maximum
     falls in the last bin, and a constant series in the first. Series must be few.
     """
-    extremes = values.groupBy("series").agg(F.expr("min(value) low"), F.expr("max(value) high"))
+    extremes = values.groupBy("series").agg(
+        F.min("value").alias("low"), F.max("value").alias("high")
+    )
     position = f"floor({bins} * (value - low) / (high - low))"
     counts = (
         values.join(F.broadcast(extremes), "series")

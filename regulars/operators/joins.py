@@ -1,6 +1,5 @@
 """Joins from many fact rows to few dimension rows that survive hot keys."""
 
-import math
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,14 +10,18 @@ from regulars.sources.local import local_frame
 KEY_SAMPLE_FRACTION = 0.01
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is within the broadcast limit.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives from the input files.
 
-    The estimate is tight for stored tables and far too high after joins, so materialise a
-    dimension before asking.
+    It is tight for stored tables and far too high after joins, so materialise before asking.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    conf = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= conf.autoBroadcastJoinThreshold()
 
 
 def look_up(
@@ -54,11 +57,6 @@ def hot_keys(facts: DataFrame, key: str) -> dict[Any, int]:
     join but never its result.
     """
     quarters = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.select(key).sample(KEY_SAMPLE_FRACTION, seed=0).rollup(key)
-    busiest = (
-        counts.agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(quarters + 1)
-    )
-    pieces = {row[key]: math.ceil(row.rows * quarters / busiest[0].rows) for row in busiest[1:]}
-    return {value: count for value, count in pieces.items() if count > 1}
+    counts = facts.select(key).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    pieces = F.ceil(F.col("count") * quarters / counts.agg(F.sum("count")).scalar())
+    return dict(counts.select(key, pieces.alias("pieces")).where("pieces > 1").collect())

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from regulars.functions.formulas import double, is_finite
-from regulars.operators.joins import is_small
+from regulars.operators.joins import estimated_bytes
 from regulars.sources.local import local_frame
 
 # First-pass buckets: 2048 per factor of e on either side of zero, whatever the unit of the values.
 _BAND = "signum(value) * ceil((ln(abs(value) + 1e-6) + 14) * 2048)"
 _SPLITS_PER_PASS = 65536
+# In an input of at most this size, every value gets its own bucket right away.
+ONE_PASS_BYTES = 512 * 1024
 
 
 class Quantile(NamedTuple):
@@ -53,7 +55,8 @@ def exact_quantiles(
     values is left out. `values` is read once per pass.
     """
     values = values.where(is_finite("value"))
-    banded = values.selectExpr("*", f"{'value' if is_small(values) else _BAND} AS band")
+    band = "value" if estimated_bytes(values) <= ONE_PASS_BYTES else _BAND
+    banded = values.selectExpr("*", f"{band} AS band")
     searched = banded.selectExpr("*", "band AS bucket", "0L AS below", "bigint(NULL) AS total")
     settled: dict[str, list[Row]] = {}
     while True:
@@ -76,7 +79,9 @@ def _wanted_buckets(searched: DataFrame, probabilities: Sequence[float | Fractio
     wanted = ", ".join(double(p) for p in probabilities)
     return (
         searched.groupBy("series", "band", "below", "total", "bucket")
-        .agg(F.expr("sum(weight) size"), F.expr("min(value) low"), F.expr("max(value) high"))
+        .agg(
+            F.expr("sum(weight) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
+        )
         .selectExpr(
             "series",
             "band",

@@ -41,9 +41,8 @@ def with_rank(
 
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows along `order`, with their `rank`."""
-    return rows.orderBy(*order).limit(count).select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"), *rows.columns
-    )
+    leaders = rows.orderBy(*order).limit(count)
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
 def shuffled(rows: DataFrame, key: str, by: Sequence[str], seed: int) -> DataFrame:

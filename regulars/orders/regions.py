@@ -10,14 +10,11 @@ REPORT_LENGTH = 10
 
 def merge_batches(city_regions: DataFrame) -> DataFrame:
     """One row per city, from its latest batch; within a batch the first region by name wins."""
-    return (
-        city_regions.groupBy("city")
-        .agg(
-            F.expr("min_by(region, (-bigint(priority), region)) AS region"),
-            F.expr("max(priority) AS priority"),
-            F.expr("count(*) AS entries"),
-            F.expr("min(region) != max(region) AS conflicting"),
-        )
+    return city_regions.groupBy("city").agg(
+        F.expr("min_by(region, (-bigint(priority), region)) AS region"),
+        F.expr("max(priority) AS priority"),
+        F.expr("count(*) AS entries"),
+        F.expr("min(region) != max(region) AS conflicting"),
     )
 
 

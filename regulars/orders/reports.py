@@ -15,7 +15,7 @@ from regulars.sources.scratch import materialise
 
 UNMAPPED = "Unmapped"
 FUNNEL_STAGES = ("raw", "clean", "cuisines", "inliers", "distinct")
-_PROFILED_LISTING_COLUMNS = ("name", "city", "rating", "rating_count", "cost", "cuisine", "address")
+_PROFILED_COLUMNS = ("id", "name", "city", "rating", "rating_count", "cost", "cuisine", "address")
 
 
 def missing_values(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def missing_values(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     presence = restaurants.where("id IS NOT NULL").selectExpr(
         "row_no",
         "id AS r_id",
-        *(f"if({name} IS NULL, NULL, true) {name}" for name in ("id", *_PROFILED_LISTING_COLUMNS)),
+        *(f"if({name} IS NULL, NULL, true) AS {name}" for name in _PROFILED_COLUMNS),
     )
     joined = look_up(orders, first_row(presence, ["r_id"], "row_no"), "r_id", "order_no")
     return null_counts(joined.drop("order_no", "row_no")).selectExpr(

@@ -17,18 +17,30 @@ from regulars.sources.tables import Tables
 def city_region_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the batches of the city map into one current map, in which later batches win."""
+    """Merge the batches of the city map into one current map, in which later batches win.
+
+    One row per city. `conflicting` marks the cities that were ever given different regions, which
+    are worth a second look.
+    """
     region_map = Analysis(spark, data_dir).region_map
     return Output.named(spark, output_dir, "region_map").save_table(region_map)
 
 
 def restaurant_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each restaurant one listing with a standard city, region, numeric cost and rating."""
+    """Give each restaurant one listing with a standard city, region, numeric cost and rating.
+
+    One row per restaurant, from its first listing. Cleaning keeps orders only at those that are
+    `complete`.
+    """
     return Analysis(spark, data_dir).standard_listings
 
 
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Attach listings to orders and drop incomplete, dollar and negative ones, counting each."""
+    """Attach listings to orders and drop incomplete, dollar and negative ones, counting each.
+
+    Zero amounts, repeated orders, unknown users and cities without a region all stay. The counts
+    per fault go to `cleaning_report`.
+    """
     analysis, tally = Analysis(spark, data_dir), Observation()
     inspected = cleaning.inspect(analysis.tables["food_orders"], analysis.listings)
     kept = cleaning.passed(inspected.observe(tally, *cleaning.fault_counts()))
@@ -38,7 +50,10 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def rejected_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every order that cleaning drops, with the reason."""
+    """Quarantine every order that cleaning drops, with the reason.
+
+    The rows are unchanged. They are published only if they and the kept orders add up to the input.
+    """
     analysis, tally = Analysis(spark, data_dir), Observation()
     orders = analysis.tables["food_orders"]
     inspected = cleaning.inspect(orders, analysis.listings.select("r_id", "complete"))
@@ -51,14 +66,20 @@ def rejected_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def region_coverage_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the share of orders with a region grows with each batch of the city map."""
+    """Show how the share of orders with a region grows with each batch of the city map.
+
+    One row per batch, over all clean orders. It tells whether extending the map still pays.
+    """
     analysis = Analysis(spark, data_dir)
     city_orders = regions.orders_per_city(analysis.clean_orders)
     return regions.coverage_by_batch(city_orders, analysis.tables["city_regions"])
 
 
 def unmapped_cities_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the busiest cities without a region after each map batch: the next batch's work."""
+    """List the busiest cities without a region after each map batch: the next batch's work.
+
+    Ten cities for each earlier batch, and all remaining ones for the last.
+    """
     analysis = Analysis(spark, data_dir)
     city_orders = materialise(regions.orders_per_city(analysis.clean_orders), "city_orders")
     return regions.unmapped_by_batch(city_orders, analysis.tables["city_regions"])
@@ -76,13 +97,20 @@ def unrated_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values in each column of the raw orders and their raw listings."""
+    """Count the missing values in each column of the raw orders and their raw listings.
+
+    An order without a listing counts as missing in all listing columns, so this shows what cleaning
+    will cost before it runs.
+    """
     tables = Tables(spark, data_dir)
     return reports.missing_values(tables["food_orders"], tables["restaurants"])
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the three raw exports in one scan each: rows, nulls and estimated distinct values."""
+    """Profile the three raw exports in one scan each: rows, nulls and estimated distinct values.
+
+    One row per table and column, leaving out personal data. Estimates are off by about one percent.
+    """
     tables = Tables(spark, data_dir)
     exports = {
         "food_orders": tables["food_orders"],

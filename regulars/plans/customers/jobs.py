@@ -15,7 +15,10 @@ from regulars.sources.tables import read_table
 
 
 def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the user export into one demographic profile per user, without personal data."""
+    """Load the user export into one demographic profile per user, without personal data.
+
+    Of several account rows the first is taken whole, with its gaps and odd values.
+    """
     profiles = Analysis(spark, data_dir).profiles
     return Output.named(spark, output_dir, "user_profiles").save_table(profiles)
 
@@ -23,7 +26,11 @@ def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def user_ltv_churn(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compute lifetime value, recency and the churn label of repeat customers from raw orders."""
+    """Compute lifetime value, recency and the churn label of repeat customers from raw orders.
+
+    One row per user with at least two dated orders, in any currency. Only amounts above zero count
+    as sales. `settings.churn_rule` holds the two spans that define churn.
+    """
     values = Analysis(spark, data_dir, settings).lifetime_values
     return Output.named(spark, output_dir, "lifetime_values").save_table(values)
 
@@ -31,34 +38,52 @@ def user_ltv_churn(
 def churn_rule_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show how churn would change if it took 30, 60, 100, 150 or 200 idle days."""
+    """Show how churn would change if it took 30, 60, 100, 150 or 200 idle days.
+
+    One row per limit, with the sales of those who churn under it and its agreement with the label
+    in use.
+    """
     return lifetime.compare_idle_limits(Analysis(spark, data_dir, settings).lifetime_values)
 
 
 def monthly_churn_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the dashboard extract of churned, newly churned and returning customers by month."""
+    """Write the dashboard extract of churned, newly churned and returning customers by month.
+
+    Each row applies the churn rule as it would have applied at that month's end, so the last row
+    agrees with `user_ltv_churn`.
+    """
     trend = lapses.monthly_trend(read_table(spark, data_dir, "food_orders"), settings.churn_rule)
     return Output.named(spark, output_dir, "monthly_churn_trend").save_csv(trend)
 
 
 def user_habits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the usual weekday and the most visited restaurant of every repeat customer."""
+    """Find the usual weekday and the most visited restaurant of every repeat customer.
+
+    All dated raw orders count.
+    """
     return Analysis(spark, data_dir).habits
 
 
 def user_cuisine_flags(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Collect the cuisine categories that each user has ordered from, as a list and as flags."""
+    """Collect the cuisine categories that each user has ordered from, as a list and as flags.
+
+    The list also holds unmapped names, which stand as their own category. The flags cover the
+    twelve known ones.
+    """
     return Analysis(spark, data_dir, settings).user_categories.selectExpr("*", *category_flags())
 
 
 def popular_categories(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find the five cuisine categories that reach the most users."""
+    """Find the five cuisine categories that reach the most users.
+
+    These five are the mainstream against which `user_preferences` measures a user's taste.
+    """
     categories = Analysis(spark, data_dir, settings).user_categories
     return taste.most_popular(materialise(categories, "user_categories"))
 
@@ -66,7 +91,11 @@ def popular_categories(
 def user_preferences(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Classify each user's taste by its breadth, its popularity and the cuisine groups in it."""
+    """Classify each user's taste by its breadth, its popularity and the cuisine groups in it.
+
+    One row per user with an inlier order. A 'region' in these column names is a cuisine category,
+    not a place.
+    """
     categories = Analysis(spark, data_dir, settings).user_categories
     return taste.with_preferences(materialise(categories, "user_categories")).drop("categories")
 
@@ -74,14 +103,22 @@ def user_preferences(
 def user_order_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compute spend, frequency and recency of each user from cleaned, deduplicated orders."""
+    """Compute spend, frequency and recency of each user from cleaned, deduplicated orders.
+
+    Unlike `user_ltv_churn`, it includes users with one order, counts revisits by day, and measures
+    recency from the latest order itself.
+    """
     return Analysis(spark, data_dir, settings).order_statistics
 
 
 def user_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Export the customer feature table as CSV, and return it as read back."""
+    """Export the customer feature table as CSV, and return it as read back.
+
+    One row per user with a distinct order: their order statistics, taste and usual region, and for
+    repeat customers with an account also demographics, habits and the churn label.
+    """
     features = Analysis(spark, data_dir, settings).user_features
     export = Output.named(spark, output_dir, "user_features")
     return export.save_csv(features, check=partial(require_unique, key="user_id"))

@@ -19,19 +19,31 @@ _LAYOUTS = {"order_feed": ORDER_RECORD, "restaurant_feed": RESTAURANT_RECORD}
 def order_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Type the valid raw order records and quarantine the rest; returns each line's status."""
+    """Type the valid raw order records and quarantine the rest; returns each line's status.
+
+    Bad lines keep their raw text, so that they can be repaired and sent again. A second run adds
+    only the lines that are new.
+    """
     return _land(spark, data_dir, output_dir, "order_feed").lines()
 
 
 def restaurant_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Type the valid raw listing records and quarantine the rest; returns each line's status."""
+    """Type the valid raw listing records and quarantine the rest; returns each line's status.
+
+    Texts stay exactly as sent; licence, link and menu are not kept. A second run adds only the
+    lines that are new.
+    """
     return _land(spark, data_dir, output_dir, "restaurant_feed").lines()
 
 
 def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge drops of new and corrected orders into the stored order table, and return it."""
+    """Merge drops of new and corrected orders into the stored order table, and return it.
+
+    The table starts as a copy of the order export. The latest valid line of an order replaces its
+    row whole; `change` tells whether a row was 'kept', 'updated' or 'inserted'.
+    """
     table = _stored_orders(spark, data_dir, output_dir)
     table.merge_drops(_land(spark, data_dir, output_dir, "order_feed"))
     return table.read()
@@ -40,7 +52,12 @@ def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def restaurant_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge drops of new and changed listings into the stored restaurant table, and return it."""
+    """Merge drops of new and changed listings into the stored restaurant table, and return it.
+
+    The table starts with the first listing of each restaurant. The latest valid line of a
+    restaurant replaces its row whole; `change` tells whether a row was 'kept', 'updated' or
+    'inserted'.
+    """
     table = UpsertTable(Output.named(spark, output_dir, "restaurants"), "id")
     listed = read_table(spark, data_dir, "restaurants").where("id IS NOT NULL")
     table.start_from(first_row(listed, ["id"], "row_no").select(*RESTAURANT_RECORD.kept))
@@ -53,7 +70,11 @@ def restaurant_upsert(
 def user_ltv_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Update stored lifetime values with the order feed, keeping each user's previous label."""
+    """Update stored lifetime values with the order feed, keeping each user's previous label.
+
+    A correction can move an order to another user or day, so users may enter or leave the table. A
+    later latest order moves the reference date for everyone, also for those who did not order.
+    """
     orders = _stored_orders(spark, data_dir, output_dir)
     values = Output.named(spark, output_dir, "current_lifetime_values")
     if values.latest() is None:

@@ -18,7 +18,11 @@ from regulars.sources.outputs import Output
 def churn_boosted_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train and save boosted trees on behaviour and demographics, and predict each customer."""
+    """Train and save boosted trees on behaviour and demographics, and predict each customer.
+
+    Both classes weigh the same in training, so the probabilities lean towards the smaller one.
+    `settings.boost` takes the result of a search.
+    """
     analysis = Analysis(spark, data_dir, settings)
     Output.named(spark, output_dir, "boosted_trees").save_model(analysis.boosted_trees)
     return _predictions(analysis, analysis.boosted_trees)
@@ -27,7 +31,11 @@ def churn_boosted_trees(
 def churn_neural_net(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train and save a neural net on log-scaled behaviour, and predict each customer."""
+    """Train and save a neural net on log-scaled behaviour, and predict each customer.
+
+    The loss of each epoch is logged and saved with the net. `settings.net` takes the result of a
+    search, threshold included.
+    """
     analysis = Analysis(spark, data_dir, settings)
     Output.named(spark, output_dir, "neural_net").save_model(analysis.neural_net)
     return _predictions(analysis, analysis.neural_net)
@@ -36,7 +44,10 @@ def churn_neural_net(
 def churn_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train and save a random forest on behaviour and demographics, and predict each customer."""
+    """Train and save a random forest on behaviour and demographics, and predict each customer.
+
+    It needs next to no tuning, which makes it a useful check on the other models.
+    """
     analysis = Analysis(spark, data_dir, settings)
     with TreeTrainer(analysis.training_side, settings.seed) as trainer:
         forest = trainer.forest(settings.forest)
@@ -47,7 +58,10 @@ def churn_random_forest(
 def boosted_trees_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Search the boosted-tree settings for the best churn F1; save them and a refitted model."""
+    """Search the boosted-tree settings for the best churn F1; save them and a refitted model.
+
+    One row per trial, rated on a fifth of the train users. Test users play no part.
+    """
     analysis = Analysis(spark, data_dir, settings)
     customers, seed = analysis.split_customers, settings.seed
     trials, best = search.search_boosted_trees(customers, settings.search_trials, seed)
@@ -60,7 +74,10 @@ def boosted_trees_search(
 def neural_net_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Search net settings and threshold for the best macro F1; save them and a refitted net."""
+    """Search net settings and threshold for the best macro F1; save them and a refitted net.
+
+    One row per trial, rated on a fifth of the train users. Test users play no part.
+    """
     analysis = Analysis(spark, data_dir, settings)
     customers, seed = analysis.split_customers, settings.seed
     trials, best = search.search_nets(customers, settings.search_trials, seed)
@@ -73,7 +90,11 @@ def neural_net_search(
 def stack_out_of_fold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score each train user with both base models as fitted on the other four folds."""
+    """Score each train user with both base models as fitted on the other four folds.
+
+    The blend learns from these rows, because a model's scores for its own training users flatter
+    it.
+    """
     customers = Analysis(spark, data_dir, settings).split_customers
     scores = stack.out_of_fold(customers, settings.boost, settings.net, settings.seed)
     return Output.named(spark, output_dir, "out_of_fold").save_table(scores)
@@ -82,7 +103,11 @@ def stack_out_of_fold(
 def churn_risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train and save the stacked model, score all labelled customers and export the test users."""
+    """Train and save the stacked model, score all labelled customers and export the test users.
+
+    One row per labelled customer, with the probabilities of the trees, the net and their blend, and
+    the blend's risk level.
+    """
     analysis = Analysis(spark, data_dir, settings)
     scores = analysis.risk_scores
     require_unique(scores, "user_id", expected=analysis.split_customers.count())
@@ -97,7 +122,10 @@ def churn_risk_scores(
 def decision_threshold_sweep(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Choose the neural net's decision threshold by macro F1 on out-of-fold probabilities."""
+    """Choose the neural net's decision threshold by macro F1 on out-of-fold probabilities.
+
+    One row per whole percent from 30 to 70. Test users play no part.
+    """
     customers = Analysis(spark, data_dir, settings).split_customers
     scores = stack.net_out_of_fold(customers, settings.net, settings.seed)
     return evaluation.sweep_thresholds(scores, "net_prob")
@@ -106,7 +134,10 @@ def decision_threshold_sweep(
 def model_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare the neural net, the boosted trees and their stack on the test customers."""
+    """Compare the neural net, the boosted trees and their stack on the test customers.
+
+    One row per model, with confusion counts and scores at a threshold of one half.
+    """
     return evaluation.compare_models(Analysis(spark, data_dir, settings).test_scores)
 
 
@@ -127,14 +158,20 @@ def train_test_class_report(
 def churn_precision_recall(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compute the stack's full precision-recall curve and average precision on test customers."""
+    """Compute the stack's full precision-recall curve and average precision on test customers.
+
+    One row per distinct probability, to choose how many customers a campaign should reach.
+    """
     return evaluation.precision_recall_curve(Analysis(spark, data_dir, settings).test_scores)
 
 
 def churn_feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rank the inputs of both base models by how far F1 falls when each is shuffled."""
+    """Rank the inputs of both base models by how far F1 falls when each is shuffled.
+
+    One row per model and input, with the falls over ten permutations among the test users.
+    """
     analysis = Analysis(spark, data_dir, settings)
     test = analysis.split_customers.where("split = 'test'")
     trees, net = concurrently(spark, lambda: analysis.boosted_trees, lambda: analysis.neural_net)
@@ -144,7 +181,11 @@ def churn_feature_importance(
 def churn_attributions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Split each test customer's boosted-tree score into the Shapley values of its inputs."""
+    """Split each test customer's boosted-tree score into the Shapley values of its inputs.
+
+    One row per customer and input. A customer's contributions and the base value add up to the
+    log-odds of their probability.
+    """
     analysis = Analysis(spark, data_dir, settings)
     test = analysis.split_customers.where("split = 'test'")
     return explanation.attributions(test, analysis.boosted_trees)

@@ -18,20 +18,30 @@ HISTOGRAM_BINS = 50
 
 
 def order_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each clean order into its classified cuisine entries, without the discarded ones."""
+    """Expand each clean order into its classified cuisine entries, without the discarded ones.
+
+    One row per order and entry. An order whose entries are all discarded, as advertising is, has
+    none.
+    """
     analysis = Analysis(spark, data_dir)
     return cuisines.expand_orders(analysis.clean_orders, analysis.cuisine_entries)
 
 
 def unmapped_cuisine_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the cuisine names that reach none of the twelve categories, for upkeep of their map."""
+    """Rank the cuisine names that reach none of the twelve categories, for upkeep of their map.
+
+    One row per name, with the entries, orders and restaurants in which it occurs.
+    """
     analysis = Analysis(spark, data_dir)
     tokens = cuisines.unmapped_tokens(analysis.clean_orders, analysis.cuisine_entries)
     return with_rank(tokens, [F.desc("row_count"), "token"])
 
 
 def outlier_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute the exact fences of log quantity, amount and cost, and count the rows outside."""
+    """Compute the exact fences of log quantity, amount and cost, and count the rows outside.
+
+    One row per measure. An order counts once for each of its cuisine entries.
+    """
     analysis = Analysis(spark, data_dir, settings)
     return outliers.fence_report(analysis.measure_tally, analysis.fences)
 
@@ -39,7 +49,10 @@ def outlier_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def approx_outlier_bounds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate the outlier fences from sketches, and count exactly the rows outside them."""
+    """Estimate the outlier fences from sketches, and count exactly the rows outside them.
+
+    The form of `outlier_bounds` for measures with too many distinct values to tally.
+    """
     orders = Analysis(spark, data_dir).classified_orders()
     fences = outliers.estimated_fences(orders, settings.fence_factor)
     return outliers.fence_report(outliers.measure_values(orders), fences)
@@ -48,7 +61,11 @@ def approx_outlier_bounds(
 def inlier_order_cuisines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the cuisine entries of the orders within all fences, and report how many went."""
+    """Keep the cuisine entries of the orders within all fences, and report how many went.
+
+    All fences come from the unfiltered rows, and an order keeps all its entries or none. The counts
+    go to `outlier_report`.
+    """
     analysis = Analysis(spark, data_dir, settings)
     removal = outliers.removal_counts(analysis.classified_orders(), analysis.fences)
     Output.named(spark, output_dir, "outlier_report").save_report(removal)
@@ -58,7 +75,10 @@ def inlier_order_cuisines(
 def measure_histograms(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Tabulate quantity, amount and cost: raw, and on a log scale without the outliers."""
+    """Tabulate quantity, amount and cost: raw, and on a log scale without the outliers.
+
+    Fifty equal bins per stage and measure, empty ones included, to show what the fences achieve.
+    """
     analysis = Analysis(spark, data_dir, settings)
     inliers = materialise(outliers.tally_measures(analysis.inlier_orders()), "inlier_tally")
     series = "struct('{}' AS stage, series AS measure) AS series"
@@ -70,12 +90,20 @@ def measure_histograms(
 
 
 def distinct_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reduce the clean, outlier-free orders to the first of each restaurant, user and day."""
+    """Reduce the clean, outlier-free orders to the first of each restaurant, user and day.
+
+    Later orders of the same visit count as repeats and add nothing. All order and customer features
+    build on these rows.
+    """
     return Analysis(spark, data_dir, settings).distinct_orders(*listings.DETAILS)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the rows, orders, users and restaurants that each cleaning stage leaves."""
+    """Count the rows, orders, users and restaurants that each cleaning stage leaves.
+
+    Five rows, from the raw export to the distinct orders, each with the orders lost since the stage
+    before.
+    """
     analysis = Analysis(spark, data_dir, settings)
     listed = analysis.standard_listings.select("r_id", "complete")
     known = listed.join(analysis.menus.select("r_id", "cost", "entry_count"), "r_id", "left")
@@ -86,7 +114,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def order_spend_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Derive calendar fields, cost tertile, price per item and spending level of each order."""
+    """Derive calendar fields, cost tertile, price per item and spending level of each order.
+
+    One row per distinct order. The spending level compares the price per item with the restaurant's
+    usual cost.
+    """
     orders = materialise(Analysis(spark, data_dir, settings).distinct_orders("cost"), "orders")
     return features.with_spend_features(orders).select("order_no", *features.SPEND_FEATURES)
 
@@ -94,7 +126,10 @@ def order_spend_features(
 def order_rating_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Derive rating level, review scale and value for money of each order's restaurant."""
+    """Derive rating level, review scale and value for money of each order's restaurant.
+
+    One row per distinct order. Value for money is the usual cost per rating point.
+    """
     orders = Analysis(spark, data_dir, settings).distinct_orders("rating", "rating_count", "cost")
     return features.with_rating_features(orders).select("order_no", *features.RATING_FEATURES)
 
@@ -102,14 +137,20 @@ def order_rating_features(
 def restaurant_cuisine_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Describe each restaurant by its cuisine categories: flags, variety and focus ratios."""
+    """Describe each restaurant by its cuisine categories: flags, variety and focus ratios.
+
+    One row per restaurant with an inlier order. Only the twelve known categories count.
+    """
     return Analysis(spark, data_dir, settings).restaurant_features
 
 
 def enriched_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the wide table of distinct orders with all order, buyer and restaurant features."""
+    """Build the wide table of distinct orders with all order, buyer and restaurant features.
+
+    Demographics, lifetime value and habits are filled for repeat customers with an account only.
+    """
     orders = Analysis(spark, data_dir, settings).enriched_orders.joined()
     return Output.named(spark, output_dir, "enriched_orders").save_table(orders)
 
@@ -117,7 +158,10 @@ def enriched_orders(
 def distinct_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rank the categorical and list columns of the wide order table by their distinct values."""
+    """Rank the categorical and list columns of the wide order table by their distinct values.
+
+    It shows which columns can be one-hot encoded. A list column counts its distinct elements.
+    """
     counts = Analysis(spark, data_dir, settings).enriched_orders.distinct_counts()
     rank = F.row_number().over(Window.orderBy(F.desc("distinct_values"), "column_name"))
     return counts.withColumn("rank", rank)
@@ -141,7 +185,11 @@ def table_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def region_month_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the dashboard extract of orders, buyers and sales by region and month, with totals."""
+    """Write the dashboard extract of orders, buyers and sales by region and month, with totals.
+
+    Subtotals have 'All' as their region or month. Buyers and restaurants are counted exactly at
+    each level, so they do not add up across levels.
+    """
     orders = Analysis(spark, data_dir, settings).distinct_orders("region")
     sales = reports.sales_by_region_and_month(orders)
     return Output.named(spark, output_dir, "region_month_sales").save_csv(sales)

@@ -15,7 +15,10 @@ from regulars.sources.scratch import materialise
 def segment_risk_shares(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cross the segments of the test customers with their risk levels."""
+    """Cross the segments of the test customers with their risk levels.
+
+    One row per segment and level. It shows how much of the VIP segment is at risk.
+    """
     analysis = Analysis(spark, data_dir, settings)
     scores = analysis.segmented_scores.where("split = 'test'")
     return risk.shares_by_segment(scores, analysis.segment_model)
@@ -24,21 +27,30 @@ def segment_risk_shares(
 def risk_feature_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Describe how test customers of low, mid and high risk order."""
+    """Describe how test customers of low, mid and high risk order.
+
+    One row per level and feature, with the feature's mean.
+    """
     analysis = Analysis(spark, data_dir, settings)
     levels = analysis.test_scores.select("user_id", "risk_level")
     return risk.behaviour_by_level(levels.join(analysis.order_statistics, "user_id"))
 
 
 def risk_label_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how many test customers at each risk level really churned."""
+    """Show how many test customers at each risk level really churned.
+
+    The levels are useful if the churned share rises from 'low' to 'high'.
+    """
     return risk.labels_by_level(Analysis(spark, data_dir, settings).test_scores)
 
 
 def risk_score_histogram(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Tabulate the churn probabilities of all test customers and of the VIP ones."""
+    """Tabulate the churn probabilities of all test customers and of the VIP ones.
+
+    A hundred equal bins per cohort, to see where the limits of the risk levels cut.
+    """
     scores = Analysis(spark, data_dir, settings).segmented_scores
     return risk.probability_histogram(scores.where("split = 'test'"))
 
@@ -46,7 +58,10 @@ def risk_score_histogram(
 def churn_rate_by_attribute(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rank the actual churn rate by gender, marital status, occupation, region and taste."""
+    """Rank the actual churn rate by gender, marital status, occupation, region and taste.
+
+    One row per attribute and value, over all labelled customers who have a value.
+    """
     users = paying_users(Analysis(spark, data_dir, settings).user_features)
     return risk.churn_rates(users.where("churn IS NOT NULL"))
 
@@ -64,7 +79,11 @@ def vip_churn_rate_by_attribute(
 def vip_mailing_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rank VIP customers by the sales at risk and export those to write to. Sends nothing."""
+    """Rank VIP customers by the sales at risk and export those to write to. Sends nothing.
+
+    Sales at risk are a customer's past sales times their churn probability. The export holds those
+    of mid or high risk who have a usable address.
+    """
     analysis = Analysis(spark, data_dir, settings)
     addresses = mail_addresses(analysis.tables["app_users"])
     targets = risk.mailing_list(analysis.segmented_scores, addresses)

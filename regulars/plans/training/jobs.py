@@ -20,7 +20,11 @@ from regulars.sources.scratch import materialise
 def churn_training_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Assemble the labelled customers with the inputs that churn models may use."""
+    """Assemble the labelled customers with the inputs that churn models may use.
+
+    Eight numeric and seven categorical inputs per paying repeat customer with an account. The last
+    order date is there for splitting only.
+    """
     customers = Analysis(spark, data_dir, settings).training_set
     complete = partial(require_finite, columns=[*NUMERIC_INPUTS, "churn"])
     return Output.named(spark, output_dir, "training_set").save_table(customers, check=complete)
@@ -29,21 +33,32 @@ def churn_training_set(
 def model_feature_vif(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rank the unscaled numeric model inputs by how well the others explain them."""
+    """Rank the unscaled numeric model inputs by how well the others explain them.
+
+    The fits have no intercept, so inputs that merely share a large mean also inflate each other.
+    """
     return variance_inflation(Analysis(spark, data_dir, settings).training_set, NUMERIC_INPUTS)
 
 
 def single_feature_baselines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Measure how well each numeric input alone ranks churners: the bar for the models."""
+    """Measure how well each numeric input alone ranks churners: the bar for the models.
+
+    A lower value counts as a higher risk, so a ROC area below one half means that the input points
+    the other way.
+    """
     return evaluation.input_baselines(Analysis(spark, data_dir, settings).training_set)
 
 
 def demographic_one_hot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Encode the demographics of labelled customers as indicator slots, and save the slots."""
+    """Encode the demographics of labelled customers as indicator slots, and save the slots.
+
+    Each customer has seven of `width` slots set. Null is a value of its own, and texts that differ
+    in case or spacing differ.
+    """
     customers = materialise(Analysis(spark, data_dir, settings).training_set, "training_set")
     slots = encoding.fit_slots(customers, CATEGORICAL_INPUTS)
     saved = Output.named(spark, output_dir, "demographic_slots").save_table(slots)
@@ -53,7 +68,11 @@ def demographic_one_hot(
 def log_scaled_model_inputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Log and standardise the numeric inputs, with statistics from before the date cutoff only."""
+    """Log and standardise the numeric inputs, with statistics from before the date cutoff only.
+
+    Both sides are scaled alike, and test users never influence the statistics, which are saved as
+    `input_scaler`.
+    """
     customers = materialise(_split_by_date(spark, data_dir, settings), "training_set")
     scaler = fit_standard_scaler(customers.where("split = 'train'"), NUMERIC_INPUTS, LOGGED_INPUTS)
     Output.named(spark, output_dir, "input_scaler").save_report(asdict(scaler))
@@ -63,7 +82,11 @@ def log_scaled_model_inputs(
 def temporal_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Split labelled customers by the date of their last order, into a folder for each side."""
+    """Split labelled customers by the date of their last order, into a folder for each side.
+
+    The label depends on the last order too, so look at `class_balance` before training on this
+    split.
+    """
     customers = _split_by_date(spark, data_dir, settings)
     with Output.named(spark, output_dir, "temporal_split").publish() as version:
         customers.write.partitionBy("split").parquet(version.folder)
@@ -72,28 +95,42 @@ def temporal_split(
 
 
 def class_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report the churn mix and class weight, overall and on each side of the date split."""
+    """Report the churn mix and class weight, overall and on each side of the date split.
+
+    `class_ratio` is the weight that makes churned users count as much as all others.
+    """
     return splits.class_mix(_split_by_date(spark, data_dir, settings))
 
 
 def stratified_split(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Hold out a repeatable random fifth of the churned and of the other labelled customers."""
+    """Hold out a repeatable random fifth of the churned and of the other labelled customers.
+
+    The choice depends only on user ids, labels and the seed. All churn models use this split.
+    """
     return Analysis(spark, data_dir, settings).split_customers.select("user_id", "churn", "split")
 
 
 def rebalanced_training_rows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Balance the training side by repeating customers of the smaller class."""
+    """Balance the training side by repeating customers of the smaller class.
+
+    One row per customer and copy. Numbers of copies differ by at most one, and test users appear
+    once.
+    """
     return augmentation.repeat_minority(Analysis(spark, data_dir, settings).split_customers)
 
 
 def interpolated_minority_rows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Balance the training side with new rows between similar customers of the smaller class."""
+    """Balance the training side with new rows between similar customers of the smaller class.
+
+    Returns only the new rows, each with the two train users it lies between and its `weight`
+    towards the second.
+    """
     customers = Analysis(spark, data_dir, settings).split_customers
     return augmentation.interpolate_minority(customers, settings.seed)
 
@@ -101,7 +138,11 @@ def interpolated_minority_rows(
 def synthetic_training_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Draw three artificial customers per train user, and store them beside the real ones."""
+    """Draw three artificial customers per train user, and store them beside the real ones.
+
+    Returns the artificial rows, which follow each class's distribution of inputs. The class shares
+    go to `augmentation_report`.
+    """
     customers = Analysis(spark, data_dir, settings).split_customers
     synthetic = augmentation.synthesise(customers, settings.seed)
     combined = augmentation.with_real_rows(synthetic, customers)

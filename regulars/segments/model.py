@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.functions.aggregates import means
 from regulars.functions.formulas import double, ratio_or_zero, squared_distance
 from regulars.operators.cells import PointCloud
 from regulars.operators.kmeans import fit_kmeans
@@ -73,7 +74,8 @@ class SegmentModel:
     def assign(self, users: DataFrame) -> DataFrame:
         """Add `segment`, the nearest centre, with the `distance` to it and `is_vip`."""
         if not self.centres:
-            return users.selectExpr("*", "0 segment", "0D distance", "false is_vip").limit(0)
+            nobody = users.limit(0)
+            return nobody.selectExpr("*", "0 AS segment", "0D AS distance", "false AS is_vip")
         point = [f"_{name}" for name in SEGMENT_FEATURES]
         gaps = ", ".join(squared_distance(point, map(double, centre)) for centre in self.centres)
         return (
@@ -113,7 +115,7 @@ class SegmentModel:
         return (
             self.assign(users)
             .groupBy("segment")
-            .agg(F.expr("count(*) AS user_count"), *(F.expr(f"avg({c}) AS {c}") for c in columns))
+            .agg(F.expr("count(*) AS user_count"), *means(*columns))
             .selectExpr("segment", f"{self.centre_formula()} AS centre", "user_count", *columns)
         )
 

@@ -22,7 +22,9 @@ _SEGMENT_COLUMNS = "segment int, centre array<double>, user_count bigint"
 def estimated_quartiles(users: DataFrame) -> DataFrame:
     """Per segment feature, the quartiles and the scale they imply, from sketches in one pass."""
     sketch = f"percentile_approx(double({{}}), array(0.25D, 0.5D, 0.75D), {SKETCH_ACCURACY})"
-    entries = ", ".join(f"('{name}' feature, {sketch.format(name)} q)" for name in SEGMENT_FEATURES)
+    entries = ", ".join(
+        f"struct('{name}' AS feature, {sketch.format(name)} AS q)" for name in SEGMENT_FEATURES
+    )
     return (
         users.selectExpr("count(*) AS user_count", f"array({entries}) AS entries")
         .selectExpr("user_count", "inline(entries)")
@@ -44,12 +46,14 @@ def feature_means(users: DataFrame, model: SegmentModel) -> DataFrame:
         for at, name in enumerate(SEGMENT_FEATURES)
     )
     everyone = "OVER (PARTITION BY feature)"
+    overall = f"sum(scaled_mean * user_count) {everyone} / sum(user_count) {everyone}"
     return (
         model.means(users, SEGMENT_FEATURES)
         .selectExpr(
             "segment",
             "user_count",
-            f"stack({len(SEGMENT_FEATURES)}, {entries}) (feature, centre, scaled_mean, raw_mean)",
+            f"stack({len(SEGMENT_FEATURES)}, {entries})"
+            " AS (feature, centre, scaled_mean, raw_mean)",
         )
         .selectExpr(
             "segment",
@@ -58,7 +62,7 @@ def feature_means(users: DataFrame, model: SegmentModel) -> DataFrame:
             "centre",
             "scaled_mean",
             "raw_mean",
-            f"sum(scaled_mean * user_count) {everyone} / sum(user_count) {everyone} overall_mean",
+            f"{overall} AS overall_mean",
         )
         .selectExpr(
             "*",
@@ -93,7 +97,8 @@ def davies_bouldin(users: DataFrame, model: SegmentModel) -> DataFrame:
         closest = max(ratios, key=ratios.get, default=None)
         rows.append((segment, model.centres[segment], size, scatter, ratios.get(closest), closest))
     ddl = f"{_SEGMENT_COLUMNS}, scatter double, worst_ratio double, closest_segment int"
-    return local_frame(spark, rows, ddl).selectExpr("*", "avg(worst_ratio) OVER () davies_bouldin")
+    segments = local_frame(spark, rows, ddl)
+    return segments.selectExpr("*", "avg(worst_ratio) OVER () AS davies_bouldin")
 
 
 def silhouette(users: DataFrame, model: SegmentModel, seed: int) -> DataFrame:

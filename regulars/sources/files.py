@@ -26,14 +26,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def describe(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Name, size and modification time of a file, or of each file below a folder."""
-    file_system, location = _locate(spark, path)
-    entries, found = file_system.listFiles(location, True), []
-    while entries.hasNext():
-        entry = entries.next()
-        found.append((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()))
-    return sorted(found)
+def fingerprint(spark: SparkSession, paths: list[str]) -> int:
+    """A hash of the names, sizes and times of all files below the paths. None of them is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def total_size(spark: SparkSession, folder: str) -> int:

@@ -122,5 +122,5 @@ class IncrementalTable:
         return untouched.unionByName(self.combine(touched.unionByName(changes)))
 
     def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
+        keys = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
         return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], how)

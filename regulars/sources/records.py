@@ -80,7 +80,9 @@ def parse_records(feed: DataFrame, layout: RecordLayout) -> DataFrame:
         texts.withColumns({name: _typed(name, layout) for name in layout.kept})
         .selectExpr(*source, status, *layout.kept)
         .selectExpr(
-            *source, "status", *(f"if(status = 'ok', {name}, NULL) {name}" for name in layout.kept)
+            *source,
+            "status",
+            *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in layout.kept),
         )
     )
 

@@ -100,4 +100,4 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
             raise InputError(f"{source}: column {name} is {found[name]}, expected {kind}")
     if rows.dtypes == list(declared.items()):
         return rows
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in declared.items()))
+    return rows.select(*(rows[name].cast(kind).alias(name) for name, kind in declared.items()))

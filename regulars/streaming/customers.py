@@ -41,7 +41,7 @@ class UserLapses(StreamJob):
     def process(self, batch: DataFrame, progress: dict[str, int]) -> None:
         pieces = lapses.spell_pieces(batch, self.rule)
         if self.lapses.exists():
-            known = self.lapses.rows_for(pieces.select("user_id").distinct())
+            known = self.lapses.rows_for(batch)
             pieces = pieces.unionByName(known.select(*pieces.columns))
         rewritten = lapses.with_lapses(lapses.merge_spells(pieces, self.rule), self.rule)
         self.lapses.apply(rewritten.selectExpr("*", f"{progress['batch']}L AS batch"), progress)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.functions.aggregates import sums
 from regulars.operators.dedup import first_row, last_row
 from regulars.orders import cleaning
 from regulars.orders.listings import UNRATED
@@ -18,7 +19,7 @@ _DAILY_TOTALS = ("order_count", "total_sales", "unrated_orders")
 def _summed(rows: DataFrame, *columns: str) -> DataFrame:
     """Add up `columns` over the rows that agree in all others."""
     keys = [name for name in rows.columns if name not in columns]
-    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in columns))
+    return rows.groupBy(*keys).agg(*sums(*columns))
 
 
 class FeedIngest(StreamJob):
@@ -56,7 +57,10 @@ class FeedIngest(StreamJob):
         current = (
             self.orders.read()
             .groupBy("file_name")
-            .agg(F.expr("count(*) current_orders"), F.expr("sum(sales_amount) current_amount"))
+            .agg(
+                F.expr("count(*) AS current_orders"),
+                F.expr("sum(sales_amount) AS current_amount"),
+            )
         )
         return self.health.read().join(current, "file_name", "left").fillna(0)
 
@@ -71,15 +75,13 @@ class CleanOrders(StreamJob):
         self.quarantine = self.table("quarantine")
 
     def process(self, batch: DataFrame, progress: dict[str, int]) -> None:
-        inspected = cleaning.inspect(batch, self.listings).persist()
-        try:
-            concurrently(
-                self.spark,
-                lambda: self.clean.apply(cleaning.passed(inspected), progress),
-                lambda: self.quarantine.apply(cleaning.rejected(inspected), progress),
-            )
-        finally:
-            inspected.unpersist()
+        clean = cleaning.keep_clean(batch, self.listings)
+        inspected = cleaning.inspect(batch, self.listings.select("r_id", "complete"))
+        concurrently(
+            self.spark,
+            lambda: self.clean.apply(clean, progress),
+            lambda: self.quarantine.apply(cleaning.rejected(inspected), progress),
+        )
 
     def result(self) -> DataFrame:
         """All clean orders so far."""
