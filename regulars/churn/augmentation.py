@@ -1,4 +1,4 @@
-"""More training rows, made from the train users of `split_by_class` only."""
+"""More training rows, made from the train users of `split_for_models` only."""
 
 from statistics import NormalDist
 from typing import NamedTuple
@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.churn.inputs import NUMERIC_INPUTS
+from regulars.churn.inputs import NUMERIC_INPUTS, TrainingSide
 from regulars.functions.formulas import normal_draw, uniform_draw
 from regulars.functions.matrices import map_rows, vector
 from regulars.operators.blocks import Blocks, across_cores
@@ -98,6 +98,22 @@ def synthesise(customers: DataFrame, seed: int, factor: int = SYNTHETIC_FACTOR)
     )
 
 
+def enlarge(side: TrainingSide, factor: int, seed: int) -> TrainingSide:
+    """A training side with `factor` artificial rows per user, which have numeric inputs only.
+
+    Each part gets rows that are modelled on its own users, so holding a part out hides it fully.
+    """
+    if not factor:
+        return side
+    rows = side.rows.select("user_id", "part", "churn", *NUMERIC_INPUTS)
+    for part in sorted({part for part, _ in side.counts}):
+        drawn = synthesise(side.rows.where(f"part = {part}"), seed, factor)
+        keyed = drawn.selectExpr("*", "-1 - sample_no AS user_id", f"{part} AS part")
+        rows = rows.unionByName(keyed.drop("sample_no"))
+    counts = {group: users * (1 + factor) for group, users in side.counts.items()}
+    return TrainingSide(materialise(rows, "enlarged_side"), counts)
+
+
 def with_real_rows(synthetic: DataFrame, customers: DataFrame) -> DataFrame:
     """Train users and artificial rows in one table, told apart by `origin`."""
     real = customers.where("split = 'train'").select("user_id", "churn", *NUMERIC_INPUTS)

@@ -65,8 +65,7 @@ class TrainingSide:
     @classmethod
     def of(cls, customers: DataFrame, part: str = "0") -> "TrainingSide":
         """Take the train users of split customers; `part` is SQL for each one's part number."""
-        rows = customers.where("split = 'train'")
-        rows = rows.selectExpr("user_id", *INPUTS, "churn", f"int({part}) AS part")
+        rows = customers.where("split = 'train'").selectExpr("*", f"int({part}) AS part")
         unusable = " OR ".join(f"{finite(name)} IS NULL" for name in NUMERIC_INPUTS)
         groups = (
             rows.groupBy("part", "churn")

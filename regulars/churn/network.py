@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.churn.augmentation import enlarge
 from regulars.churn.inputs import (
     DECISION_THRESHOLD,
     LOGGED_INPUTS,
@@ -47,6 +48,8 @@ class NetSettings:
     learning_rate: float = 0.005
     dropout: float = 0.1
     threshold: float = DECISION_THRESHOLD
+    # Artificial customers to train on for each real one.
+    synthetic_factor: int = 0
 
     @property
     def shapes(self) -> list[tuple[int, int]]:
@@ -126,7 +129,7 @@ def fit_net(side: TrainingSide, settings: NetSettings, seed: int) -> NetModel:
 def fit_nets(
     side: TrainingSide, requests: Sequence[tuple[NetSettings, int]], seed: int
 ) -> list[NetModel]:
-    """Fit a net for each pair of settings and held-out part."""
+    """Fit a net for each pair of settings and held-out part. All share one `synthetic_factor`."""
     *_, fitted = train_nets(side, requests, seed)
     return fitted
 
@@ -144,6 +147,8 @@ def train_nets(
         NetModel(settings, scalers[part], _initial_weights(settings, seed), [])
         for settings, part in requests
     ]
+    (factor,) = {settings.synthetic_factor for settings, _ in requests}
+    side = enlarge(side, factor, seed)
     with Blocks(side.rows, "user_id", ["part", "churn", *_LOGGED_VALUES], side.size) as blocks:
         stride = MAX_EPOCHS_PER_PASS if _batch_size(blocks.rows_per_block) < _MAX_BATCH_ROWS else 1
         while learning := [at for at, net in enumerate(nets) if net.next_epochs(stride)]:

@@ -7,9 +7,9 @@ and in their threshold, and each family needs a single fit.
 
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, fields, replace
+from dataclasses import asdict, replace
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, TypeVar
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -51,17 +51,14 @@ NET_FAMILY_SIZE = 5
 PASSES_PER_FIT = 600
 _VALIDATION = 1
 
+ModelSettings = TypeVar("ModelSettings", BoostSettings, NetSettings)
 
-class SearchResult(NamedTuple):
-    """One row per trial with its settings, confusion counts and score, and the best settings."""
 
-    trials: DataFrame
-    best: Any
-
-
-def search_boosted_trees(customers: DataFrame, trials: int, seed: int) -> SearchResult:
-    """Find the boosted-tree settings with the best F1 for churn."""
-    families = propose_boost_families(trials, seed)
+def try_boosted_trees(
+    customers: DataFrame, trials: int, seed: int, base: BoostSettings
+) -> DataFrame:
+    """One row per variation of `base`, with its confusion counts, `f1` for churn and `is_best`."""
+    families = propose_boost_families(trials, seed, base)
     spark = customers.sparkSession
     with TreeTrainer(TrainingSide.of(customers, part="validates"), seed) as trainer:
 
@@ -75,40 +72,50 @@ def search_boosted_trees(customers: DataFrame, trials: int, seed: int) -> Search
             vector_to_array("features"),
         )
         candidates = [settings for family in families for settings in family]
-        return _rate_trials(trainer.rows, log_odds, [0.0] * trials, candidates, "f1", F1)
+        outcomes = _outcomes(trainer.rows, log_odds, [0.0] * trials)
+        return _trial_table(candidates, BOOST_RANGES, outcomes, "f1", F1)
 
 
-def search_nets(customers: DataFrame, trials: int, seed: int) -> SearchResult:
-    """Find the net settings and decision threshold with the best macro F1."""
-    families = propose_net_families(trials, seed)
+def try_nets(customers: DataFrame, trials: int, seed: int, base: NetSettings) -> DataFrame:
+    """One row per variation of `base`, with its confusion counts, `macro_f1` and `is_best`."""
+    families = propose_net_families(trials, seed, base)
     side = TrainingSide.of(customers, part="validates")
     passes = train_nets(side, [(family[-1], _VALIDATION) for family in families], seed)
     states = {(at, len(net.losses)): net for nets in passes for at, net in enumerate(nets)}
     nets = [states[at, trial.epochs] for at, family in enumerate(families) for trial in family]
     candidates = [settings for family in families for settings in family]
     cuts = [settings.threshold for settings in candidates]
-    return _rate_trials(side.rows, net_probabilities(nets), cuts, candidates, "macro_f1", MACRO_F1)
+    outcomes = _outcomes(side.rows, net_probabilities(nets), cuts)
+    return _trial_table(candidates, NET_RANGES, outcomes, "macro_f1", MACRO_F1)
+
 
+def best_settings(trials: DataFrame, base: ModelSettings) -> ModelSettings:
+    """`base` with the values of the best trial."""
+    best = trials.where("is_best").first().asDict()
+    return replace(base, **{name: best[name] for name in asdict(base) if name in best})
 
-def propose_boost_families(trials: int, seed: int) -> list[list[BoostSettings]]:
+
+def propose_boost_families(
+    trials: int, seed: int, base: BoostSettings
+) -> list[list[BoostSettings]]:
     """`trials` different settings, in families with rising numbers of trees."""
     random, sizes = np.random.default_rng(seed), _family_sizes(trials, BOOST_FAMILY_SIZE)
     fewest, most = BOOST_RANGES["trees"]
     families = []
     for drawn, size in zip(_draw(BOOST_RANGES, len(sizes), random), sizes):
-        shared = BoostSettings(**drawn)
+        shared = replace(base, **drawn)
         affordable = range(fewest, min(most, PASSES_PER_FIT // shared.max_depth) + 1)
         families.append([replace(shared, trees=n) for n in _spread(affordable, size, random)])
     return families
 
 
-def propose_net_families(trials: int, seed: int) -> list[list[NetSettings]]:
+def propose_net_families(trials: int, seed: int, base: NetSettings) -> list[list[NetSettings]]:
     """`trials` different settings, in families with rising epochs and a threshold each."""
     random, sizes = np.random.default_rng(seed), _family_sizes(trials, NET_FAMILY_SIZE)
     fewest, most = NET_RANGES["epochs"]
     families = []
     for drawn, size in zip(_draw(NET_RANGES, len(sizes), random, "learning_rate"), sizes):
-        shared = NetSettings(**drawn)
+        shared = replace(base, **drawn)
         epochs = _spread(range(fewest, most + 1, MAX_EPOCHS_PER_PASS), size, random)
         cuts = _draw({"threshold": NET_RANGES["threshold"]}, size, random)
         families.append([replace(shared, epochs=n, **cut) for n, cut in zip(epochs, cuts)])
@@ -143,28 +150,29 @@ def _draw(
     return drawn
 
 
-def _rate_trials(
-    train: DataFrame,
-    scores: Column,
-    cuts: list[float],
-    candidates: Sequence[Any],
-    measure: str,
-    formula: str,
-) -> SearchResult:
-    """Count the outcomes of all trials in one pass; `scores` and `cuts` have one entry each."""
+def _outcomes(train: DataFrame, scores: Column, cuts: list[float]) -> DataFrame:
+    """The confusion counts of all trials in one pass; `scores` and `cuts` have one entry each."""
     calls = (
         train.where(f"part = {_VALIDATION}")
         .select("churn", F.posexplode(scores).alias("at", "score"))
         .selectExpr("*", "at + 1 AS trial", f"array({', '.join(map(double, cuts))})[at] AS cut")
     )
+    return confusion(calls, CHURNED, "score > cut", ["trial"])
+
+
+def _trial_table(
+    candidates: Sequence[ModelSettings],
+    ranges: dict[str, tuple],
+    outcomes: DataFrame,
+    measure: str,
+    formula: str,
+) -> DataFrame:
     kinds = {int: "int", float: "double"}
-    columns = ", ".join(f"{field.name} {kinds[field.type]}" for field in fields(candidates[0]))
-    proposed = local_frame(
-        train.sparkSession,
-        [(trial, *astuple(settings)) for trial, settings in enumerate(candidates, start=1)],
-        f"trial int, {columns}",
-    )
-    counted = proposed.join(confusion(calls, CHURNED, "score > cut", ["trial"]), "trial", "left")
-    scored = counted.fillna(0).selectExpr("*", f"{formula} AS {measure}")
-    trials = materialise(mark_best(scored, measure, "trial"), "trials")
-    return SearchResult(trials, candidates[trials.where("is_best").first().trial - 1])
+    columns = ", ".join(f"{name} {kinds[type(low)]}" for name, (low, _) in ranges.items())
+    rows = [
+        (trial, *(getattr(settings, name) for name in ranges))
+        for trial, settings in enumerate(candidates, start=1)
+    ]
+    proposed = local_frame(outcomes.sparkSession, rows, f"trial int, {columns}")
+    scored = proposed.join(outcomes, "trial", "left").fillna(0).withColumn(measure, F.expr(formula))
+    return materialise(mark_best(scored, measure, "trial"), "trials")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from regulars.operators.ranking import shuffled
 
 FOLDS = 5
-# The columns that `split_by_class` adds besides `split`.
+# The columns that `split_for_models` adds besides `split`.
 DRAWS = ("position", "class_size", "fold", "validates")
 
 
@@ -21,15 +21,20 @@ def split_by_date(customers: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def split_by_class(customers: DataFrame, seed: int) -> DataFrame:
-    """Add `split`, which holds out exactly a fifth (rounded) of each class as 'test'.
+def split_for_models(customers: DataFrame, seed: int, cutoff: date | None = None) -> DataFrame:
+    """Add `split`: 'test' for a random fifth (rounded) of each class, or by date given a cutoff.
 
     One shuffle of each class also settles all later choices among its `class_size` train users:
     their `position` from 0, their `fold`, and whether they are in the fifth that `validates`.
     """
+    if cutoff:
+        ordered = shuffled(split_by_date(customers, cutoff), "user_id", ["churn", "split"], seed)
+        tested = "if(split = 'test', group_size, 0)"
+    else:
+        ordered = shuffled(customers, "user_id", ["churn"], seed)
+        tested = _fifth("group_size")
     return (
-        shuffled(customers, "user_id", ["churn"], seed)
-        .selectExpr("*", f"{_fifth('group_size')} AS tested")
+        ordered.selectExpr("*", f"{tested} AS tested")
         .selectExpr(
             *customers.columns,
             "if(position < tested, 'test', 'train') AS split",

@@ -80,7 +80,7 @@ class ChurnModel:
     def fit(
         cls, customers: DataFrame, boost: BoostSettings, net: NetSettings, seed: int
     ) -> "ChurnModel":
-        """Fit on the train users of `split_by_class`."""
+        """Fit on the train users of `split_for_models`."""
         side = TrainingSide.of(customers, part="fold")
         *by_fold, final = _fit_base_models(side, [*range(FOLDS), NO_PART], boost, net, seed)
         unseen = _score_folds(side, [models.score for models in by_fold])
@@ -144,4 +144,5 @@ def _fit_base_models(
 
 def _score_folds(side: TrainingSide, scorers: list[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     folds = [score(side.rows.where(f"part = {fold}")) for fold, score in enumerate(scorers)]
-    return reduce(DataFrame.unionByName, folds).drop(*INPUTS).withColumnRenamed("part", "fold")
+    scored = reduce(DataFrame.unionByName, folds)
+    return scored.select("user_id", "churn", "fold", *scored.drop(*side.rows.columns).columns)

@@ -185,9 +185,10 @@ class Analysis:
 
     @stage
     def split_customers(self) -> DataFrame:
-        """The training set with its stratified split, folds and validation fifth."""
+        """The training set with its split, folds and validation fifth."""
         customers = materialise(self.training_set, "training_set")
-        return materialise(splits.split_by_class(customers, self.settings.seed), "split_customers")
+        split = splits.split_for_models(customers, self.settings.seed, self.settings.model_cutoff)
+        return materialise(split, "split_customers")
 
     @stage
     def training_side(self) -> inputs.TrainingSide:

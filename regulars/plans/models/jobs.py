@@ -64,11 +64,12 @@ def boosted_trees_search(
     """
     analysis = Analysis(spark, data_dir, settings)
     customers, seed = analysis.split_customers, settings.seed
-    trials, best = search.search_boosted_trees(customers, settings.search_trials, seed)
+    trials = search.try_boosted_trees(customers, settings.search_trials, seed, settings.boost)
+    best = search.best_settings(trials, settings.boost)
     Output.named(spark, output_dir, "best_boost_settings").save_report({"boost": asdict(best)})
     with TreeTrainer(analysis.training_side, seed) as trainer:
         Output.named(spark, output_dir, "tuned_boosted_trees").save_model(trainer.boost(best))
-    return trials.drop("min_split_gain")
+    return trials
 
 
 def neural_net_search(
@@ -80,7 +81,8 @@ def neural_net_search(
     """
     analysis = Analysis(spark, data_dir, settings)
     customers, seed = analysis.split_customers, settings.seed
-    trials, best = search.search_nets(customers, settings.search_trials, seed)
+    trials = search.try_nets(customers, settings.search_trials, seed, settings.net)
+    best = search.best_settings(trials, settings.net)
     Output.named(spark, output_dir, "best_net_settings").save_report({"net": asdict(best)})
     tuned = fit_net(analysis.training_side, best, seed)
     Output.named(spark, output_dir, "tuned_neural_net").save_model(tuned)

@@ -1,6 +1,8 @@
 """Everything about the analysis that a team may want to tune."""
 
+import json
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date
 from typing import Any
@@ -19,6 +21,8 @@ class Settings:
     # Orders are outliers beyond this many quartile ranges outside the quartiles.
     fence_factor: float = 1.5
     split_cutoff: date = date(2019, 12, 1)
+    # Whether models use the date split in place of the stratified one.
+    train_by_date: bool = False
     segments: int = 3
     elbow_segments: int = 10
     density_radius: float = 0.1
@@ -27,9 +31,16 @@ class Settings:
     forest: ForestSettings = ForestSettings()
     net: NetSettings = NetSettings()
     search_trials: int = 50
+    # Whether the whole run searches for `boost` and `net` before it fits the stack.
+    tune: bool = False
     risk_levels: RiskLevels = RiskLevels()
     seed: int = 42
 
+    @property
+    def model_cutoff(self) -> date | None:
+        """The date that splits the customers for the models, if they are split by date."""
+        return self.split_cutoff if self.train_by_date else None
+
 
 DEFAULTS = Settings()
 
@@ -37,17 +48,21 @@ DEFAULTS = Settings()
 def overridden(settings: Any, changes: Mapping[str, Any]) -> Any:
     """Settings with changes as JSON gives them, such as {"segments": 4, "net": {"epochs": 30}}."""
     known = [field.name for field in fields(settings)]
-    updates = {}
-    for name, value in changes.items():
-        if name not in known:
-            raise ValueError(f"unknown setting {name!r}; choose from {', '.join(known)}")
-        current = getattr(settings, name)
-        if is_dataclass(current) != isinstance(value, Mapping):
-            raise ValueError(f"setting {name!r} cannot be {value!r}")
-        if is_dataclass(current):
-            updates[name] = overridden(current, value)
-        elif isinstance(current, date):
-            updates[name] = date.fromisoformat(value)
-        else:
-            updates[name] = type(current)(value)
+    if unknown := [name for name in changes if name not in known]:
+        raise ValueError(f"unknown setting {unknown[0]!r}; choose from {', '.join(known)}")
+    updates = {name: _like(getattr(settings, name), name, value) for name, value in changes.items()}
     return replace(settings, **updates)
+
+
+def _like(current: Any, name: str, value: Any) -> Any:
+    """A new value in the type of the current one. Numbers and flags may come as text."""
+    if is_dataclass(current) and isinstance(value, Mapping):
+        return overridden(current, value)
+    if isinstance(value, str):
+        with suppress(ValueError):
+            value = date.fromisoformat(value) if isinstance(current, date) else json.loads(value)
+    if type(current) is float and type(value) is int:
+        return float(value)
+    if type(value) is not type(current):
+        raise ValueError(f"setting {name!r} cannot be {value!r}")
+    return value

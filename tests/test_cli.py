@@ -21,7 +21,8 @@ def test_settings_are_overridden_by_name():
     changed = overridden(DEFAULTS, {"split_cutoff": "2020-01-31", "net": {"epochs": "3"}})
     assert (changed.split_cutoff, changed.net.epochs) == (date(2020, 1, 31), 3)
     assert changed.net.hidden1 == DEFAULTS.net.hidden1
-    for wrong in ({"segmnets": 4}, {"net": 3}, {"segments": "many"}):
+    assert overridden(DEFAULTS, {"tune": "false", "fence_factor": "1.5"}) == DEFAULTS
+    for wrong in ({"segmnets": 4}, {"net": 3}, {"segments": "many"}, {"segments": 2.5}):
         with pytest.raises(ValueError):
             overridden(DEFAULTS, wrong)
 

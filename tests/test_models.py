@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from regulars.churn import explanation, leaves, network, search, stack
-from regulars.churn.inputs import INPUTS, NO_PART
+from regulars.churn.inputs import INPUTS, NO_PART, TrainingSide
 from regulars.churn.stack import ChurnModel, RiskLevels
 from regulars.churn.trees import BoostSettings, ForestSettings, TreeModel, TreeTrainer
 from regulars.settings import DEFAULTS
@@ -144,6 +144,19 @@ def test_net_reports_a_falling_loss(analysis):
     assert losses[-1] < losses[0]
 
 
+def test_a_net_learns_from_artificial_customers_without_seeing_held_out_ones(analysis, held_out):
+    def fit(customers):
+        request = (replace(DEFAULTS.net, synthetic_factor=3), 1)
+        return network.fit_nets(TrainingSide.of(customers, "validates"), [request], 42)[0]
+
+    net = fit(analysis.split_customers)
+    test = frame(net.score(held_out, "risk"))
+    assert roc_area(test.churn, test.risk) > roc_area(test.churn, -test.active_days) - 0.02
+    idle = F.expr("if(validates, 0D, active_days)")
+    other = fit(analysis.split_customers.withColumn("active_days", idle))
+    assert np.array_equal(other.weights, net.weights)
+
+
 def test_the_first_epochs_of_a_net_are_the_shorter_training(analysis):
     longer = replace(DEFAULTS.net, epochs=DEFAULTS.net.epochs + 5)
     passes = network.train_nets(analysis.training_side, [(longer, NO_PART)], DEFAULTS.seed)
@@ -210,8 +223,8 @@ def test_permutation_importance(spark, analysis, scores, held_out):
 
 @pytest.mark.parametrize("trials", [1, 23, 50])
 def test_proposals_differ_and_stay_within_their_ranges(trials):
-    boosts = list(itertools.chain(*search.propose_boost_families(trials, 42)))
-    nets = list(itertools.chain(*search.propose_net_families(trials, 42)))
+    boosts = list(itertools.chain(*search.propose_boost_families(trials, 42, DEFAULTS.boost)))
+    nets = list(itertools.chain(*search.propose_net_families(trials, 42, DEFAULTS.net)))
     for proposed, ranges in ((boosts, search.BOOST_RANGES), (nets, search.NET_RANGES)):
         assert len(set(proposed)) == len(proposed) == trials
         for name, (low, high) in ranges.items():
@@ -219,14 +232,16 @@ def test_proposals_differ_and_stay_within_their_ranges(trials):
 
 
 @pytest.mark.parametrize(
-    ("run", "measure"), [(search.search_boosted_trees, "f1"), (search.search_nets, "macro_f1")]
+    ("run", "base", "measure"),
+    [(search.try_boosted_trees, DEFAULTS.boost, "f1"), (search.try_nets, DEFAULTS.net, "macro_f1")],
 )
-def test_search_picks_the_best_trial_on_the_validation_users(analysis, run, measure):
-    trials, best = run(analysis.split_customers, 3, 42)
-    table = frame(trials, "trial")
+def test_search_picks_the_best_trial_on_the_validation_users(analysis, run, base, measure):
+    trials = run(analysis.split_customers, 3, 42, base)
+    table, best = frame(trials, "trial"), search.best_settings(trials, base)
     validating = frame(analysis.split_customers.where("validates"))
     assert (table.tp + table.fn == validating.churn.sum()).all()
     assert (table.fp + table.tn == (1 - validating.churn).sum()).all()
     assert list(table.index[table.is_best]) == [table[measure].idxmax()]
-    assert table.loc[table.is_best, list(asdict(best))].to_dict("records") == [asdict(best)]
+    (searched,) = table[table.is_best].filter(asdict(base)).to_dict("records")
+    assert best == replace(base, **searched) != base
     assert table[measure].max() > 0.65

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from regulars.segments import maps, reports
 from regulars.segments.model import SEGMENT_FEATURES, VIP_WEIGHTS, SegmentModel, elbow_curve
@@ -109,6 +110,14 @@ def test_silhouette_is_close_to_that_of_all_pairs(analysis, model, users, distan
     assert np.allclose(found.overall_silhouette, exact.mean(), atol=0.005)
 
 
+def test_a_user_alone_in_a_segment_has_silhouette_zero(analysis, users):
+    sales = F.expr(f"if(user_id = {users.index[0]}, 1e9, total_sales_amount)")
+    skewed = analysis.paying_users.withColumn("total_sales_amount", sales)
+    found = frame(reports.silhouette(skewed, SegmentModel.fit(skewed, 3, 42), 42), "segment")
+    assert (found.user_count[2], found.silhouette[2]) == (1, 0)
+    assert (found.silhouette[:2] > 0).all()
+
+
 def test_davies_bouldin(analysis, model, users, points):
     groups = [points[users.segment == segment] for segment in range(3)]
     means = np.array([group.mean(axis=0) for group in groups])

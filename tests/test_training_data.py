@@ -1,3 +1,5 @@
+from datetime import date
+
 import numpy as np
 import pytest
 
@@ -24,7 +26,7 @@ def equal_customers(spark, stayed, churned):
     rows = spark.range(stayed + churned).selectExpr(
         "id AS user_id", f"int(id < {churned}) AS churn", *(f"2D AS {name}" for name in NUMERIC)
     )
-    return materialise(splits.split_by_class(rows, 1), "customers")
+    return materialise(splits.split_for_models(rows, 1), "customers")
 
 
 def test_split_folds_and_validation_have_exact_sizes(customers, train):
@@ -35,11 +37,21 @@ def test_split_folds_and_validation_have_exact_sizes(customers, train):
         assert np.ptp(members.fold.value_counts()[range(5)]) <= 1
 
 
+def test_a_date_split_gets_folds_too(analysis):
+    cutoff = date(2020, 6, 1)
+    labelled = analysis.split_customers.select("user_id", "churn", "last_order_date")
+    found = frame(splits.split_for_models(labelled, 42, cutoff))
+    assert ((found.split == "train") == (found.last_order_date < cutoff)).all()
+    assert found.fold[found.split == "test"].isna().all()
+    for _, members in found[found.split == "train"].groupby("churn"):
+        assert sorted(members.position) == list(range(members.class_size.max()))
+
+
 def test_split_ignores_features_and_layout(analysis, customers):
     for ordered in (customers, customers.sort_values("active_days")):
         assert 0.15 < (ordered.split[: len(ordered) // 2] == "test").mean() < 0.25
     labels = analysis.split_customers.select("user_id", "churn").repartition(7)
-    assert frame(splits.split_by_class(labels, 42), "user_id").split.equals(customers.split)
+    assert frame(splits.split_for_models(labels, 42), "user_id").split.equals(customers.split)
 
 
 def test_repeating_balances_the_train_side_only(analysis, customers):
