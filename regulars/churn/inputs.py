@@ -28,6 +28,7 @@ LOGGED_INPUTS = (
     "total_quantity",
     "avg_days_between_orders",
 )
+# The demographics, which the tree models see as unordered categories.
 CATEGORICAL_INPUTS = (
     "gender",
     "marital_status",

@@ -12,6 +12,7 @@ from regulars.sources.local import local_frame
 RISK_LEVELS = ("low", "mid", "high")
 MAILED_LEVELS = ("mid", "high")
 HISTOGRAM_BINS = 100
+# The order statistics by which the risk levels are described.
 PROFILED_FEATURES = (
     "total_sales_amount",
     "avg_order_amount",
@@ -21,6 +22,7 @@ PROFILED_FEATURES = (
     "order_frequency",
     "avg_days_between_orders",
 )
+# The customer attributes by which churn rates are compared.
 COMPARED_ATTRIBUTES = ("gender", "marital_status", "occupation", "region", "preference_type")
 
 

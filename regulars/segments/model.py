@@ -14,6 +14,7 @@ from regulars.operators.scaling import Scaler, fit_robust_scaler
 from regulars.sources import files
 from regulars.sources.local import local_frame
 
+# The order statistics on which customers are segmented.
 SEGMENT_FEATURES = (
     "total_sales_amount",
     "total_order_count",
@@ -27,6 +28,7 @@ SEGMENT_FEATURES = (
     "avg_days_between_orders",
     "recency_ratio",
 )
+# Frequency, spend and recency: the space in which dense groups are sought.
 DENSITY_FEATURES = ("order_frequency", "total_sales_amount", "days_since_last_order")
 
 # The weight of each segment mean in the VIP score.

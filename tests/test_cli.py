@@ -1,6 +1,7 @@
 import json
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in lines[1::2])
 
 
+def test_the_job_catalogue_is_current():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    for name, job in cli.batch_jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in catalogue
+
+
 def test_settings_are_overridden_by_name():
     changed = overridden(DEFAULTS, {"split_cutoff": "2020-01-31", "net": {"epochs": "3"}})
     assert (changed.split_cutoff, changed.net.epochs) == (date(2020, 1, 31), 3)
