@@ -1,9 +1,10 @@
 """Which inputs matter to the churn models, overall and for each customer."""
 
+from statistics import fmean, pstdev
+
 import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from regulars.churn.inputs import CHURNED, INPUTS
 from regulars.churn.leaves import base_log_odds, leaves_of, shapley_values
@@ -15,9 +16,12 @@ from regulars.functions.matrices import map_rows
 from regulars.operators.blocks import across_cores
 from regulars.operators.metrics import F1, confusion
 from regulars.operators.ranking import shuffled
+from regulars.sources.local import local_frame
 from regulars.sources.scratch import materialise
 
 REPEATS = 10
+_IMPORTANCE_COLUMNS = """model string, feature string, base_f1 double, drops array<double>,
+                         importance_mean double, importance_std double"""
 
 
 def permutation_importance(
@@ -26,46 +30,35 @@ def permutation_importance(
     """How far each model's F1 falls when one input is permuted among all the customers.
 
     Every turn puts the customers in a new random order, and each takes the value of the customer
-    who had the same position in turn 0. Turn 0 itself thus gives the unpermuted F1.
+    who had the same position in turn 0. Inputs that a model never looks at are not scored.
     """
     turns = f"explode(sequence(0, {repeats})) AS turn"
     copies = customers.selectExpr("user_id", "churn", *INPUTS, turns)
     ordered = materialise(shuffled(copies, "user_id", ["turn"], seed), "permutations")
     donors = ordered.where("turn = 0").selectExpr("position", *(f"{x} AS _{x}" for x in INPUTS))
     paired = across_cores(ordered).join(donors, "position", "left")
+    rows = []
+    for name, model in models._asdict().items():
+        f1 = _permuted_f1(paired, model)
+        base = f1[None, 0]
+        for feature in model.inputs:
+            drops = [base - f1.get((feature, turn), base) for turn in range(1, repeats + 1)]
+            rows.append((name, feature, base, drops, fmean(drops), pstdev(drops)))
+    rank = "row_number() OVER (PARTITION BY model ORDER BY importance_mean DESC, feature) AS rank"
+    return local_frame(customers.sparkSession, rows, _IMPORTANCE_COLUMNS).selectExpr("*", rank)
 
-    def outcomes(name: str, model: TreeModel | NetModel) -> DataFrame:
-        permuted = paired.selectExpr("*", f"explode(array{model.inputs}) AS feature").selectExpr(
-            f"'{name}' AS model",
-            "feature",
-            "turn",
-            "churn",
-            *(f"if(feature = '{x}', _{x}, {x}) AS {x}" for x in model.inputs),
-        )
-        scored, called = model.score(permuted, "risk"), f"risk > {double(model.threshold)}"
-        return confusion(scored, CHURNED, called, ["model", "feature", "turn"])
-
-    def mean_over_drops(term: str) -> str:
-        return f"aggregate(drops, 0D, (total, drop) -> total + {term}) / {repeats}"
 
-    return (
-        outcomes("trees", models.trees)
-        .unionByName(outcomes("net", models.net))
-        .groupBy("model", "feature")
-        .agg(F.expr(f"sort_array(collect_list(struct(turn, {F1} AS f1))).f1 AS f1s"))
-        .selectExpr(
-            "model",
-            "feature",
-            "f1s[0] AS base_f1",
-            f"transform(slice(f1s, 2, {repeats}), f1 -> f1s[0] - f1) AS drops",
-        )
-        .selectExpr("*", f"{mean_over_drops('drop')} AS importance_mean")
-        .selectExpr(
-            "*",
-            f"sqrt({mean_over_drops('pow(drop - importance_mean, 2)')}) AS importance_std",
-            "row_number() OVER (PARTITION BY model ORDER BY importance_mean DESC, feature) AS rank",
-        )
+def _permuted_f1(paired: DataFrame, model: TreeModel | NetModel) -> dict[tuple, float]:
+    """The F1 by permuted input and turn; turn 0 permutes nothing. It is 0 without customers."""
+    used = ", ".join(map(repr, model.used_inputs))
+    features = f"explode(if(turn = 0, array(string(NULL)), array({used}))) AS feature"
+    permuted = paired.selectExpr("*", features).selectExpr(
+        "feature", "turn", "churn", *(f"if(feature = '{x}', _{x}, {x}) AS {x}" for x in INPUTS)
     )
+    called = f"risk > {double(model.threshold)}"
+    counts = confusion(model.score(permuted, "risk"), CHURNED, called, ["feature", "turn"])
+    scores = counts.selectExpr("feature", "turn", F1).collect()
+    return {(None, 0): 0.0} | {(feature, turn): f1 for feature, turn, f1 in scores}
 
 
 def attributions(customers: DataFrame, model: TreeModel) -> DataFrame:

@@ -31,6 +31,8 @@ from regulars.sources import files
 log = logging.getLogger(__name__)
 
 _LOGGED_VALUES = [unscaled(name, LOGGED_INPUTS) for name in NUMERIC_INPUTS]
+# Training costs so much per row that small partitions pay.
+_TASK_GRAIN = 300
 _MIN_STEPS_PER_EPOCH = 8
 _MAX_BATCH_ROWS = 1024
 # Partitions too small to fill their batches run this many epochs before they are averaged.
@@ -67,7 +69,7 @@ class NetModel:
     weights: np.ndarray
     losses: list[float]
 
-    inputs = NUMERIC_INPUTS
+    inputs = used_inputs = NUMERIC_INPUTS
 
     @property
     def threshold(self) -> float:
@@ -149,7 +151,8 @@ def train_nets(
     ]
     (factor,) = {settings.synthetic_factor for settings, _ in requests}
     side = enlarge(side, factor, seed)
-    with Blocks(side.rows, "user_id", ["part", "churn", *_LOGGED_VALUES], side.size) as blocks:
+    values = ["part", "churn", *_LOGGED_VALUES]
+    with Blocks(side.rows, "user_id", values, side.size, _TASK_GRAIN) as blocks:
         stride = MAX_EPOCHS_PER_PASS if _batch_size(blocks.rows_per_block) < _MAX_BATCH_ROWS else 1
         while learning := [at for at, net in enumerate(nets) if net.next_epochs(stride)]:
             fits = [(nets[at], held_out[at]) for at in learning]

@@ -35,7 +35,6 @@ from regulars.sources.scratch import enable_checkpoints
 
 # Every indicator is a feature of the model, so their number has to fit in one.
 MAX_INDICATORS = 50_000
-_TASK_GRAIN = 5_000
 _MODEL_CLASSES = {k.__name__: k for k in (GBTClassificationModel, RandomForestClassificationModel)}
 
 
@@ -108,6 +107,12 @@ class TreeModel:
     inputs = INPUTS
     threshold = DECISION_THRESHOLD
 
+    @property
+    def used_inputs(self) -> list[str]:
+        """The inputs on which any tree splits."""
+        owners = self.encoder.owners
+        return sorted({owners[at] for at in self.ensemble.featureImportances.indices})
+
     def score(self, customers: DataFrame, column: str) -> DataFrame:
         """Add each customer's churn probability as `column`."""
         scored = self.ensemble.transform(self.encoder.transform(customers))
@@ -134,7 +139,7 @@ class TreeTrainer:
         self._side = side
         self._seed = seed
         self._encoder = InputEncoder.fit(side.rows)
-        rows = stable_layout(side.rows, "user_id", partition_count(side.size, _TASK_GRAIN))
+        rows = stable_layout(side.rows, "user_id", partition_count(side.size))
         self.rows = self._encoder.transform(rows).select("features", "churn", "part")
 
     def __enter__(self) -> Self:

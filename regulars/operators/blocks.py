@@ -14,11 +14,11 @@ from regulars.operators.joins import is_small
 MAX_BLOCK_ROWS = 250_000
 # The most partial results that one task, or the calling process, adds up.
 FAN_IN = 32
-_BLOCK_GRAIN = 300
+TASK_GRAIN = 5_000
 _BLOCK_SCHEMA = "block int, content binary"
 
 
-def partition_count(row_count: int, grain: int) -> int:
+def partition_count(row_count: int, grain: int = TASK_GRAIN) -> int:
     """Partitions for repeated passes over `row_count` rows.
 
     Scheduling a pass costs in proportion to the partitions and running it in proportion to their
@@ -46,9 +46,16 @@ class Blocks:
     order, so a fit gives the same numbers on every run.
     """
 
-    def __init__(self, rows: DataFrame, key: str, values: Sequence[str], row_count: int):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        values: Sequence[str],
+        row_count: int,
+        grain: int = TASK_GRAIN,
+    ):
         self._width = len(values)
-        self._count = partition_count(row_count, _BLOCK_GRAIN)
+        self._count = partition_count(row_count, grain)
         self.rows_per_block = math.ceil(row_count / self._count)
         numbers = rows.selectExpr(key, *(f"double({v}) AS x{at}" for at, v in enumerate(values)))
         laid_out = stable_layout(numbers, key, self._count).withColumn(key, F.spark_partition_id())

@@ -78,7 +78,8 @@ def density_clusters(
     if radius <= 0:
         raise ValueError("the radius must be positive")
     space = _Space(len(coordinates), radius)
-    cells, points = _grid(rows, key, coordinates, space, min_neighbours)
+    cells, placed = _grid(rows, key, coordinates, space, min_neighbours)
+    points = _without_copies(placed, space)
     pairs = _adjacent_cells(cells, space, min_neighbours)
     near = _neighbours_of_loners(points, pairs, space)
     counted = near.groupBy("id").agg(F.sum("count").alias("size"))
@@ -98,7 +99,7 @@ def density_clusters(
         .join(core, "node", "left_anti")
     )
     roles = materialise(clusters.unionByName(borders), "roles")
-    return look_up(points, roles, "node", spread_by="id").selectExpr(
+    return look_up(placed, roles, "node", spread_by="id").selectExpr(
         f"id AS {key}", "coalesce(role, 'noise') AS role", "cluster_id"
     )
 
@@ -112,10 +113,14 @@ def _grid(
     cells = materialise(across_cores(located).groupBy("at").agg(space.shape()), "cells")
     crowded = cells.where(f"shape.size >= {min_neighbours}")
     crowded = crowded.selectExpr("string(at) AS box", "shape.id AS crowd")
-    points = look_up(located.selectExpr("*", "string(at) AS box"), crowded, "box", "id").selectExpr(
-        "id", *space.axes, "box", "coalesce(crowd, id) AS node", "crowd IS NOT NULL AS crowded"
-    )
-    return cells, materialise(points, "points")
+    placed = look_up(located.selectExpr("*", "string(at) AS box"), crowded, "box", spread_by="id")
+    return cells, placed.selectExpr("id", *space.axes, "box", "coalesce(crowd, id) AS node")
+
+
+def _without_copies(placed: DataFrame, space: _Space) -> DataFrame:
+    """Equal points of a crowded cell as one, with the number of `copies`."""
+    merged = placed.groupBy("box", "node", *space.axes)
+    return materialise(merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "points")
 
 
 def _adjacent_cells(cells: DataFrame, space: _Space, min_neighbours: int) -> DataFrame:
@@ -158,7 +163,8 @@ def _probe(points: DataFrame, pairs: DataFrame, space: _Space) -> DataFrame:
 def _neighbours_of_loners(points: DataFrame, pairs: DataFrame, space: _Space) -> DataFrame:
     """For each point `id` of a sparse cell, the `count` of its neighbours in each `node`."""
     met = _probe(points, pairs.where("NOT a_crowded"), space)
-    return materialise(met.groupBy(F.col("a_id").alias("id"), "node").count(), "near")
+    near = met.groupBy(F.col("a_id").alias("id"), "node").agg(F.sum("copies").alias("count"))
+    return materialise(near, "near")
 
 
 def _crowded_links(
@@ -182,16 +188,13 @@ def _crowded_links(
 
 
 def _halve(points: DataFrame, pairs: DataFrame, space: _Space) -> tuple[DataFrame, DataFrame]:
-    """Halve the paired boxes along every axis; returns their distinct points and the new pairs."""
+    """Halve the paired boxes along every axis; returns their points and the new pairs."""
     boxes = pairs.selectExpr("explode(array(a_box, b_box)) AS box").distinct()
     inside = look_up(points, materialise(boxes, "boxes"), "box", spread_by="id", how="inner")
     bounds = materialise(inside.groupBy("box").agg(space.shape()), "bounds")
     halves = ", ".join(f"int({x} - shape.low_{x} > shape.high_{x} - {x})" for x in space.axes)
-    points = (
-        look_up(inside, bounds, "box", spread_by="id")
-        .selectExpr("id", "node", *space.axes, "box AS parent", f"concat(box, {halves}) AS box")
-        .groupBy("node", "parent", "box", *space.axes)
-        .agg(F.min("id").alias("id"))
+    points = look_up(inside, bounds, "box", spread_by="id").selectExpr(
+        "id", "node", *space.axes, "box AS parent", f"concat(box, {halves}) AS box"
     )
     points = materialise(points, "points")
     parts = points.groupBy("parent", "box").agg(space.shape())

@@ -36,10 +36,7 @@ def _fault_tests() -> dict[str, Column]:
 
 
 def keep_clean(orders: DataFrame, listings: DataFrame) -> DataFrame:
-    """The orders without any fault, with the columns of their listing.
-
-    Equal to `passed(inspect(...))`, but filters both sides before they are joined.
-    """
+    """The orders without any fault, with their listing. Both sides are filtered before the join."""
     tests = _fault_tests()
     faulty = tests["missing_field"] | tests["dollar_order"] | tests["negative_amount"]
     sound = orders.where(~faulty).select(*ORDER_COLUMNS)
@@ -55,20 +52,17 @@ def inspect(orders: DataFrame, listings: DataFrame) -> DataFrame:
     return look_up(orders, listings, "r_id", "order_no").withColumn("reason", reason)
 
 
-def passed(inspected: DataFrame) -> DataFrame:
-    """The inspected orders without a fault."""
-    return inspected.where("reason IS NULL").select(*ORDER_COLUMNS, *LISTING_COLUMNS)
-
-
-def rejected(inspected: DataFrame) -> DataFrame:
-    """The inspected orders with a fault, unchanged, with the reason."""
+def rejected(orders: DataFrame, listings: DataFrame) -> DataFrame:
+    """The orders with a fault, unchanged, with the reason."""
+    inspected = inspect(orders, listings.select("r_id", "complete"))
     return inspected.where("reason IS NOT NULL").select(*schemas.ORDERS.names, "reason")
 
 
-def fault_counts() -> list[Column]:
-    """Aggregates over inspected orders: the number `kept` and the number dropped per fault."""
-    dropped = [F.expr(f"count_if(reason = '{fault}')").alias(fault) for fault in FAULTS]
-    return [F.expr("count_if(reason IS NULL)").alias("kept"), *dropped]
+def count_faults(orders: DataFrame, listings: DataFrame) -> dict[str, int]:
+    """The number of orders that are 'kept', and of those dropped for each fault."""
+    inspected = inspect(orders, listings.select("r_id", "complete"))
+    counts = dict(inspected.groupBy("reason").count().collect())
+    return {reason or "kept": counts.get(reason, 0) for reason in (None, *FAULTS)}
 
 
 def one_per_visit(orders: DataFrame) -> DataFrame:

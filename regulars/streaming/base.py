@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from regulars.sources import schemas
+from regulars.errors import InputError
+from regulars.sources import files, schemas
 from regulars.sources.incremental import IncrementalTable
 from regulars.sources.outputs import Output
 
@@ -24,6 +25,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
+        self._tables: list[IncrementalTable] = []
 
     @abstractmethod
     def process(self, batch: DataFrame, progress: dict[str, int]) -> None:
@@ -37,13 +39,17 @@ class StreamJob(ABC):
         self, arrivals_dir: str, files_per_batch: int | None = None, every: str | None = None
     ) -> StreamingQuery:
         """Run at an interval such as '5 minutes', or without one until all files are processed."""
+        checkpoint = f"{self.output_dir}/checkpoint"
+        # A fresh checkpoint counts batches from 0 again, and the tables would skip them as known.
+        if not files.exists(self.spark, checkpoint) and any(t.exists() for t in self._tables):
+            raise InputError(f"{self.output_dir} has tables but no checkpoint; use a new folder")
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (
             reader.parquet(arrivals_dir)
             .writeStream.foreachBatch(lambda batch, number: self.process(batch, {"batch": number}))
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
@@ -60,4 +66,6 @@ class StreamJob(ABC):
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> IncrementalTable:
         """One of the job's stored tables."""
-        return IncrementalTable(Output.named(self.spark, self.output_dir, name), keys, combine)
+        table = IncrementalTable(Output.named(self.spark, self.output_dir, name), keys, combine)
+        self._tables.append(table)
+        return table

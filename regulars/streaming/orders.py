@@ -75,12 +75,10 @@ class CleanOrders(StreamJob):
         self.quarantine = self.table("quarantine")
 
     def process(self, batch: DataFrame, progress: dict[str, int]) -> None:
-        clean = cleaning.keep_clean(batch, self.listings)
-        inspected = cleaning.inspect(batch, self.listings.select("r_id", "complete"))
         concurrently(
             self.spark,
-            lambda: self.clean.apply(clean, progress),
-            lambda: self.quarantine.apply(cleaning.rejected(inspected), progress),
+            lambda: self.clean.apply(cleaning.keep_clean(batch, self.listings), progress),
+            lambda: self.quarantine.apply(cleaning.rejected(batch, self.listings), progress),
         )
 
     def result(self) -> DataFrame:

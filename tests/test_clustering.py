@@ -36,7 +36,7 @@ def test_block_totals_are_merged_in_levels_and_ignore_the_layout(spark, monkeypa
 
     def total(partitions):
         rows = spark.range(0, 9000, 1, partitions)
-        with blocks.Blocks(rows, "id", ["1", "sqrt(id)"], 9000) as cached:
+        with blocks.Blocks(rows, "id", ["1", "sqrt(id)"], 9000, grain=300) as cached:
             return cached.total(lambda matrix: matrix.sum(axis=0)).tolist()
 
     assert total(1) == total(5) == pytest.approx([9000, np.sqrt(np.arange(9000)).sum()])

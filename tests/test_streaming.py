@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from regulars.customers import lapses, lifetime
+from regulars.errors import InputError
 from regulars.plans.analysis import Analysis
 from regulars.plans.definitions import definition
 from regulars.sources.tables import read_table
@@ -75,6 +76,13 @@ def test_late_orders_split_and_withdraw_a_stored_lapse(spark, tmp_path):
     assert lapses_after(3, 100) == [(300, 600)]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, dirty_dir, tmp_path):
+    job = UserLifetime(spark, str(tmp_path))
+    job.process(read_table(spark, dirty_dir, "food_orders"), {"batch": 0})
+    with pytest.raises(InputError, match="no checkpoint"):
+        job.catch_up(dirty_dir)
+
+
 def test_order_dedup(spark, dirty_dir, replay, tmp_path):
     job, key = OrderDedup(spark, str(tmp_path)), ["r_id", "user_id", "order_date"]
     orders = read_table(spark, dirty_dir, "food_orders")
