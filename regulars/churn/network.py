@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 _LOGGED_VALUES = [unscaled(name, LOGGED_INPUTS) for name in NUMERIC_INPUTS]
 # Training costs so much per row that small partitions pay.
 _TASK_GRAIN = 300
+# How slowly Adam forgets past gradients and their squares.
+_BETA1, _BETA2 = 0.9, 0.999
 _MIN_STEPS_PER_EPOCH = 8
 _MAX_BATCH_ROWS = 1024
 # Partitions too small to fill their batches run this many epochs before they are averaged.
@@ -223,9 +225,9 @@ def _adam(
             labels, inputs = batch[:, :1], batch[:, 1:]
             loss += _backpropagate(layers, slopes, inputs, labels, settings.dropout, random)
             step += 1
-            momentum += 0.1 * (gradient - momentum)
-            energy += 0.001 * (gradient * gradient - energy)
-            rate = settings.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            momentum += (1 - _BETA1) * (gradient - momentum)
+            energy += (1 - _BETA2) * (gradient * gradient - energy)
+            rate = settings.learning_rate * math.sqrt(1 - _BETA2**step) / (1 - _BETA1**step)
             weights -= rate * momentum / (np.sqrt(energy) + 1e-6)
         losses.append(loss)
     return weights, losses

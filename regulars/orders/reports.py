@@ -43,7 +43,8 @@ def funnel(inspected: DataFrame, is_inlier: str) -> DataFrame:
     """Rows, orders, users and restaurants left at each of the `FUNNEL_STAGES`.
 
     `inspected` has all orders with their fault, cost and `entry_count`. Each stage is a subset of
-    the one before, so it is enough to know how far each order, user and restaurant gets.
+    the one before, so it is enough to know how far each order, user and restaurant gets. An
+    inlier counts as getting to the end, since dropping repeats loses no user or restaurant.
     """
     orders = inspected.selectExpr(
         *VISIT_KEY,
@@ -64,6 +65,7 @@ def funnel(inspected: DataFrame, is_inlier: str) -> DataFrame:
         orders.where("reach = 5").groupBy("reach", *VISIT_KEY).agg(F.lit(1).alias("visits")),
         furthest("user_id", "users"),
         furthest("r_id", "restaurants"),
+        # A row that counts as nothing, so that empty stages are listed too.
         local_frame(inspected.sparkSession, [(5,)], "reach int"),
     ]
     kinds = ("orders", "entries", "visits", "users", "restaurants")
