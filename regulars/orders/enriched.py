@@ -19,8 +19,12 @@ class EnrichedOrders(NamedTuple):
 
     def joined(self) -> DataFrame:
         """One wide row per order. Category flags end in `_by_user` or `_by_restaurant`."""
-        with_buyers = _attach(self.orders, self.buyers, "user_id", "user")
-        return _attach(with_buyers, self.restaurants, "r_id", "restaurant")
+        buyers, restaurants = _stored(self.buyers, "user"), _stored(self.restaurants, "restaurant")
+        # Buyers have the most columns, so they join last and pass through no further shuffle.
+        wide = look_up(self.orders, restaurants, "r_id", spread_by="order_no")
+        return look_up(wide, buyers, "user_id", spread_by="order_no").select(
+            *self.orders.columns, *buyers.drop("user_id").columns, *restaurants.drop("r_id").columns
+        )
 
     def distinct_counts(self) -> DataFrame:
         """The distinct values per categorical column of the wide table, found without the joins."""
@@ -31,7 +35,6 @@ class EnrichedOrders(NamedTuple):
         )
 
 
-def _attach(orders: DataFrame, features: DataFrame, key: str, side: str) -> DataFrame:
+def _stored(features: DataFrame, side: str) -> DataFrame:
     renamed = features.withColumnsRenamed({flag: f"{flag}_by_{side}" for flag in FLAGS.values()})
-    joined = look_up(orders, materialise(renamed, f"{side}_features"), key, spread_by="order_no")
-    return joined.select(*orders.columns, *renamed.drop(key).columns)
+    return materialise(renamed, f"{side}_features")
