@@ -18,19 +18,24 @@ def sync_lifetime_values(stored: Output, orders: UpsertTable, rule: ChurnRule) -
 
     The first call builds it. Later calls aggregate only the users who gained or lost an order, and
     move everyone else to the new reference date. `previous_churn` is the label before the last
-    refresh that found changes.
+    refresh that found changes. If the version of the orders that the table reflects has been
+    expired, all users are aggregated again.
     """
     target, last = orders.output.current(), stored.latest()
     notes = {"orders": target.number, "rule": repr(rule)}
-    after = orders.read(target)
-    if last is None:
-        values = lifetime.lifetime_values(after, rule).selectExpr("*", "churn AS previous_churn")
-    elif last.notes == notes:
+    if last and last.notes == notes:
         return stored.load_table()
+    reflected = last and orders.output.version(last.notes["orders"])
+    if reflected:
+        affected = _affected_users(orders, reflected, target)
+        outdated = stored.load_table().drop("previous_churn")
+        values = _refresh(outdated, orders.read(target), affected, rule)
     else:
-        affected = _affected_users(orders, orders.output.version(last.notes["orders"]), target)
-        values = _refresh(stored.load_table().drop("previous_churn"), after, affected, rule)
-    return stored.save_table(values, **notes)
+        values = lifetime.lifetime_values(orders.read(target), rule)
+    if last is None:
+        return stored.save_table(values.selectExpr("*", "churn AS previous_churn"), **notes)
+    labels = stored.load_table().selectExpr("user_id", "churn AS previous_churn")
+    return stored.save_table(values.join(labels, "user_id", "left"), **notes)
 
 
 def _affected_users(orders: UpsertTable, earlier: Version, later: Version) -> DataFrame:
@@ -51,8 +56,7 @@ def _refresh(
     totals = materialise(lifetime.order_totals(relevant), "user_totals")
     latest = lifetime.latest_date(totals, "last_order_date")
     others = lifetime.with_recency(values.join(affected, "user_id", "left_anti"), latest, rule)
-    current = others.unionByName(lifetime.values_from_totals(totals, latest, rule))
-    return current.join(values.selectExpr("user_id", "churn AS previous_churn"), "user_id", "left")
+    return others.unionByName(lifetime.values_from_totals(totals, latest, rule))
 
 
 class MappedOrders:

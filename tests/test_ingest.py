@@ -59,6 +59,16 @@ def test_repeating_the_refresh_changes_nothing(spark, dirty_dir, tmp_path):
     assert commits(tmp_path) == written
 
 
+def test_the_refresh_copes_with_expired_versions_of_the_orders(spark, dirty_dir, tmp_path):
+    orders = UpsertTable(Output(spark, f"{tmp_path}/orders"), "order_no")
+    orders.start_from(read_table(spark, dirty_dir, "food_orders"))
+    sync_lifetime_values(Output(spark, f"{tmp_path}/current_lifetime_values"), orders, ChurnRule())
+    orders.compact()
+    (tmp_path / "orders/v000001/_commit.json").unlink()
+    found = jobs.user_ltv_refresh(spark, dirty_dir, str(tmp_path))
+    assert_same_rows(found, run_sql(definition("user_ltv_refresh"), dirty_dir))
+
+
 def test_backfill_brings_stored_orders_to_the_current_map(spark, dirty_dir, tmp_path):
     earlier_map = read_table(spark, dirty_dir, "city_regions").where("priority < 3")
     stored = MappedOrders(Output(spark, f"{tmp_path}/mapped_orders"))

@@ -157,6 +157,14 @@ def test_a_net_learns_from_artificial_customers_without_seeing_held_out_ones(ana
     assert np.array_equal(other.weights, net.weights)
 
 
+def test_losing_the_cached_users_midway_does_not_change_a_net(spark, analysis):
+    passes = network.train_nets(analysis.training_side, [(DEFAULTS.net, NO_PART)], DEFAULTS.seed)
+    next(passes)
+    spark.catalog.clearCache()
+    *_, (net,) = passes
+    assert np.array_equal(net.weights, analysis.neural_net.weights)
+
+
 def test_the_first_epochs_of_a_net_are_the_shorter_training(analysis):
     longer = replace(DEFAULTS.net, epochs=DEFAULTS.net.epochs + 5)
     passes = network.train_nets(analysis.training_side, [(longer, NO_PART)], DEFAULTS.seed)
