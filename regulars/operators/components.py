@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.operators.joins import look_up
+from regulars.operators.joins import hot_keys_of, look_up
 from regulars.sources.scratch import materialise
 
 SINGLE_TASK_EDGES = 200_000
@@ -26,8 +26,10 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
     edges, steps = _simplified(edges), []
     while edges.count() > single_task_edges:
         steps.append(_merge_neighbours(edges, salt=len(steps)))
+        hot = {end: hot_keys_of(edges, end) for end in "ab"}
         for end, other in (("a", "b"), ("b", "a")):
-            renamed = look_up(edges, steps[-1].withColumnRenamed("node", end), end, spread_by=other)
+            names = steps[-1].withColumnRenamed("node", end)
+            renamed = look_up(edges, names, end, spread_by=other, hot=hot[end])
             edges = renamed.selectExpr(f"merged AS {end}", other)
         edges = _simplified(edges)
     labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
@@ -53,11 +55,9 @@ def _merge_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     return materialise(look_up(leaders, names, "leader", "node").drop("leader"), "merged")
 
 
-def _label_small_graph(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
+def label_in_memory(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a two-column matrix of edges, and the lowest node in reach of each."""
+    nodes, ends = np.unique(edges.ravel(), return_inverse=True)
     ends = ends.reshape(-1, 2)
     root = np.arange(len(nodes))
     while len(ends):
@@ -66,4 +66,11 @@ def _label_small_graph(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _label_small_graph(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
+    if pairs:
+        nodes, lowest = label_in_memory(np.concatenate(pairs))
+        yield pa.record_batch({"node": nodes, "component": lowest})

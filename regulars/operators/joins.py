@@ -1,5 +1,7 @@
 """Joins from many fact rows to few dimension rows that survive hot keys."""
 
+from collections.abc import Callable, Mapping
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -8,6 +10,10 @@ from pyspark.sql import functions as F
 from regulars.sources.local import local_frame
 
 KEY_SAMPLE_FRACTION = 0.01
+# A key seen less often than this in the sample has too few rows to burden a task.
+MIN_SAMPLED_ROWS = 5
+
+HotKeys = Callable[[], Mapping[Any, int]]
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,24 +31,32 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def look_up(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join facts to a dimension that has a bounded number of rows per key.
 
     A small dimension is broadcast. Otherwise both sides are shuffled, and each key that would
     overfill a task is cut into pieces by a hash of the fact column `spread_by`, with one copy of
     its dimension rows per piece. `how` is 'left' or 'inner'.
+
+    Finding those keys takes a pass over the key column of `facts`. Where the facts are costly to
+    compute, pass `hot=hot_keys_of(source, key)` for the stored table that they come from.
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    pieces = hot_keys(facts, key)
+    pieces = hot() if hot else hot_keys(facts, key)
     if not pieces:
         return facts.join(dimension, key, how)
     key_type = facts.schema[key].dataType.simpleString()
-    hot = local_frame(facts.sparkSession, pieces.items(), f"_hot {key_type}, _pieces bigint")
+    cuts = local_frame(facts.sparkSession, pieces.items(), f"_hot {key_type}, _pieces bigint")
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(F.broadcast(hot), F.expr(f"{key} <=> _hot"), "left")
+        marked = rows.join(F.broadcast(cuts), F.expr(f"{key} <=> _hot"), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_hot", "_pieces")
 
     spread = salted(facts, f"pmod(xxhash64({spread_by}), coalesce(_pieces, 1))")
@@ -59,4 +73,10 @@ def hot_keys(facts: DataFrame, key: str) -> dict[Any, int]:
     quarters = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.select(key).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     pieces = F.ceil(F.col("count") * quarters / counts.agg(F.sum("count")).scalar())
-    return dict(counts.select(key, pieces.alias("pieces")).where("pieces > 1").collect())
+    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
+    return dict(frequent.select(key, pieces.alias("pieces")).where("pieces > 1").collect())
+
+
+def hot_keys_of(source: DataFrame, key: str) -> HotKeys:
+    """The hot keys of a table, found when a join first needs them and then remembered."""
+    return cache(lambda: hot_keys(source, key))

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,6 +40,13 @@ def total_size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
@@ -70,3 +79,15 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder below `parent` that is removed when the block ends."""
+    folder = f"{parent.rstrip('/')}/scope-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

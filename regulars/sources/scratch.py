@@ -2,11 +2,16 @@
 
 A result that is read more than once is written there as Parquet. That cuts its lineage, survives
 the loss of executors, lets later stages read single columns, and tells Spark its true size.
+
+A scratch table lives until the `scratch_scope` around its creation ends, or else as long as the
+process. The folder is `spark.checkpoint.dir`; a session without that setting uses its warehouse.
 """
 
-import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,35 +20,64 @@ from regulars.sources import files
 
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_single_machine_root: str | None = None
+
+
+def use_on_single_machine(folder: str) -> None:
+    """Name the scratch folder of `local[...]` sessions that have no checkpoint folder."""
+    global _single_machine_root
+    _single_machine_root = folder
 
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return _single_machine_root or warehouse
+    if warehouse.startswith("file:"):
         raise InputError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return f"file://{tempfile.gettempdir()}"
+    return warehouse
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path in this process's own scratch folder, which goes away with the process."""
+def _run_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     with _lock:
         if root not in _run_folders:
             _run_folders[root] = files.make_transient_folder(spark, root)
-    return f"{_run_folders[root]}/{name}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[root]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path in the current scope, or else in this process's own scratch folder."""
+    return f"{_scope.get() or _run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends. Store results before that."""
+    with files.temporary_folder(spark, _run_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let iterative MLlib algorithms cut their lineage, unless the session does so already."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
 
 
 def materialise(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows once and return them as read from a scratch table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
+    return store(rows, scratch_path(rows.sparkSession, name))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a new Parquet table and return them as read from it."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -137,4 +137,7 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+        scratch_path(
+            SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=context),
+            "table",
+        )
