@@ -3,32 +3,29 @@
 Quoting follows RFC 4180. A null is an empty field and an empty text is a pair of quotes.
 """
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from regulars.sources.csv_records import read_records
 from regulars.sources.schemas import require_columns
 
 # Stands for an empty field while reading. Spark's default would turn "" into null as well.
 _NULL_MARKER = "\x00null\x00"
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_READ_OPTIONS = {
-    **_DIALECT,
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "enforceSchema": False,
-    "nullValue": _NULL_MARKER,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "nullValue": _NULL_MARKER}
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new folder, one file per task, and return them as read back from it."""
-    rows.write.options(**_DIALECT).csv(folder)
-    return rows.sparkSession.read.options(**_READ_OPTIONS).schema(rows.schema).csv(folder)
+    """Write rows to a new folder, one file per task, and return them as read back from it.
+
+    A task wrote each file, so a task can read it whole.
+    """
+    rows.write.options(**_DIALECT).csv(folder, header=True, lineSep="\n")
+    reader = rows.sparkSession.read.options(**_READ_OPTIONS).schema(rows.schema)
+    return reader.csv(folder, header=True, multiLine=True, lineSep="\n", enforceSchema=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,18 +36,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     columns are ignored. A missing column fails at once, and a value that does not parse fails the
     job that reads it.
 
-    Since fields may hold line breaks, each file is read by one task: deliver large inputs as many
-    files.
+    A large file is read by many tasks. All files of a folder must have the same header.
     """
-    header = spark.read.options(**_READ_OPTIONS).csv(path).columns
-    names = [title.strip().lower().replace(" ", "_") for title in header]
-    if header[:1] == ["_c0"]:
-        header[0] = _NULL_MARKER
-        if schema.names[0].endswith("_no") and schema.names[0] not in names:
-            names[0] = schema.names[0]
+    header, records = read_records(spark, path)
+    names = [title.strip().lower().replace(" ", "_") for title in next(csv.reader([header]))]
+    if names[:1] == [""] and schema.names[0].endswith("_no") and schema.names[0] not in names:
+        names[0] = schema.names[0]
     require_columns(names, schema, path)
-    texts = StructType([StructField(title, StringType()) for title in header])
-    rows = spark.read.options(**_READ_OPTIONS).schema(texts).csv(path).toDF(*names)
+    texts = ", ".join(f"c{at} string" for at in range(len(names)))
+    fields = records.select(F.inline(F.array(F.from_csv("record", texts, _READ_OPTIONS))))
+    rows = fields.select(*(F.col(f"c{names.index(name)}").alias(name) for name in schema.names))
     return rows.selectExpr(*map(_parsed, schema))
 
 
