@@ -1,8 +1,8 @@
 """Stored tables that take changes batch by batch, exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,7 @@ from regulars.sources.outputs import Output, Version
 COMPACT_AFTER_BATCHES = 32
 # The snapshot is rewritten only when the batches have grown to this share of its size.
 REWRITE_SHARE = 0.25
+_BUCKET = "key_bucket"
 
 
 class IncrementalTable:
@@ -25,6 +26,10 @@ class IncrementalTable:
     Each commit also records how far every source has got, such as the last line of a file drop or
     the last batch of a stream. Rows and progress become visible in one step, so a batch that is
     offered again after a stop is recognised and skipped.
+
+    Batches are folded together as they pile up, so a reader opens at most about `compact_after`
+    folders. With several `buckets`, rows are stored by a hash of their keys, and looking up some
+    keys opens only their buckets. A table keeps the number of buckets that it was created with.
     """
 
     def __init__(
@@ -33,11 +38,14 @@ class IncrementalTable:
         keys: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = COMPACT_AFTER_BATCHES,
+        buckets: int = 1,
     ):
         self.output = output
         self.keys = list(keys)
         self.combine = combine
         self.compact_after = compact_after
+        stored = output.latest()
+        self.buckets = stored.notes.get("buckets", 1) if stored else buckets
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -50,9 +58,9 @@ class IncrementalTable:
 
     def replace(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Store a snapshot of rows that are combined already."""
-        notes = {"schema": rows.schema.jsonValue(), "progress": dict(progress or {}), "batches": []}
+        notes = {"progress": dict(progress or {}), "batches": []}
         with self.output.publish(**notes) as version:
-            rows.write.parquet(version.folder)
+            self._write(rows, version)
             version.notes["snapshot"] = version.number
 
     def apply(self, rows: DataFrame, progress: Mapping[str, int]) -> bool:
@@ -63,13 +71,11 @@ class IncrementalTable:
         if all(source in reached and reached[source] >= at for source, at in progress.items()):
             return False
         with self.output.publish(snapshot=notes["snapshot"]) as version:
-            rows.write.parquet(version.folder)
+            self._write(rows, version)
             version.notes.update(
-                schema=rows.schema.jsonValue(),
-                batches=[*notes["batches"], version.number],
-                progress={**reached, **progress},
+                batches=[*notes["batches"], version.number], progress={**reached, **progress}
             )
-        if self.combine and len(version.notes["batches"]) >= self.compact_after:
+        if len(version.notes["batches"]) >= self.compact_after:
             self._tidy(version)
         return True
 
@@ -79,41 +85,79 @@ class IncrementalTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
-        version = version or self.output.current()
-        notes, reader = version.notes, self._reader(version)
-        if not notes["batches"]:
-            return reader.parquet(self.output.folder(notes["snapshot"]))
-        changes = reader.parquet(*map(self.output.folder, notes["batches"]))
-        if notes["snapshot"] is None:
-            return self.combine(changes) if self.combine else changes
-        snapshot = reader.parquet(self.output.folder(notes["snapshot"]))
-        return self._merge(snapshot, changes) if self.combine else snapshot.unionByName(changes)
+        return self._read(version or self.output.current())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys; null is a key like any other."""
-        return self._by_key(self.read(), keys, "left_semi")
+        touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        version = self.output.current()
+        numbers = filter(None, [version.notes["snapshot"], *version.notes["batches"]])
+        return self._combined(
+            self._by_key(self._open(version, numbers, touched), keys, "left_semi")
+        )
 
     def batches_between(self, earlier: Version, later: Version) -> DataFrame:
         """The rows of the batches applied after one version, up to another, as they were given."""
         numbers = range(earlier.number + 1, later.number + 1)
         commits = filter(None, map(self.output.version, numbers))
-        folders = [commit.folder for commit in commits if commit.number in commit.notes["batches"]]
-        return self._reader(later).parquet(*folders)
+        applied = [commit.number for commit in commits if commit.number in commit.notes["batches"]]
+        return self._open(later, applied)
 
     def _tidy(self, latest: Version) -> None:
-        """Fold the batches into one, or into the snapshot once that is worth rewriting it."""
-        spark, snapshot = self.output.spark, latest.notes["snapshot"]
-        folders = [self.output.folder(number) for number in latest.notes["batches"]]
-        stored = files.total_size(spark, self.output.folder(snapshot)) if snapshot else 0
-        if sum(files.total_size(spark, folder) for folder in folders) >= REWRITE_SHARE * stored:
+        """Fold the batches into the snapshot once that is worth rewriting it, or else into one.
+
+        Early batches that outweigh all later ones stay as they are, so a row is rewritten only a
+        logarithmic number of times.
+        """
+        snapshot, batches = latest.notes["snapshot"], latest.notes["batches"]
+        sizes = [self._size(number) for number in batches]
+        if sum(sizes) >= REWRITE_SHARE * (self._size(snapshot) if snapshot else 0):
             self.compact()
             return
+        kept = next((at for at in range(len(sizes)) if sizes[at] <= sum(sizes[at + 1 :])), 0)
         with self.output.publish(**latest.notes) as version:
-            self.combine(self._reader(latest).parquet(*folders)).write.parquet(version.folder)
-            version.notes["batches"] = [version.number]
+            self._write(self._combined(self._open(latest, batches[kept:])), version)
+            version.notes["batches"] = [*batches[:kept], version.number]
 
-    def _reader(self, version: Version) -> DataFrameReader:
-        return self.output.spark.read.schema(StructType.fromJson(version.notes["schema"]))
+    def _size(self, number: int) -> int:
+        return files.total_size(self.output.spark, self.output.folder(number))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        version.notes.update(schema=rows.schema.jsonValue(), buckets=self.buckets)
+        if self.buckets == 1:
+            rows.write.parquet(version.folder)
+        else:
+            bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            bucketed.write.partitionBy(_BUCKET).parquet(version.folder)
+
+    def _open(
+        self, version: Version, numbers: Iterable[int], buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The stored rows of some commits, from all buckets or from the given ones."""
+        spark, schema = self.output.spark, StructType.fromJson(version.notes["schema"])
+        folders = [self.output.folder(number) for number in numbers]
+        if self.buckets > 1 and buckets is not None:
+            wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in wanted.intersection(files.list_names(spark, folder))
+            ]
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+    def _read(self, version: Version) -> DataFrame:
+        snapshot, batches = version.notes["snapshot"], version.notes["batches"]
+        if snapshot is None:
+            return self._combined(self._open(version, batches))
+        if self.combine and batches:
+            return self._merge(self._open(version, [snapshot]), self._open(version, batches))
+        return self._open(version, [snapshot, *batches])
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows) if self.combine else rows
 
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """Only snapshot rows that a change touches go through `combine` and its shuffle."""

@@ -15,6 +15,7 @@ from regulars.errors import InputError
 from regulars.sources import files, schemas
 from regulars.sources.incremental import IncrementalTable
 from regulars.sources.outputs import Output
+from regulars.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -48,7 +49,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (
             reader.parquet(arrivals_dir)
-            .writeStream.foreachBatch(lambda batch, number: self.process(batch, {"batch": number}))
+            .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -64,8 +65,14 @@ class StreamJob(ABC):
         name: str,
         keys: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        buckets: int = 1,
     ) -> IncrementalTable:
         """One of the job's stored tables."""
-        table = IncrementalTable(Output.named(self.spark, self.output_dir, name), keys, combine)
+        output = Output.named(self.spark, self.output_dir, name)
+        table = IncrementalTable(output, keys, combine, buckets=buckets)
         self._tables.append(table)
         return table
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, {"batch": number})

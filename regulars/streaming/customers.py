@@ -30,13 +30,16 @@ class UserLapses(StreamJob):
 
     A batch rewrites the rows of the users who ordered in it. A late order extends a spell, joins
     two or adds one in between, which shortens, withdraws or splits the lapse that it interrupts.
-    A coming lapse is stored ahead of time, so idle users churn without being rewritten.
+    A coming lapse is stored ahead of time, so idle users churn without being rewritten. A batch
+    reads only the `buckets` of its users, so give a large customer base many.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, rule: ChurnRule = ChurnRule()):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, rule: ChurnRule = ChurnRule(), buckets: int = 16
+    ):
         super().__init__(spark, output_dir)
         self.rule = rule
-        self.lapses = self.table("lapses", ["user_id"], _last_written)
+        self.lapses = self.table("lapses", ["user_id"], _last_written, buckets)
 
     def process(self, batch: DataFrame, progress: dict[str, int]) -> None:
         pieces = lapses.spell_pieces(batch, self.rule)

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from regulars.errors import DataCheckError, InputError
 from regulars.operators.checks import require_finite, require_unique
+from regulars.session import concurrently
 from regulars.sources import records, schemas
 from regulars.sources.csv_files import read_csv, write_csv
 from regulars.sources.incremental import IncrementalTable
 from regulars.sources.outputs import Output
-from regulars.sources.scratch import materialise, scratch_path
+from regulars.sources.scratch import materialise, scratch_path, scratch_scope
 from regulars.sources.tables import read_table
-from tests.helpers import assert_same_rows, spark_frame
+from tests.helpers import assert_same_rows, configured, spark_frame
 
 REGIONS = schemas.SCHEMAS["city_regions"]
 
@@ -36,6 +37,36 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/out", rows.schema), rows)
 
 
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_csv_file_with_quoted_line_ends(spark, tmp_path, record_end):
+    def field(text):
+        return "" if text is None else '"' + text.replace('"', '""') + '"'
+
+    texts = [None, "", "a\r\nb", "a\rb", "\r", "a,n,z\n" * 3, "long\r\n" * 400, *awkward_texts(400)]
+    lines = (f"{field(a)},{n},{field(z)}" for n, (a, z) in enumerate(zip(texts, texts[::-1])))
+    (tmp_path / "one.csv").write_bytes(record_end.join(["\ufeffa,n,z", *lines, ""]).encode())
+    expected = spark_frame(spark, a=texts, n=range(len(texts)), z=texts[::-1])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_same_rows(read_csv(spark, f"{tmp_path}/one.csv", expected.schema), expected)
+
+
+def test_a_plain_csv_file_is_split_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "city_regions.csv").write_text("city,region,priority\n" + '"A,B",C,1\n' * 1_000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        tasks = read_table(spark, str(tmp_path), "city_regions").groupBy(F.spark_partition_id())
+        sizes = [size for _, size in tasks.count().collect()]
+    assert sum(sizes) == 1_000 and max(sizes) <= 100
+
+
+def test_unclosed_quotes_and_differing_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('city,region,priority\n"A,B,1\nC,D,2\n')
+    with pytest.raises(InputError, match="never closed"):
+        read_csv(spark, str(tmp_path), REGIONS)
+    (tmp_path / "b.csv").write_text("region,city,priority\n")
+    with pytest.raises(InputError, match="different headers"):
+        read_csv(spark, str(tmp_path), REGIONS)
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "city_regions.csv").write_bytes(b',priority,region,city\r\n0,2,"",A\r\n')
     assert read_table(spark, str(tmp_path), "city_regions").collect() == [("A", "", 2)]
@@ -141,3 +172,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
             SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=context),
             "table",
         )
+
+
+def test_a_scope_frees_the_scratch_tables_of_all_its_threads(spark):
+    def folder():
+        (file,) = materialise(spark.range(0, 3, 1, 1), "numbers").inputFiles()
+        return Path(file.removeprefix("file://")).parent
+
+    before = folder()
+    with scratch_scope(spark):
+        inside = [folder(), *concurrently(spark, folder)]
+        assert all(path.exists() for path in inside)
+    assert before.exists() and not any(path.exists() for path in inside)
+
+
+def test_an_append_only_table_stays_a_few_folders(spark, tmp_path):
+    table = IncrementalTable(Output(spark, str(tmp_path)), compact_after=8)
+    table.replace(spark.range(100, 20_000, 1, 1))
+    for batch in range(100):
+        table.apply(spark.range(batch, batch + 1, 1, 1), {"batch": batch})
+        assert len(table.output.current().notes["batches"]) < 8
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 8
+    assert_same_rows(table.read(), spark.range(20_000))

@@ -113,3 +113,14 @@ def test_feed_ingest(spark, dirty_dir, replay, tmp_path):
     assert found.current_orders.equals(current.size())
     assert np.allclose(found.current_amount, current.sales_amount.sum())
     assert job.quarantine.read().count() == (statuses.malformed + statuses.bad_value).sum()
+
+
+def test_a_batch_of_one_user_reads_one_bucket_of_the_lapses(spark, dirty_dir, tmp_path):
+    job, orders = UserLapses(spark, str(tmp_path)), read_table(spark, dirty_dir, "food_orders")
+    job.process(orders.where("order_no % 2 = 0"), {"batch": 0})
+    job.lapses.compact()
+    job.process(orders.where("order_no % 2 = 1"), {"batch": 1})
+    reopened = UserLapses(spark, str(tmp_path), buckets=5).lapses
+    known = reopened.rows_for(orders.where("user_id = 9001"))
+    assert len({file.split("/")[-2] for file in known.inputFiles()}) == 1 and not known.isEmpty()
+    assert_same_rows(known, reopened.read().where("user_id = 9001"))
