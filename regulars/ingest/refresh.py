@@ -13,27 +13,34 @@ from regulars.sources.outputs import Output, Version
 from regulars.sources.scratch import materialise
 
 
+def start_lifetime_values(stored: Output, export: DataFrame, rule: ChurnRule) -> None:
+    """Store the lifetime values of the order export, unless there is a table already.
+
+    The export is also the first version of the order table, whatever has been merged since.
+    """
+    if stored.latest() is None:
+        values = lifetime.lifetime_values(export, rule).selectExpr("*", "churn AS previous_churn")
+        stored.save_table(values, orders=1, rule=repr(rule))
+
+
 def sync_lifetime_values(stored: Output, orders: UpsertTable, rule: ChurnRule) -> DataFrame:
     """Make a stored lifetime-value table reflect the current version of an order table.
 
-    The first call builds it. Later calls aggregate only the users who gained or lost an order, and
-    move everyone else to the new reference date. `previous_churn` is the label before the last
-    refresh that found changes. If the version of the orders that the table reflects has been
-    expired, all users are aggregated again.
+    Only the users who gained or lost an order are aggregated; everyone else just moves to the new
+    reference date. `previous_churn` is the label before the last refresh that found changes. If the
+    version of the orders that the table reflects has been expired, all users are aggregated again.
     """
-    target, last = orders.output.current(), stored.latest()
+    target, last = orders.output.current(), stored.current()
     notes = {"orders": target.number, "rule": repr(rule)}
-    if last and last.notes == notes:
+    if last.notes == notes:
         return stored.load_table()
-    reflected = last and orders.output.version(last.notes["orders"])
+    reflected = orders.output.version(last.notes["orders"])
     if reflected:
         affected = _affected_users(orders, reflected, target)
         outdated = stored.load_table().drop("previous_churn")
         values = _refresh(outdated, orders.read(target), affected, rule)
     else:
         values = lifetime.lifetime_values(orders.read(target), rule)
-    if last is None:
-        return stored.save_table(values.selectExpr("*", "churn AS previous_churn"), **notes)
     labels = stored.load_table().selectExpr("user_id", "churn AS previous_churn")
     return stored.save_table(values.join(labels, "user_id", "left"), **notes)
 

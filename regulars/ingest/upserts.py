@@ -1,7 +1,5 @@
 """Stored tables in which the latest valid line of a feed replaces the row with its key."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +8,6 @@ from regulars.operators.dedup import last_row
 from regulars.sources.incremental import IncrementalTable
 from regulars.sources.outputs import Output
 
-# A longer backlog is worked off several drops at a time.
-MAX_COMMITS_PER_RUN = 8
 _BEFORE_ALL_LINES = -(2**63)
 _CHANGE = """CASE WHEN max(source_line) IS NULL THEN 'kept'
                   WHEN bool_and(change = 'inserted') THEN 'inserted'
@@ -35,15 +31,15 @@ class UpsertTable(IncrementalTable):
         if not self.exists():
             self.replace(rows.selectExpr("*", "bigint(NULL) AS source_line", "'kept' AS change"))
 
-    def merge_drops(self, feed: LandedFeed) -> None:
-        """Merge each landed drop that the table does not record as applied, oldest first."""
-        landed, applied = feed.valid.progress(), self.progress()
-        pending = sorted((d for d in landed if applied.get(d) != landed[d]), key=landed.get)
-        per_commit = max(1, math.ceil(len(pending) / MAX_COMMITS_PER_RUN))
-        lines = feed.valid.read()
-        for start in range(0, len(pending), per_commit):
-            drops = pending[start : start + per_commit]
-            changes = lines.where(F.col("file_name").isin(drops)).selectExpr(
-                *feed.layout.kept, "line_no AS source_line", "'inserted' AS change"
-            )
-            self.apply(changes, {drop: landed[drop] for drop in drops})
+    def merge_drops(self, feed: LandedFeed, through: str | None = None) -> None:
+        """Merge each landed drop that is not applied yet, oldest first, in a commit of its own.
+
+        With `through`, drops whose names sort after it are left for later.
+        """
+        landed, applied, lines = feed.valid.progress(), self.progress(), feed.valid.read()
+        for drop in sorted(landed, key=landed.get):
+            if applied.get(drop) != landed[drop] and (through is None or drop <= through):
+                changes = lines.where(F.col("file_name") == drop).selectExpr(
+                    *feed.layout.kept, "line_no AS source_line", "'inserted' AS change"
+                )
+                self.apply(changes, {drop: landed[drop]})

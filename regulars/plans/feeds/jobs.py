@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.ingest.feeds import LandedFeed
-from regulars.ingest.refresh import MappedOrders, sync_lifetime_values
+from regulars.ingest.refresh import MappedOrders, start_lifetime_values, sync_lifetime_values
 from regulars.ingest.upserts import UpsertTable
 from regulars.operators.checks import require_unique
 from regulars.operators.dedup import first_row
@@ -77,8 +77,7 @@ def user_ltv_refresh(
     """
     orders = _stored_orders(spark, data_dir, output_dir)
     values = Output.named(spark, output_dir, "current_lifetime_values")
-    if values.latest() is None:
-        sync_lifetime_values(values, orders, settings.churn_rule)
+    start_lifetime_values(values, read_table(spark, data_dir, "food_orders"), settings.churn_rule)
     orders.merge_drops(_land(spark, data_dir, output_dir, "order_feed"))
     return sync_lifetime_values(values, orders, settings.churn_rule)
 

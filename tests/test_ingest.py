@@ -1,10 +1,13 @@
 """Stored tables end up the same however often, and in whatever order, drops are offered."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from regulars.customers.lifetime import ChurnRule
 from regulars.ingest.feeds import LandedFeed
-from regulars.ingest.refresh import MappedOrders, sync_lifetime_values
+from regulars.ingest.refresh import MappedOrders, start_lifetime_values, sync_lifetime_values
 from regulars.ingest.upserts import UpsertTable
 from regulars.plans.analysis import Analysis
 from regulars.plans.definitions import definition
@@ -35,12 +38,33 @@ def test_upsert_resumes_after_a_stop(spark, dirty_dir, tmp_path, commit):
         assert_same_rows(found, run_sql(definition(name), dirty_dir))
 
 
+@pytest.mark.parametrize("kind", ["order", "restaurant"])
+def test_a_long_backlog_is_merged_drop_by_drop_across_a_stop(spark, dirty_dir, tmp_path, kind):
+    data, job = str(shutil.copytree(dirty_dir, tmp_path / "data")), getattr(jobs, f"{kind}_upsert")
+    feed = pq.read_table(f"{data}/{kind}_feed.parquet")
+    names = [f"drop-{at * 20 // len(feed):02d}.csv" for at in range(len(feed))]
+    pq.write_table(feed.set_column(1, "file_name", [names]), f"{data}/{kind}_feed.parquet")
+    with stopping_before(f"{kind}s/v000012"), pytest.raises(Stopped):
+        job(spark, data, str(tmp_path))
+    assert len(Output(spark, f"{tmp_path}/{kind}s").current().notes["progress"]) == 10
+    assert_same_rows(job(spark, data, str(tmp_path)), run_sql(definition(f"{kind}_upsert"), data))
+    assert len(commits(tmp_path / f"{kind}s")) == 21
+
+
+def test_previous_labels_ignore_an_earlier_upsert(spark, dirty_dir, tmp_path):
+    jobs.order_upsert(spark, dirty_dir, str(tmp_path))
+    found = jobs.user_ltv_refresh(spark, dirty_dir, str(tmp_path))
+    assert_same_rows(found, run_sql(definition("user_ltv_refresh"), dirty_dir))
+    assert not found.where("NOT churn <=> previous_churn").isEmpty()
+
+
 def test_drops_may_come_out_of_order_in_part_and_again(spark, dirty_dir, tmp_path):
     feed = read_table(spark, dirty_dir, "order_feed")
     landed = LandedFeed(spark, str(tmp_path), "feed", ORDER_RECORD)
     orders = UpsertTable(Output(spark, f"{tmp_path}/orders"), "order_no")
     orders.start_from(read_table(spark, dirty_dir, "food_orders"))
     stored = Output(spark, f"{tmp_path}/values")
+    start_lifetime_values(stored, orders.read(), ChurnRule())
     for arrived in ("file_name RLIKE '(-30|late).csv'", "line_no < 6000", "true"):
         landed.take(feed.where(arrived))
         orders.merge_drops(landed)
@@ -62,7 +86,8 @@ def test_repeating_the_refresh_changes_nothing(spark, dirty_dir, tmp_path):
 def test_the_refresh_copes_with_expired_versions_of_the_orders(spark, dirty_dir, tmp_path):
     orders = UpsertTable(Output(spark, f"{tmp_path}/orders"), "order_no")
     orders.start_from(read_table(spark, dirty_dir, "food_orders"))
-    sync_lifetime_values(Output(spark, f"{tmp_path}/current_lifetime_values"), orders, ChurnRule())
+    stored = Output(spark, f"{tmp_path}/current_lifetime_values")
+    start_lifetime_values(stored, orders.read(), ChurnRule())
     orders.compact()
     (tmp_path / "orders/v000001/_commit.json").unlink()
     found = jobs.user_ltv_refresh(spark, dirty_dir, str(tmp_path))
