@@ -5,16 +5,14 @@ neither restarts nor given centres. So the restarts run on the cloud's cell summ
 start for each k is refined on all points by Lloyd's algorithm, with all k sharing each pass.
 """
 
-import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from regulars.errors import DataCheckError
 from regulars.functions.matrices import nearest, squared_distances, sums_by_label
-from regulars.operators.cells import Cells, PointCloud
-
-log = logging.getLogger(__name__)
+from regulars.operators.cells import ANCHORS, Cells, PointCloud
 
 RESTARTS = 20
 # A fit is done when no centre is farther than this from the mean of its points.
@@ -29,22 +27,31 @@ class Clustering(NamedTuple):
     inertia: float
 
 
-def fit_kmeans(cloud: PointCloud, sizes: Iterable[int], seed: int) -> dict[int, Clustering]:
-    """A clustering for each k in `sizes` that does not exceed the number of distinct points."""
+def fit_kmeans(
+    cloud: PointCloud, sizes: Sequence[int], seed: int, max_passes: int = MAX_PASSES
+) -> dict[int, Clustering]:
+    """A clustering for each k in `sizes` that does not exceed the number of distinct points.
+
+    It fails rather than return centres that have not settled within `max_passes`.
+    """
+    if max(sizes) > ANCHORS:
+        raise DataCheckError(f"k-means can start from at most {ANCHORS} centres")
     if not cloud.size:
         return {}
     cells = cloud.summarise(seed)
     moving = {k: _best_start(cells, k, seed) for k in sizes if k <= len(cells.weight)}
-    fitted = {}
-    for _ in range(MAX_PASSES):
-        if not moving:
-            return fitted
+    fitted, passes = {}, 0
+    while moving:
+        if passes == max_passes:
+            raise DataCheckError(
+                f"k-means has not settled in {passes} passes for k = {list(moving)}"
+            )
+        passes += 1
         for k, sums in _cluster_sums(cloud, moving).items():
             fitted[k] = Clustering(moving[k], float(sums[:, -1].sum()))
             moving[k] = _recentre(sums[:, :-1], cells)
             if np.linalg.norm(moving[k] - fitted[k].centres, axis=1).max() <= TOLERANCE:
                 del moving[k]
-    log.warning("k-means stopped after %d passes; still moving: k in %s", MAX_PASSES, list(moving))
     return fitted
 
 

@@ -1,13 +1,14 @@
 import numpy as np
 import pytest
 
+from regulars.errors import DataCheckError
 from regulars.operators import blocks
 from regulars.operators.cells import PointCloud
 from regulars.operators.components import connected_components
 from regulars.operators.density import density_clusters
 from regulars.operators.kmeans import fit_kmeans
 from regulars.operators.neighbours import nearest_neighbours
-from tests.helpers import all_distances, spark_frame
+from tests.helpers import all_distances, frame, spark_frame
 
 
 def points_frame(spark, points):
@@ -100,3 +101,21 @@ def test_neighbours_are_nearly_always_the_true_ones(spark):
     fifth = np.sort(distances, axis=1)[:, [4]]
     assert found.shape == (4000, 5)
     assert (np.take_along_axis(distances, found, axis=1) <= fifth).mean() > 0.98
+
+
+def test_neighbours_stay_true_among_two_hundred_thousand_points(spark):
+    random = np.random.default_rng(0)
+    points = np.tanh(random.normal(size=(200_000, 4)) @ random.normal(size=(4, 8)) / 2)
+    rows = spark_frame(spark, id=range(len(points)), point=list(points))
+    found = frame(nearest_neighbours(rows, 5, seed=42).where("id % 500 = 0"), "id").neighbours
+    true = {at: np.argsort(((points - points[at]) ** 2).sum(axis=1))[1:6] for at in found.index}
+    assert np.mean([np.isin(found[at], true[at]) for at in true]) > 0.9
+
+
+def test_k_means_fails_rather_than_return_unsettled_or_fewer_centres(spark):
+    rows = points_frame(spark, np.random.default_rng(0).uniform(0, 1_000, (5_000, 3)))
+    with PointCloud(rows, "id", "xyz") as cloud:
+        with pytest.raises(DataCheckError, match="not settled"):
+            fit_kmeans(cloud, [7], seed=1, max_passes=1)
+        with pytest.raises(DataCheckError, match="at most"):
+            fit_kmeans(cloud, [2_000], seed=1)
