@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from regulars.plans.analysis import Analysis
 from regulars.segments import maps, reports
 from regulars.segments.model import SEGMENT_FEATURES, VIP_WEIGHTS, SegmentModel, elbow_curve
 from tests.helpers import all_distances, frame
@@ -149,6 +150,27 @@ def test_neighbour_map_keeps_more_neighbours_than_a_linear_one(analysis, model,
         assert kept > max(0.6, kept_neighbours(points @ axes[:size].T))
 
 
+def test_neighbour_map_still_beats_a_linear_one_with_ten_times_the_users(spark, data_root):
+    larger = Analysis(spark, str(data_root / "sf0.1"))
+    users, model = larger.paying_users, larger.segment_model
+    scaled = users.selectExpr("user_id", *map(model.scaler.formula, SEGMENT_FEATURES))
+
+    def nearest(table):
+        places = table.to_numpy()
+        return [set(np.argsort(((places - one) ** 2).sum(axis=1))[1:31]) for one in places[::90]]
+
+    def kept_neighbours(places):
+        return np.mean([len(one & other) for one, other in zip(true, nearest(places))]) / 30
+
+    true, linear = nearest(frame(scaled, "user_id")), frame(
+        maps.linear_map(users, model), "user_id"
+    )
+    found = frame(maps.neighbour_map(users, model, 42), "user_id")
+    for size in (2, 3):
+        baseline = kept_neighbours(linear.filter(like="pc").iloc[:, :size])
+        assert kept_neighbours(found.filter(like=f"map{size}")) > max(0.5, baseline + 0.08)
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_too_few_users_give_no_segments(analysis, count):
     few = analysis.paying_users.orderBy("user_id").limit(count)
