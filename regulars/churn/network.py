@@ -1,8 +1,9 @@
 """A feed-forward net on the log-scaled numeric inputs, trained by parameter averaging.
 
-In each pass every partition runs mini-batch Adam over its own users, starting from the shared
-weights, and the results are averaged. All nets of a search or cross-validation share each pass.
-MLlib's perceptron has no dropout or Adam, and its default solver ignores the learning rate.
+In each pass every partition runs one epoch of mini-batch Adam over its own users, starting from the
+shared weights and moments, and the results are averaged. All nets of a search or cross-validation
+share each pass. MLlib's perceptron has no dropout or Adam, and its default solver ignores the
+learning rate.
 """
 
 import logging
@@ -25,6 +26,7 @@ from regulars.churn.inputs import (
 )
 from regulars.functions.matrices import map_rows, vector
 from regulars.operators.blocks import Blocks
+from regulars.operators.checks import require_finite
 from regulars.operators.scaling import Scaler, fit_standard_scalers, unscaled
 from regulars.sources import files
 
@@ -37,8 +39,6 @@ _TASK_GRAIN = 300
 _BETA1, _BETA2 = 0.9, 0.999
 _MIN_STEPS_PER_EPOCH = 8
 _MAX_BATCH_ROWS = 1024
-# Partitions too small to fill their batches run this many epochs before they are averaged.
-MAX_EPOCHS_PER_PASS = 4
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class NetSettings:
     hidden1: int = 64
     hidden2: int = 32
     hidden3: int = 16
-    epochs: int = 12
+    epochs: int = 20
     learning_rate: float = 0.005
     dropout: float = 0.1
     threshold: float = DECISION_THRESHOLD
@@ -82,12 +82,8 @@ class NetModel:
         """Add each customer's churn probability as `column`."""
         return customers.withColumn(column, net_probabilities([self])[0])
 
-    def next_epochs(self, count: int) -> range:
-        """The numbers of up to `count` epochs that training still has to run."""
-        return range(len(self.losses), self.settings.epochs)[:count]
-
     def standardise(self, logged: np.ndarray) -> np.ndarray:
-        """Scale logged inputs. A value that has no logarithm counts as average."""
+        """Scale logged inputs. When scoring, a value that has no logarithm counts as average."""
         centres = np.array([self.scaler.centres[name] for name in NUMERIC_INPUTS], dtype=float)
         scales = np.array([self.scaler.scales[name] for name in NUMERIC_INPUTS])
         return np.nan_to_num((logged - centres) / scales, copy=False)
@@ -141,10 +137,11 @@ def fit_nets(
 def train_nets(
     side: TrainingSide, requests: Sequence[tuple[NetSettings, int]], seed: int
 ) -> Iterator[list[NetModel]]:
-    """Like `fit_nets`, but yield the nets after every pass.
+    """Like `fit_nets`, but yield the nets after every epoch.
 
     A net that has had some of its epochs equals the net that is asked to have only that many.
     """
+    require_finite(side.rows.selectExpr(*_LOGGED_VALUES).toDF(*NUMERIC_INPUTS), NUMERIC_INPUTS)
     held_out = [part for _, part in requests]
     scalers = _scalers_without(side, sorted(set(held_out)))
     nets = [
@@ -154,16 +151,17 @@ def train_nets(
     (factor,) = {settings.synthetic_factor for settings, _ in requests}
     side = enlarge(side, factor, seed)
     values = ["part", "churn", *_LOGGED_VALUES]
+    moments = [np.zeros((2, len(net.weights)), np.float32) for net in nets]
     with Blocks(side.rows, "user_id", values, side.size, _TASK_GRAIN) as blocks:
-        stride = MAX_EPOCHS_PER_PASS if _batch_size(blocks.rows_per_block) < _MAX_BATCH_ROWS else 1
-        while learning := [at for at, net in enumerate(nets) if net.next_epochs(stride)]:
-            fits = [(nets[at], held_out[at]) for at in learning]
-            sums = blocks.total(partial(_train_block, fits, stride, seed))
-            for at, (net, _) in zip(learning, fits):
-                ends = np.cumsum([1, len(net.next_epochs(stride)), len(net.weights)])
-                users, losses, weights, sums = np.split(sums, ends)
-                history = net.losses + (losses / users).tolist()
-                nets[at] = replace(net, weights=weights / users, losses=history)
+        for epoch in range(max(net.settings.epochs for net in nets)):
+            learning = [at for at, net in enumerate(nets) if epoch < net.settings.epochs]
+            fits = [(nets[at], moments[at], held_out[at]) for at in learning]
+            sums = blocks.total(partial(_train_block, fits, seed))
+            for at, (net, *_) in zip(learning, fits):
+                (users, loss), state, sums = np.split(sums, [2, 2 + 3 * len(net.weights)])
+                state = state.reshape(3, -1) / users
+                nets[at] = replace(net, weights=state[0], losses=[*net.losses, float(loss / users)])
+                moments[at] = state[1:].astype(np.float32)
             yield list(nets)
 
 
@@ -197,40 +195,38 @@ def _batch_size(rows: int) -> int:
 
 
 def _train_block(
-    fits: list[tuple[NetModel, int]], stride: int, seed: int, block: np.ndarray
+    fits: list[tuple[NetModel, np.ndarray, int]], seed: int, block: np.ndarray
 ) -> np.ndarray:
-    """Per net: the block's users, their summed loss by epoch, and the new weights times users."""
+    """Per net: the block's users, their summed loss, and new weights and moments times users."""
     results = []
-    for net, held_out in fits:
+    for net, moments, held_out in fits:
         random = np.random.default_rng([seed, len(net.losses), len(block)])
         rows = block[block[:, 0] != held_out]
         examples = np.column_stack([rows[:, 1], net.standardise(rows[:, 2:])]).astype(np.float32)
-        weights, losses = _adam(net, examples, net.next_epochs(stride), random)
-        results += [[len(rows), *losses], len(rows) * weights.astype(np.float64)]
+        state = np.vstack([net.weights, moments], dtype=np.float32)
+        loss = _adam_epoch(net, state, examples, random)
+        results += [[len(rows), loss], len(rows) * state.ravel().astype(np.float64)]
     return np.concatenate(results)
 
 
-def _adam(
-    net: NetModel, examples: np.ndarray, epochs: range, random: np.random.Generator
-) -> tuple[np.ndarray, list[float]]:
-    """Epochs of Adam (Kingma and Ba, 2015); returns the new weights and each epoch's loss."""
-    settings, weights = net.settings, net.weights.astype(np.float32)
-    gradient, momentum, energy = np.zeros((3, len(weights)), np.float32)
+def _adam_epoch(
+    net: NetModel, state: np.ndarray, examples: np.ndarray, random: np.random.Generator
+) -> float:
+    """Advance weights and moments by an epoch of Adam (Kingma and Ba, 2015); returns its loss."""
+    settings, (weights, momentum, energy) = net.settings, state
+    gradient = np.zeros_like(weights)
     layers, slopes = _layers(weights, settings), _layers(gradient, settings)
-    size, step, losses = _batch_size(len(examples)), 0, []
-    for epoch in epochs:
-        order, loss = random.permutation(len(examples)), 0.0
-        for start in range(0, len(order), size):
-            batch = examples[order[start : start + size]]
-            labels, inputs = batch[:, :1], batch[:, 1:]
-            loss += _backpropagate(layers, slopes, inputs, labels, settings.dropout, random)
-            step += 1
-            momentum += (1 - _BETA1) * (gradient - momentum)
-            energy += (1 - _BETA2) * (gradient * gradient - energy)
-            rate = settings.learning_rate * math.sqrt(1 - _BETA2**step) / (1 - _BETA1**step)
-            weights -= rate * momentum / (np.sqrt(energy) + 1e-6)
-        losses.append(loss)
-    return weights, losses
+    order, size, loss = random.permutation(len(examples)), _batch_size(len(examples)), 0.0
+    starts = range(0, len(order), size)
+    for step, start in enumerate(starts, start=len(net.losses) * len(starts) + 1):
+        batch = examples[order[start : start + size]]
+        labels, inputs = batch[:, :1], batch[:, 1:]
+        loss += _backpropagate(layers, slopes, inputs, labels, settings.dropout, random)
+        momentum += (1 - _BETA1) * (gradient - momentum)
+        energy += (1 - _BETA2) * (gradient * gradient - energy)
+        rate = settings.learning_rate * math.sqrt(1 - _BETA2**step) / (1 - _BETA1**step)
+        weights -= rate * momentum / (np.sqrt(energy) + 1e-6)
+    return loss
 
 
 def _backpropagate(

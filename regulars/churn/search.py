@@ -2,12 +2,12 @@
 
 The first trees of an ensemble are the smaller ensemble with the same settings, and likewise the
 first epochs of a net. So trials come in families that differ only in the length of their training
-and in their threshold, and each family needs a single fit.
+and in their threshold, and each family needs a single fit. All fits run side by side.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any, TypeVar
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regulars.churn.inputs import CHURNED, TrainingSide
 from regulars.churn.leaves import Leaf, leaves_of, staged_log_odds
-from regulars.churn.network import MAX_EPOCHS_PER_PASS, NetSettings, net_probabilities, train_nets
+from regulars.churn.network import NetSettings, net_probabilities, train_nets
 from regulars.churn.trees import BoostSettings, TreeTrainer
 from regulars.functions.formulas import double
 from regulars.functions.matrices import map_rows
@@ -35,6 +35,7 @@ BOOST_RANGES = {
     "min_leaf_weight": (1, 10),
     "row_share": (0.6, 1.0),
     "column_share": (0.6, 1.0),
+    "min_split_gain": (0.0, 5.0),
 }
 NET_RANGES = {
     "hidden1": (32, 128),
@@ -45,22 +46,34 @@ NET_RANGES = {
     "dropout": (0.1, 0.5),
     "threshold": (0.3, 0.7),
 }
-BOOST_FAMILY_SIZE = 10
-NET_FAMILY_SIZE = 5
-# Every boosted fit may spend this many passes over the users, so deeper trees come fewer.
-PASSES_PER_FIT = 600
 _VALIDATION = 1
 
 ModelSettings = TypeVar("ModelSettings", BoostSettings, NetSettings)
 
 
+@dataclass(frozen=True)
+class SearchSettings:
+    """The trials of a search, and how many share a fit; a family of 1 makes all independent."""
+
+    trials: int = 50
+    family_size: int = 5
+
+    def family_sizes(self) -> list[int]:
+        """The number of trials in each family."""
+        if min(self.trials, self.family_size) < 1:
+            raise ValueError("a search needs at least one trial, and one trial per family")
+        families = math.ceil(self.trials / self.family_size)
+        return [len(family) for family in np.array_split(range(self.trials), families)]
+
+
 def try_boosted_trees(
-    customers: DataFrame, trials: int, seed: int, base: BoostSettings
+    customers: DataFrame, search: SearchSettings, seed: int, base: BoostSettings
 ) -> DataFrame:
     """One row per variation of `base`, with its confusion counts, `f1` for churn and `is_best`."""
-    families = propose_boost_families(trials, seed, base)
+    families = propose_boost_families(search, seed, base)
     spark = customers.sparkSession
-    with TreeTrainer(TrainingSide.of(customers, part="validates"), seed) as trainer:
+    side = TrainingSide.of(customers, part="validates")
+    with TreeTrainer(side, seed, base.max_indicators) as trainer:
 
         def fit(family: list[BoostSettings]) -> tuple[list[Leaf], list[int]]:
             largest = trainer.boost(family[-1], _VALIDATION)
@@ -72,13 +85,15 @@ def try_boosted_trees(
             vector_to_array("features"),
         )
         candidates = [settings for family in families for settings in family]
-        outcomes = _outcomes(trainer.rows, log_odds, [0.0] * trials)
+        outcomes = _outcomes(trainer.rows, log_odds, [0.0] * search.trials)
         return _trial_table(candidates, BOOST_RANGES, outcomes, "f1", F1)
 
 
-def try_nets(customers: DataFrame, trials: int, seed: int, base: NetSettings) -> DataFrame:
+def try_nets(
+    customers: DataFrame, search: SearchSettings, seed: int, base: NetSettings
+) -> DataFrame:
     """One row per variation of `base`, with its confusion counts, `macro_f1` and `is_best`."""
-    families = propose_net_families(trials, seed, base)
+    families = propose_net_families(search, seed, base)
     side = TrainingSide.of(customers, part="validates")
     passes = train_nets(side, [(family[-1], _VALIDATION) for family in families], seed)
     states = {(at, len(net.losses)): net for nets in passes for at, net in enumerate(nets)}
@@ -89,6 +104,11 @@ def try_nets(customers: DataFrame, trials: int, seed: int, base: NetSettings) ->
     return _trial_table(candidates, NET_RANGES, outcomes, "macro_f1", MACRO_F1)
 
 
+def best_trial(trials: DataFrame) -> int:
+    """The number of the best trial."""
+    return trials.where("is_best").first().trial
+
+
 def best_settings(trials: DataFrame, base: ModelSettings) -> ModelSettings:
     """`base` with the values of the best trial."""
     best = trials.where("is_best").first().asDict()
@@ -96,38 +116,34 @@ def best_settings(trials: DataFrame, base: ModelSettings) -> ModelSettings:
 
 
 def propose_boost_families(
-    trials: int, seed: int, base: BoostSettings
+    search: SearchSettings, seed: int, base: BoostSettings
 ) -> list[list[BoostSettings]]:
-    """`trials` different settings, in families with rising numbers of trees."""
-    random, sizes = np.random.default_rng(seed), _family_sizes(trials, BOOST_FAMILY_SIZE)
+    """Different settings for each trial, in families with rising numbers of trees."""
+    random, sizes = np.random.default_rng(seed), search.family_sizes()
     fewest, most = BOOST_RANGES["trees"]
     families = []
     for drawn, size in zip(_draw(BOOST_RANGES, len(sizes), random), sizes):
         shared = replace(base, **drawn)
-        affordable = range(fewest, min(most, PASSES_PER_FIT // shared.max_depth) + 1)
-        families.append([replace(shared, trees=n) for n in _spread(affordable, size, random)])
+        lengths = _spread(range(fewest, most + 1), size, random)
+        families.append([replace(shared, trees=length) for length in lengths])
     return families
 
 
-def propose_net_families(trials: int, seed: int, base: NetSettings) -> list[list[NetSettings]]:
-    """`trials` different settings, in families with rising epochs and a threshold each."""
-    random, sizes = np.random.default_rng(seed), _family_sizes(trials, NET_FAMILY_SIZE)
+def propose_net_families(
+    search: SearchSettings, seed: int, base: NetSettings
+) -> list[list[NetSettings]]:
+    """Different settings for each trial, in families with rising epochs and a threshold each."""
+    random, sizes = np.random.default_rng(seed), search.family_sizes()
     fewest, most = NET_RANGES["epochs"]
     families = []
     for drawn, size in zip(_draw(NET_RANGES, len(sizes), random, "learning_rate"), sizes):
         shared = replace(base, **drawn)
-        epochs = _spread(range(fewest, most + 1, MAX_EPOCHS_PER_PASS), size, random)
+        epochs = _spread(range(fewest, most + 1), size, random)
         cuts = _draw({"threshold": NET_RANGES["threshold"]}, size, random)
         families.append([replace(shared, epochs=n, **cut) for n, cut in zip(epochs, cuts)])
     return families
 
 
-def _family_sizes(trials: int, largest: int) -> list[int]:
-    if trials < 1:
-        raise ValueError("a search needs at least one trial")
-    return [len(family) for family in np.array_split(range(trials), math.ceil(trials / largest))]
-
-
 def _spread(choices: range, count: int, random: np.random.Generator) -> list[int]:
     """One random choice from each of `count` consecutive stretches."""
     return [int(random.choice(stretch)) for stretch in np.array_split(choices, count)]

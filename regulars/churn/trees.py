@@ -35,20 +35,27 @@ from regulars.sources.scratch import enable_checkpoints
 
 # Every indicator is a feature of the model, so their number has to fit in one.
 MAX_INDICATORS = 50_000
+# Near even odds, the variance of MLlib's residuals falls this many times as fast as the deviance.
+_VARIANCE_PER_DEVIANCE = 4
 _MODEL_CLASSES = {k.__name__: k for k in (GBTClassificationModel, RandomForestClassificationModel)}
 
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Settings of the boosted trees. Each level of each tree costs one pass over the users."""
+    """Settings of the boosted trees. Each level of each tree costs one pass over the users.
 
-    trees: int = 12
+    `min_split_gain` is the fall in deviance that a split of all users has to bring; a split of
+    fewer users has to bring as much per user.
+    """
+
+    trees: int = 50
     max_depth: int = 2
-    learning_rate: float = 0.3
+    learning_rate: float = 0.1
     min_leaf_weight: int = 10
     row_share: float = 1.0
     column_share: float = 1.0
     min_split_gain: float = 0.0
+    max_indicators: int = MAX_INDICATORS
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,7 @@ class ForestSettings:
     max_depth: int = 6
     min_leaf_weight: int = 10
     column_share: float = 0.35
+    max_indicators: int = MAX_INDICATORS
 
 
 @dataclass(frozen=True)
@@ -71,18 +79,25 @@ class InputEncoder:
     indicators: Sequence[str]
 
     @classmethod
-    def fit(cls, customers: DataFrame) -> "InputEncoder":
+    def fit(cls, customers: DataFrame, max_indicators: int = MAX_INDICATORS) -> "InputEncoder":
         """Learn the categories that occur among these customers."""
         values = attribute_values(customers, CATEGORICAL_INPUTS).orderBy(*SLOT_ORDER)
-        found = values.selectExpr(f"attribute || {tagged('value')}").take(MAX_INDICATORS + 1)
-        if len(found) > MAX_INDICATORS:
-            raise DataCheckError(f"the categorical inputs have over {MAX_INDICATORS} values")
+        found = values.selectExpr(f"attribute || {tagged('value')}").take(max_indicators + 1)
+        if len(found) > max_indicators:
+            raise DataCheckError(
+                f"the categorical inputs have over {max_indicators} values; raise max_indicators"
+            )
         return cls([name for (name,) in found])
 
+    @property
+    def columns(self) -> list[str]:
+        """The name of each position of the feature vector."""
+        return [*NUMERIC_INPUTS, *self.indicators]
+
     @property
     def owners(self) -> list[str]:
         """The input that each position of the feature vector stems from."""
-        return [*NUMERIC_INPUTS, *(name.partition("=")[0] for name in self.indicators)]
+        return [name.partition("=")[0] for name in self.columns]
 
     def transform(self, customers: DataFrame) -> DataFrame:
         """Add the vector column `features`."""
@@ -135,10 +150,10 @@ class TreeModel:
 class TreeTrainer:
     """Fits any number of tree models, also side by side, on one cached copy of a training side."""
 
-    def __init__(self, side: TrainingSide, seed: int):
+    def __init__(self, side: TrainingSide, seed: int, max_indicators: int = MAX_INDICATORS):
         self._side = side
         self._seed = seed
-        self._encoder = InputEncoder.fit(side.rows)
+        self._encoder = InputEncoder.fit(side.rows, max_indicators)
         rows = stable_layout(side.rows, "user_id", partition_count(side.size))
         self.rows = self._encoder.transform(rows).select("features", "churn", "part")
 
@@ -162,7 +177,7 @@ class TreeTrainer:
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
             minInstancesPerNode=settings.min_leaf_weight,
-            minInfoGain=settings.min_split_gain,
+            minInfoGain=_VARIANCE_PER_DEVIANCE * settings.min_split_gain / (2 * stayed),
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.column_share)),
             seed=self._seed,
@@ -182,3 +197,9 @@ class TreeTrainer:
         )
         # The copy lacks the training summary, which holds the session and cannot go to executors.
         return TreeModel(self._encoder, learner.fit(self.rows).copy())
+
+
+def fit_boosted_trees(side: TrainingSide, settings: BoostSettings, seed: int) -> TreeModel:
+    """Fit one boosted model on all train users."""
+    with TreeTrainer(side, seed, settings.max_indicators) as trainer:
+        return trainer.boost(settings)

@@ -56,7 +56,6 @@ class Blocks:
     ):
         self._width = len(values)
         self._count = partition_count(row_count, grain)
-        self.rows_per_block = math.ceil(row_count / self._count)
         numbers = rows.selectExpr(key, *(f"double({v}) AS x{at}" for at, v in enumerate(values)))
         laid_out = stable_layout(numbers, key, self._count).withColumn(key, F.spark_partition_id())
         self._blocks = laid_out.mapInArrow(_pack, _BLOCK_SCHEMA)

@@ -1,16 +1,18 @@
 """Everything about the analysis that a team may want to tune."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, fields, is_dataclass, replace
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 from datetime import date
 from typing import Any
 
 from regulars.churn.network import NetSettings
+from regulars.churn.search import SearchSettings
 from regulars.churn.stack import RiskLevels
 from regulars.churn.trees import BoostSettings, ForestSettings
 from regulars.customers.lifetime import ChurnRule
+from regulars.customers.taste import CUISINE_GROUPS
 
 
 @dataclass(frozen=True)
@@ -20,6 +22,7 @@ class Settings:
     churn_rule: ChurnRule = ChurnRule()
     # Orders are outliers beyond this many quartile ranges outside the quartiles.
     fence_factor: float = 1.5
+    cuisine_groups: dict[str, Sequence[str]] = field(default_factory=CUISINE_GROUPS.copy)
     split_cutoff: date = date(2019, 12, 1)
     # Whether models use the date split in place of the stratified one.
     train_by_date: bool = False
@@ -30,8 +33,8 @@ class Settings:
     boost: BoostSettings = BoostSettings()
     forest: ForestSettings = ForestSettings()
     net: NetSettings = NetSettings()
-    search_trials: int = 50
-    # Whether the whole run searches for `boost` and `net` before it fits the stack.
+    search: SearchSettings = SearchSettings()
+    # Whether jobs search for the best `boost` and `net` before they fit those models.
     tune: bool = False
     risk_levels: RiskLevels = RiskLevels()
     seed: int = 42
@@ -47,7 +50,7 @@ DEFAULTS = Settings()
 
 def overridden(settings: Any, changes: Mapping[str, Any]) -> Any:
     """Settings with changes as JSON gives them, such as {"segments": 4, "net": {"epochs": 30}}."""
-    known = [field.name for field in fields(settings)]
+    known = [setting.name for setting in fields(settings)]
     if unknown := [name for name in changes if name not in known]:
         raise ValueError(f"unknown setting {unknown[0]!r}; choose from {', '.join(known)}")
     updates = {name: _like(getattr(settings, name), name, value) for name, value in changes.items()}
