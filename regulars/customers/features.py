@@ -58,19 +58,16 @@ def known_customers(profiles: DataFrame, lifetime_values: DataFrame) -> DataFram
     return profiles.join(lifetime_values.select("user_id", "churn"), "user_id")
 
 
-def feature_table(
-    statistics: DataFrame, known: DataFrame, habits: DataFrame, user_categories: DataFrame
-) -> DataFrame:
-    """One row per user with cleaned orders; only `known` users have demographics and a label."""
-    return (
-        statistics.join(known.join(habits, "user_id", "left"), "user_id", "left")
-        .join(user_categories.selectExpr("user_id", PREFERENCE_TYPE), "user_id", "left")
-        .select(
-            *statistics.drop("region").columns,
-            *DEMOGRAPHICS,
-            *HABITS,
-            "churn",
-            "preference_type",
-            "region",
-        )
+def feature_table(statistics: DataFrame, profiles: DataFrame, habits: DataFrame) -> DataFrame:
+    """One row per user of `statistics`, which also hold their `region` and `categories`.
+
+    Only users with both a profile and labelled `habits` get those columns.
+    """
+    return statistics.join(profiles.join(habits, "user_id"), "user_id", "left").selectExpr(
+        *statistics.drop("region", "categories").columns,
+        *DEMOGRAPHICS,
+        *HABITS,
+        "churn",
+        PREFERENCE_TYPE,
+        "region",
     )

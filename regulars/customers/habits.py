@@ -3,22 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.customers.lifetime import REPEAT_ORDERS
+from regulars.customers.lifetime import REPEAT_ORDERS, ChurnRule, churn_label, latest_date
 from regulars.functions.aggregates import sums
+from regulars.sources.scratch import materialise
 
 HABITS = ("most_active_weekday", "most_visited_restaurant")
 # In the order of Spark's `weekday`.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+_REPEAT_CUSTOMER = f"user_id IS NOT NULL AND visits >= {REPEAT_ORDERS}"
 
 
 def usual_habits(orders: DataFrame) -> DataFrame:
     """Both modes in one pass. Ties go to the first weekday by name and the lowest restaurant id."""
+    summaries = _summaries(orders.where("user_id IS NOT NULL"))
+    return summaries.where(_REPEAT_CUSTOMER).select("user_id", *HABITS)
+
+
+def labelled_habits(orders: DataFrame, rule: ChurnRule) -> DataFrame:
+    """The usual habits with the `churn` label, from the same single pass."""
+    summaries = materialise(_summaries(orders), "habits")
+    churn = churn_label(latest_date(summaries, "last_order_date"), rule)
+    return summaries.where(_REPEAT_CUSTOMER).select("user_id", *HABITS, churn.alias("churn"))
+
+
+def _summaries(orders: DataFrame) -> DataFrame:
+    last_order = F.max("last_order_date").alias("last_order_date")
     visits = (
-        orders.where("user_id IS NOT NULL AND order_date IS NOT NULL")
-        .selectExpr("user_id", "r_id", "weekday(order_date) AS day")
+        orders.where("order_date IS NOT NULL")
+        .selectExpr(
+            "user_id", "r_id", "weekday(order_date) AS day", "order_date AS last_order_date"
+        )
         .groupBy("user_id", "r_id")
         .agg(
             F.count("*").alias("visits"),
+            last_order,
             *(F.expr(f"count_if(day = {day}) AS {name}") for day, name in enumerate(WEEKDAYS)),
         )
     )
@@ -26,10 +44,11 @@ def usual_habits(orders: DataFrame) -> DataFrame:
     busiest_day = " ".join(f"WHEN {name} THEN '{name}'" for name in sorted(WEEKDAYS))
     return (
         visits.groupBy("user_id")
-        .agg(F.expr(favourite), *sums("visits", *WEEKDAYS))
-        .where(f"visits >= {REPEAT_ORDERS}")
+        .agg(F.expr(favourite), last_order, *sums("visits", *WEEKDAYS))
         .selectExpr(
             "user_id",
+            "visits",
+            "last_order_date",
             f"CASE greatest({', '.join(WEEKDAYS)}) {busiest_day} END AS most_active_weekday",
             "favourite AS most_visited_restaurant",
         )

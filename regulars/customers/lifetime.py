@@ -56,6 +56,11 @@ def latest_date(rows: DataFrame, column: str = "order_date") -> Column:
     return rows.agg(F.max(column)).scalar()
 
 
+def churn_label(latest: Column, rule: ChurnRule) -> Column:
+    """1 for a user whose `last_order_date` is too long before the `latest` of all, else 0."""
+    return (F.datediff(latest, "last_order_date") > rule.silence_days).cast("int")
+
+
 def order_totals(orders: DataFrame) -> DataFrame:
     """Mergeable totals of the dated orders per user; orders without a user share one row."""
     paid = f"if(sales_amount > 0, {finite('sales_amount')}, NULL)"
@@ -106,7 +111,7 @@ def with_recency(values: DataFrame, latest: Column, rule: ChurnRule) -> DataFram
     return values.withColumn("days_since_last_order", idle).withColumns(
         {
             "recency_ratio": F.expr("days_since_last_order / (active_days + 1)"),
-            "churn": F.expr(f"int(days_since_last_order > {rule.idle_days})"),
+            "churn": churn_label(latest, rule),
         }
     )
 

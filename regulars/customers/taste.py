@@ -1,5 +1,7 @@
 """What users like to eat, going by the categories of the restaurants they order from."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ CUISINE_GROUPS = {
     "international": ("western", "asian"),
 }
 
+# As an aggregate over a user's orders: the union of their `categories`.
+ALL_CATEGORIES = "array_distinct(flatten(collect_set(categories)))"
+
 _ONLY_UNKNOWN = "categories = array('unknown')"
 PREFERENCE_TYPE = f"""CASE WHEN {_ONLY_UNKNOWN} THEN 'Unknown'
                            WHEN size(categories) = 1 THEN 'Single_Preference'
@@ -46,14 +51,15 @@ def most_popular(user_categories: DataFrame, count: int = POPULAR_CATEGORIES) ->
     )
 
 
-def with_preferences(user_categories: DataFrame) -> DataFrame:
+def with_preferences(
+    user_categories: DataFrame, groups: Mapping[str, Sequence[str]] = CUISINE_GROUPS
+) -> DataFrame:
     """Add how broad each user's taste is, how mainstream, and which cuisine groups it touches."""
     popular = most_popular(user_categories).agg(F.collect_list("category")).scalar()
-    groups = [
-        f"int(arrays_overlap(categories, array({', '.join(map(repr, members))})))"
-        f" AS prefers_{group}_group"
-        for group, members in CUISINE_GROUPS.items()
-    ]
+    flags = {
+        f"prefers_{group}_group": F.arrays_overlap("categories", F.lit(list(members))).cast("int")
+        for group, members in groups.items()
+    }
     return (
         user_categories.withColumn("popular", popular)
         .selectExpr(
@@ -68,8 +74,8 @@ def with_preferences(user_categories: DataFrame) -> DataFrame:
             "int(preference_count = 1) AS is_single_region_user",
             "int(rare_preference_count = 0) AS is_only_popular_region_user",
             "int(popular_region_count = 0) AS is_only_rare_region_user",
-            *groups,
-            PREFERENCE_TYPE,
         )
+        .withColumns(flags)
+        .selectExpr("*", PREFERENCE_TYPE)
         .drop("popular")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from regulars.operators.joins import look_up
+from regulars.operators.joins import hot_keys_of, look_up
 from regulars.operators.ranking import with_rank
 
 SLOT_ORDER = ("attribute_no", "is_null", "number", "value")
@@ -36,11 +36,11 @@ def fit_slots(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 def encode(rows: DataFrame, key: str, attributes: Sequence[str], slots: DataFrame) -> DataFrame:
     """Per key, the rising list of its set `slots` and the `width`; unseen values set no slot."""
-    encoded = rows.selectExpr(key, *(f"{tagged(name)} AS {name}" for name in attributes))
+    encoded = values = rows.selectExpr(key, *(f"{tagged(name)} AS {name}" for name in attributes))
     for name in attributes:
         own = slots.where(f"attribute = '{name}'")
         own = own.selectExpr(f"{tagged('value')} AS {name}", f"slot AS {name}_slot")
-        encoded = look_up(encoded, own, name, spread_by=key)
+        encoded = look_up(encoded, own, name, spread_by=key, hot=hot_keys_of(values, name))
     return encoded.select(
         key,
         F.array_compact(F.array(*(f"{name}_slot" for name in attributes))).alias("slots"),

@@ -1,13 +1,12 @@
 """The rules that decide which raw orders are fit for analysis."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from regulars.functions.formulas import is_finite
 from regulars.functions.text import trim_space
 from regulars.operators.dedup import first_row
-from regulars.operators.joins import look_up
-from regulars.orders.listings import LISTING_COLUMNS
+from regulars.operators.joins import HotKeys, hot_keys_of, look_up
 from regulars.sources import schemas
 
 ORDER_COLUMNS = ("order_no", "order_date", "user_id", "r_id", "sales_qty", "sales_amount")
@@ -35,13 +34,13 @@ def _fault_tests() -> dict[str, Column]:
     }
 
 
-def keep_clean(orders: DataFrame, listings: DataFrame) -> DataFrame:
+def keep_clean(orders: DataFrame, listings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The orders without any fault, with their listing. Both sides are filtered before the join."""
     tests = _fault_tests()
     faulty = tests["missing_field"] | tests["dollar_order"] | tests["negative_amount"]
     sound = orders.where(~faulty).select(*ORDER_COLUMNS)
     usable = listings.where("complete").drop("complete")
-    joined = look_up(sound, usable, "r_id", "order_no", how="inner")
+    joined = look_up(sound, usable, "r_id", "order_no", "inner", hot or hot_keys_of(orders, "r_id"))
     return joined.select(*ORDER_COLUMNS, *usable.drop("r_id").columns)
 
 
@@ -52,21 +51,27 @@ def inspect(orders: DataFrame, listings: DataFrame) -> DataFrame:
     return look_up(orders, listings, "r_id", "order_no").withColumn("reason", reason)
 
 
-def rejected(orders: DataFrame, listings: DataFrame) -> DataFrame:
-    """The orders with a fault, unchanged, with the reason."""
-    inspected = inspect(orders, listings.select("r_id", "complete"))
+def kept(inspected: DataFrame) -> DataFrame:
+    """The inspected orders without a fault, as `keep_clean` gives them."""
+    listing = inspected.drop(*schemas.ORDERS.names, "complete", "reason").columns
+    return inspected.where("reason IS NULL").select(*ORDER_COLUMNS, *listing)
+
+
+def rejected(inspected: DataFrame) -> DataFrame:
+    """The inspected orders with a fault, unchanged, with the reason."""
     return inspected.where("reason IS NOT NULL").select(*schemas.ORDERS.names, "reason")
 
 
-def count_faults(orders: DataFrame, listings: DataFrame) -> dict[str, int]:
-    """The number of orders that are 'kept', and of those dropped for each fault."""
-    inspected = inspect(orders, listings.select("r_id", "complete"))
-    counts = dict(inspected.groupBy("reason").count().collect())
-    return {reason or "kept": counts.get(reason, 0) for reason in (None, *FAULTS)}
+def counting_faults(inspected: DataFrame, counts: Observation) -> DataFrame:
+    """Count, as the rows pass, those that are 'kept' and those that are dropped for each fault."""
+    reason = F.coalesce("reason", F.lit("kept"))
+    return inspected.observe(
+        counts, *(F.count_if(reason == name).alias(name) for name in ("kept", *FAULTS))
+    )
 
 
 def one_per_visit(orders: DataFrame) -> DataFrame:
     """Keep the earliest order of each restaurant, user and day."""
     # Listing columns follow from the restaurant. As keys they keep this a hash aggregation.
-    listing = [name for name in orders.columns if name in LISTING_COLUMNS]
+    listing = [name for name in orders.columns if name not in ORDER_COLUMNS]
     return first_row(orders, [*VISIT_KEY, *listing], "order_no")

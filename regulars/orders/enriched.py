@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from regulars.operators.joins import look_up
+from regulars.operators.joins import hot_keys_of, look_up
 from regulars.operators.profiling import distinct_counts
 from regulars.orders.cuisines import FLAGS
 from regulars.sources.scratch import materialise
@@ -22,7 +22,8 @@ class EnrichedOrders(NamedTuple):
         buyers, restaurants = _stored(self.buyers, "user"), _stored(self.restaurants, "restaurant")
         # Buyers have the most columns, so they join last and pass through no further shuffle.
         wide = look_up(self.orders, restaurants, "r_id", spread_by="order_no")
-        return look_up(wide, buyers, "user_id", spread_by="order_no").select(
+        hot = hot_keys_of(self.orders, "user_id")
+        return look_up(wide, buyers, "user_id", spread_by="order_no", hot=hot).select(
             *self.orders.columns, *buyers.drop("user_id").columns, *restaurants.drop("r_id").columns
         )
 

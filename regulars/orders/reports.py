@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regulars.functions.aggregates import sums
 from regulars.operators.dedup import first_row
 from regulars.operators.joins import look_up
 from regulars.operators.profiling import null_counts
@@ -94,21 +95,29 @@ def funnel(inspected: DataFrame, is_inlier: str) -> DataFrame:
 
 
 def sales_by_region_and_month(orders: DataFrame) -> DataFrame:
-    """Orders, buyers, restaurants and sales per region and month, with all subtotals."""
-    dated = orders.selectExpr(
+    """Orders, buyers, restaurants and sales per region and month, with all subtotals.
+
+    Orders are first reduced to one row per region, month and buyer or restaurant. Only those rows
+    are copied for the subtotals.
+    """
+    parties = orders.selectExpr(
         f"coalesce(region, '{UNMAPPED}') AS region",
         "trunc(order_date, 'month') AS month",
-        "user_id",
-        "r_id",
-        "sales_amount",
+        """stack(2, true, user_id, 1, sales_amount, false, r_id, 0, 0D)
+           AS (is_buyer, party, order_count, total_sales)""",
     )
+    totals, party = sums("order_count", "total_sales"), ["is_buyer", "party"]
+    levels = [[*party, *level] for level in ([], ["region"], ["month"], ["region", "month"])]
     return (
-        dated.cube("region", "month")
+        parties.groupBy(*levels[-1])
+        .agg(*totals)
+        .groupingSets(levels, *levels[-1])
+        .agg(*totals)
+        .groupBy("region", "month")
         .agg(
-            F.expr("count(*) AS order_count"),
-            F.expr("count(DISTINCT user_id) AS user_count"),
-            F.expr("count(DISTINCT r_id) AS restaurant_count"),
-            F.expr("sum(sales_amount) AS total_sales"),
+            *totals,
+            F.expr("count_if(is_buyer) AS user_count"),
+            F.expr("count_if(NOT is_buyer) AS restaurant_count"),
         )
         .selectExpr(
             """CASE WHEN region IS NULL AND month IS NULL THEN 'total'

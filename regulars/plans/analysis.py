@@ -1,13 +1,14 @@
 """How the stages of the analysis build on each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regulars.churn import inputs, splits
-from regulars.churn.network import NetModel, fit_net
+from regulars.churn import inputs, search, splits
+from regulars.churn.network import NetModel, NetSettings, fit_net
 from regulars.churn.stack import ChurnModel
-from regulars.churn.trees import TreeModel, TreeTrainer
+from regulars.churn.trees import BoostSettings, TreeModel, fit_boosted_trees
 from regulars.customers import features, habits, lifetime, profiles, taste
-from regulars.operators.joins import is_small
+from regulars.operators.joins import HotKeys, hot_keys_of, is_small
 from regulars.operators.modes import most_frequent
 from regulars.orders import cleaning, cuisines, listings, outliers, regions
 from regulars.orders.enriched import EnrichedOrders
@@ -38,6 +39,12 @@ class Analysis:
         self.tables = Tables(spark, data_dir, **given)
         self._classified: list[DataFrame] = []
 
+    def with_orders(self, orders: DataFrame) -> "Analysis":
+        """The analysis of other orders. The classified menus, which need none, are shared."""
+        other = Analysis(self.spark, self.tables.folder, self.settings, food_orders=orders)
+        vars(other)["menus"] = self.menus
+        return other
+
     @stage
     def region_map(self) -> DataFrame:
         """The current region of each mapped city."""
@@ -54,10 +61,15 @@ class Analysis:
         """The standardised listings, stored so that joins can tell their size."""
         return materialise(self.standard_listings, "listings")
 
+    @stage
+    def busy_restaurants(self) -> HotKeys:
+        """The restaurants whose orders a join has to spread over several tasks."""
+        return hot_keys_of(self.tables["food_orders"], "r_id")
+
     @stage
     def clean_orders(self) -> DataFrame:
         """The orders without a fault, with their listings."""
-        return cleaning.keep_clean(self.tables["food_orders"], self.listings)
+        return cleaning.keep_clean(self.tables["food_orders"], self.listings, self.busy_restaurants)
 
     @stage
     def cuisine_entries(self) -> DataFrame:
@@ -81,7 +93,7 @@ class Analysis:
             if set(wanted) <= set(orders.columns):
                 return orders
         menus = self.menus.select("r_id", "complete", *wanted)
-        orders = cleaning.keep_clean(self.tables["food_orders"], menus)
+        orders = cleaning.keep_clean(self.tables["food_orders"], menus, self.busy_restaurants)
         if not is_small(menus):
             orders = materialise(orders, "classified_orders")
         self._classified.append(orders)
@@ -102,7 +114,14 @@ class Analysis:
         return self.classified_orders(*menu_columns).where(outliers.is_inlier(self.fences))
 
     def distinct_orders(self, *listing_columns: str) -> DataFrame:
-        """One inlier order per restaurant, user and day, with just these listing columns."""
+        """One inlier order per restaurant, user and day, with just these listing columns.
+
+        Listings that can be broadcast are attached afterwards, so only narrow rows are shuffled.
+        """
+        details = self.menus.select("r_id", *listing_columns)
+        if listing_columns and is_small(details):
+            detailed = self.distinct_orders().join(F.broadcast(details), "r_id")
+            return detailed.select(*cleaning.ORDER_COLUMNS, *listing_columns)
         orders = self.inlier_orders(*listing_columns)
         return cleaning.one_per_visit(orders.select(*cleaning.ORDER_COLUMNS, *listing_columns))
 
@@ -137,21 +156,30 @@ class Analysis:
         """Demographics and label of the repeat customers with an account."""
         return features.known_customers(self.profiles, self.lifetime_values)
 
+    @stage
+    def labelled_habits(self) -> DataFrame:
+        """The habits and churn label of the repeat customers."""
+        return habits.labelled_habits(self.tables["food_orders"], self.settings.churn_rule)
+
+    @stage
+    def detailed_orders(self) -> DataFrame:
+        """The distinct orders with all details of their listings, stored for several uses."""
+        return materialise(self.distinct_orders(*listings.DETAILS, "categories"), "distinct_orders")
+
     @stage
     def enriched_orders(self) -> EnrichedOrders:
         """The distinct orders with all features of the order, its buyer and its restaurant."""
-        inliers = self.inlier_orders(*listings.DETAILS, "categories")
-        orders, categories = concurrently(
-            self.spark,
-            lambda: materialise(self.distinct_orders(*listings.DETAILS), "distinct_orders"),
-            lambda: materialise(taste.categories_per_user(inliers), "user_categories"),
-        )
-        tastes = taste.with_preferences(categories.selectExpr("*", *cuisines.category_flags()))
-        known = self.profiles.join(self.lifetime_values, "user_id").join(self.habits, "user_id")
+        orders = self.detailed_orders
+        categories = materialise(taste.categories_per_user(orders), "user_categories")
+        flagged = categories.selectExpr("*", *cuisines.category_flags())
+        tastes = taste.with_preferences(flagged, self.settings.cuisine_groups)
+        usual = self.labelled_habits.drop("churn")
+        known = self.profiles.join(self.lifetime_values, "user_id").join(usual, "user_id")
+        active = self.menus.join(orders.select("r_id").distinct(), "r_id")
         return EnrichedOrders(
-            orders=with_rating_features(with_spend_features(orders)),
+            orders=with_rating_features(with_spend_features(orders.drop("categories"))),
             buyers=tastes.join(known, "user_id", "left"),
-            restaurants=self.restaurant_features,
+            restaurants=cuisines.restaurant_features(active),
         )
 
     @stage
@@ -162,10 +190,20 @@ class Analysis:
     @stage
     def user_features(self) -> DataFrame:
         """The customer feature table."""
-        categories = taste.categories_per_user(self.inlier_orders("region", "categories"))
-        usual_region = most_frequent("region", among=self.tables["city_regions"].select("region"))
-        statistics = features.order_statistics(self.distinct_orders("region"), region=usual_region)
-        return features.feature_table(statistics, self.known_customers, self.habits, categories)
+        return self.features_of(self.distinct_orders("region", "categories"))
+
+    def features_of(self, distinct_orders: DataFrame) -> DataFrame:
+        """The customer feature table from distinct orders that have `region` and `categories`."""
+        extra = {
+            "region": most_frequent("region", among=self.tables["city_regions"].select("region")),
+            "categories": F.expr(taste.ALL_CATEGORIES),
+        }
+        statistics, usual = concurrently(
+            self.spark,
+            lambda: features.order_statistics(distinct_orders, **extra),
+            lambda: self.labelled_habits,
+        )
+        return features.feature_table(statistics, self.profiles, usual)
 
     @stage
     def paying_users(self) -> DataFrame:
@@ -195,22 +233,55 @@ class Analysis:
         """All train users."""
         return inputs.TrainingSide.of(self.split_customers)
 
+    @stage
+    def test_customers(self) -> DataFrame:
+        """All test users."""
+        return self.split_customers.where("split = 'test'")
+
+    @stage
+    def boost_trials(self) -> DataFrame:
+        """The rated trials of the search for tree settings."""
+        own = self.settings
+        return search.try_boosted_trees(self.split_customers, own.search, own.seed, own.boost)
+
+    @stage
+    def net_trials(self) -> DataFrame:
+        """The rated trials of the search for net settings."""
+        own = self.settings
+        return search.try_nets(self.split_customers, own.search, own.seed, own.net)
+
+    @stage
+    def boost_settings(self) -> BoostSettings:
+        """The tree settings as given, or the best of the search if `tune` is set."""
+        given = self.settings.boost
+        return search.best_settings(self.boost_trials, given) if self.settings.tune else given
+
+    @stage
+    def net_settings(self) -> NetSettings:
+        """The net settings as given, or the best of the search if `tune` is set."""
+        given = self.settings.net
+        return search.best_settings(self.net_trials, given) if self.settings.tune else given
+
+    def model_settings(self) -> tuple[BoostSettings, NetSettings]:
+        """The settings of both base models; their searches, if any, run side by side."""
+        return tuple(
+            concurrently(self.spark, lambda: self.boost_settings, lambda: self.net_settings)
+        )
+
     @stage
     def boosted_trees(self) -> TreeModel:
         """Boosted trees fitted on all train users."""
-        with TreeTrainer(self.training_side, self.settings.seed) as trainer:
-            return trainer.boost(self.settings.boost)
+        return fit_boosted_trees(self.training_side, self.boost_settings, self.settings.seed)
 
     @stage
     def neural_net(self) -> NetModel:
         """A neural net fitted on all train users."""
-        return fit_net(self.training_side, self.settings.net, self.settings.seed)
+        return fit_net(self.training_side, self.net_settings, self.settings.seed)
 
     @stage
     def churn_model(self) -> ChurnModel:
         """The fitted stack."""
-        settings = self.settings
-        return ChurnModel.fit(self.split_customers, settings.boost, settings.net, settings.seed)
+        return ChurnModel.fit(self.split_customers, *self.model_settings(), self.settings.seed)
 
     @stage
     def risk_scores(self) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from regulars.operators.checks import require_count
 from regulars.operators.profiling import sketched_profile
 from regulars.orders import cleaning, regions, reports
 from regulars.plans.analysis import Analysis
-from regulars.session import concurrently
 from regulars.sources.outputs import Output
 from regulars.sources.schemas import PERSONAL_COLUMNS
 from regulars.sources.scratch import materialise
@@ -42,13 +41,11 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Zero amounts, repeated orders, unknown users and cities without a region all stay. The counts
     per fault go to `cleaning_report`.
     """
-    analysis = Analysis(spark, data_dir)
-    stored, counts = concurrently(
-        spark,
-        lambda: Output.named(spark, output_dir, "clean_orders").save_table(analysis.clean_orders),
-        lambda: cleaning.count_faults(analysis.tables["food_orders"], analysis.listings),
-    )
-    Output.named(spark, output_dir, "cleaning_report").save_report(counts)
+    analysis, counts = Analysis(spark, data_dir), Observation()
+    inspected = cleaning.inspect(analysis.tables["food_orders"], analysis.listings)
+    kept = cleaning.kept(cleaning.counting_faults(inspected, counts))
+    stored = Output.named(spark, output_dir, "clean_orders").save_table(kept)
+    Output.named(spark, output_dir, "cleaning_report").save_report(counts.get)
     return stored
 
 
@@ -57,12 +54,13 @@ def rejected_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The rows are unchanged. They are published only if they and the kept orders add up to the input.
     """
-    analysis = Analysis(spark, data_dir)
+    analysis, counts = Analysis(spark, data_dir), Observation()
     orders = analysis.tables["food_orders"]
-    rejected = cleaning.rejected(orders, analysis.listings)
+    inspected = cleaning.inspect(orders, analysis.listings.select("r_id", "complete"))
+    rejected = cleaning.rejected(cleaning.counting_faults(inspected, counts))
 
     def accounts_for_all(stored: DataFrame) -> None:
-        handled = analysis.clean_orders.count() + stored.count()
+        handled = counts.get["kept"] + stored.count()
         require_count(handled, orders.count(), "kept or rejected orders")
 
     return Output.named(spark, output_dir, "rejected_orders").save_table(rejected, accounts_for_all)

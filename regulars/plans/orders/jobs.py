@@ -173,7 +173,7 @@ def table_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     tables = {
         "clean_orders": analysis.clean_orders,
         "enriched_orders": analysis.enriched_orders.joined(),
-        "user_features": analysis.user_features,
+        "user_features": analysis.features_of(analysis.detailed_orders),
     }
     shapes = [
         column_listing(rows).selectExpr(f"'{name}' AS table_name", "*")

@@ -75,11 +75,12 @@ class CleanOrders(StreamJob):
         self.quarantine = self.table("quarantine")
 
     def process(self, batch: DataFrame, progress: dict[str, int]) -> None:
-        concurrently(
-            self.spark,
-            lambda: self.clean.apply(cleaning.keep_clean(batch, self.listings), progress),
-            lambda: self.quarantine.apply(cleaning.rejected(batch, self.listings), progress),
-        )
+        inspected = cleaning.inspect(batch, self.listings).persist()
+        try:
+            self.clean.apply(cleaning.kept(inspected), progress)
+            self.quarantine.apply(cleaning.rejected(inspected), progress)
+        finally:
+            inspected.unpersist()
 
     def result(self) -> DataFrame:
         """All clean orders so far."""

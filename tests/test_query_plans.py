@@ -2,10 +2,16 @@
 
 import re
 
+import pytest
+
+from regulars.cli import batch_jobs
 from regulars.customers.lapses import monthly_trend
+from regulars.operators import joins
 from regulars.operators.ranking import with_rank
 from regulars.orders.cleaning import keep_clean
+from regulars.orders.reports import sales_by_region_and_month
 from regulars.settings import DEFAULTS
+from regulars.sources import tables
 from tests.helpers import NO_BROADCASTS, configured
 
 
@@ -47,3 +53,47 @@ def test_listings_beyond_the_broadcast_limit_are_joined_with_salt(spark, analysi
 def test_ranking_a_whole_table_shares_the_rows_among_tasks(spark, capsys):
     plan = plan_of(with_rank(spark.range(100), ["id"]), capsys)
     assert re.search(r"windowspecdefinition\(_slice\S*, id\S* ASC", plan)
+
+
+@pytest.mark.parametrize(("job", "passes"), [("clean_orders", 1), ("user_features", 3)])
+def test_jobs_read_the_orders_no_more_often_than_they_must(
+    spark, dirty_dir, monkeypatch, job, passes
+):
+    read, seen = tables.read_table, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def counting(session, folder, name):
+        rows = read(session, folder, name)
+        return rows.mapInArrow(count_rows, rows.schema) if name == "food_orders" else rows
+
+    monkeypatch.setattr(tables, "read_table", counting)
+    batch_jobs()[job](spark, dirty_dir).collect()
+    assert seen.value == passes * read(spark, dirty_dir, "food_orders").count()
+
+
+def test_no_join_is_run_just_to_find_hot_keys(spark, dirty_dir, monkeypatch, capsys):
+    find, sampled = joins.hot_keys, []
+    monkeypatch.setattr(
+        joins, "hot_keys", lambda rows, key: sampled.append(rows) or find(rows, key)
+    )
+    with configured(spark, NO_BROADCASTS):
+        batch_jobs()["enriched_orders"](spark, dirty_dir)
+    plans = [plan_of(rows, capsys) for rows in sampled if "order_no" in rows.columns]
+    assert plans and not any("Join" in plan for plan in plans)
+
+
+def test_subtotals_are_expanded_from_reduced_rows(analysis, capsys):
+    plan = plan_of(sales_by_region_and_month(analysis.clean_orders), capsys)
+    steps = re.findall(r"^\(\d+\) (Expand|HashAggregate)", plan, re.MULTILINE)
+    assert steps.count("Expand") == 1 and steps.index("Expand") == 2
+
+
+def test_listing_texts_stay_out_of_the_shuffle_for_distinct_orders(analysis, capsys):
+    (shuffle,) = re.findall(
+        r"hashpartitioning.*", plan_of(analysis.distinct_orders("city"), capsys)
+    )
+    assert "city" not in shuffle

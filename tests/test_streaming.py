@@ -122,5 +122,6 @@ def test_a_batch_of_one_user_reads_one_bucket_of_the_lapses(spark, dirty_dir, tm
     job.process(orders.where("order_no % 2 = 1"), {"batch": 1})
     reopened = UserLapses(spark, str(tmp_path), buckets=5).lapses
     known = reopened.rows_for(orders.where("user_id = 9001"))
-    assert len({file.split("/")[-2] for file in known.inputFiles()}) == 1 and not known.isEmpty()
+    buckets = {file.split("/")[-2] for file in known.inputFiles() if "/lapses/" in file}
+    assert len(buckets) == 1 and not known.isEmpty()
     assert_same_rows(known, reopened.read().where("user_id = 9001"))
