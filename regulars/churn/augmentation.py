@@ -24,10 +24,15 @@ _KNOT_SCORES = np.linspace(-4, 4, 65)
 _KNOT_SHARES = np.array([NormalDist().cdf(score) for score in _KNOT_SCORES])
 
 
+def minority_copies(customers: DataFrame) -> DataFrame:
+    """The rows that the smaller class lacks, as copies of its train users with a `sample_no`."""
+    sizes = _class_sizes(customers)
+    return _serve_shortfall(_minority(customers, sizes), sizes)
+
+
 def repeat_minority(customers: DataFrame) -> DataFrame:
     """All customers once, plus copies of the smaller class until the train side is balanced."""
-    sizes = _class_sizes(customers)
-    copies = _serve_shortfall(_minority(customers, sizes), sizes)
+    copies = minority_copies(customers)
     columns = ("split", "churn", *NUMERIC_INPUTS)
     return customers.selectExpr("user_id", "1 AS copy_no", *columns).unionByName(
         copies.selectExpr("user_id", "int(sample_no div class_size + 2) AS copy_no", *columns)
@@ -132,7 +137,8 @@ def class_shares(combined: DataFrame) -> dict[str, dict[str, float]]:
 
 
 def _class_sizes(customers: DataFrame) -> list[int]:
-    found = dict(customers.groupBy("churn").agg(F.max("class_size")).collect())
+    train = customers.where("split = 'train'")
+    found = dict(train.groupBy("churn").agg(F.max("class_size")).collect())
     return [found.get(label, 0) for label in (0, 1)]
 
 

@@ -1,27 +1,29 @@
 """Which inputs matter to the churn models, overall and for each customer."""
 
+from collections.abc import Sequence
 from statistics import fmean, pstdev
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from regulars.churn.inputs import CHURNED, INPUTS
-from regulars.churn.leaves import base_log_odds, leaves_of, shapley_values
+from regulars.churn.inputs import CHURNED, INPUTS, NUMERIC_INPUTS
+from regulars.churn.leaves import base_log_odds, leaves_of, shapley_values, swapped_log_odds
 from regulars.churn.network import NetModel
 from regulars.churn.stack import BaseModels
 from regulars.churn.trees import TreeModel
 from regulars.functions.formulas import double
 from regulars.functions.matrices import map_rows
 from regulars.operators.blocks import across_cores
+from regulars.operators.encoding import tagged
 from regulars.operators.metrics import F1, confusion
-from regulars.operators.ranking import shuffled
+from regulars.operators.ranking import shuffled, with_rank
 from regulars.sources.local import local_frame
 from regulars.sources.scratch import materialise
 
 REPEATS = 10
-_IMPORTANCE_COLUMNS = """model string, feature string, base_f1 double, drops array<double>,
-                         importance_mean double, importance_std double"""
+_IMPORTANCE = "base_f1 double, drops array<double>, importance_mean double, importance_std double"
 
 
 def permutation_importance(
@@ -29,23 +31,82 @@ def permutation_importance(
 ) -> DataFrame:
     """How far each model's F1 falls when one input is permuted among all the customers.
 
-    Every turn puts the customers in a new random order, and each takes the value of the customer
-    who had the same position in turn 0. Inputs that a model never looks at are not scored.
+    Inputs that a model never looks at are not scored.
     """
-    turns = f"explode(sequence(0, {repeats})) AS turn"
-    copies = customers.selectExpr("user_id", "churn", *INPUTS, turns)
-    ordered = materialise(shuffled(copies, "user_id", ["turn"], seed), "permutations")
-    donors = ordered.where("turn = 0").selectExpr("position", *(f"{x} AS _{x}" for x in INPUTS))
-    paired = across_cores(ordered).join(donors, "position", "left")
+    paired = _with_donors(customers, INPUTS, seed, repeats)
     rows = []
     for name, model in models._asdict().items():
         f1 = _permuted_f1(paired, model)
-        base = f1[None, 0]
-        for feature in model.inputs:
-            drops = [base - f1.get((feature, turn), base) for turn in range(1, repeats + 1)]
-            rows.append((name, feature, base, drops, fmean(drops), pstdev(drops)))
+        rows += [(name, feature, *_importance(f1, feature, repeats)) for feature in model.inputs]
     rank = "row_number() OVER (PARTITION BY model ORDER BY importance_mean DESC, feature) AS rank"
-    return local_frame(customers.sparkSession, rows, _IMPORTANCE_COLUMNS).selectExpr("*", rank)
+    columns = f"model string, feature string, {_IMPORTANCE}"
+    return local_frame(customers.sparkSession, rows, columns).selectExpr("*", rank)
+
+
+def column_importance(
+    customers: DataFrame, model: TreeModel, slots: DataFrame, seed: int, repeats: int = REPEATS
+) -> DataFrame:
+    """Shuffle importance and mean Shapley size of each numeric input and each indicator of `slots`.
+
+    A permutation moves one column alone; the other indicators of its attribute stay. Columns that
+    no tree splits on get zeros without being scored.
+    """
+    spark, names = customers.sparkSession, model.encoder.columns
+    leaves = leaves_of(spark, model.ensemble)
+    used = sorted({int(feature) for leaf in leaves for feature in leaf.features})
+    vectors = model.encoder.transform(customers).withColumn("x", vector_to_array("features"))
+    swapped = map_rows(
+        lambda both: swapped_log_odds(leaves, *np.hsplit(both, 2), used), F.concat("x", "_x")
+    )
+    calls = _with_donors(vectors, ["x"], seed, repeats).select(
+        "turn", "churn", F.posexplode(swapped).alias("at", "log_odds")
+    )
+    counts = confusion(calls, CHURNED, "log_odds > 0", ["at", "turn"]).selectExpr("at", "turn", F1)
+    f1 = {(None, 0): 0.0} | {
+        ([None, *used][at], turn): score for at, turn, score in counts.collect()
+    }
+    parts = map_rows(lambda rows: np.abs(shapley_values(leaves, rows)[:, used]), "x")
+    sizes = dict(vectors.select(F.posexplode(parts)).groupBy("pos").avg("col").collect())
+    measured = [
+        (names[column], *_importance(f1, column, repeats), sizes.get(at, 0.0))
+        for at, column in enumerate(used)
+    ]
+    measured = local_frame(
+        spark, measured, f"name string, {_IMPORTANCE}, mean_abs_contribution double"
+    )
+
+    numeric = [(at, name, None) for at, name in enumerate(NUMERIC_INPUTS)]
+    columns = local_frame(spark, numeric, "position int, feature string, value string").union(
+        slots.selectExpr(f"slot + {len(numeric)}", "attribute", "value")
+    )
+    report = (
+        columns.join(F.broadcast(measured), F.expr(f"name = feature || {tagged('value')}"), "left")
+        .drop("name")
+        .fillna({"base_f1": f1[None, 0]})
+        .fillna(0.0)
+        .withColumn("drops", F.coalesce("drops", F.lit([0.0] * repeats)))
+    )
+    return with_rank(report, [F.desc("importance_mean"), "position"])
+
+
+def _with_donors(customers: DataFrame, inputs: Sequence[str], seed: int, repeats: int) -> DataFrame:
+    """Each customer once per `turn`, with a donor's inputs under names that start with `_`.
+
+    Every turn puts the customers in a new random order, and each one's donor is the customer who
+    had the same position in turn 0.
+    """
+    turns = f"explode(sequence(0, {repeats})) AS turn"
+    copies = customers.selectExpr("user_id", "churn", *inputs, turns)
+    ordered = materialise(shuffled(copies, "user_id", ["turn"], seed), "permutations")
+    donors = ordered.where("turn = 0").selectExpr("position", *(f"{x} AS _{x}" for x in inputs))
+    return across_cores(ordered).join(donors, "position", "left")
+
+
+def _importance(f1: dict[tuple, float], permuted: str | int, repeats: int) -> tuple:
+    """The values of the `_IMPORTANCE` columns, from the F1 by permuted input and turn."""
+    base = f1[None, 0]
+    drops = [base - f1.get((permuted, turn), base) for turn in range(1, repeats + 1)]
+    return base, drops, fmean(drops), pstdev(drops)
 
 
 def _permuted_f1(paired: DataFrame, model: TreeModel | NetModel) -> dict[tuple, float]:

@@ -67,6 +67,26 @@ def staged_log_odds(leaves: list[Leaf], vectors: np.ndarray, stages: Sequence[in
     return by_tree.cumsum(axis=0)[np.asarray(stages) - 1].T
 
 
+def swapped_log_odds(
+    leaves: list[Leaf], vectors: np.ndarray, donors: np.ndarray, features: Sequence[int]
+) -> np.ndarray:
+    """Per row: its log-odds, then those with each of `features` alone taken from its donor.
+
+    `features` must hold all that the leaves use.
+    """
+    vectors, donors = np.asfortranarray(vectors), np.asfortranarray(donors)
+    own, changes = np.zeros(len(vectors)), {feature: np.zeros(len(vectors)) for feature in features}
+    for leaf in leaves:
+        fails, donor_passes = ~leaf.passes(vectors), leaf.passes(donors)
+        failures = fails.sum(axis=1)
+        reached = (failures == 0) * 1.0
+        own += leaf.log_odds * reached
+        for at, feature in enumerate(leaf.features):
+            reached_instead = donor_passes[:, at] & (failures == fails[:, at])
+            changes[feature] += leaf.log_odds * (reached_instead - reached)
+    return np.column_stack([own, *(own + change for change in changes.values())])
+
+
 def base_log_odds(leaves: list[Leaf]) -> float:
     """The log-odds with every feature absent: the mean over the training weight."""
     return float(sum(leaf.log_odds * leaf.share.prod() for leaf in leaves))

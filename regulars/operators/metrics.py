@@ -13,7 +13,9 @@ ACCURACY = ratio_or_zero("tp + tn", "tp + fp + fn + tn")
 PRECISION = ratio_or_zero("tp", "tp + fp")
 RECALL = ratio_or_zero("tp", "tp + fn")
 F1 = ratio_or_zero("2 * tp", "2 * tp + fp + fn")
-MACRO_F1 = f"({F1} + {ratio_or_zero('2 * tn', '2 * tn + fp + fn')}) / 2"
+_NEGATIVE_F1 = ratio_or_zero("2 * tn", "2 * tn + fp + fn")
+MACRO_F1 = f"({F1} + {_NEGATIVE_F1}) / 2"
+WEIGHTED_F1 = ratio_or_zero(f"{F1} * (tp + fn) + {_NEGATIVE_F1} * (tn + fp)", "tp + fp + fn + tn")
 
 # Aggregates over the rows of `score_steps`. Tied scores count half, and nothing is interpolated.
 ROC_AREA = "sum(try_divide(negatives, fp_overall) * try_divide(tp - positives / 2, tp_overall))"

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regulars.customers import lapses, lifetime, taste
+from regulars.customers import cohorts, lapses, lifetime, taste
 from regulars.operators.checks import require_unique
 from regulars.orders.cuisines import category_flags
 from regulars.plans.analysis import Analysis
@@ -58,6 +58,18 @@ def monthly_churn_trend(
     return Output.named(spark, output_dir, "monthly_churn_trend").save_csv(trend)
 
 
+def cohort_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the dashboard extract of how each first-order month's customers keep ordering.
+
+    One row per cohort and calendar month since, also for months without orders, with the share of
+    the cohort that ordered and its sales so far per customer.
+    """
+    retention = cohorts.retention_by_cohort(Analysis(spark, data_dir, settings).distinct_orders())
+    return Output.named(spark, output_dir, "cohort_retention").save_csv(retention)
+
+
 def user_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the usual weekday and the most visited restaurant of every repeat customer.
 
@@ -96,8 +108,8 @@ def user_preferences(
     One row per user with an inlier order. A 'region' in these column names is a cuisine category,
     not a place.
     """
-    categories = Analysis(spark, data_dir, settings).user_categories
-    return taste.with_preferences(materialise(categories, "user_categories")).drop("categories")
+    categories = materialise(Analysis(spark, data_dir, settings).user_categories, "user_categories")
+    return taste.with_preferences(categories, settings.cuisine_groups).drop("categories")
 
 
 def user_order_stats(

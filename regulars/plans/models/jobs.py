@@ -1,14 +1,16 @@
 """Training, tuning, evaluating and explaining the churn models."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regulars.churn import evaluation, explanation, search, stack
-from regulars.churn.network import NetModel, fit_net
+from regulars.churn import evaluation, explanation, stack
+from regulars.churn.inputs import CATEGORICAL_INPUTS
+from regulars.churn.network import NetModel
 from regulars.churn.trees import TreeModel, TreeTrainer
 from regulars.functions.formulas import double
 from regulars.operators.checks import require_unique
+from regulars.operators.encoding import fit_slots
 from regulars.plans.analysis import Analysis
 from regulars.session import concurrently
 from regulars.settings import DEFAULTS, Settings
@@ -49,7 +51,9 @@ def churn_random_forest(
     It needs next to no tuning, which makes it a useful check on the other models.
     """
     analysis = Analysis(spark, data_dir, settings)
-    with TreeTrainer(analysis.training_side, settings.seed) as trainer:
+    with TreeTrainer(
+        analysis.training_side, settings.seed, settings.forest.max_indicators
+    ) as trainer:
         forest = trainer.forest(settings.forest)
     Output.named(spark, output_dir, "random_forest").save_model(forest)
     return _predictions(analysis, forest)
@@ -62,14 +66,11 @@ def boosted_trees_search(
 
     One row per trial, rated on a fifth of the train users. Test users play no part.
     """
-    analysis = Analysis(spark, data_dir, settings)
-    customers, seed = analysis.split_customers, settings.seed
-    trials = search.try_boosted_trees(customers, settings.search_trials, seed, settings.boost)
-    best = search.best_settings(trials, settings.boost)
-    Output.named(spark, output_dir, "best_boost_settings").save_report({"boost": asdict(best)})
-    with TreeTrainer(analysis.training_side, seed) as trainer:
-        Output.named(spark, output_dir, "tuned_boosted_trees").save_model(trainer.boost(best))
-    return trials
+    analysis = Analysis(spark, data_dir, replace(settings, tune=True))
+    best = {"boost": asdict(analysis.boost_settings)}
+    Output.named(spark, output_dir, "best_boost_settings").save_report(best)
+    Output.named(spark, output_dir, "tuned_boosted_trees").save_model(analysis.boosted_trees)
+    return analysis.boost_trials.drop("min_split_gain")
 
 
 def neural_net_search(
@@ -79,14 +80,11 @@ def neural_net_search(
 
     One row per trial, rated on a fifth of the train users. Test users play no part.
     """
-    analysis = Analysis(spark, data_dir, settings)
-    customers, seed = analysis.split_customers, settings.seed
-    trials = search.try_nets(customers, settings.search_trials, seed, settings.net)
-    best = search.best_settings(trials, settings.net)
-    Output.named(spark, output_dir, "best_net_settings").save_report({"net": asdict(best)})
-    tuned = fit_net(analysis.training_side, best, seed)
-    Output.named(spark, output_dir, "tuned_neural_net").save_model(tuned)
-    return trials.drop("dropout")
+    analysis = Analysis(spark, data_dir, replace(settings, tune=True))
+    best = {"net": asdict(analysis.net_settings)}
+    Output.named(spark, output_dir, "best_net_settings").save_report(best)
+    Output.named(spark, output_dir, "tuned_neural_net").save_model(analysis.neural_net)
+    return analysis.net_trials.drop("dropout")
 
 
 def stack_out_of_fold(
@@ -97,8 +95,8 @@ def stack_out_of_fold(
     The blend learns from these rows, because a model's scores for its own training users flatter
     it.
     """
-    customers = Analysis(spark, data_dir, settings).split_customers
-    scores = stack.out_of_fold(customers, settings.boost, settings.net, settings.seed)
+    analysis = Analysis(spark, data_dir, settings)
+    scores = stack.out_of_fold(analysis.split_customers, *analysis.model_settings(), settings.seed)
     return Output.named(spark, output_dir, "out_of_fold").save_table(scores)
 
 
@@ -128,8 +126,8 @@ def decision_threshold_sweep(
 
     One row per whole percent from 30 to 70. Test users play no part.
     """
-    customers = Analysis(spark, data_dir, settings).split_customers
-    scores = stack.net_out_of_fold(customers, settings.net, settings.seed)
+    analysis = Analysis(spark, data_dir, settings)
+    scores = stack.net_out_of_fold(analysis.split_customers, analysis.net_settings, settings.seed)
     return evaluation.sweep_thresholds(scores, "net_prob")
 
 
@@ -175,7 +173,7 @@ def churn_feature_importance(
     One row per model and input, with the falls over ten permutations among the test users.
     """
     analysis = Analysis(spark, data_dir, settings)
-    test = analysis.split_customers.where("split = 'test'")
+    test = analysis.test_customers
     trees, net = concurrently(spark, lambda: analysis.boosted_trees, lambda: analysis.neural_net)
     return explanation.permutation_importance(test, stack.BaseModels(trees, net), settings.seed)
 
@@ -189,10 +187,24 @@ def churn_attributions(
     log-odds of their probability.
     """
     analysis = Analysis(spark, data_dir, settings)
-    test = analysis.split_customers.where("split = 'test'")
+    test = analysis.test_customers
     return explanation.attributions(test, analysis.boosted_trees)
 
 
+def category_value_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rank single demographic values, beside the numeric inputs, by their weight in the trees.
+
+    One row per numeric input and indicator, with its shuffle importance and its mean Shapley size
+    among the test users. `settings.boost` takes the result of a search, and `settings.tune` runs
+    one.
+    """
+    analysis = Analysis(spark, data_dir, settings)
+    slots, trees = fit_slots(analysis.split_customers, CATEGORICAL_INPUTS), analysis.boosted_trees
+    return explanation.column_importance(analysis.test_customers, trees, slots, settings.seed)
+
+
 def _predictions(analysis: Analysis, model: TreeModel | NetModel) -> DataFrame:
     called = f"int(predicted_prob > {double(model.threshold)}) AS predicted"
     scored = model.score(analysis.split_customers, "predicted_prob")

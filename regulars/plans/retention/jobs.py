@@ -5,15 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.churn import evaluation, explanation, risk
-from regulars.churn.stack import ChurnModel
 from regulars.plans.analysis import Analysis
 from regulars.plans.feeds.jobs import order_upsert
+from regulars.plans.retention.mailing import MailRuns, SavedModels
 from regulars.plans.retention.run import RetentionRun
 from regulars.segments import maps, reports
-from regulars.segments.model import SegmentModel, paying_users
+from regulars.segments.model import paying_users
 from regulars.session import concurrently
 from regulars.settings import DEFAULTS, Settings
-from regulars.sources import schemas
 from regulars.sources.local import local_frame
 from regulars.sources.outputs import Output
 from regulars.sources.scratch import scratch_path
@@ -76,12 +75,8 @@ def score_current_customers(
     Nothing is fitted. `retention_run` saves both models, and so do `customer_segments` and
     `churn_risk_scores` together.
     """
-    segment_model = Output.named(spark, output_dir, "segment_model").load_model(SegmentModel)
-    churn_model = Output.named(spark, output_dir, "churn_model").load_model(ChurnModel)
-    orders = order_upsert(spark, data_dir, output_dir).select(*schemas.ORDERS.names)
-    analysis = Analysis(spark, data_dir, settings, food_orders=orders)
-    users = analysis.paying_users.join(analysis.profiles, "user_id", "left")
-    scored = churn_model.score(segment_model.assign(users), settings.risk_levels).select(
+    models, analysis = SavedModels.load(spark, output_dir), Analysis(spark, data_dir, settings)
+    scored = models.score(analysis, order_upsert(spark, data_dir, output_dir)).select(
         "user_id", "total_sales_amount", "active_days", "segment", "predicted_prob", "risk_level"
     )
     return Output.named(spark, output_dir, "current_scores").save_table(scored)
@@ -95,8 +90,19 @@ def saved_model_rescore(
     Models are fitted on the exports alone, without the order feed.
     """
     output_dir = output_dir or scratch_path(spark, "models")
-    saved = [Output.named(spark, output_dir, name) for name in ("segment_model", "churn_model")]
-    if not all(output.latest() for output in saved):
-        for output, model in zip(saved, Analysis(spark, data_dir, settings).fit_models()):
-            output.save_model(model)
+    SavedModels.ensure(Analysis(spark, data_dir, settings), output_dir)
     return score_current_customers(spark, data_dir, output_dir, settings)
+
+
+def retention_mail_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """After each new drop of orders, rescore all customers and queue those at risk. Sends nothing.
+
+    Returns the log of all runs so far, with one row per drop and customer. A customer is queued in
+    `mail_outbox` once, in the first run that finds them reachable and at mid or high risk. Models
+    are fitted, on the exports alone, only if none are saved yet.
+    """
+    output_dir = output_dir or scratch_path(spark, "mailing")
+    SavedModels.ensure(Analysis(spark, data_dir, settings), output_dir)
+    return MailRuns(spark, data_dir, output_dir, settings).catch_up()

@@ -8,9 +8,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from regulars.churn import explanation, leaves, network, search, stack
-from regulars.churn.inputs import INPUTS, NO_PART, TrainingSide
+from regulars.churn.inputs import CATEGORICAL_INPUTS, INPUTS, NO_PART, NUMERIC_INPUTS, TrainingSide
+from regulars.churn.search import SearchSettings
 from regulars.churn.stack import ChurnModel, RiskLevels
-from regulars.churn.trees import BoostSettings, ForestSettings, TreeModel, TreeTrainer
+from regulars.churn.trees import (
+    BoostSettings,
+    ForestSettings,
+    TreeModel,
+    TreeTrainer,
+    fit_boosted_trees,
+)
+from regulars.errors import DataCheckError
+from regulars.operators.encoding import fit_slots
 from regulars.settings import DEFAULTS
 from tests.helpers import f1_score, frame, roc_area
 
@@ -227,12 +236,90 @@ def test_permutation_importance(spark, analysis, scores, held_out):
     used = {owners[feature] for leaf in grown for feature in leaf.features}
     ignored = found.loc["trees"][lambda rows: ~rows.feature.isin(used)]
     assert not np.stack(ignored.drops).any()
+    others = {x: F.expr(f"lag({x}, 1, {x}) OVER (ORDER BY hash(user_id))") for x in ignored.feature}
+    assert frame(base.trees.score(held_out.withColumns(others), "p"), "user_id").p.equals(
+        test.tree_prob
+    )
+
+
+def test_swapping_one_column_equals_scoring_the_swapped_rows(spark, deep_trees, held_out):
+    grown, vectors = leaves.leaves_of(spark, deep_trees[0].ensemble), vectors_of(
+        deep_trees[0], held_out
+    )
+    columns = range(vectors.shape[1])
+    found = leaves.swapped_log_odds(grown, vectors, vectors[::-1], columns)
+    for column, log_odds in zip([-1, *columns], found.T):
+        swapped = np.where(np.equal(columns, column), vectors[::-1], vectors)
+        assert np.allclose(log_odds, leaves.staged_log_odds(grown, swapped, [4]).ravel())
+
+
+def test_importance_of_single_category_values(spark, analysis, scores, held_out):
+    trees, slots = analysis.churn_model.base.trees, fit_slots(
+        analysis.split_customers, CATEGORICAL_INPUTS
+    )
+    found = frame(explanation.column_importance(held_out, trees, slots, 42), "position")
+    test, drops = scores[scores.split == "test"], np.stack(found.drops)
+    assert list(found.index) == list(range(8 + slots.count()))
+    assert list(found.feature) == [*NUMERIC_INPUTS, *frame(slots, "slot").attribute]
+    assert np.allclose(found.base_f1, f1_score(test.churn, test.tree_prob > 0.5))
+    assert np.allclose(
+        found[["importance_mean", "importance_std"]].T, [drops.mean(1), drops.std(1)]
+    )
+    ranked = found.sort_values("importance_mean", ascending=False, kind="stable")
+    assert list(ranked["rank"]) == list(range(1, len(found) + 1)) and ranked.drops.iloc[0].min() > 0
+
+    values = leaves.shapley_values(
+        leaves.leaves_of(spark, trees.ensemble), vectors_of(trees, held_out)
+    )
+    sizes = dict(zip(trees.encoder.columns, np.abs(values).mean(axis=0)))
+    expected = (found.feature + ("=" + found.value).fillna("")).map(sizes).fillna(0)
+    assert np.allclose(found.mean_abs_contribution, expected)
+    assert not drops[expected == 0].any()
+
+
+def test_too_many_category_values_are_refused(analysis):
+    with pytest.raises(DataCheckError, match="over 10 values"):
+        fit_boosted_trees(analysis.training_side, BoostSettings(max_indicators=10), 42)
+
+
+def test_a_split_has_to_bring_the_minimum_gain(analysis):
+    fits = (BoostSettings(trees=1, max_depth=4, min_split_gain=gain) for gain in (0.0, 50.0, 1e6))
+    sizes = [
+        fit_boosted_trees(analysis.training_side, one, 42).ensemble.totalNumNodes for one in fits
+    ]
+    assert sizes[0] > sizes[1] > sizes[2] == 1
+
+
+def test_an_input_without_a_logarithm_stops_the_net(analysis):
+    owing = analysis.split_customers.withColumn("total_quantity", F.expr("total_quantity - 4"))
+    with pytest.raises(DataCheckError, match="total_quantity"):
+        network.fit_net(TrainingSide.of(owing), DEFAULTS.net, 42)
+
+
+@pytest.mark.parametrize("copies", [1, 150])
+def test_small_and_large_data_are_averaged_after_every_epoch(analysis, held_out, copies):
+    copied = analysis.split_customers.withColumn("copy", F.explode(F.lit(list(range(copies)))))
+    side = TrainingSide.of(copied.withColumn("user_id", F.xxhash64("user_id", "copy")))
+    nets = [
+        net for (net,) in network.train_nets(side, [(replace(DEFAULTS.net, epochs=8), NO_PART)], 42)
+    ]
+    assert [len(net.losses) for net in nets] == list(range(1, 9))
+    test = frame(nets[-1].score(held_out, "risk"))
+    assert roc_area(test.churn, test.risk) > roc_area(test.churn, -test.active_days) - 0.02
+
+
+def test_the_tree_search_covers_its_whole_space():
+    families = search.propose_boost_families(DEFAULTS.search, DEFAULTS.seed, DEFAULTS.boost)
+    assert len({family[0].learning_rate for family in families}) >= 10
+    assert {one.max_depth for one in itertools.chain(*families) if one.trees > 250} == {2, 3, 4}
+    assert len(search.propose_boost_families(SearchSettings(50, 1), 42, DEFAULTS.boost)) == 50
 
 
 @pytest.mark.parametrize("trials", [1, 23, 50])
 def test_proposals_differ_and_stay_within_their_ranges(trials):
-    boosts = list(itertools.chain(*search.propose_boost_families(trials, 42, DEFAULTS.boost)))
-    nets = list(itertools.chain(*search.propose_net_families(trials, 42, DEFAULTS.net)))
+    scope = SearchSettings(trials)
+    boosts = list(itertools.chain(*search.propose_boost_families(scope, 42, DEFAULTS.boost)))
+    nets = list(itertools.chain(*search.propose_net_families(scope, 42, DEFAULTS.net)))
     for proposed, ranges in ((boosts, search.BOOST_RANGES), (nets, search.NET_RANGES)):
         assert len(set(proposed)) == len(proposed) == trials
         for name, (low, high) in ranges.items():
@@ -244,7 +331,7 @@ def test_proposals_differ_and_stay_within_their_ranges(trials):
     [(search.try_boosted_trees, DEFAULTS.boost, "f1"), (search.try_nets, DEFAULTS.net, "macro_f1")],
 )
 def test_search_picks_the_best_trial_on_the_validation_users(analysis, run, base, measure):
-    trials = run(analysis.split_customers, 3, 42, base)
+    trials = run(analysis.split_customers, SearchSettings(4, family_size=2), 42, base)
     table, best = frame(trials, "trial"), search.best_settings(trials, base)
     validating = frame(analysis.split_customers.where("validates"))
     assert (table.tp + table.fn == validating.churn.sum()).all()
