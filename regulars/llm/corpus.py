@@ -47,11 +47,6 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
 
 
-def without(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """The documents whose `row_key` is not in `marked`, with all their columns."""
-    return packed(docs).join(marked.select("row_key"), "row_key", "left_anti").select("row.*")
-
-
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id as text leaves the remainder `fold`; false without an id."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.llm import corpus
+from regulars.llm import corpus, marks
 from regulars.operators.joins import look_up
 from regulars.sources.scratch import materialise
 
@@ -86,7 +86,7 @@ def drop_exact_copies(docs: DataFrame, equality: Equality = Equality()) -> DataF
         .groupBy("hash", "content")
         .agg(F.min_by("row", "rank").alias("row"))
     )
-    return corpus.without(docs, suspects).union(keepers.select("row.*"))
+    return marks.unmarked(docs, suspects).union(keepers.select("row.*"))
 
 
 def _digests(rows: DataFrame, equality: Equality, *more: Column) -> DataFrame:
@@ -109,7 +109,7 @@ def _contents(rows: DataFrame, suspects: DataFrame, equality: Equality) -> DataF
         F.col("row.doc_id").alias("doc_id"),
     )
     return (
-        rows.join(suspects, "row_key", "left_semi")
+        marks.with_marks(rows, suspects)
         .select("row", equality.content().alias("content"), rank.alias("rank"))
         .withColumn("hash", equality.content_hash(F.col("content")))
     )

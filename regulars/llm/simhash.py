@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.llm import corpus
+from regulars.llm import corpus, marks
 from regulars.llm.batches import Batches, spans
 from regulars.operators.components import connected_components, label_in_memory
 from regulars.operators.joins import look_up
@@ -81,12 +81,11 @@ def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSetting
     members = _grouped(docs, settings).where("group_size > 1").select("row_key", "component")
     members = materialise(members.distinct(), "members")
     keepers = (
-        corpus.packed(docs)
-        .join(members, "row_key")
+        marks.with_marks(corpus.packed(docs), members)
         .groupBy("component")
         .agg(F.expr("min_by(row, struct(row_key.doc_id IS NULL, row_key)) AS row"))
     )
-    return corpus.without(docs, members).union(keepers.select("row.*"))
+    return marks.unmarked(docs, members).union(keepers.select("row.*"))
 
 
 def close_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
