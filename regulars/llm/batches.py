@@ -1,14 +1,15 @@
 """Helpers for numpy work inside tasks: bounded chunks, bounded caches and sums over all tasks."""
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterable[pa.RecordBatch]
+Built = TypeVar("Built")
 
 CHUNK_BYTES = 1 << 19
 # Every row counts for this much besides its text, which bounds the rows of a chunk as well.
@@ -45,7 +46,10 @@ def map_texts(kernel: Callable[[list[str]], np.ndarray], texts: pa.Array) -> np.
 
 
 class Memo(dict):
-    """A dictionary that computes what it lacks, and starts afresh when it is full."""
+    """A dictionary that computes what it lacks.
+
+    When it is full it forgets its newer half, since frequent keys tend to have come early.
+    """
 
     def __init__(self, compute: Callable[[Any], Any], capacity: int):
         self._compute = compute
@@ -53,11 +57,29 @@ class Memo(dict):
 
     def __missing__(self, key: Hashable) -> Any:
         if len(self) >= self._capacity:
-            self.clear()
+            for _ in range(self._capacity // 2):
+                self.popitem()
         value = self[key] = self._compute(key)
         return value
 
 
+def per_worker(
+    spark: SparkSession, build: Callable[[str], Built], source: str
+) -> Callable[[], Built]:
+    """A way for tasks to get `build(source)`, which a worker makes once for all its tasks.
+
+    A worker keeps the value of a broadcast for as long as its tasks use it.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["source"])
+        return shared.value["built"]
+
+    return built
+
+
 def sum_over_tasks(
     rows: DataFrame, kernel: Callable[[Batches], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

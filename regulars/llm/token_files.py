@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from regulars.errors import DataCheckError
 from regulars.llm import binary_files, corpus, elias_fano, tokenizer_files
-from regulars.llm.batches import CHUNK_BYTES, Batches, spans, text_chunks
+from regulars.llm.batches import CHUNK_BYTES, Batches, per_worker, spans, text_chunks
 from regulars.llm.tokenizer_files import ID_TYPE
 from regulars.sources import files
 
@@ -71,13 +71,11 @@ def write_token_files(
     A shard is closed by the document that takes it to `shard_tokens`; no document is split.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(tokenizer_files.read_tokenizer(tokenizer_path))
+    encoder = per_worker(spark, _text_encoder, tokenizer_files.read_tokenizer(tokenizer_path))
 
     def build_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        highest = max(end_id, *tokenizer.get_vocab().values())
-        id_type = np.dtype("<u2") if highest < 1 << 16 else ID_TYPE
-        encode_text, ending = _text_encoder(tokenizer), np.array(end_id, ID_TYPE).tobytes()
+        (encode_text, highest), ending = encoder(), np.array(end_id, ID_TYPE).tobytes()
+        id_type = np.dtype("<u2") if max(highest, end_id) < 1 << 16 else ID_TYPE
         numbers = count(TaskContext.get().partitionId() << 32)
         doc_ids, boundaries, ids = [], [0], bytearray()
         for chunk in text_chunks(batches):
@@ -128,13 +126,21 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
-    def encode(text: str) -> bytes:
+def _text_encoder(description: str) -> tuple[Callable[[str], bytes], int]:
+    """The library's encoding of a text as packed ids, and the highest id that can occur."""
+    tokenizer = Tokenizer.from_str(description)
+    pieces, merge = tokenizer_files.piece_splitter(tokenizer), tokenizer.model.tokenize
+    highest = max(tokenizer.get_vocab().values())
+
+    def encode_word(word: str) -> bytes:
+        return array("I", [token.id for piece in pieces(word) for token in merge(piece)]).tobytes()
+
+    def encode_whole(text: str) -> bytes:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     if tokenizer_files.has_plain_added_tokens(tokenizer):
-        return tokenizer_files.word_by_word(tokenizer, encode)
-    return encode
+        return tokenizer_files.word_by_word(tokenizer, encode_word), highest
+    return encode_whole, highest
 
 
 def _shard_row(

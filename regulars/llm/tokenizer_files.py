@@ -20,10 +20,10 @@ CACHED_WORDS = 500_000
 
 # The characters with the Unicode property White_Space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A word ends where white space starts, or where a Latin-1 letter meets a digit or a stop.
-_WORD = re.compile(
-    rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x40])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+"
-)
+_WORD = re.compile(rf" ?[{_LETTERS}]++(?![^\x00-\x40])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 _PROBE = "It's  a Test,\n\n of élan.\u00a0 \tWe'll x2 10000 a-b (c).\r\n'd!  e\u0301 ."
 
 
@@ -44,7 +44,11 @@ def read_tokenizer(path: str) -> str:
 
 
 def piece_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
-    """The tokenizer's normaliser and pre-tokeniser: from a text to the pieces that it merges."""
+    """The tokenizer's normaliser and pre-tokeniser: from a text to the pieces that it merges.
+
+    Most words are plain runs of letters. If the tokenizer respells those letter by letter, a table
+    of its spellings does that several times faster.
+    """
     normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
 
     def pieces(text: str) -> list[str]:
@@ -53,7 +57,12 @@ def piece_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
             return [normal]
         return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
 
-    return pieces
+    letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+    spellings = {ord(character): "".join(pieces(character)) for character in f" {letters}"}
+    if any(pieces(word) != [word.translate(spellings)] for word in (letters * 2, f" {letters}")):
+        return pieces
+    is_plain = _PLAIN_WORD.fullmatch
+    return lambda text: [text.translate(spellings)] if is_plain(text) else pieces(text)
 
 
 def has_plain_added_tokens(tokenizer: Tokenizer) -> bool:
