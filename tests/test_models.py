@@ -232,14 +232,19 @@ def test_permutation_importance(spark, analysis, scores, held_out):
         assert np.allclose(rows.importance_std, drops.std(axis=1))
         assert rows.importance_mean.is_monotonic_decreasing
         assert drops[0].min() > 0 and len(set(drops[0])) > 5
-    owners, grown = base.trees.encoder.owners, leaves.leaves_of(spark, base.trees.ensemble)
+
+
+def test_an_input_that_no_tree_uses_has_no_importance(spark, analysis, deep_trees, held_out):
+    trees = deep_trees[1]
+    models = stack.BaseModels(trees, analysis.neural_net)
+    found = frame(explanation.permutation_importance(held_out, models, 42, 2), "model", "rank")
+    owners, grown = trees.encoder.owners, leaves.leaves_of(spark, trees.ensemble)
     used = {owners[feature] for leaf in grown for feature in leaf.features}
     ignored = found.loc["trees"][lambda rows: ~rows.feature.isin(used)]
     assert not np.stack(ignored.drops).any()
     others = {x: F.expr(f"lag({x}, 1, {x}) OVER (ORDER BY hash(user_id))") for x in ignored.feature}
-    assert frame(base.trees.score(held_out.withColumns(others), "p"), "user_id").p.equals(
-        test.tree_prob
-    )
+    permuted = frame(trees.score(held_out.withColumns(others), "p"), "user_id")
+    assert permuted.p.equals(frame(trees.score(held_out, "p"), "user_id").p)
 
 
 def test_swapping_one_column_equals_scoring_the_swapped_rows(spark, deep_trees, held_out):
