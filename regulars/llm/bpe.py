@@ -20,14 +20,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from regulars.errors import InputError
 from regulars.llm import corpus, tokenizer_files
-from regulars.llm.batches import Batches, Memo, text_chunks
+from regulars.llm.batches import Batches, Memo, per_worker, text_chunks
 from regulars.llm.tokenizer_files import ID_TYPE
 
 CACHED_PAIRS = 250_000
@@ -48,12 +47,11 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per row of `doc_id` and `token_ids`: `doc_id` and `decoded`. Null ids give the empty text."""
-    shared = _shared_tokenizer(encoded, tokenizer_path)
+    decoder = per_worker(encoded.sparkSession, OffsetDecoder, _checked_tokenizer(tokenizer_path))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        decoder = OffsetDecoder(json.loads(shared.value))
         for chunk in text_chunks(batches, "token_ids"):
-            yield chunk.select(["doc_id"]).append_column("decoded", decoder(chunk["token_ids"]))
+            yield chunk.select(["doc_id"]).append_column("decoded", decoder()(chunk["token_ids"]))
 
     ids = F.coalesce("token_ids", F.lit(b"")).alias("token_ids")
     rows = encoded.select(F.col("doc_id").cast("bigint"), ids)
@@ -137,7 +135,8 @@ class OffsetDecoder:
     A tokenizer without a decoder gives its tokens as they are, separated by spaces.
     """
 
-    def __init__(self, tokenizer: dict):
+    def __init__(self, description: str):
+        tokenizer = json.loads(description)
         names = {number: name for name, number in tokenizer["model"]["vocab"].items()}
         names |= {token["id"]: token["content"] for token in tokenizer["added_tokens"]}
         byte_level = tokenizer["decoder"] is not None
@@ -167,7 +166,7 @@ def _byte_level_reader() -> Callable[[str], bytes]:
     return read
 
 
-def _text_encoder(description: str) -> Callable[[str], bytes]:
+def _coders(description: str) -> tuple[Callable[[str], bytes], OffsetDecoder]:
     tokenizer = Tokenizer.from_str(description)
     pieces = tokenizer_files.piece_splitter(tokenizer)
     encode_piece = BacktrackingEncoder(json.loads(description)["model"])
@@ -175,14 +174,14 @@ def _text_encoder(description: str) -> Callable[[str], bytes]:
     def encode_word(word: str) -> bytes:
         return b"".join([array("I", encode_piece(piece)) for piece in pieces(word)])
 
-    return tokenizer_files.word_by_word(tokenizer, encode_word)
+    return tokenizer_files.word_by_word(tokenizer, encode_word), OffsetDecoder(description)
 
 
 def _encoded(docs: DataFrame, tokenizer_path: str, decoding: bool) -> DataFrame:
-    shared = _shared_tokenizer(docs, tokenizer_path)
+    coders = per_worker(docs.sparkSession, _coders, _checked_tokenizer(tokenizer_path))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encode_text, decoder = _text_encoder(shared.value), OffsetDecoder(json.loads(shared.value))
+        encode_text, decoder = coders()
         for chunk in text_chunks(batches):
             ids = pa.array(map(encode_text, chunk["text"].to_pylist()), pa.binary())
             counts = pc.divide(pc.binary_length(ids).cast(pa.int64()), ID_TYPE.itemsize)
@@ -195,7 +194,7 @@ def _encoded(docs: DataFrame, tokenizer_path: str, decoding: bool) -> DataFrame:
     return corpus.texts(corpus.spread(docs)).mapInArrow(run, schema)
 
 
-def _shared_tokenizer(rows: DataFrame, path: str) -> Broadcast:
+def _checked_tokenizer(path: str) -> str:
     description = tokenizer_files.read_tokenizer(path)
     tokenizer = json.loads(description)
     model = tokenizer["model"]
@@ -209,7 +208,7 @@ def _shared_tokenizer(rows: DataFrame, path: str) -> Broadcast:
     )
     if not supported:
         raise InputError(f"{path} is not a plain byte-level BPE tokenizer")
-    return rows.sparkSession.sparkContext.broadcast(description)
+    return description
 
 
 def _merges_build_on_earlier_ones(merges: list[list[str]]) -> bool:
