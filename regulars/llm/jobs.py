@@ -75,6 +75,14 @@ def publish_chats(records: DataFrame, output_dir: str | None = None) -> DataFram
     return audit_chats(output.save_table(format_chats(turns)))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Format all conversations, in whichever known layout their table's columns are."""
+    rows = read(spark, data_dir, "conversations")
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
+    turn = F.col("turn") if "turn" in rows.columns else F.lit(0).alias("turn")
+    return publish_chats(rows.select("conv_id", turn, record), output_dir)
+
+
 def token_shards(
     spark: SparkSession,
     data_dir: str,
@@ -82,9 +90,8 @@ def token_shards(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as shards of token ids, and locate and checksum each from the files."""
-    docs, tokenizer = read(spark, data_dir, "documents"), tokenizer_path(
-        BYTE_TOKENIZER, tokenizer_dir
-    )
+    docs = read(spark, data_dir, "documents")
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
     with Output.named(spark, output_dir, "token_shards").publish() as version:
         token_files.write_token_files(docs, version.folder, tokenizer, END_OF_DOCUMENT)
     stored = token_files.read_token_files(spark, version.folder)

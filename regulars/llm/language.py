@@ -13,17 +13,18 @@ ids pass through. An empty table gives no rows.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regulars.errors import DataCheckError
 from regulars.llm import corpus
 from regulars.llm.batches import Batches, sum_over_tasks, text_chunks
 from regulars.llm.terms import TermHasher, bucket
+from regulars.sources import files
 from regulars.sources.local import local_frame
 from regulars.sources.scratch import materialise, scratch_scope
 
@@ -49,6 +50,17 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write settings, languages and weights."""
+        stored = [asdict(self.settings), self.languages, self.weights.tolist()]
+        files.write_json(spark, f"{folder}/languages.json", stored)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """Read what `save` wrote."""
+        settings, languages, weights = files.read_json(spark, f"{folder}/languages.json")
+        return cls(KernelSettings(**settings), languages, np.array(weights, np.float32))
+
 
 def fit_languages(
     labelled: DataFrame, settings: KernelSettings = KernelSettings()

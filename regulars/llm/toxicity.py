@@ -17,16 +17,17 @@ repeated ids pass through. An empty table gives no rows.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.llm import corpus
 from regulars.llm.batches import Batches, map_texts, sum_over_tasks, text_chunks
 from regulars.llm.terms import TermHasher, bucket
+from regulars.sources import files
 from regulars.sources.scratch import materialise, scratch_scope
 
 THRESHOLD = 0.5
@@ -82,6 +83,23 @@ class FactorizationMachine:
 
         return of_texts(text)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write settings and parameters."""
+        arrays = [one.tolist() for one in (self.terms, self.bias, self.weights, self.factors)]
+        files.write_json(spark, f"{folder}/machine.json", [asdict(self.settings), *arrays])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FactorizationMachine":
+        """Read what `save` wrote."""
+        settings, terms, bias, weights, factors = files.read_json(spark, f"{folder}/machine.json")
+        return cls(
+            MachineSettings(**settings),
+            np.array(terms, np.int64),
+            np.array(bias),
+            np.array(weights, np.float32),
+            np.array(factors, np.float32).reshape(len(terms), settings["factors"]),
+        )
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: MachineSettings = MachineSettings()

@@ -50,13 +50,21 @@ class TrustSettings:
     block_margin: float = 0.75
     tie_subdomains: bool = False
 
+    def __post_init__(self) -> None:
+        if self.steps < 1 or not 0 <= self.damping < 1:
+            raise ValueError("propagation needs at least one step and a damping in [0, 1)")
+
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], settings: TrustSettings = TrustSettings()
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    settings: TrustSettings = TrustSettings(),
+    listed_hosts: DataFrame | None = None,
 ) -> DataFrame:
     """Per page: `page_id`, `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
 
     The longest fitting rule decides; of equally long ones that with the longer host, then a block.
+    `listed_hosts` adds seeds of any number, as rows of `host`, `trust` and `distrust`.
     """
     located = pages.select(
         "page_id",
@@ -77,6 +85,8 @@ def judge_urls(
     links = links.withColumn("target", _lower_ascii(F.col("target")))
     if settings.tie_subdomains:
         links = links.union(_subdomain_ties(seeds))
+    if listed_hosts is not None:
+        seeds = seeds.union(listed_hosts.select(_lower_ascii(F.col("host")), "trust", "distrust"))
     scored = look_up(ruled.drop("links"), propagate(links, seeds, settings), "host", "page_id")
     by_graph = F.when(F.expr("distrust - trust") >= settings.block_margin, BLOCK).otherwise(ALLOW)
     return scored.fillna(0.0, ["trust", "distrust"]).select(
@@ -142,7 +152,7 @@ def _subdomain_ties(hosts: DataFrame) -> DataFrame:
 
 
 def _ruling(rules: Sequence[Rule]) -> Column:
-    """The name and verdict of the deciding rule. Long lists of hosts belong in the seeds."""
+    """The name and verdict of the deciding rule. Long lists of hosts belong in a table."""
     if any(rule.verdict not in (ALLOW, BLOCK) or not rule.host for rule in rules):
         raise ValueError(f"a rule needs a host and the verdict {ALLOW} or {BLOCK}")
     dotted = F.concat(F.lit("."), "host")

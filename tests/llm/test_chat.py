@@ -124,7 +124,6 @@ def test_publishing_stores_and_audits_a_table_of_turns(spark, corpus_dir, tmp_pa
     turns, chats = jobs.read(spark, corpus_dir, "conversations"), {}
     for row in turns.orderBy("turn").collect():
         chats.setdefault(row.conv_id, []).append((row.role, row.text))
-    records = turns.selectExpr("conv_id", "turn", "to_json(struct(role, text)) AS record")
-    audit = jobs.publish_chats(records, str(tmp_path)).drop("formatted_chars")
+    audit = jobs.formatted_chats(spark, corpus_dir, str(tmp_path)).drop("formatted_chars")
     assert bag(audit) == bag(digests(*chat) for chat in chats.items())
-    assert jobs.publish_chats(records.limit(0), str(tmp_path)).count() == 0
+    assert jobs.publish_chats(local_frame(spark, [], RECORDS), str(tmp_path)).count() == 0

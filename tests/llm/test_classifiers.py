@@ -77,9 +77,8 @@ def test_the_toxicity_fit_ignores_the_layout_of_its_sample(spark):
 
 def test_toxicity_is_found_in_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = jobs.toxicity_scores(spark, folder).join(
-        jobs.read(spark, folder, "labels"), "doc_id"
-    ).collect()
+    labels = jobs.read(spark, folder, "labels")
+    scored = jobs.toxicity_scores(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     unseen = [row for row in scored if row.held_out]
     assert np.mean([row.predicted for row in unseen if row.toxic]) > 0.8
@@ -140,6 +139,16 @@ def test_a_rare_language_survives_sampling(spark):
     assert bag(found.drop("score")) == [(1, "ru"), (2, "kl")]
 
 
+def test_saved_models_score_alike(spark, tmp_path):
+    rows = [(n, prose(n, 9) + " zork" * (n % 2), n % 2) for n in range(100)]
+    spoken = local_frame(spark, [(str(toxic), text) for _, text, toxic in rows], SPOKEN)
+    docs = documents(spark, [row[:2] for row in rows])
+    models = {score_toxicity: fitted(spark, rows), predict_languages: fit_languages(spoken)}
+    for apply, model in models.items():
+        model.save(spark, str(tmp_path))
+        assert bag(apply(docs, type(model).load(spark, str(tmp_path)))) == bag(apply(docs, model))
+
+
 def test_held_out_languages_are_predicted(spark, corpus_dir):
     docs = jobs.read(spark, corpus_dir, "documents")
     found = jobs.document_languages(spark, corpus_dir).join(docs, "doc_id").collect()
@@ -148,17 +157,15 @@ def test_held_out_languages_are_predicted(spark, corpus_dir):
 
 
 def test_held_out_labels_change_no_result(spark, corpus_dir, tmp_path):
-    for table, column, fold, wrong in (
-        ("documents", "lang", (3, 1), "xx"), ("labels", "toxic", (5, 0), 1)
-    ):
+    changes = [("documents", "lang", (3, 1), "xx"), ("labels", "toxic", (5, 0), 1)]
+    for table, column, fold, wrong in changes:
         changed = F.when(corpus.in_fold(*fold), wrong).otherwise(F.col(column))
         jobs.read(spark, corpus_dir, table).withColumn(column, changed).write.parquet(
             f"{tmp_path}/{table}.parquet"
         )
     for job in (jobs.toxicity_scores, jobs.document_languages):
         before, after = (
-            dict(job(spark, folder).select("doc_id", "score").collect()) for folder in (
-                corpus_dir, tmp_path
-            )
+            dict(job(spark, folder).select("doc_id", "score").collect())
+            for folder in (corpus_dir, tmp_path)
         )
         assert after == pytest.approx(before, abs=1e-4)

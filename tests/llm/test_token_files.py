@@ -48,9 +48,10 @@ def test_boundaries_take_near_minimal_space():
 @pytest.mark.parametrize("end_id, id_bytes", [(2, 2), (70_000, 4)])
 def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, path, end_id, id_bytes):
     rows = [
-        *odd_rows(), (-(2**63), "x"), (2**63 - 1, "y"), *(
-            (n * n, prose(n, n)) for n in range(10, 90)
-        )
+        *odd_rows(),
+        (-(2**63), "x"),
+        (2**63 - 1, "y"),
+        *((n * n, prose(n, n)) for n in range(10, 90)),
     ]
     folder = tmp_path / "shards"
     write_token_files(with_clashing_columns(documents(spark, rows)), str(folder), path, end_id, 500)

@@ -9,6 +9,7 @@ from regulars.sources.local import local_frame
 from tests.llm.samples import bag, prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
+SEEDS = "host string, trust double, distrust double"
 SHORT = TrustSettings(steps=4)
 
 
@@ -54,6 +55,13 @@ def test_links_decide_where_no_rule_fits(spark):
     assert blocked == {"spam.test", "scam.test", "shill.test", "farm.test"}
 
 
+def test_a_table_of_listed_hosts_seeds_the_graph(spark):
+    rows = [(1, "http://shill.test/", '<a href="//uncrawled.test">'), (2, "http://fine.test/", "")]
+    listed = local_frame(spark, [("Uncrawled.test", None, 1)], SEEDS)
+    judged = judge_urls(local_frame(spark, rows, PAGES), [], SHORT, listed)
+    assert bag(judged.select("page_id", "verdict")) == [(1, BLOCK), (2, ALLOW)]
+
+
 def test_subdomains_can_share_their_standing(spark):
     hosts = ["a.bad.test", "b.bad.test", "c.bad.test", "fine.test"]
     pages = local_frame(spark, [(1, f"http://{host}/", None) for host in hosts], PAGES)
@@ -72,9 +80,7 @@ def test_scores_equal_dense_pagerank_around_a_salted_hub(spark, no_broadcasts):
     seeds[1, 0] = 1
 
     links = local_frame(spark, [(str(a), str(b)) for a, b in edges], "source string, target string")
-    seeded = local_frame(
-        spark, zip(map(str, range(size)), *seeds), "host string, trust double, distrust double"
-    )
+    seeded = local_frame(spark, zip(map(str, range(size)), *seeds), SEEDS)
     found = np.zeros((2, size))
     for host, *scores in propagate(links, seeded, TrustSettings(steps=steps)).collect():
         found[:, int(host)] = scores
