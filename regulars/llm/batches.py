@@ -1,6 +1,6 @@
 """Helpers for numpy work inside tasks: bounded chunks, bounded caches and sums over all tasks."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, TypeVar
 
 import numpy as np
@@ -14,6 +14,7 @@ Built = TypeVar("Built")
 CHUNK_BYTES = 1 << 19
 # Every row counts for this much besides its text, which bounds the rows of a chunk as well.
 _ROW_BYTES = 1 << 11
+_LONGEST_CACHED_KEY = 48
 _SUM_SLICES = 256
 _SLICE_SCHEMA = "slice int, content binary"
 
@@ -48,14 +49,17 @@ def map_texts(kernel: Callable[[list[str]], np.ndarray], texts: pa.Array) -> np.
 class Memo(dict):
     """A dictionary that computes what it lacks.
 
-    When it is full it forgets its newer half, since frequent keys tend to have come early.
+    When it is full it forgets its newer half, since frequent keys tend to have come early. Long
+    keys seldom repeat and are not kept, which bounds its memory.
     """
 
     def __init__(self, compute: Callable[[Any], Any], capacity: int):
         self._compute = compute
         self._capacity = capacity
 
-    def __missing__(self, key: Hashable) -> Any:
+    def __missing__(self, key: str | tuple) -> Any:
+        if len(key) > _LONGEST_CACHED_KEY:
+            return self._compute(key)
         if len(self) >= self._capacity:
             for _ in range(self._capacity // 2):
                 self.popitem()

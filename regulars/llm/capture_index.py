@@ -67,7 +67,8 @@ def capture_histories(
         F.struct("*").alias("capture"),
     )
     runs = materialise(keyed.sortWithinPartitions(*_ORDER), "runs")
-    ranges = max(1, math.ceil(runs.count() / captures_per_range))
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, math.ceil(runs.count() / captures_per_range))
     schema = runs.selectExpr(
         "capture", "url_key", "0L AS part", "0L AS nth", "0L AS nth_of_key"
     ).schema

@@ -16,20 +16,20 @@ _MARKS_PER_WORD = 4
 _BITS_PER_MARK = 4
 
 
-def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """The inner join of packed documents with their marks."""
-    candidates = rows if is_small(marks) else _sieved(rows, marks).where("passes").drop("passes")
-    return candidates.join(marks, "row_key")
+def with_marks(rows: DataFrame, marks: DataFrame, how: str = "inner") -> DataFrame:
+    """Join wide rows to their marks on `row_key`; `how` is 'inner', 'left' or 'left_anti'."""
+    if is_small(marks):
+        return rows.join(marks, "row_key", how)
+    sieved = _sieved(rows, marks)
+    joined = sieved.where("passes").join(marks, "row_key", how)
+    if how != "inner":
+        joined = joined.unionByName(sieved.where("NOT passes"), allowMissingColumns=True)
+    return joined.drop("passes")
 
 
 def unmarked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """The documents without a mark, with all their columns."""
-    rows, keys = corpus.packed(docs), marks.select("row_key")
-    if is_small(keys):
-        return rows.join(keys, "row_key", "left_anti").select("row.*")
-    sieved = _sieved(rows, keys)
-    cleared = sieved.where("passes").join(keys, "row_key", "left_anti")
-    return sieved.where("NOT passes").unionByName(cleared).select("row.*")
+    return with_marks(corpus.packed(docs), marks.select("row_key"), "left_anti").select("row.*")
 
 
 def _sieved(rows: DataFrame, marks: DataFrame) -> DataFrame:

@@ -21,12 +21,12 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from regulars.errors import DataCheckError
-from regulars.llm import binary_files, corpus
+from regulars.llm import binary_files, corpus, marks
 from regulars.llm.batches import CHUNK_BYTES, Batches, text_chunks
 from regulars.operators.joins import look_up
 from regulars.sources.scratch import materialise
@@ -80,7 +80,7 @@ def write_archives(
         F.unix_seconds(F.coalesce(stated, F.lit(crawl_time))).alias("seconds"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
-    keyed = captures.withColumn("digest", _strong_digest())
+    keyed = captures.withColumn("row_key", F.expr("struct(page_id, xxhash64(payload) AS hash)"))
     revisits = _revisits(keyed.where(F.length("payload") >= min_revisit_bytes))
     closing_seconds = int(crawl_time.timestamp())
 
@@ -96,7 +96,7 @@ def write_archives(
         if records:
             yield _archive_row(records, closing_seconds)
 
-    marked = keyed.join(revisits, ["page_id", "digest"], "left")
+    marked = marks.with_marks(keyed, revisits, "left").drop("row_key")
     binary_files.write_files(marked.mapInArrow(pack, "content binary"), folder, SUFFIX)
 
 
@@ -114,9 +114,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                 rows = []
                 for offset, length, record in _members(memoryview(content.as_buffer()), name):
                     if capture := _parse_capture(record):
-                        rows.append(
-                            capture | {"file_name": name, "offset": offset, "length": length}
-                        )
+                        rows.append(dict(capture, file_name=name, offset=offset, length=length))
                     if rows and offset - rows[0]["offset"] >= CHUNK_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows = []
@@ -126,39 +124,39 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     return archives.mapInArrow(unpack, from_arrow_schema(schema))
 
 
-def _strong_digest() -> Column:
-    """Payloads are told apart by SHA-256, since SHA-1 collisions can be crafted."""
-    return F.unhex(F.sha2("payload", 256))
-
-
 def _revisits(keyed: DataFrame) -> DataFrame:
-    """Per `page_id` and `digest` of a later copy, the `original` that it revisits."""
-    digests = materialise(keyed.where("page_id IS NOT NULL").drop("payload"), "digests")
+    """Per `row_key` of a later copy, the `original` that it revisits.
+
+    Payloads are told apart by SHA-256, since SHA-1 collisions can be crafted.
+    """
+    named = keyed.where("page_id IS NOT NULL").withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    digests = materialise(named.drop("payload"), "digests")
     originals = (
         digests.groupBy("digest")
         .agg(F.expr("min(struct(page_id, url, seconds)) AS original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     copies = look_up(digests, materialise(originals, "originals"), "digest", "page_id", "inner")
-    later = copies.where("page_id > original.page_id").select("page_id", "digest", "original")
+    later = copies.where("page_id > original.page_id").select("row_key", "original")
     return materialise(later.distinct(), "revisits")
 
 
 def _capture_record(capture: dict[str, Any]) -> bytes:
     payload, original = capture["payload"], capture["original"]
+    digest = _sha1(payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _capture_id(capture, capture["digest"]),
+        "WARC-Record-ID": _capture_id(capture, digest),
         "WARC-Date": _date(capture["seconds"]),
         "WARC-Target-URI": _uri(capture["url"]),
-        "WARC-Payload-Digest": f"sha1:{_sha1(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Page-ID": capture["page_id"],
         "Content-Type": "application/http;msgtype=response",
     }
     if original:
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _capture_id(original, capture["digest"]),
+            "WARC-Refers-To": _capture_id(original, digest),
             "WARC-Refers-To-Target-URI": _uri(original["url"]),
             "WARC-Refers-To-Date": _date(original["seconds"]),
             "WARC-Refers-To-Page-ID": original["page_id"],
@@ -187,8 +185,8 @@ def _record(fields: dict[str, Any], block: bytes) -> bytes:
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, _GZIP_LEVEL, _GZIP)
 
 
-def _capture_id(capture: dict[str, Any], digest: bytes) -> str:
-    return _record_id(f"{capture['page_id']} {capture['seconds']} {digest.hex()} {capture['url']}")
+def _capture_id(capture: dict[str, Any], digest: str) -> str:
+    return _record_id(f"{capture['page_id']} {capture['seconds']} {digest} {capture['url']}")
 
 
 def _record_id(name: str) -> str:
