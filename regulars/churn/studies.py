@@ -32,15 +32,10 @@ def against_majority(customers: DataFrame, fit_and_score: Callable[[], DataFrame
     """
     stayed, churned = train_class_sizes(customers)
     fitted = min(stayed, churned) >= FOLDS
-    scores = (fit_and_score() if fitted else customers).withColumn(
-        "usual", F.lit(int(churned > stayed))
-    )
-    columns = {**evaluation.MODEL_PROBABILITIES, "majority": "usual"}
-    calls = {
-        name: (
-            column if fitted else "usual", DECISION_THRESHOLD
-        ) for name, column in columns.items()
-    }
+    scores = fit_and_score() if fitted else customers
+    usual = str(int(churned > stayed))
+    risks = {**evaluation.MODEL_PROBABILITIES, "majority": usual}
+    calls = {name: (risk if fitted else usual, DECISION_THRESHOLD) for name, risk in risks.items()}
     sides = (
         evaluation.rate_calls(scores.where(f"split = '{side}'"), calls).selectExpr(
             "model",
@@ -72,21 +67,16 @@ def compare_balancing(customers: DataFrame, settings: NetSettings, seed: int) ->
         return fit_net(side, plain, seed), (method, side.size, side.class_sizes(NO_PART)[1])
 
     nets, sizes = zip(*concurrently(spark, *(partial(fit, method) for method in additions)))
-    test = customers.where("split = 'test'").select("churn", net_probabilities(nets).alias("risks"))
-    test = materialise(test, "balancing_scores")
-    calls = {method: (f"risks[{at}]", DECISION_THRESHOLD) for at, method in enumerate(additions)}
-    risks = test.select(
-        "churn", *(F.expr(f"{risk} AS {name}") for name, (risk, _) in calls.items())
-    )
-    steps = metrics.score_steps(
-        risks.unpivot("churn", None, "model", "risk"), CHURNED, "risk", ["model"]
-    )
+    risks = (net_probabilities([net])[0].alias(method) for method, net in zip(additions, nets))
+    test = materialise(customers.where("split = 'test'").select("churn", *risks), "risks")
+    rated = evaluation.rate_calls(test, {name: (name, DECISION_THRESHOLD) for name in additions})
+    by_method = test.unpivot("churn", None, "model", "risk")
+    steps = metrics.score_steps(by_method, CHURNED, "risk", ["model"])
+    areas = steps.groupBy("model").agg(F.expr(f"{metrics.ROC_AREA} AS roc_area"))
     return (
         local_frame(spark, sizes, "model string, train_rows bigint, train_churned bigint")
-        .join(evaluation.rate_calls(test, calls).drop("accuracy", "weighted_f1"), "model")
-        .join(
-            steps.groupBy("model").agg(F.expr(f"{metrics.ROC_AREA} AS roc_area")), "model", "left"
-        )
+        .join(rated.drop("accuracy", "weighted_f1"), "model")
+        .join(areas, "model", "left")
         .withColumnRenamed("model", "method")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.customers.lifetime import REPEAT_ORDERS, ChurnRule, latest_date
+from regulars.sources.scratch import materialise
 
 _IN_TIME = "PARTITION BY user_id ORDER BY first_date, last_date"
 _BEFORE_ROW = f"{_IN_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -71,14 +72,19 @@ def monthly_trend(orders: DataFrame, rule: ChurnRule) -> DataFrame:
     Users are not expanded over the calendar. Each gives a few changes of state, and the calendar
     adds them up.
     """
-    dated = orders.where("order_date IS NOT NULL")
+    months = materialise(
+        orders.where("order_date IS NOT NULL")
+        .groupBy("user_id", F.last_day("order_date").alias("active"))
+        .agg(F.count("*").alias("orders"), F.max("order_date").alias("last_date")),
+        "active_months",
+    )
     calendar = (
-        dated.selectExpr("min(order_date) AS earliest", "max(order_date) AS latest")
+        months.selectExpr("min(last_date) AS earliest", "max(last_date) AS latest")
         .selectExpr("latest", "explode(sequence(trunc(earliest, 'MM'), latest, INTERVAL 1 MONTH))")
         .selectExpr("last_day(col) AS month_end", "least(last_day(col), latest) AS as_of")
     )
     changes = (
-        _changes_of_state(dated, rule)
+        _changes_of_state(months, rule)
         .groupBy("month_end")
         .pivot("change", ["joined", "lapsed", "returned"])
         .count()
@@ -104,14 +110,12 @@ def monthly_trend(orders: DataFrame, rule: ChurnRule) -> DataFrame:
     )
 
 
-def _changes_of_state(dated: DataFrame, rule: ChurnRule) -> DataFrame:
+def _changes_of_state(months: DataFrame, rule: ChurnRule) -> DataFrame:
     """Rows of `month_end` and `change`: a repeat customer 'joined', 'lapsed' or 'returned'."""
     by_month = "OVER (PARTITION BY user_id ORDER BY active)"
     active_months = (
-        dated.where("user_id IS NOT NULL")
-        .groupBy("user_id", F.last_day("order_date").alias("active"))
-        .agg(F.count("*").alias("orders"), F.max("order_date").alias("last_date"))
-        .withColumn("latest", latest_date(dated))
+        months.where("user_id IS NOT NULL")
+        .withColumn("latest", latest_date(months, "last_date"))
         .selectExpr(
             "*",
             f"sum(orders) {by_month} AS so_far",

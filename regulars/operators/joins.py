@@ -6,8 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from regulars.sources.local import local_frame
+from pyspark.sql.types import ArrayType
 
 KEY_SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample has too few rows to burden a task.
@@ -52,15 +51,16 @@ def look_up(
     pieces = hot() if hot else hot_keys(facts, key)
     if not pieces:
         return facts.join(dimension, key, how)
-    key_type = facts.schema[key].dataType.simpleString()
-    cuts = local_frame(facts.sparkSession, pieces.items(), f"_hot {key_type}, _pieces bigint")
+    keys = F.lit(list(pieces)).cast(ArrayType(facts.schema[key].dataType))
+    listed = F.inline(F.arrays_zip(keys, F.lit(list(pieces.values()))))
+    cuts = facts.sparkSession.range(1, numPartitions=1).select(listed).toDF("_hot", "_pieces")
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         marked = rows.join(F.broadcast(cuts), F.expr(f"{key} <=> _hot"), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_hot", "_pieces")
 
     spread = salted(facts, f"pmod(xxhash64({spread_by}), coalesce(_pieces, 1))")
-    copied = salted(dimension, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    copied = salted(dimension, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 

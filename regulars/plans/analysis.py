@@ -223,10 +223,14 @@ class Analysis:
 
     @stage
     def split_customers(self) -> DataFrame:
-        """The training set with its split, folds and validation fifth."""
+        """The training set with its split, folds and validation fifth.
+
+        It is stored in the order of the folds, so a scan for one fold skips the pages of the
+        others.
+        """
         customers = materialise(self.training_set, "training_set")
         split = splits.split_for_models(customers, self.settings.seed, self.settings.model_cutoff)
-        return materialise(split, "split_customers")
+        return materialise(split.sortWithinPartitions("fold", "user_id"), "split_customers")
 
     @stage
     def training_side(self) -> inputs.TrainingSide:

@@ -51,9 +51,8 @@ def churn_random_forest(
     It needs next to no tuning, which makes it a useful check on the other models.
     """
     analysis = Analysis(spark, data_dir, settings)
-    with TreeTrainer(
-        analysis.training_side, settings.seed, settings.forest.max_indicators
-    ) as trainer:
+    side = analysis.training_side
+    with TreeTrainer(side, settings.seed, settings.forest.max_indicators) as trainer:
         forest = trainer.forest(settings.forest)
     Output.named(spark, output_dir, "random_forest").save_model(forest)
     return _predictions(analysis, forest)

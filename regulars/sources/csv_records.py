@@ -35,9 +35,8 @@ def read_records(spark: SparkSession, path: str) -> Records:
     )
     numbered = lines.withColumn("nth", F.monotonically_increasing_id())
     ranges = materialise(_ranges(numbered), "csv_ranges")
-    files = ranges.where("range_start = 0").selectExpr(_WITHOUT_RETURN, "odd_in_file").toDF(
-        "header", "odd"
-    )
+    firsts = ranges.where("range_start = 0")
+    files = firsts.selectExpr(f"{_WITHOUT_RETURN} AS header", "odd_in_file AS odd")
     header, other_header, unclosed, spanning = files.selectExpr(
         "coalesce(min(header), '')", "coalesce(max(header), '')", "any(odd % 2 = 1)", "any(odd > 0)"
     ).first()

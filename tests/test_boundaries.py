@@ -24,9 +24,8 @@ def test_spending_levels_include_their_upper_limits(spark):
     orders = spark_frame(spark, sales_amount=[2 * (300 + gap) for gap in levels]).selectExpr(
         "*", "2D AS sales_qty", "300L AS cost", f"DATE '{DAY}' AS order_date"
     )
-    assert dict(
-        with_spend_features(orders).select("cost_diff", "spending_level").collect()
-    ) == levels
+    found = with_spend_features(orders).select("cost_diff", "spending_level")
+    assert dict(found.collect()) == levels
 
 
 def test_rating_levels_include_their_lower_limits(spark):
@@ -43,9 +42,8 @@ def test_churn_starts_after_two_hundred_idle_days(spark):
         spark, user_id=[None, 1, 1, 2, 2, 3], order_date=[DAY - timedelta(days) for days in idle]
     ).selectExpr("*", "1D AS sales_qty", "1D AS sales_amount", "1L AS r_id")
     for labelled in (lifetime.lifetime_values, habits.labelled_habits):
-        assert dict(
-            labelled(orders, ChurnRule()).select("user_id", "churn").collect()
-        ) == {1: 0, 2: 1}
+        found = labelled(orders, ChurnRule()).select("user_id", "churn")
+        assert dict(found.collect()) == {1: 0, 2: 1}
 
 
 def test_cohorts_keep_their_idle_months(spark):

@@ -248,9 +248,8 @@ def test_an_input_that_no_tree_uses_has_no_importance(spark, analysis, deep_tree
 
 
 def test_swapping_one_column_equals_scoring_the_swapped_rows(spark, deep_trees, held_out):
-    grown, vectors = leaves.leaves_of(spark, deep_trees[0].ensemble), vectors_of(
-        deep_trees[0], held_out
-    )
+    grown = leaves.leaves_of(spark, deep_trees[0].ensemble)
+    vectors = vectors_of(deep_trees[0], held_out)
     columns = range(vectors.shape[1])
     found = leaves.swapped_log_odds(grown, vectors, vectors[::-1], columns)
     for column, log_odds in zip([-1, *columns], found.T):
@@ -259,9 +258,8 @@ def test_swapping_one_column_equals_scoring_the_swapped_rows(spark, deep_trees,
 
 
 def test_importance_of_single_category_values(spark, analysis, scores, held_out):
-    trees, slots = analysis.churn_model.base.trees, fit_slots(
-        analysis.split_customers, CATEGORICAL_INPUTS
-    )
+    trees = analysis.churn_model.base.trees
+    slots = fit_slots(analysis.split_customers, CATEGORICAL_INPUTS)
     found = frame(explanation.column_importance(held_out, trees, slots, 42), "position")
     test, drops = scores[scores.split == "test"], np.stack(found.drops)
     assert list(found.index) == list(range(8 + slots.count()))

@@ -162,9 +162,8 @@ def test_neighbour_map_still_beats_a_linear_one_with_ten_times_the_users(spark,
     def kept_neighbours(places):
         return np.mean([len(one & other) for one, other in zip(true, nearest(places))]) / 30
 
-    true, linear = nearest(frame(scaled, "user_id")), frame(
-        maps.linear_map(users, model), "user_id"
-    )
+    true = nearest(frame(scaled, "user_id"))
+    linear = frame(maps.linear_map(users, model), "user_id")
     found = frame(maps.neighbour_map(users, model, 42), "user_id")
     for size in (2, 3):
         baseline = kept_neighbours(linear.filter(like="pc").iloc[:, :size])

@@ -160,9 +160,8 @@ def test_the_backtest_sees_only_the_past(spark, analysis, data_dir, monkeypatch)
         )
         later = dated[dated.order_date.between(as_of + timedelta(1), as_of + timedelta(201))]
         assert set(rows.as_of) == {as_of} and (rows.lapsed != rows.index.isin(later.user_id)).all()
-    assert roc_area(rows.lapsed, rows.predicted_prob) > roc_area(
-        rows.lapsed, -rows.active_days
-    ) - 0.03
+    baseline = roc_area(rows.lapsed, -rows.active_days)
+    assert roc_area(rows.lapsed, rows.predicted_prob) > baseline - 0.03
 
     others = F.when(F.col("order_date") > as_of, F.col("user_id") + 1).otherwise(F.col("user_id"))
     monkeypatch.setattr(jobs, "read_table", lambda *_: orders.withColumn("user_id", others))
