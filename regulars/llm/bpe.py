@@ -29,7 +29,7 @@ from regulars.llm import corpus, tokenizer_files
 from regulars.llm.batches import Batches, Memo, per_worker, text_chunks
 from regulars.llm.tokenizer_files import ID_TYPE
 
-CACHED_PAIRS = 250_000
+CACHED_PAIRS = 150_000
 # Stands for the word-end suffix. Byte-level pieces never hold this character.
 _WORD_END = "\uffff"
 _NO_TOKEN = -1
@@ -191,7 +191,7 @@ def _encoded(docs: DataFrame, tokenizer_path: str, decoding: bool) -> DataFrame:
             yield rows.append_column("decoded", decoder(ids)) if decoding else rows
 
     schema = "doc_id bigint, n_tokens bigint, token_ids binary" + ", decoded string" * decoding
-    return corpus.texts(corpus.spread(docs)).mapInArrow(run, schema)
+    return corpus.texts(corpus.for_python(docs)).mapInArrow(run, schema)
 
 
 def _checked_tokenizer(path: str) -> str:

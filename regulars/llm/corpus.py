@@ -7,11 +7,12 @@ together with a hash of its text.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.operators.joins import estimated_bytes
 
+ARROW_BATCH_BYTES = 4 << 20
 _BYTES_PER_TASK = 1 << 20
 _SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -28,8 +29,20 @@ def row_key() -> Column:
     )
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to be read by all cores, ahead of costly work."""
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have a session send small batches to Python, unless it has a limit of its own.
+
+    Spark's default fills a batch with tens of megabytes of text, which the JVM and the worker each
+    hold several times outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
+def for_python(rows: DataFrame) -> DataFrame:
+    """Ready texts for costly work in Python: in small batches, and on all cores even if few."""
+    bound_arrow_batches(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     if not _BYTES_PER_TASK < size <= cores * _SMALL_BYTES_PER_CORE:

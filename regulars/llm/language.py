@@ -80,7 +80,7 @@ def fit_languages(
         sample = _balanced_sample(usable, counts, settings.max_training_rows // len(counts))
         landmarks = sample.where(F.col("nth") <= settings.landmarks // len(counts))
         weights = _solve(
-            corpus.spread(sample), _packed_spectra(landmarks, settings), len(counts), settings
+            corpus.for_python(sample), _packed_spectra(landmarks, settings), len(counts), settings
         )
     return LanguageModel(settings, [language for language, _ in counts], weights)
 
@@ -100,7 +100,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             score = scores.max(axis=1).clip(0, 1).astype(np.float64) * lettered
             yield pa.record_batch({"doc_id": chunk["doc_id"], "lang_pred": best, "score": score})
 
-    rows = corpus.texts(corpus.spread(docs)).withColumn("lettered", _has_letter())
+    rows = corpus.texts(corpus.for_python(docs)).withColumn("lettered", _has_letter())
     return rows.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 

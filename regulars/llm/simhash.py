@@ -112,7 +112,7 @@ def close_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame
 
 def _grouped(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     hashed = fingerprint(F.col("text"), settings.shingle_words).alias("fingerprint")
-    rows = corpus.spread(docs).select(corpus.row_key().alias("row_key"), hashed)
+    rows = corpus.for_python(docs).select(corpus.row_key().alias("row_key"), hashed)
     rows = materialise(rows, "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(
         F.min("row_key.doc_id").alias("first_id"), F.count("*").alias("copies")

@@ -71,6 +71,7 @@ def write_token_files(
     A shard is closed by the document that takes it to `shard_tokens`; no document is split.
     """
     spark = docs.sparkSession
+    corpus.bound_arrow_batches(spark)
     encoder = per_worker(spark, _text_encoder, tokenizer_files.read_tokenizer(tokenizer_path))
 
     def build_shards(batches: Batches) -> Iterator[pa.RecordBatch]:

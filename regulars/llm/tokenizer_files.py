@@ -16,7 +16,7 @@ from regulars.errors import InputError
 from regulars.llm.batches import Memo
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 340_000
 
 # The characters with the Unicode property White_Space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -123,7 +123,7 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Per document: `doc_id` and `score`."""
-    rows = corpus.texts(corpus.spread(docs))
+    rows = corpus.texts(corpus.for_python(docs))
     return rows.select("doc_id", model.score(F.col("text")).alias("score"))
 
 
@@ -131,7 +131,7 @@ def drop_toxic(
     docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The documents that score below the threshold, with all their columns."""
-    return corpus.spread(docs).where(model.score(corpus.whole_text()) < threshold)
+    return corpus.for_python(docs).where(model.score(corpus.whole_text()) < threshold)
 
 
 def _term_buckets(

@@ -74,7 +74,7 @@ def write_archives(
     that takes it to `archive_bytes`.
     """
     stated = F.col(time_column).cast("timestamp") if time_column else F.lit(None)
-    captures = corpus.spread(pages).select(
+    captures = corpus.for_python(pages).select(
         F.col("page_id").cast("bigint"),
         corpus.whole_text("url").alias("url"),
         F.unix_seconds(F.coalesce(stated, F.lit(crawl_time))).alias("seconds"),
