@@ -31,6 +31,7 @@ from regulars.llm.tokenizer_files import ID_TYPE
 from regulars.sources import files
 
 SHARD_TOKENS = 1 << 22
+CACHED_WORDS = 690_000
 SUFFIX = ".tokens"
 MANIFEST = "_manifest.json"
 _MAGIC = b"EFTOK01\0"
@@ -140,7 +141,7 @@ def _text_encoder(description: str) -> tuple[Callable[[str], bytes], int]:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     if tokenizer_files.has_plain_added_tokens(tokenizer):
-        return tokenizer_files.word_by_word(tokenizer, encode_word), highest
+        return tokenizer_files.word_by_word(tokenizer, encode_word, CACHED_WORDS), highest
     return encode_whole, highest
 
 

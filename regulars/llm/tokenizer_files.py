@@ -75,7 +75,9 @@ def has_plain_added_tokens(tokenizer: Tokenizer) -> bool:
     )
 
 
-def word_by_word(tokenizer: Tokenizer, encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
+def word_by_word(
+    tokenizer: Tokenizer, encode: Callable[[str], bytes], cached_words: int = CACHED_WORDS
+) -> Callable[[str], bytes]:
     """An encoder of whole texts, given one for stretches without added tokens.
 
     Texts are cut at added tokens and then into words, whose ids are cached. A tokenizer whose
@@ -89,7 +91,7 @@ def word_by_word(tokenizer: Tokenizer, encode: Callable[[str], bytes]) -> Callab
     split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
     pieces = piece_splitter(tokenizer)
     cuttable = pieces(_PROBE) == [piece for word in _WORD.findall(_PROBE) for piece in pieces(word)]
-    cached = Memo(encode, CACHED_WORDS).__getitem__
+    cached = Memo(encode, cached_words).__getitem__
 
     def encode_stretch(stretch: str) -> bytes:
         return b"".join(map(cached, _WORD.findall(stretch))) if cuttable else encode(stretch)
