@@ -14,6 +14,7 @@ null or repeated ids pass through. An empty table gives no rows.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,16 +44,22 @@ class TrustSettings:
     Scores are scaled so that a wholly blocked host without links has distrust 1, at any graph size.
     With `tie_subdomains`, a host and its parent domain count as linking to each other, which
     gives a crawl without links between hosts a graph as well.
+
+    Scores spread until further steps could add no more than `tolerance` of their total. `steps`, if
+    given, is the most links that they may travel from a seed.
     """
 
     damping: float = 0.85
-    steps: int = 20
+    tolerance: float = 0.01
+    steps: int | None = None
     block_margin: float = 0.75
     tie_subdomains: bool = False
 
     def __post_init__(self) -> None:
-        if self.steps < 1 or not 0 <= self.damping < 1:
-            raise ValueError("propagation needs at least one step and a damping in [0, 1)")
+        if self.tolerance <= 0 or not 0 <= self.damping < 1:
+            raise ValueError("propagation needs a positive tolerance and a damping in [0, 1)")
+        if self.steps is not None and self.steps < 1:
+            raise ValueError("propagation needs at least one step")
 
 
 def judge_urls(
@@ -108,13 +115,15 @@ def propagate(
     Each step is `score = seed + damping * inflow`, where a host divides its trust among the hosts
     it links to and its distrust among those that link to it. Both travel in the same join. What
     reaches a dead end stays there, which rescales the usual PageRank but keeps its order. Repeated
-    links count once; links of a host to itself or with a null end do not count.
+    links count once; links of a host to itself or with a null end do not count. Null, NaN and
+    negative seeds count as zero.
     """
     arcs = _arcs(links)
     hubs = hot_keys_of(arcs, "host")
-    seeds = seeds.select("host", "trust", "distrust").fillna(0.0).where("trust > 0 OR distrust > 0")
-    scores = seeds
-    for step in range(1, settings.steps + 1):
+    usable = (f"greatest(nanvl({name}, 0), 0D) AS {name}" for name in ("trust", "distrust"))
+    seeds = seeds.selectExpr("host", *usable).where("trust > 0 OR distrust > 0")
+    scores, masses = seeds, _masses(seeds)
+    for step in count(1):
         inflow = look_up(arcs, scores, "host", "neighbour", "inner", hubs).select(
             F.col("neighbour").alias("host"),
             (F.expr("trust * trust_share") * settings.damping).alias("trust"),
@@ -122,9 +131,27 @@ def propagate(
         )
         totals = (F.sum(name).alias(name) for name in ("trust", "distrust"))
         scores = inflow.unionByName(seeds).groupBy("host").agg(*totals)
-        if step % _STEPS_PER_TABLE == 0 or step == settings.steps:
+        if step == settings.steps:
+            return materialise(scores, "scores")
+        if step % _STEPS_PER_TABLE == 0:
             scores = materialise(scores, "scores")
-    return scores
+            earlier, masses = masses, _masses(scores)
+            if _settled(earlier, masses, settings):
+                return scores
+
+
+def _masses(scores: DataFrame) -> Sequence[float]:
+    return scores.selectExpr("nvl(sum(trust), 0)", "nvl(sum(distrust), 0)").first()
+
+
+def _settled(earlier: Sequence[float], masses: Sequence[float], settings: TrustSettings) -> bool:
+    """Scores only rise, and each step adds at most `damping` times what the one before added.
+
+    So the gain between two stored tables bounds all that is still to come, as a geometric series.
+    """
+    decay = settings.damping**_STEPS_PER_TABLE
+    to_come = ((now - before) * decay / (1 - decay) for before, now in zip(earlier, masses))
+    return not any(rest > settings.tolerance * now for rest, now in zip(to_come, masses))
 
 
 def _arcs(links: DataFrame) -> DataFrame:

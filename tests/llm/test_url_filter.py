@@ -91,8 +91,21 @@ def test_scores_equal_dense_pagerank_around_a_salted_hub(spark, no_broadcasts):
         assert scores == pytest.approx(expected)
 
 
+def test_scores_settle_on_the_exact_solution_of_a_ring(spark):
+    size, settings = 12, TrustSettings(damping=0.7, tolerance=1e-3)
+    ring = [(str(n), str((n + 1) % size)) for n in range(size)]
+    links = local_frame(spark, ring, "source string, target string")
+    seeded = local_frame(spark, [("0", 1.0, 2.0), ("3", float("nan"), -1.0)], SEEDS)
+    found = {int(host): scores for host, *scores in propagate(links, seeded, settings).collect()}
+    hops = np.arange(size)
+    exact = np.array([0.7**hops, 2 * 0.7 ** (-hops % size)]) / (1 - 0.7**size)
+    missing = np.abs(exact - np.array([found[n] for n in hops]).T).sum(axis=1)
+    assert (missing <= settings.tolerance * exact.sum(axis=1)).all()
+
+
 def test_an_empty_table_gives_no_rows(spark):
-    assert judge_urls(local_frame(spark, [], PAGES), [], SHORT).count() == 0
+    for settings in (SHORT, TrustSettings()):
+        assert judge_urls(local_frame(spark, [], PAGES), [], settings).count() == 0
 
 
 def test_the_job_judges_every_page(spark, corpus_dir):
