@@ -7,7 +7,9 @@ additive weights cannot express.
 
 Spark draws a bounded sample of labelled texts, counts their terms by class and keeps the most
 telling ones. The machine is fitted on that sample, and every document is then scored in one pass
-without a shuffle.
+without a shuffle. The further a term leans to one class, the less its weight is penalised (Zou,
+"The adaptive lasso and its oracle properties", 2006), so that a rare slur is learned in preference
+to the common words that happen to stand beside it.
 
 A null or empty text gets the score of a text without known terms. Null labels and labels without a
 document teach nothing; a text that is labelled more than once counts once, as toxic if any label
@@ -32,6 +34,9 @@ from regulars.sources.scratch import materialise, scratch_scope
 
 THRESHOLD = 0.5
 _BATCH_ROWS = 256
+# Each term counts as also seen in this many texts of the overall class mix.
+_PRIOR_TEXTS = 4
+_LEAST_LEANING = 0.1
 # The last bits of a matrix product depend on a row's place in its batch.
 _SCORE_DIGITS = 10
 
@@ -40,15 +45,17 @@ _SCORE_DIGITS = 10
 class MachineSettings:
     """The fit sees at most `max_training_rows` labelled texts, with `max_terms` terms in all.
 
-    `sparsity` is the log-loss, summed over texts, that a unit of weight or factor length must save.
+    `sparsity` is the log-loss, summed over texts, that a unit of weight must save if its term
+    shifts the log-odds by one. `factor_sparsity` is that for a unit of any term's factor length.
     """
 
     max_training_rows: int = 50_000
     max_terms: int = 2_048
     bucket_bits: int = 21
-    stem_lengths: tuple[int, ...] = (4, 5, 6)
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     factors: int = 8
-    sparsity: float = 1.0
+    sparsity: float = 4.0
+    factor_sparsity: float = 3.0
     steps: int = 800
     learning_rate: float = 0.5
     seed: int = 42
@@ -116,9 +123,9 @@ def fit_toxicity(
     labelled = corpus.texts(docs).join(F.broadcast(chosen), "doc_id")
     with scratch_scope(docs.sparkSession):
         sample = materialise(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "sample")
-        terms = _telling_terms(sample, settings)
+        terms, leanings = _telling_terms(sample, settings)
         bits, toxic = _examples(sample, terms, settings)
-    return _train(bits, toxic, terms, settings)
+    return _train(bits, toxic, terms, leanings, settings)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -158,8 +165,11 @@ def _presence_reader(
     return presence
 
 
-def _telling_terms(sample: DataFrame, settings: MachineSettings) -> np.ndarray:
-    """The buckets whose texts depart most from the overall toxic share, by the G statistic."""
+def _telling_terms(sample: DataFrame, settings: MachineSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose texts depart most from the overall toxic share, by the G statistic.
+
+    With them comes how far each shifts the log-odds, in either direction.
+    """
     buckets = 1 << settings.bucket_bits
 
     def count(batches: Batches) -> np.ndarray:
@@ -176,9 +186,12 @@ def _telling_terms(sample: DataFrame, settings: MachineSettings) -> np.ndarray:
     observed = counts[:, seen]
     class_sizes = dict(sample.groupBy("toxic").count().collect())
     sizes = np.array([[class_sizes.get(label, 0)] for label in (0, 1)])
-    expected = observed.sum(axis=0) * (sizes + 1) / (sizes.sum() + 2)
+    shares = (sizes + 1) / (sizes.sum() + 2)
+    expected = observed.sum(axis=0) * shares
     surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    return np.sort(seen[np.argsort(-surprise, kind="stable")[: settings.max_terms]])
+    telling = np.sort(np.argsort(-surprise, kind="stable")[: settings.max_terms])
+    clean, toxic = np.log(observed[:, telling] / shares + _PRIOR_TEXTS)
+    return seen[telling], np.abs(toxic - clean)
 
 
 def _examples(
@@ -201,7 +214,11 @@ def _examples(
 
 
 def _train(
-    bits: np.ndarray, labels: np.ndarray, terms: np.ndarray, settings: MachineSettings
+    bits: np.ndarray,
+    labels: np.ndarray,
+    terms: np.ndarray,
+    leanings: np.ndarray,
+    settings: MachineSettings,
 ) -> FactorizationMachine:
     """Minibatch AdaGrad on the log-loss, shrinking the parameters of idle terms to zero."""
     random = np.random.default_rng(settings.seed)
@@ -216,10 +233,11 @@ def _train(
     if not len(terms):
         return machine
     size, rate = min(_BATCH_ROWS, len(labels)), settings.learning_rate
-    penalty = settings.sparsity * size / len(labels)
+    batch_share = size / len(labels)
+    penalties = settings.sparsity / np.square(np.maximum(leanings, _LEAST_LEANING))[:, None]
     bias = _ProximalAdaGrad(machine.bias[:, None], rate, penalty=0)
-    weights = _ProximalAdaGrad(machine.weights[:, None], rate, penalty)
-    factors = _ProximalAdaGrad(machine.factors, rate / 5, penalty)
+    weights = _ProximalAdaGrad(machine.weights[:, None], 2 * rate, penalties * batch_share)
+    factors = _ProximalAdaGrad(machine.factors, rate / 5, settings.factor_sparsity * batch_share)
     for step in range(settings.steps):
         picked = random.choice(len(labels), size, replace=False)
         present = np.unpackbits(bits[picked], axis=1, count=len(terms)).astype(np.float32)
@@ -236,7 +254,7 @@ def _train(
 class _ProximalAdaGrad:
     """Updates the rows of a matrix in place, under a penalty on the length of each row."""
 
-    def __init__(self, values: np.ndarray, rate: float, penalty: float):
+    def __init__(self, values: np.ndarray, rate: float, penalty: float | np.ndarray):
         self._values, self._rate, self._penalty = values, rate, penalty
         self._squares = np.ones((len(values), 1))
 
