@@ -1,8 +1,9 @@
 """Exact duplicates: group by a 128-bit content hash, then compare bytes inside the groups.
 
-Only narrow digests are shuffled for all documents. Texts are compared just for the rows that share
-a hash, by grouping on the text itself, so that every task ships each distinct text once however
-many copies it holds. Everything is a built-in expression.
+Groups and their keepers are worked out on narrow digests. Texts are compared just for the rows that
+share a hash, by grouping on the text itself, so that every task ships each distinct text once
+however many copies it holds. A hash that turns out to have several texts is split by their bytes;
+no other text is stored or joined. Everything is a built-in expression.
 
 A null text counts as empty, and all empty texts form one group. Among equal texts the longest
 original stays, then the smallest id; a null id comes last. Of rows that are equal in all of that,
@@ -35,81 +36,81 @@ class Equality:
     content_hash: Callable[[Column], Column] = md5_bytes
 
     def content(self) -> Column:
-        """The bytes that are compared, for a packed row."""
-        text = F.coalesce("row.text", F.lit(""))
+        """The bytes of `text` that are compared."""
+        text = F.coalesce("text", F.lit(""))
         return (F.regexp_replace(text, self.ignored, "") if self.ignored else text).cast("binary")
 
 
 def exact_groups(docs: DataFrame, equality: Equality = Equality()) -> DataFrame:
     """Per row: `doc_id`, `keep_id`, `group_size`, `kept` and the content's `text_sha256`."""
-    rows = corpus.packed(docs.select(F.col("doc_id").cast("bigint"), "text"))
     sha256 = F.sha2(equality.content(), 256).alias("text_sha256")
-    digests = _digests(rows, equality, sha256)
-    suspects = _sharing_a_hash(digests)
-    unique = digests.join(suspects, "row_key", "left_anti").selectExpr(
-        "row_key.doc_id",
-        "row_key.doc_id AS keep_id",
-        "1L AS group_size",
-        "true AS kept",
-        "text_sha256",
+    return _verified_groups(docs, equality, sha256).selectExpr(
+        "row_key.doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
-    compared = materialise(
-        _contents(rows, suspects, equality).select(
-            "row.doc_id", "hash", "content", "rank", F.monotonically_increasing_id().alias("tag")
-        ),
-        "compared",
-    )
-    groups = compared.groupBy("hash", F.col("content").alias("group_content")).agg(
-        F.min(F.struct("rank", "tag")).alias("keeper"), F.count("*").alias("group_size")
-    )
-    groups = materialise(groups.withColumn("text_sha256", F.sha2("group_content", 256)), "groups")
-    copies = (
-        look_up(compared, groups, "hash", spread_by="tag", how="inner")
-        .where("content = group_content")
-        .selectExpr(
-            "doc_id",
-            "keeper.rank.doc_id AS keep_id",
-            "group_size",
-            "tag = keeper.tag AS kept",
-            "text_sha256",
-        )
-    )
-    return unique.unionByName(copies)
 
 
 def drop_exact_copies(docs: DataFrame, equality: Equality = Equality()) -> DataFrame:
     """One row of each group of equal texts, with all its columns."""
-    rows = corpus.packed(docs)
-    suspects = _sharing_a_hash(_digests(rows, equality))
-    keepers = (
-        _contents(rows, suspects, equality)
-        .groupBy("hash", "content")
-        .agg(F.min_by("row", "rank").alias("row"))
-    )
-    return marks.unmarked(docs, suspects).union(keepers.select("row.*"))
+    members = _verified_groups(docs, equality).where("group_size > 1")
+    return marks.without_copies(docs, members, members.where("kept"))
 
 
-def _digests(rows: DataFrame, equality: Equality, *more: Column) -> DataFrame:
+def _verified_groups(docs: DataFrame, equality: Equality, *more: Column) -> DataFrame:
+    """The groups by hash, split wherever the bytes inside one differ."""
+    row_key = corpus.row_key().alias("row_key")
     content_hash = equality.content_hash(equality.content()).alias("hash")
-    return materialise(rows.select("row_key", content_hash, *more), "digests")
-
-
-def _sharing_a_hash(digests: DataFrame) -> DataFrame:
-    """Each `row_key` whose hash occurs in more than one row."""
-    shared = materialise(digests.groupBy("hash").count().where("count > 1").drop("count"), "shared")
-    suspects = look_up(digests, shared, "hash", spread_by="row_key", how="inner")
-    return materialise(suspects.select("row_key").distinct(), "suspects")
-
-
-def _contents(rows: DataFrame, suspects: DataFrame, equality: Equality) -> DataFrame:
-    """The suspect rows with their `content`, its `hash`, and a `rank` whose lowest value stays."""
-    rank = F.struct(
-        (-F.coalesce(F.length("row.text"), F.lit(0))).alias("shortness"),
-        F.col("row.doc_id").isNull().alias("nameless"),
-        F.col("row.doc_id").alias("doc_id"),
+    digests = materialise(docs.select(row_key, content_hash, _rank(), *more), "digests")
+    groups = _groups_by_hash(digests)
+    suspects = materialise(groups.where("group_size > 1").select("row_key").distinct(), "suspects")
+    contents = marks.with_marks(docs.select(row_key, "text"), suspects).select(
+        "row_key", equality.content().alias("content")
+    )
+    rehashed = equality.content_hash(F.col("content")).alias("hash")
+    collisions = contents.select("content").distinct().groupBy(rehashed).count().where("count > 1")
+    collisions = materialise(collisions.select("hash"), "collisions")
+    if collisions.isEmpty():
+        return groups
+    colliding = look_up(contents.select("*", rehashed), collisions, "hash", "row_key", "inner")
+    return _groups_by_hash(_told_apart(digests, colliding))
+
+
+def _rank() -> Column:
+    """A value that no two rows share; the row with the lowest of a group stays."""
+    return F.struct(
+        (-F.coalesce(F.length("text"), F.lit(0))).alias("shortness"),
+        F.col("doc_id").isNull().alias("nameless"),
+        F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.monotonically_increasing_id().alias("tag"),
+    ).alias("rank")
+
+
+def _groups_by_hash(digests: DataFrame) -> DataFrame:
+    """Digests with `keep_id`, `group_size` and `kept` in place of their hash and rank."""
+    shared = digests.groupBy("hash").agg(F.min("rank").alias("keeper"), F.count("*").alias("size"))
+    shared = materialise(shared.where("size > 1"), "shared")
+    keeper = F.coalesce("keeper", "rank")
+    groups = look_up(digests, shared, "hash", spread_by="rank").withColumns(
+        {
+            "keep_id": keeper["doc_id"],
+            "group_size": F.coalesce("size", F.lit(1)),
+            "kept": keeper == F.col("rank"),
+        }
+    )
+    return materialise(groups.drop("hash", "rank", "keeper", "size"), "groups")
+
+
+def _told_apart(digests: DataFrame, colliding: DataFrame) -> DataFrame:
+    """Digests in which each distinct `content` of the colliding rows has a `hash` of its own."""
+    colliding = materialise(colliding.withColumn("route", F.xxhash64("content")), "colliding")
+    variants = colliding.select("route", F.col("content").alias("variant_content")).distinct()
+    variants = variants.withColumn("variant", F.monotonically_increasing_id())
+    numbered = (
+        look_up(colliding, materialise(variants, "variants"), "route", "row_key", "inner")
+        .where("content = variant_content")
+        .select("row_key", "hash", "variant")
+        .distinct()
     )
-    return (
-        marks.with_marks(rows, suspects)
-        .select("row", equality.content().alias("content"), rank.alias("rank"))
-        .withColumn("hash", equality.content_hash(F.col("content")))
+    extended = digests.join(numbered, ["row_key", "hash"], "left").withColumn(
+        "hash", F.concat_ws("/", F.hex("hash"), "variant")
     )
+    return materialise(extended.drop("variant"), "digests")

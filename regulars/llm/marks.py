@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from regulars.llm import corpus
 from regulars.operators.joins import is_small
+from regulars.sources.scratch import materialise
 
 MAX_FILTER_WORDS = 1 << 22
 _MARKS_PER_WORD = 4
@@ -32,6 +33,27 @@ def unmarked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     return with_marks(corpus.packed(docs), marks.select("row_key"), "left_anti").select("row.*")
 
 
+def without_copies(docs: DataFrame, members: DataFrame, keepers: DataFrame) -> DataFrame:
+    """All documents outside groups of copies, and one row for each `row_key` of `keepers`.
+
+    `members` has a `row_key` for every row of a group. A keeper stays where it is, unless its own
+    row is repeated; only such rows are brought together to pick one.
+    """
+    roles = members.selectExpr("row_key", "false AS keeper").union(
+        keepers.selectExpr("row_key", "true AS keeper")
+    )
+    counted = roles.groupBy("row_key").agg(
+        F.expr("any(keeper) AS stays"), F.expr("count_if(NOT keeper) AS occurrences")
+    )
+    surplus = counted.where("occurrences > 1 OR NOT stays").drop("occurrences")
+    surplus = materialise(surplus, "surplus")
+    kept, repeated = unmarked(docs, surplus), surplus.where("stays").select("row_key")
+    if repeated.isEmpty():
+        return kept
+    together = with_marks(corpus.packed(docs), materialise(repeated, "repeated")).groupBy("row_key")
+    return kept.union(together.agg(F.any_value("row").alias("row")).select("row.*"))
+
+
 def _sieved(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Add `passes`, which is true for every marked row. Each mark sets a few bits of one word."""
     words = min(MAX_FILTER_WORDS, marks.count() // _MARKS_PER_WORD + 1)

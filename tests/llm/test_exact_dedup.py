@@ -51,8 +51,9 @@ def test_groups_match_brute_force(spark, equality):
     assert bag(kept.select("doc_id", "text")) == bag(keepers)
 
 
-def test_a_hot_group_is_salted_without_changing_the_result(spark, no_broadcasts):
-    assert bag(exact_groups(documents(spark, ROWS))) == bag(expected_report(ROWS))
+@pytest.mark.parametrize("equality", [Equality(), COLLIDING], ids=["md5", "colliding hash"])
+def test_a_hot_group_is_salted_without_changing_the_result(spark, no_broadcasts, equality):
+    assert bag(exact_groups(documents(spark, ROWS), equality)) == bag(expected_report(ROWS))
 
 
 def test_without_ignored_characters_the_smallest_id_stays(spark):
