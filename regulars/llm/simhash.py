@@ -78,14 +78,11 @@ def simhash_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings(
 
 def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns."""
-    members = _grouped(docs, settings).where("group_size > 1").select("row_key", "component")
-    members = materialise(members.distinct(), "members")
-    keepers = (
-        marks.with_marks(corpus.packed(docs), members)
-        .groupBy("component")
-        .agg(F.expr("min_by(row, struct(row_key.doc_id IS NULL, row_key)) AS row"))
-    )
-    return marks.unmarked(docs, members).union(keepers.select("row.*"))
+    members = _grouped(docs, settings).where("group_size > 1")
+    members = materialise(members.select("row_key", "component", "component_id"), "members")
+    first = members.where("row_key.doc_id <=> component_id")
+    keepers = first.groupBy("component").agg(F.min("row_key").alias("row_key"))
+    return marks.without_copies(docs, members, keepers)
 
 
 def close_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:

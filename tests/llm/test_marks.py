@@ -1,6 +1,8 @@
 import pytest
 
 from regulars.llm import corpus, marks
+from regulars.llm.exact_dedup import drop_exact_copies
+from regulars.llm.simhash import drop_near_copies
 from regulars.sources.scratch import materialise
 from tests.llm.samples import bag, documents, odd_rows, with_clashing_columns
 
@@ -17,6 +19,26 @@ def test_the_filter_changes_no_result(spark, no_broadcasts, monkeypatch, filter_
     assert bag(marks.unmarked(docs, marked)) == bag(docs.where(f"NOT {chosen}"))
 
 
+def test_a_repeated_keeper_stays_once_when_marks_are_too_many_to_broadcast(spark, no_broadcasts):
+    grouped = [(None, "a"), (None, "a"), (1, "a"), (2, "b"), (3, "b"), (3, "b")]
+    docs = with_clashing_columns(documents(spark, [*grouped, (2, "c")]))
+    members = corpus.packed(documents(spark, grouped))
+    keepers = corpus.packed(documents(spark, [(None, "a"), (2, "b")]))
+    kept = marks.without_copies(docs, members, keepers)
+    assert kept.columns == docs.columns
+    assert bag(kept.select("doc_id", "text")) == bag([(None, "a"), (2, "b"), (2, "c")])
+
+
+@pytest.mark.parametrize("drop_copies", [drop_exact_copies, drop_near_copies])
+def test_keepers_are_picked_in_one_scan_without_a_shuffle(spark, capsys, drop_copies):
+    docs = materialise(documents(spark, [(n, f"text {n % 5}") for n in range(50)]), "documents")
+    kept = drop_copies(docs)
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("text:string") == 1 and "Exchange hashpartitioning" not in plan
+    assert bag(kept.select("doc_id")) == [(n,) for n in range(5)]
+
+
 def test_few_unmarked_rows_pass_the_filter(spark):
     rows = corpus.packed(documents(spark, ROWS))
     passing = marks._sieved(rows, rows.where("row.doc_id < 1000")).where("passes")
