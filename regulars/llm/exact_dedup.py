@@ -61,8 +61,9 @@ def _verified_groups(docs: DataFrame, equality: Equality, *more: Column) -> Data
     content_hash = equality.content_hash(equality.content()).alias("hash")
     digests = materialise(docs.select(row_key, content_hash, _rank(), *more), "digests")
     groups = _groups_by_hash(digests)
-    suspects = materialise(groups.where("group_size > 1").select("row_key").distinct(), "suspects")
-    contents = marks.with_marks(docs.select(row_key, "text"), suspects).select(
+    suspects = materialise(groups.where("group_size > 1").select("row_key"), "suspects")
+    # A row that is wrongly let through has a hash of its own, so it cannot look like a collision.
+    contents = marks.possibly_marked(docs.select(row_key, "text"), suspects).select(
         "row_key", equality.content().alias("content")
     )
     rehashed = equality.content_hash(F.col("content")).alias("hash")

@@ -28,6 +28,13 @@ def with_marks(rows: DataFrame, marks: DataFrame, how: str = "inner") -> DataFra
     return joined.drop("passes")
 
 
+def possibly_marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """All marked rows and perhaps a few others, without shuffling any of them."""
+    if is_small(marks):
+        return rows.join(marks, "row_key", "left_semi")
+    return _sieved(rows, marks).where("passes").drop("passes")
+
+
 def unmarked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """The documents without a mark, with all their columns."""
     return with_marks(corpus.packed(docs), marks.select("row_key"), "left_anti").select("row.*")

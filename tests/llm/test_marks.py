@@ -16,6 +16,8 @@ def test_the_filter_changes_no_result(spark, no_broadcasts, monkeypatch, filter_
     marked = materialise(corpus.packed(docs.where(chosen)).select("row_key").distinct(), "marks")
     picked = marks.with_marks(corpus.packed(docs), marked).select("row.*")
     assert bag(picked) == bag(docs.where(chosen))
+    let_through = marks.possibly_marked(corpus.packed(docs), marked).select("row.*")
+    assert bag(let_through.where(chosen)) == bag(picked)
     assert bag(marks.unmarked(docs, marked)) == bag(docs.where(f"NOT {chosen}"))
 
 
