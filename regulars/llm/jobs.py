@@ -7,10 +7,11 @@ The folder holds `documents`, `labels`, `benchmark`, `pages` and `conversations`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.errors import DataCheckError
 from regulars.llm import bpe, corpus, token_files, warc
 from regulars.llm.capture_index import capture_histories
 from regulars.llm.chat_format import audit_chats, format_chats
-from regulars.llm.chat_layouts import canonical_turns
+from regulars.llm.chat_layouts import canonical_turns, layout_census
 from regulars.llm.decontamination import flag_contaminated
 from regulars.llm.exact_dedup import exact_groups
 from regulars.llm.language import fit_languages, predict_languages
@@ -69,9 +70,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_chats(records: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Format JSON chat records of all known layouts, store them and audit what was stored."""
-    turns = canonical_turns(records).where("layout IS NOT NULL")
-    output = Output.named(records.sparkSession, output_dir, "formatted_chats")
+    """Format JSON chat records of all known layouts, store them and audit what was stored.
+
+    A record of no known layout would leave a gap in its conversation. If there are any, the job
+    stores them as `unmatched_chats`, with an `unmatched_chat_census`, and fails without publishing.
+    """
+    spark, turns = records.sparkSession, canonical_turns(records)
+    unmatched = turns.where("layout IS NULL").drop("role").withColumnRenamed("text", "record")
+    if count := unmatched.count():
+        set_aside = Output.named(spark, output_dir, "unmatched_chats")
+        census = layout_census(set_aside.save_table(unmatched))
+        Output.named(spark, output_dir, "unmatched_chat_census").save_table(census)
+        raise DataCheckError(f"{count} chat records fit no known layout; see {set_aside.path}")
+    output = Output.named(spark, output_dir, "formatted_chats")
     return audit_chats(output.save_table(format_chats(turns)))
 
 

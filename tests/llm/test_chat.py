@@ -7,10 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from regulars.errors import DataCheckError
 from regulars.llm import jobs
 from regulars.llm.chat_format import ChatTemplate, audit_chats, format_chats
 from regulars.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns, layout_census
 from regulars.sources.local import local_frame
+from regulars.sources.outputs import Output
 from tests.llm.samples import ODD_TEXTS, bag, with_clashing_columns
 
 RECORDS = "conv_id bigint, turn bigint, record string"
@@ -120,6 +122,18 @@ def test_odd_and_very_long_conversations_are_read_back_whole(spark):
     assert sum(row.formatted_chars for row in audit) == written
 
 
+def test_unmatched_records_are_stored_and_no_shortened_chat_is_published(spark, tmp_path):
+    unmatched = [(1, 1, '{"says": "ho"}'), (2, 0, '{"says": "hi"}'), (None, 0, "{broken")]
+    records = local_frame(spark, [(1, 0, '{"role": "user", "text": "hi"}'), *unmatched], RECORDS)
+    with pytest.raises(DataCheckError, match="3 chat records"):
+        jobs.publish_chats(records, str(tmp_path))
+    stored = Output(spark, f"{tmp_path}/unmatched_chats").load_table()
+    assert bag(stored.select("conv_id", "turn", "record")) == bag(unmatched)
+    census = Output(spark, f"{tmp_path}/unmatched_chat_census").load_table()
+    assert bag(census.select("records", "example_conv_id")) == [(1, None), (2, 1)]
+    assert Output(spark, f"{tmp_path}/formatted_chats").latest() is None
+
+
 def test_publishing_stores_and_audits_a_table_of_turns(spark, corpus_dir, tmp_path):
     turns, chats = jobs.read(spark, corpus_dir, "conversations"), {}
     for row in turns.orderBy("turn").collect():
