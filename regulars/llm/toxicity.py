@@ -5,9 +5,9 @@ vector, and every pair of terms adds the product of their vectors (Rendle, "Fact
 2010). So the model can learn that an insult is toxic only beside the mention of a group, which
 additive weights cannot express.
 
-Spark draws a bounded sample of labelled texts, counts their terms by class and keeps the most
-telling ones. The machine is fitted on that sample, and every document is then scored in one pass
-without a shuffle.
+Spark draws a bounded sample of labelled texts and lists the terms of each. The machine is fitted on
+these sparse rows, with a weight and factors for every term in them, since a term that says nothing
+alone may tell in a pair. Every document is then scored in one pass without a shuffle.
 
 A null or empty text gets the score of a text without known terms. Null labels and labels without a
 document teach nothing; a text that is labelled more than once counts once, as toxic if any label
@@ -16,8 +16,9 @@ repeated ids pass through. An empty table gives no rows.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +26,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.llm import corpus
-from regulars.llm.batches import Batches, map_texts, sum_over_tasks, text_chunks
+from regulars.llm.batches import Batches, map_texts, text_chunks
 from regulars.llm.terms import TermHasher, bucket
 from regulars.sources import files
 from regulars.sources.scratch import materialise, scratch_scope
 
 THRESHOLD = 0.5
 _BATCH_ROWS = 256
-# The last bits of a matrix product depend on a row's place in its batch.
+# The last bits of vectorised arithmetic can depend on a row's place in its batch.
 _SCORE_DIGITS = 10
 
 
 @dataclass(frozen=True)
 class MachineSettings:
-    """The fit sees at most `max_training_rows` labelled texts, with `max_terms` terms in all.
+    """The fit sees at most `max_training_rows` labelled texts, with all their terms.
 
     `sparsity` is the log-loss, summed over texts, that a unit of weight or factor length must save.
+    The most telling `warm_up_terms` take `steps` alone, before all terms take as many together.
     """
 
     max_training_rows: int = 50_000
-    max_terms: int = 2_048
+    warm_up_terms: int = 2_048
     bucket_bits: int = 21
     stem_lengths: tuple[int, ...] = (4, 5, 6)
     factors: int = 8
@@ -54,9 +56,23 @@ class MachineSettings:
     seed: int = 42
 
 
+class _Rows(NamedTuple):
+    """The distinct terms of some texts, text after text, and how many each text has."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per text, the sum of its terms' values."""
+        sums, filled = np.zeros((len(self.sizes), *values.shape[1:])), self.sizes > 0
+        starts = (np.cumsum(self.sizes) - self.sizes)[filled]
+        sums[filled] = np.add.reduceat(values.take(self.terms, axis=0), starts)
+        return sums
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """The bias, and a weight and a row of factors for each bucket in `terms`."""
+    """The bias, and a weight and factors for each bucket in `terms`; all others are 0."""
 
     settings: MachineSettings
     terms: np.ndarray
@@ -64,11 +80,11 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability and the sum of factors for each row of 0/1 term indicators."""
-        own = self.weights - np.square(self.factors).sum(axis=1) / 2
-        sums = present @ self.factors
-        logits = self.bias + present @ own + np.square(sums).sum(axis=1) / 2
+    def forward(self, rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
+        """The probability and the sum of factors for each row of positions in `terms`."""
+        own = self.weights - _squared_lengths(self.factors) / 2
+        sums = rows.sums(self.factors)
+        logits = self.bias + rows.sums(own) + _squared_lengths(sums) / 2
         return (1 + np.tanh(logits / 2)) / 2, sums
 
     def score(self, text: Column) -> Column:
@@ -76,10 +92,13 @@ class FactorizationMachine:
 
         @F.arrow_udf("double")
         def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            presence = _presence_reader(self.terms, self.settings)
+            hasher, slots = TermHasher(), _slots(self.terms, self.settings)
+
+            def probabilities(texts: list[str]) -> np.ndarray:
+                return self.forward(_term_rows(hasher, texts, self.settings, slots))[0]
+
             for batch in batches:
-                scores = map_texts(lambda texts: self.forward(presence(texts) * 1.0)[0], batch)
-                yield pa.array(scores.round(_SCORE_DIGITS))
+                yield pa.array(map_texts(probabilities, batch).round(_SCORE_DIGITS))
 
         return of_texts(text)
 
@@ -92,6 +111,8 @@ class FactorizationMachine:
     def load(cls, spark: SparkSession, folder: str) -> "FactorizationMachine":
         """Read what `save` wrote."""
         settings, terms, bias, weights, factors = files.read_json(spark, f"{folder}/machine.json")
+        # Models saved with a bounded vocabulary still name that bound.
+        settings.pop("max_terms", None)
         return cls(
             MachineSettings(**settings),
             np.array(terms, np.int64),
@@ -116,9 +137,8 @@ def fit_toxicity(
     labelled = corpus.texts(docs).join(F.broadcast(chosen), "doc_id")
     with scratch_scope(docs.sparkSession):
         sample = materialise(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "sample")
-        terms = _telling_terms(sample, settings)
-        bits, toxic = _examples(sample, terms, settings)
-    return _train(bits, toxic, terms, settings)
+        examples, toxic = _examples(sample, settings)
+    return _train(examples, toxic, settings)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -134,116 +154,162 @@ def drop_toxic(
     return corpus.for_python(docs).where(model.score(corpus.whole_text()) < threshold)
 
 
-def _term_buckets(
-    hasher: TermHasher, texts: list[str], settings: MachineSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The text of each word, and one row of buckets for the words and for each stem length."""
-    words = hasher.words(texts, settings.stem_lengths)
-    return words.text, bucket(np.stack([words.hashes, *words.stems]), settings.bucket_bits)
+def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", matrix, matrix)
 
 
-def _presence_reader(
-    terms: np.ndarray, settings: MachineSettings
-) -> Callable[[list[str]], np.ndarray]:
-    """A function from texts to the matrix that says which of the terms each of them has."""
-    hasher, slots = TermHasher(), np.full(1 << settings.bucket_bits, len(terms), np.int32)
+def _slots(terms: np.ndarray, settings: MachineSettings) -> np.ndarray:
+    """Per bucket, its position among `terms`, or -1."""
+    slots = np.full(1 << settings.bucket_bits, -1, np.int32)
     slots[terms] = np.arange(len(terms))
-
-    def presence(texts: list[str]) -> np.ndarray:
-        owners, buckets = _term_buckets(hasher, texts, settings)
-        present = np.zeros((len(texts), len(terms) + 1), bool)
-        present.put(owners * present.shape[1] + slots.take(buckets), True)
-        return present[:, :-1]
-
-    return presence
+    return slots
 
 
-def _telling_terms(sample: DataFrame, settings: MachineSettings) -> np.ndarray:
-    """The buckets whose texts depart most from the overall toxic share, by the G statistic."""
-    buckets = 1 << settings.bucket_bits
+def _term_rows(
+    hasher: TermHasher, texts: list[str], settings: MachineSettings, slots: np.ndarray | None = None
+) -> _Rows:
+    """The buckets of each text's words and stems, or the `slots` of those that have one."""
+    words, bits = hasher.words(texts, settings.stem_lengths), settings.bucket_bits
+    terms = bucket(np.stack([words.hashes, *words.stems]), bits)
+    if slots is not None:
+        terms = slots.take(terms)
+    pairs = np.sort((words.text << bits | terms)[terms >= 0])
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return _Rows(pairs & ((1 << bits) - 1), np.bincount(pairs >> bits, minlength=len(texts)))
 
-    def count(batches: Batches) -> np.ndarray:
-        hasher, counts = TermHasher(), np.zeros(2 * buckets, np.int32)
-        for chunk in text_chunks(batches):
-            owners, found = _term_buckets(hasher, chunk["text"].to_pylist(), settings)
-            pairs = np.sort(owners * buckets + found, axis=None)
-            owners, found = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], buckets)
-            np.add.at(counts, chunk["toxic"].to_numpy()[owners] * buckets + found, np.int32(1))
-        return counts
 
-    counts = sum_over_tasks(sample, count, (2, buckets))
-    seen = np.flatnonzero(counts.sum(axis=0) > 1)
-    observed = counts[:, seen]
-    class_sizes = dict(sample.groupBy("toxic").count().collect())
-    sizes = np.array([[class_sizes.get(label, 0)] for label in (0, 1)])
-    expected = observed.sum(axis=0) * (sizes + 1) / (sizes.sum() + 2)
-    surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    return np.sort(seen[np.argsort(-surprise, kind="stable")[: settings.max_terms]])
-
-
-def _examples(
-    sample: DataFrame, terms: np.ndarray, settings: MachineSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """One bit per text and term, and the labels, in an order that depends on the texts alone."""
+def _examples(sample: DataFrame, settings: MachineSettings) -> tuple[list[np.ndarray], np.ndarray]:
+    """The buckets of each text, and the labels, in an order that depends on the texts alone."""
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
-        presence = _presence_reader(terms, settings)
+        hasher = TermHasher()
         for chunk in text_chunks(batches):
-            rows = np.packbits(presence(chunk["text"].to_pylist()), axis=1)
-            bits = pa.array((row.tobytes() for row in rows), pa.binary())
-            yield chunk.drop_columns("text").append_column("bits", bits)
+            terms, sizes = _term_rows(hasher, chunk["text"].to_pylist(), settings)
+            own = np.split(terms.astype(np.uint32), np.cumsum(sizes)[:-1])
+            packed = pa.array((row.tobytes() for row in own), pa.binary())
+            yield chunk.drop_columns("text").append_column("terms", packed)
 
+    corpus.bound_arrow_batches(sample.sparkSession)
     rows = sample.select(F.xxhash64("text").alias("draw"), "toxic", "text")
-    examples = rows.mapInArrow(read, "draw bigint, toxic int, bits binary")
-    kept = examples.orderBy("draw").limit(settings.max_training_rows).toArrow()
-    bits = np.frombuffer(b"".join(kept["bits"].to_pylist()), np.uint8)
-    return bits.reshape(len(kept), math.ceil(len(terms) / 8)), kept["toxic"].to_numpy()
+    lowest = rows.select("draw").orderBy("draw").limit(settings.max_training_rows)
+    drawn = rows.where(F.col("draw") <= lowest.agg(F.max("draw")).first()[0])
+    examples = drawn.mapInArrow(read, "draw bigint, toxic int, terms binary")
+    # Read partition by partition, so that the JVM never holds a second copy of all rows.
+    kept = sorted(examples.toLocalIterator(prefetchPartitions=True))
+    labels = np.array([row.toxic for row in kept], np.int32)
+    return [np.frombuffer(row.terms, np.uint32) for row in kept], labels
 
 
 def _train(
-    bits: np.ndarray, labels: np.ndarray, terms: np.ndarray, settings: MachineSettings
+    examples: list[np.ndarray], labels: np.ndarray, settings: MachineSettings
 ) -> FactorizationMachine:
-    """Minibatch AdaGrad on the log-loss, shrinking the parameters of idle terms to zero."""
-    random = np.random.default_rng(settings.seed)
+    """Fit the most telling terms first, and from there all terms together.
+
+    From a cold start, rare terms would memorise the texts that common ones can explain.
+    """
+    buckets = 1 << settings.bucket_bits
+    counts, widths = np.zeros((2, buckets), np.int32), np.zeros(buckets)
+    for row, label in zip(examples, labels):
+        counts[label, row] += 1
+        widths[row] += len(row)
+    terms = np.flatnonzero(widths)
+    counts, random = counts[:, terms], np.random.default_rng(settings.seed)
+
+    def untrained(own: np.ndarray, bias: np.ndarray) -> FactorizationMachine:
+        factors = random.normal(0, 0.01, (len(own), settings.factors)).astype(np.float32)
+        return FactorizationMachine(settings, own, bias, np.zeros(len(own), np.float32), factors)
+
     prior = (labels.sum() + 0.5) / (len(labels) + 2)
-    machine = FactorizationMachine(
-        settings,
-        terms,
-        bias=np.array([math.log(prior / (1 - prior))]),
-        weights=np.zeros(len(terms), np.float32),
-        factors=random.normal(0, 0.01, (len(terms), settings.factors)).astype(np.float32),
-    )
+    telling = terms[_most_telling(counts, labels, settings.warm_up_terms)]
+    cold = untrained(telling, np.array([math.log(prior / (1 - prior))]))
+    chosen = _slots(telling, settings) >= 0
+    warm = _descend(cold, [row[chosen[row]] for row in examples], labels, random)
+
+    start, known = untrained(terms, warm.bias), np.searchsorted(terms, warm.terms)
+    start.weights[known] = warm.weights
+    start.factors[known] += warm.factors
+    # A text pulls all its terms the same way, so the terms of long texts need shorter steps.
+    return _descend(start, examples, labels, random, damping=widths[terms] / counts.sum(axis=0))
+
+
+def _most_telling(counts: np.ndarray, labels: np.ndarray, limit: int) -> np.ndarray:
+    """The columns of counts by class that depart most from the toxic share, by the G statistic."""
+    seen = np.flatnonzero(counts.sum(axis=0) > 1)
+    observed, sizes = counts[:, seen], np.bincount(labels, minlength=2)[:, None]
+    expected = observed.sum(axis=0) * (sizes + 1) / (sizes.sum() + 2)
+    surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
+    return np.sort(seen[np.argsort(-surprise, kind="stable")[:limit]])
+
+
+def _descend(
+    start: FactorizationMachine,
+    examples: list[np.ndarray],
+    labels: np.ndarray,
+    random: np.random.Generator,
+    damping: np.ndarray | float = 1,
+) -> FactorizationMachine:
+    """Minibatch AdaGrad on the log-loss. Idle terms shrink to zero and are left out."""
+    settings, terms = start.settings, start.terms
     if not len(terms):
-        return machine
+        return start
     size, rate = min(_BATCH_ROWS, len(labels)), settings.learning_rate
     penalty = settings.sparsity * size / len(labels)
-    bias = _ProximalAdaGrad(machine.bias[:, None], rate, penalty=0)
-    weights = _ProximalAdaGrad(machine.weights[:, None], rate, penalty)
-    factors = _ProximalAdaGrad(machine.factors, rate / 5, penalty)
+    bias = _ProximalAdaGrad(start.bias[:, None], rate, penalty=0)
+    weights = _ProximalAdaGrad(start.weights[:, None], rate, penalty, damping)
+    factors = _ProximalAdaGrad(start.factors, rate / 5, penalty, damping)
+    slots, places, first = _slots(terms, settings), np.zeros(len(terms), np.intp), np.array([0])
+
+    def machine_of(own: np.ndarray) -> FactorizationMachine:
+        parameters = bias.current(first)[0], weights.current(own)[:, 0], factors.current(own)
+        return FactorizationMachine(settings, terms[own], *parameters)
+
     for step in range(settings.steps):
         picked = random.choice(len(labels), size, replace=False)
-        present = np.unpackbits(bits[picked], axis=1, count=len(terms)).astype(np.float32)
-        probabilities, sums = machine.forward(present)
-        errors = (probabilities - labels[picked]).astype(np.float32)[:, None]
-        pull, partners = present.T @ errors, present.T @ (errors * sums)
+        batch = [examples[row] for row in picked]
+        found, present = slots.take(np.concatenate(batch)), np.zeros(len(terms), bool)
+        present[found] = True
+        own = np.flatnonzero(present)
+        places[own] = np.arange(len(own))
+        machine, rows = machine_of(own), _Rows(places.take(found), np.array(list(map(len, batch))))
+        probabilities, sums = machine.forward(rows)
+        errors = probabilities - labels[picked]
+        pulls = [np.bincount(rows.terms, e.repeat(rows.sizes)) for e in (errors, *errors * sums.T)]
+        pull, partners = np.hsplit(np.stack(pulls, axis=1, dtype=np.float32), [1])
         # Zero factors get no gradient, so their penalty rises slowly while useful pairs form.
-        factors.step(partners - pull * machine.factors, min(1, 2 * step / settings.steps))
-        weights.step(pull)
-        bias.step(errors.sum().reshape(1, 1))
-    return machine
+        share = min(1, 2 * step / settings.steps)
+        factors.step(own, machine.factors, partners - pull * machine.factors, share)
+        weights.step(own, machine.weights[:, None], pull)
+        bias.step(first, machine.bias[:, None], errors.sum().reshape(1, 1))
+    machine = machine_of(np.arange(len(terms)))
+    return machine_of(np.flatnonzero((machine.weights != 0) | machine.factors.any(axis=1)))
 
 
 class _ProximalAdaGrad:
-    """Updates the rows of a matrix in place, under a penalty on the length of each row."""
+    """Updates some rows of a matrix at a time, under a penalty on the length of each row.
+
+    A row pays the penalty of all steps since its last one when it is read, so a step costs nothing
+    for the rows without a gradient.
+    """
 
-    def __init__(self, values: np.ndarray, rate: float, penalty: float):
+    def __init__(
+        self, values: np.ndarray, rate: float, penalty: float, damping: np.ndarray | float = 1
+    ):
         self._values, self._rate, self._penalty = values, rate, penalty
-        self._squares = np.ones((len(values), 1))
-
-    def step(self, gradient: np.ndarray, penalty_share: float = 1) -> None:
-        self._squares += np.square(gradient).sum(axis=1, keepdims=True)
-        rates = self._rate / np.sqrt(self._squares)
-        self._values -= rates * gradient
-        lengths = np.linalg.norm(self._values, axis=1, keepdims=True)
-        shrunk = np.maximum(lengths - rates * self._penalty * penalty_share, 0)
-        self._values *= shrunk / np.maximum(lengths, np.finfo(float).tiny)
+        self._squares = np.ones(len(values)) * damping
+        self._due, self._paid = 0.0, np.zeros(len(values))
+
+    def current(self, rows: np.ndarray) -> np.ndarray:
+        values = self._values.take(rows, axis=0)
+        lengths = np.sqrt(_squared_lengths(values), dtype=float)
+        owed = (self._due - self._paid[rows]) * self._rate / np.sqrt(self._squares[rows])
+        left = np.maximum(lengths - owed, 0) / np.maximum(lengths, np.finfo(float).tiny)
+        return values * left.astype(values.dtype)[:, None]
+
+    def step(
+        self, rows: np.ndarray, current: np.ndarray, gradient: np.ndarray, penalty_share: float = 1
+    ) -> None:
+        squares = self._squares[rows] + _squared_lengths(gradient)
+        rates = (self._rate / np.sqrt(squares)).astype(current.dtype)
+        self._values[rows] = current - rates[:, None] * gradient
+        self._squares[rows], self._paid[rows] = squares, self._due
+        self._due += self._penalty * penalty_share

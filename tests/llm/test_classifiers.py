@@ -48,6 +48,16 @@ def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
     assert accuracy(spark, replace(model, factors=0 * model.factors), rows[1_200:]) < 0.8
 
 
+def test_a_pair_is_learned_among_thousands_of_terms_that_tell_more_alone(spark):
+    rows = []
+    for n in range(4_000):
+        insult, group = n % 2, n // 2 % 2
+        text = f"{prose(n, 6)} {['zork', 'blip'][insult]} {['elfs', 'orcs'][group]}"
+        rows.append((n, text, int(insult == group)))
+    leaning = [(10_000 + n, f"{n // 2:04d} {prose(n, 2)}", n // 2 % 2) for n in range(5_000)]
+    assert accuracy(spark, fitted(spark, rows[:3_600] + leaning), rows[3_600:]) > 0.97
+
+
 def test_odd_rows_get_scores_and_a_toxic_last_word_counts(spark):
     rows = [(n, prose(n, 30) + " zork" * (n % 5 == 0), int(n % 5 == 0)) for n in range(100, 900)]
     odd = [(doc_id, text, None if doc_id == 3 else 0) for doc_id, text in odd_rows()]
