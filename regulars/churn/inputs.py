@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +93,11 @@ class TrainingSide:
                 sizes[churn] += users
         return sizes
 
+    def class_weights(self, held_out: int) -> np.ndarray:
+        """The weight of a user of each class, such that both weigh the same outside a part."""
+        stayed, churned = self.class_sizes(held_out)
+        return np.array([1, stayed / churned])
+
     def require_both_classes(self, held_out: int) -> None:
         """Fail unless there is something to learn outside a part."""
         stayed, churned = self.class_sizes(held_out)

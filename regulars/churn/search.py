@@ -2,7 +2,7 @@
 
 The first trees of an ensemble are the smaller ensemble with the same settings, and likewise the
 first epochs of a net. So trials come in families that differ only in the length of their training
-and in their threshold, and each family needs a single fit. All fits run side by side.
+and in their threshold, and each family needs a single fit. All fits share their passes.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.churn.inputs import CHURNED, TrainingSide
-from regulars.churn.leaves import Leaf, leaves_of, staged_log_odds
+from regulars.churn.leaves import leaves_of, staged_log_odds
 from regulars.churn.network import NetSettings, net_probabilities, train_nets
 from regulars.churn.trees import BoostSettings, TreeTrainer
 from regulars.functions.formulas import double
@@ -74,12 +74,9 @@ def try_boosted_trees(
     spark = customers.sparkSession
     side = TrainingSide.of(customers, part="validates")
     with TreeTrainer(side, seed, base.max_indicators) as trainer:
-
-        def fit(family: list[BoostSettings]) -> tuple[list[Leaf], list[int]]:
-            largest = trainer.boost(family[-1], _VALIDATION)
-            return leaves_of(spark, largest.ensemble), [settings.trees for settings in family]
-
-        fits = concurrently(spark, *(partial(fit, family) for family in families))
+        largest = trainer.boost_all([(family[-1], _VALIDATION) for family in families])
+        grown = concurrently(spark, *(partial(leaves_of, spark, one.ensemble) for one in largest))
+        fits = [(leaves, [one.trees for one in family]) for leaves, family in zip(grown, families)]
         log_odds = map_rows(
             lambda rows: np.hstack([staged_log_odds(leaves, rows, at) for leaves, at in fits]),
             vector_to_array("features"),

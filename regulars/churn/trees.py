@@ -1,14 +1,13 @@
-"""Gradient-boosted trees and random forests on behaviour and one-hot demographics, with MLlib."""
+"""Gradient-boosted trees and random forests on behaviour and one-hot demographics."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
-    GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -17,9 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.churn.boosting import MAX_INDICATORS, BoostSettings, boost
+from regulars.churn.ensembles import as_mllib_model
 from regulars.churn.inputs import (
     CATEGORICAL_INPUTS,
-    CHURNED,
     DECISION_THRESHOLD,
     INPUTS,
     NO_PART,
@@ -27,37 +27,17 @@ from regulars.churn.inputs import (
     TrainingSide,
 )
 from regulars.errors import DataCheckError
-from regulars.functions.formulas import double
-from regulars.operators.blocks import partition_count, stable_layout
+from regulars.operators.blocks import Blocks, partition_count, stable_layout
 from regulars.operators.encoding import SLOT_ORDER, attribute_values, tagged
+from regulars.session import concurrently
 from regulars.sources import files
 from regulars.sources.scratch import enable_checkpoints
 
-# Every indicator is a feature of the model, so their number has to fit in one.
-MAX_INDICATORS = 50_000
-# Near even odds, the variance of MLlib's residuals falls this many times as fast as the deviance.
-_VARIANCE_PER_DEVIANCE = 4
+# Counting histograms costs so little per user that only large partitions pay.
+_BOOST_GRAIN = 25_000
 _MODEL_CLASSES = {k.__name__: k for k in (GBTClassificationModel, RandomForestClassificationModel)}
 
 
-@dataclass(frozen=True)
-class BoostSettings:
-    """Settings of the boosted trees. Each level of each tree costs one pass over the users.
-
-    `min_split_gain` is the fall in deviance that a split of all users has to bring; a split of
-    fewer users has to bring as much per user.
-    """
-
-    trees: int = 50
-    max_depth: int = 2
-    learning_rate: float = 0.1
-    min_leaf_weight: int = 10
-    row_share: float = 1.0
-    column_share: float = 1.0
-    min_split_gain: float = 0.0
-    max_indicators: int = MAX_INDICATORS
-
-
 @dataclass(frozen=True)
 class ForestSettings:
     """Settings of the random forest."""
@@ -101,9 +81,13 @@ class InputEncoder:
 
     def transform(self, customers: DataFrame) -> DataFrame:
         """Add the vector column `features`."""
-        names = ", ".join(f"'{name}' || {tagged(name)}" for name in CATEGORICAL_INPUTS)
-        named = customers.selectExpr("*", f"array({names}) AS _names")
-        return self._stages.transform(named).drop("_names", "_indicators")
+        return self._stages.transform(_named(customers)).drop("_names", "_indicators")
+
+    def with_indicator_positions(self, customers: DataFrame) -> DataFrame:
+        """Add `positions`: the rising positions in `indicators` of those that are set."""
+        indicated = self._stages.stages[0].transform(_named(customers))
+        positions = F.unwrap_udt("_indicators").indices.alias("positions")
+        return indicated.select(*customers.columns, positions)
 
     @cached_property
     def _stages(self) -> PipelineModel:
@@ -112,6 +96,11 @@ class InputEncoder:
         return PipelineModel([indicate, assemble])
 
 
+def _named(customers: DataFrame) -> DataFrame:
+    names = ", ".join(f"'{name}' || {tagged(name)}" for name in CATEGORICAL_INPUTS)
+    return customers.selectExpr("*", f"array({names}) AS _names")
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted tree ensemble with its encoder."""
@@ -167,23 +156,26 @@ class TreeTrainer:
 
     def boost(self, settings: BoostSettings, held_out: int = NO_PART) -> TreeModel:
         """Fit boosted trees in which both classes weigh the same in total."""
-        self._side.require_both_classes(held_out)
-        stayed, churned = self._side.class_sizes(held_out)
-        weight = F.expr(f"if({CHURNED}, {double(stayed / churned)}, 1D)")
-        learner = GBTClassifier(
-            labelCol="churn",
-            weightCol="weight",
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            minInstancesPerNode=settings.min_leaf_weight,
-            minInfoGain=_VARIANCE_PER_DEVIANCE * settings.min_split_gain / (2 * stayed),
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.column_share)),
-            seed=self._seed,
+        (model,) = self.boost_all([(settings, held_out)])
+        return model
+
+    def boost_all(self, requests: Sequence[tuple[BoostSettings, int]]) -> list[TreeModel]:
+        """Like `boost` for each pair of settings and held-out part, with all in the same passes."""
+        side, encoder, spark = self._side, self._encoder, self.rows.sparkSession
+        for settings, held_out in requests:
+            settings.check()
+            side.require_both_classes(held_out)
+        counts = [encoder.owners.count(name) for name in CATEGORICAL_INPUTS]
+        categories = [f"positions[{at}] - {sum(counts[:at])}" for at in range(len(counts))]
+        values = ["part", "churn", *NUMERIC_INPUTS, *categories]
+        rows = encoder.with_indicator_positions(side.rows)
+        blocks = Blocks(rows, "user_id", values, side.size, _BOOST_GRAIN).matrices()
+        grown = boost(side, blocks, counts, requests, self._seed)
+        loads = (
+            partial(as_mllib_model, spark, trees, settings, len(encoder.columns))
+            for trees, (settings, _) in zip(grown, requests)
         )
-        rows = self.rows.where(f"part != {held_out}").withColumn("weight", weight)
-        return TreeModel(self._encoder, learner.fit(rows))
+        return [TreeModel(encoder, ensemble) for ensemble in concurrently(spark, *loads)]
 
     def forest(self, settings: ForestSettings) -> TreeModel:
         """Fit a random forest."""

@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,11 @@ class Blocks:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
+    def matrices(self) -> RDD:
+        """Pairs of block number and matrix, for fits that keep a state beside each block."""
+        width = self._width
+        return self._blocks.rdd.mapValues(lambda content: np.frombuffer(content).reshape(-1, width))
+
     def total(self, kernel: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The flattened sum, over all blocks, of a kernel whose result has a fixed size."""
         width = self._width
@@ -89,6 +96,19 @@ class Blocks:
         return sum(np.frombuffer(content) for _, content in sorted(partial.collect()))
 
 
+def ordered_sum(results: RDD) -> np.ndarray:
+    """The sum of the arrays in pairs of block number and array, added in a fixed order."""
+
+    def add(pairs: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+        return sum(values for _, values in sorted(pairs, key=itemgetter(0)))
+
+    remaining = results.getNumPartitions()
+    while remaining > FAN_IN:
+        remaining = math.ceil(remaining / FAN_IN)
+        results = results.groupBy(lambda pair: pair[0] // FAN_IN, remaining).mapValues(add)
+    return add(results.collect())
+
+
 def _record(block: int, content: np.ndarray) -> pa.RecordBatch:
     packed = np.ascontiguousarray(content, dtype=np.float64).tobytes()
     return pa.record_batch({"block": pa.array([block], pa.int32()), "content": [packed]})
