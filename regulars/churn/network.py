@@ -219,7 +219,7 @@ def _adam_epoch(
     order, size, loss = random.permutation(len(examples)), _batch_size(len(examples)), 0.0
     starts = range(0, len(order), size)
     for step, start in enumerate(starts, start=len(net.losses) * len(starts) + 1):
-        batch = examples[order[start : start + size]]
+        batch = examples.take(order[start : start + size], axis=0)
         labels, inputs = batch[:, :1], batch[:, 1:]
         loss += _backpropagate(layers, slopes, inputs, labels, settings.dropout, random)
         momentum += (1 - _BETA1) * (gradient - momentum)
@@ -240,14 +240,22 @@ def _backpropagate(
     """Write the gradient of the mean cross-entropy into `slopes` and return the summed loss."""
     signals, gates = [inputs], []
     for layer in layers[:-1]:
-        raw = signals[-1] @ layer[:-1] + layer[-1]
-        kept = random.integers(2**16, size=raw.shape, dtype=np.uint16) >= int(dropout * 2**16)
-        gates.append((kept & (raw > 0)) * np.float32(1 / (1 - dropout)))
-        signals.append(raw * gates[-1])
+        raw = signals[-1] @ layer[:-1]
+        raw += layer[-1]
+        # Each 32-bit draw serves two units, which is much faster than drawing 16 bits at a time.
+        draws = random.integers(2**32, size=(raw.size + 1) // 2, dtype=np.uint32).view(np.uint16)
+        kept = draws[: raw.size].reshape(raw.shape) >= int(dropout * 2**16)
+        kept &= raw > 0
+        gate = kept.view(np.uint8).astype(np.float32)
+        gate *= np.float32(1 / (1 - dropout))
+        raw *= gate
+        gates.append(gate)
+        signals.append(raw)
     logits = signals[-1] @ layers[-1][:-1] + layers[-1][-1]
     error = (_sigmoid(logits) - labels) / len(labels)
     for layer, slope in zip(reversed(layers), reversed(slopes)):
         slope[:-1], slope[-1] = signals.pop().T @ error, error.sum(axis=0)
         if gates:
-            error = (error @ layer[:-1].T) * gates.pop()
+            error = error @ layer[:-1].T
+            error *= gates.pop()
     return float((np.logaddexp(0, logits) - labels * logits).sum())

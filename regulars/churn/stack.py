@@ -134,10 +134,10 @@ def _fit_base_models(
     side: TrainingSide, held_out: Sequence[int], boost: BoostSettings, net: NetSettings, seed: int
 ) -> list[BaseModels]:
     with TreeTrainer(side, seed) as trainer:
-        nets, *trees = concurrently(
+        nets, trees = concurrently(
             side.rows.sparkSession,
             partial(fit_nets, side, [(net, part) for part in held_out], seed),
-            *(partial(trainer.boost, boost, part) for part in held_out),
+            partial(trainer.boost_all, [(boost, part) for part in held_out]),
         )
     return list(map(BaseModels, trees, nets))
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from regulars.churn import bins, boosting, search, trees
+from regulars.churn import bins, boosting, search, stack, trees
 from regulars.churn.inputs import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TrainingSide
+from regulars.churn.network import NetSettings
 from regulars.churn.trees import BoostSettings, TreeModel, TreeTrainer
 from regulars.operators import blocks
 from tests.helpers import frame
@@ -65,6 +66,11 @@ def test_all_families_of_a_search_share_their_passes(customers, passes, monkeypa
     assert passes.call_count <= 3 * 4
 
 
+def test_all_folds_of_a_stack_share_their_passes(customers, passes):
+    stack.ChurnModel.fit(customers, BoostSettings(trees=3), NetSettings(epochs=1), 42)
+    assert passes.call_count == 3 * 2
+
+
 def test_cuts_follow_the_weight_of_all_users(spark, customers, monkeypatch):
     monkeypatch.setattr(bins, "ANCHORS", 300)
     side = TrainingSide.of(customers)
