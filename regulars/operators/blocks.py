@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import starmap
 from operator import itemgetter
 from typing import Self
 
@@ -42,10 +43,11 @@ def across_cores(rows: DataFrame) -> DataFrame:
 
 
 class Blocks:
-    """Numeric columns cached as one matrix per partition, for as long as a `with` block lasts.
+    """Numeric columns cached as matrices, for as long as a `with` block lasts.
 
     A lost block is rebuilt bit for bit from its source, and partial results are added in a fixed
-    order, so a fit gives the same numbers on every run.
+    order, so a fit gives the same numbers on every run. Where there are many small blocks, a task
+    takes several and adds up their results, so that few partial results have to travel.
     """
 
     def __init__(
@@ -57,10 +59,14 @@ class Blocks:
         grain: int = TASK_GRAIN,
     ):
         self._width = len(values)
-        self._count = partition_count(row_count, grain)
+        count = partition_count(row_count, grain)
         numbers = rows.selectExpr(key, *(f"double({v}) AS x{at}" for at, v in enumerate(values)))
-        laid_out = stable_layout(numbers, key, self._count).withColumn(key, F.spark_partition_id())
+        laid_out = stable_layout(numbers, key, count).withColumn(key, F.spark_partition_id())
         self._blocks = laid_out.mapInArrow(_pack, _BLOCK_SCHEMA)
+        self._tasks = min(count, max(FAN_IN, math.ceil(row_count / MAX_BLOCK_ROWS)))
+        if self._tasks < count:
+            dealt = self._blocks.repartitionById(self._tasks, F.col("block") % self._tasks)
+            self._blocks = dealt.sortWithinPartitions("block")
 
     def __enter__(self) -> Self:
         self._blocks.persist()
@@ -76,15 +82,18 @@ class Blocks:
 
     def total(self, kernel: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The flattened sum, over all blocks, of a kernel whose result has a fixed size."""
-        width = self._width
+        width, tasks = self._width, self._tasks
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
             for batch in batches:
                 for block, content in zip(*batch.columns):
                     matrix = np.frombuffer(content.as_buffer()).reshape(-1, width)
-                    yield _record(block.as_py(), kernel(matrix))
+                    task = block.as_py() % tasks
+                    sums[task] = sums.get(task, 0) + np.asarray(kernel(matrix), np.float64)
+            yield from starmap(_record, sums.items())
 
-        partial, remaining = self._blocks.mapInArrow(run, _BLOCK_SCHEMA), self._count
+        partial, remaining = self._blocks.mapInArrow(run, _BLOCK_SCHEMA), tasks
         while remaining > FAN_IN:
             remaining = math.ceil(remaining / FAN_IN)
             partial = (

@@ -43,6 +43,22 @@ def test_block_totals_are_merged_in_levels_and_ignore_the_layout(spark, monkeypa
     assert total(1) == total(5) == pytest.approx([9000, np.sqrt(np.arange(9000)).sum()])
 
 
+def test_a_pass_over_many_small_blocks_needs_no_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    monkeypatch.delattr(blocks, "_merge")
+    with blocks.Blocks(spark.range(9000), "id", ["id"], 9000, grain=300) as cached:
+        found = cached.total(lambda matrix: np.array([1, len(matrix), matrix.sum()]))
+    assert found.tolist() == [6, 9000, sum(range(9000))]
+
+
+def test_totals_of_more_tasks_than_one_process_adds_are_merged_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 2000)
+    with blocks.Blocks(spark.range(9000), "id", ["id"], 9000, grain=100) as cached:
+        found = cached.total(lambda matrix: np.array([1, len(matrix), matrix.sum()]))
+    assert found.tolist() == [10, 9000, sum(range(9000))]
+
+
 def test_kmeans_finds_tiny_remote_clusters(spark):
     random = np.random.default_rng(0)
     centres = np.array([[0, 0], [0, 900], [8, 0], [700, 0]])
