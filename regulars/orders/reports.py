@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.aggregates import sums
@@ -97,9 +97,12 @@ def funnel(inspected: DataFrame, is_inlier: str) -> DataFrame:
 def sales_by_region_and_month(orders: DataFrame) -> DataFrame:
     """Orders, buyers, restaurants and sales per region and month, with all subtotals.
 
-    Orders are first reduced to one row per region, month and buyer or restaurant. Only those rows
-    are copied for the subtotals.
+    Orders are first reduced to one row per region, month and buyer or restaurant. Each party's
+    first row in a region, in a month and overall is then marked, so the subtotals only count marks
+    and hold no parties in memory. A party has at most one row per region and month to sort.
     """
+    # A given number keeps Spark from merging partitions by their much smaller compressed size.
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parties = orders.selectExpr(
         f"coalesce(region, '{UNMAPPED}') AS region",
         "trunc(order_date, 'month') AS month",
@@ -107,17 +110,33 @@ def sales_by_region_and_month(orders: DataFrame) -> DataFrame:
            AS (is_buyer, party, order_count, total_sales)""",
     )
     totals, party = sums("order_count", "total_sales"), ["is_buyer", "party"]
-    levels = [[*party, *level] for level in ([], ["region"], ["month"], ["region", "month"])]
+
+    def is_first(major: str, minor: str) -> str:
+        window = f"OVER (PARTITION BY is_buyer, party ORDER BY {major}, {minor})"
+        return f"row_number() {window} = 1 OR NOT lag({major}) {window} <=> {major}"
+
+    def distinct(side: str, name: str) -> Column:
+        marks = ("true", "first_in_region", "first_in_month", "first_overall")
+        counts = F.array(*(F.expr(f"count_if({side} AND {mark})") for mark in marks))
+        return counts[F.grouping_id().cast("int")].alias(name)
+
     return (
-        parties.groupBy(*levels[-1])
-        .agg(*totals)
-        .groupingSets(levels, *levels[-1])
+        parties.repartition(tasks, *party, "month")
+        .groupBy(*party, "region", "month")
         .agg(*totals)
-        .groupBy("region", "month")
+        .repartition(tasks, *party)
+        .selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY is_buyer, party ORDER BY region, month) = 1"
+            " AS first_overall",
+            f"{is_first('region', 'month')} AS first_in_region",
+            f"{is_first('month', 'region')} AS first_in_month",
+        )
+        .cube("region", "month")
         .agg(
             *totals,
-            F.expr("count_if(is_buyer) AS user_count"),
-            F.expr("count_if(NOT is_buyer) AS restaurant_count"),
+            distinct("is_buyer", "user_count"),
+            distinct("NOT is_buyer", "restaurant_count"),
         )
         .selectExpr(
             """CASE WHEN region IS NULL AND month IS NULL THEN 'total'
