@@ -8,7 +8,7 @@ from regulars.churn.network import NetModel, NetSettings, fit_net
 from regulars.churn.stack import ChurnModel
 from regulars.churn.trees import BoostSettings, TreeModel, fit_boosted_trees
 from regulars.customers import features, habits, lifetime, profiles, taste
-from regulars.operators.joins import HotKeys, hot_keys_of, is_small
+from regulars.operators.joins import HotKeys, hot_keys_of, is_small, look_up
 from regulars.operators.modes import most_frequent
 from regulars.orders import cleaning, cuisines, listings, outliers, regions
 from regulars.orders.enriched import EnrichedOrders
@@ -116,14 +116,14 @@ class Analysis:
     def distinct_orders(self, *listing_columns: str) -> DataFrame:
         """One inlier order per restaurant, user and day, with just these listing columns.
 
-        Listings that can be broadcast are attached afterwards, so only narrow rows are shuffled.
+        Listings are attached afterwards, so only narrow rows are stored and shuffled on the way.
         """
+        orders = cleaning.one_per_visit(self.inlier_orders().select(*cleaning.ORDER_COLUMNS))
+        if not listing_columns:
+            return orders
         details = self.menus.select("r_id", *listing_columns)
-        if listing_columns and is_small(details):
-            detailed = self.distinct_orders().join(F.broadcast(details), "r_id")
-            return detailed.select(*cleaning.ORDER_COLUMNS, *listing_columns)
-        orders = self.inlier_orders(*listing_columns)
-        return cleaning.one_per_visit(orders.select(*cleaning.ORDER_COLUMNS, *listing_columns))
+        detailed = look_up(orders, details, "r_id", "order_no", "inner", self.busy_restaurants)
+        return detailed.select(*cleaning.ORDER_COLUMNS, *listing_columns)
 
     @stage
     def restaurant_features(self) -> DataFrame:

@@ -3,6 +3,8 @@
 import re
 
 from regulars.orders.reports import sales_by_region_and_month
+from regulars.plans.analysis import Analysis
+from tests.helpers import NO_BROADCASTS, configured
 
 
 def inputs_of(step, rows, capsys):
@@ -15,3 +17,9 @@ def inputs_of(step, rows, capsys):
 def test_subtotals_keep_no_state_per_buyer_or_restaurant(analysis, capsys):
     (expanded,) = inputs_of("Expand", sales_by_region_and_month(analysis.clean_orders), capsys)
     assert "party" not in expanded
+
+
+def test_orders_are_never_shuffled_with_the_texts_of_their_listings(spark, dirty_dir, capsys):
+    with configured(spark, NO_BROADCASTS):
+        shuffles = inputs_of("Exchange", Analysis(spark, dirty_dir).distinct_orders("city"), capsys)
+    assert shuffles and not any({"user_id", "city"} <= columns for columns in shuffles)
