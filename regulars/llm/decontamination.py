@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, verbatim or paraphrased, by latent semantic retrieval.
 
 1. Term weights are counted over all documents.
-2. A randomised SVD of the benchmark's passages, together with those of a bounded sample of
-   documents, gives the latent space. Both sides weigh the same.
+2. A randomised SVD of the benchmark's passages, together with all passages of all documents, gives
+   the latent space. The documents together weigh at most as much as the benchmark.
 3. Every passage of every document is compared by cosine with all benchmark passages.
 4. The words of an item that leaks often weigh too little for a high cosine. So an exact count of
    shared words, which no weight can change, adds every other passage that could hold a leak.
@@ -13,7 +13,7 @@
 
 Documents are never shuffled. A benchmark is searched in blocks of a bounded number of passages,
 each with a space of its own, so memory and recall do not depend on its size. Several blocks share
-one reading of the documents.
+each reading of the documents.
 
 An item too short for a partial match to mean anything leaks only word for word, and only if the
 document also holds its answer, where it has one. An answer without a question counts as the item.
@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from regulars.functions.matrices import in_chunks
 from regulars.llm import corpus, latent_space, marks
 from regulars.llm.batches import Batches, text_chunks
 from regulars.llm.latent_space import BLOCK, BUCKET_BITS, PASSAGE, Blocks
@@ -48,6 +49,8 @@ from regulars.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
+# Words that share one of these marks pass for each other in a count, which can only raise it.
+_WORD_MARKS = 2_048
 _PROBES = pa.schema(
     {
         "item_id": pa.int64(),
@@ -75,8 +78,8 @@ class LeakSettings:
     """How leaks are searched for and confirmed.
 
     The space is fitted on at most `passages_per_block` benchmark passages, on average, and the
-    passages of at most `sample_documents` documents. Overlaps are shares of a benchmark passage. An
-    item's answer is in `answer_column`; where there is none, its last `answer_words` stand in.
+    passages of all documents. Overlaps are shares of a benchmark passage. An item's answer is in
+    `answer_column`; where there is none, its last `answer_words` stand in.
 
     Items of fewer than `min_item_words` are matched exactly. Of those, the ones with fewer than
     `min_exact_words` in question and answer together are skipped and reported.
@@ -86,7 +89,6 @@ class LeakSettings:
     """
 
     rank: int = 128
-    sample_documents: int = 250
     passages_per_block: int = 1_024
     blocks_per_pass: int = 8
     min_cosine: float = 0.35
@@ -119,16 +121,16 @@ def find_leaks(
     if not blocks:
         return docs.sparkSession.createDataFrame(_LEAKS.empty_table())
     idf = latent_space.inverse_frequencies(rows)
-    background = materialise(latent_space.passages_of(_sample(docs, settings)), "background")
     block_of_probe = F.pmod(F.xxhash64("item_id", "words", "words_after"), F.lit(blocks))
     fits = [
-        partial(_fit_space, probes.where(block_of_probe == block), background, idf, settings)
+        partial(_sketch_probes, probes.where(block_of_probe == block), idf, settings)
         for block in range(blocks)
     ]
     found = []
     for first in range(0, blocks, settings.blocks_per_pass):
-        spaces = concurrently(docs.sparkSession, *fits[first : first + settings.blocks_per_pass])
-        found.append(_search(rows, [space for space in spaces if space], idf, settings))
+        begun = concurrently(docs.sparkSession, *fits[first : first + settings.blocks_per_pass])
+        spaces = _fit_spaces(rows, [block for block in begun if block], idf, settings)
+        found.append(_search(rows, spaces, idf, settings))
     leaks = reduce(DataFrame.unionByName, found)
     if blocks == 1:
         return leaks
@@ -178,14 +180,6 @@ def common_subsequence(pattern: Sequence[int], text: Sequence[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
-def _sample(docs: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The texts whose ids have the lowest hashes. Only ids are read to find the bound."""
-    draw = F.xxhash64("doc_id", F.lit(settings.seed))
-    lowest = docs.select(draw.alias("draw")).orderBy("draw").limit(settings.sample_documents)
-    drawn = corpus.texts(docs.where(draw <= lowest.agg(F.max("draw")).first()[0]))
-    return drawn.orderBy(F.xxhash64("text")).limit(settings.sample_documents)
-
-
 def _probes(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """Items cut into pieces of at most a passage, which overlap by at least half.
 
@@ -239,6 +233,14 @@ class _Space(NamedTuple):
     term_vectors: np.ndarray
 
 
+class _Sketched(NamedTuple):
+    """A block of probes, their term buckets, and their share of the space."""
+
+    probes: list[dict[str, Any]]
+    buckets: np.ndarray
+    sketch: latent_space.Sketch
+
+
 class _Passages(NamedTuple):
     """What all spaces need of some texts: blocks, term buckets and each passage's TF-IDF length."""
 
@@ -247,21 +249,29 @@ class _Passages(NamedTuple):
     full_lengths: np.ndarray
 
 
-def _fit_space(
-    probes: DataFrame, background: DataFrame, idf: np.ndarray, settings: LeakSettings
-) -> _Space | None:
+def _sketch_probes(probes: DataFrame, idf: np.ndarray, settings: LeakSettings) -> _Sketched | None:
     listed = probes.toArrow().sort_by([(name, "ascending") for name in _PROBES.names]).to_pylist()
     if not listed:
         return None
     hashes = np.frombuffer(b"".join(probe["words"] for probe in listed), np.uint32)
     buckets = bucket(hashes, BUCKET_BITS).reshape(-1, PASSAGE)
-    terms = np.unique(buckets)
-    weight = min(1.0, math.sqrt(len(listed) / max(1, background.count())))
-    passages = probes.select("words", F.lit(1.0).alias("weight")).union(
-        background.withColumn("weight", F.lit(weight))
-    )
-    basis = latent_space.randomised_svd(passages, terms, idf, settings.rank, settings.seed)
-    return _Space(listed, buckets, terms, np.pad(basis * idf[terms, None], ((0, 1), (0, 0))))
+    passages = probes.select("words", F.lit(1.0).alias("weight"))
+    sketch = latent_space.sketch(passages, np.unique(buckets), idf, settings.rank, settings.seed)
+    return _Sketched(listed, buckets, sketch)
+
+
+def _fit_spaces(
+    rows: DataFrame, begun: list[_Sketched], idf: np.ndarray, settings: LeakSettings
+) -> list[_Space]:
+    """Complete the spaces of several blocks of probes by one pass over all documents."""
+    passages, images = latent_space.corpus_images(rows, [block.sketch for block in begun], idf)
+    spaces = []
+    for (probes, buckets, sketch), image in zip(begun, images):
+        weight = min(1.0, len(probes) / max(1, passages))
+        basis = sketch._replace(image=sketch.image + weight * image).directions(settings.rank)
+        vectors = latent_space.weighted_vectors(basis, sketch.terms, idf)
+        spaces.append(_Space(probes, buckets, sketch.terms, vectors))
+    return spaces
 
 
 def _search(
@@ -355,12 +365,18 @@ class _ProbeIndex:
         contexts = [np.frombuffer(probe["context"], np.uint32) for probe in space.probes]
         fewest = [_fewest_words(len(context), settings) for context in contexts]
         self._words = _WordIndex(contexts, fewest, squared_idf)
+        self._fewest = np.where([bool(probe["exact"]) for probe in space.probes], 0, fewest)
+        self._in_context = np.zeros((len(contexts), _WORD_MARKS), bool)
+        for marked, context in zip(self._in_context, contexts):
+            marked[bucket(context, BUCKET_BITS) % _WORD_MARKS] = True
 
     def leaks(self, passages: _Passages) -> list[tuple[int, dict[str, Any]]]:
         """Per text and item, the best confirmed candidate."""
         blocks = passages.blocks
         best: dict[tuple[int, int], tuple] = {}
-        for start, probe, cosine in zip(*(found.tolist() for found in self._candidates(passages))):
+        candidates = self._candidates(passages)
+        possible = self._may_match(passages, *candidates[:2])
+        for start, probe, cosine in zip(*(found[possible].tolist() for found in candidates)):
             text = int(np.searchsorted(blocks.text_starts, start, "right")) - 1
             first, stop = blocks.text_starts[text : text + 2].tolist()
             offset = (start - first) * BLOCK
@@ -391,6 +407,17 @@ class _ProbeIndex:
         kept = (cosines > least) | sharing[hits, probes]
         return starts[hits[kept]], probes[kept], cosines[kept]
 
+    def _may_match(self, passages: _Passages, starts: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """Per candidate, whether enough words around it are in the probe's context for a leak."""
+
+        def count(pairs: np.ndarray) -> np.ndarray:
+            around = passages.buckets.take(pairs[:, :1] + np.arange(-1, 3), axis=0, mode="clip")
+            cells = around.reshape(len(pairs), -1) % _WORD_MARKS + pairs[:, 1:] * _WORD_MARKS
+            return self._in_context.take(cells).sum(axis=1)
+
+        counts = in_chunks(count, np.column_stack([starts, probes])) if len(starts) else 0
+        return counts >= self._fewest[probes]
+
     def _confirm(
         self, probe: dict[str, Any], words: np.ndarray, offset: int, cosine: float
     ) -> tuple[float, bool] | None:

@@ -3,10 +3,11 @@
 Texts are cut into blocks of `BLOCK` words, and a passage is two neighbouring blocks. Passages are
 matrices of word hashes, padded with zeros. The SVD is the subspace iteration of Halko, Martinsson
 and Tropp, "Finding structure with randomness" (2011): tasks multiply their passages with a thin
-matrix, and only such thin matrices ever reach the calling process.
+matrix, and only such thin matrices ever reach the calling process. A corpus enters in a last step
+that reads it once, by the Nystrom form of that paper's section 5.4.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +32,6 @@ class Blocks(NamedTuple):
     text_starts: np.ndarray
     passage_starts: np.ndarray
 
-    def passages(self) -> np.ndarray:
-        """One row of `PASSAGE` hashes per passage."""
-        return np.hstack([self.hashes[self.passage_starts], self.hashes[self.passage_starts + 1]])
-
 
 def cut_into_blocks(words: Words, text_count: int) -> Blocks:
     """Every text gets at least two blocks, so that each word lies in a passage of its own text."""
@@ -65,18 +62,6 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return weights
 
 
-def passages_of(texts: DataFrame) -> DataFrame:
-    """The `words` of every passage of every `text`, as the bytes of their hashes."""
-
-    def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        hasher = TermHasher()
-        for chunk in text_chunks(batches):
-            blocks = cut_into_blocks(hasher.words(chunk["text"].to_pylist()), len(chunk))
-            yield pa.record_batch({"words": [passage.tobytes() for passage in blocks.passages()]})
-
-    return texts.select("text").mapInArrow(cut, "words binary")
-
-
 def term_slots(terms: np.ndarray) -> np.ndarray:
     """Per bucket, its position among `terms`; all other buckets share the position after them."""
     slots = np.full(1 << BUCKET_BITS, len(terms), np.int32)
@@ -91,6 +76,26 @@ def randomised_svd(
 
     Each passage's `words` give a TF-IDF row of length `weight`, of which `terms` pick the columns.
     """
+    return sketch(passages, terms, idf, rank, seed).directions(rank)
+
+
+class Sketch(NamedTuple):
+    """An orthonormal `basis` over `terms`, and its `image` under the Gram matrix of passages."""
+
+    terms: np.ndarray
+    basis: np.ndarray
+    image: np.ndarray
+
+    def directions(self, rank: int) -> np.ndarray:
+        """The leading right singular vectors of those passages, one row per term."""
+        squares, rotation = np.linalg.eigh(self.basis.T @ self.image)
+        solid = squares > 1e-6 * squares[-1]
+        root = self.image @ (rotation[:, solid] / np.sqrt(squares[solid]))
+        return np.linalg.svd(root, full_matrices=False).U[:, :rank].astype(np.float32)
+
+
+def sketch(passages: DataFrame, terms: np.ndarray, idf: np.ndarray, rank: int, seed: int) -> Sketch:
+    """The subspace iteration of `randomised_svd`, to whose result more passages can be added."""
     context, slots = passages.sparkSession.sparkContext, term_slots(terms)
     tables = context.broadcast((slots, idf))
 
@@ -114,9 +119,73 @@ def randomised_svd(
     for _ in range(_POWER_PASSES):
         basis = np.linalg.qr(image).Q
         image = gram_times(basis)
-    squares, rotation = np.linalg.eigh(basis.T @ image)
-    leading = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:rank]
-    return (basis @ rotation[:, leading]).astype(np.float32)
+    return Sketch(terms, basis, image)
+
+
+def weighted_vectors(basis: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """What one occurrence of a term adds to a projection, by slot; other terms add nothing."""
+    return np.pad(basis * idf[terms, None], ((0, 1), (0, 0))).astype(np.float32, order="C")
+
+
+def corpus_images(
+    texts: DataFrame, sketches: Sequence[Sketch], idf: np.ndarray
+) -> tuple[int, list[np.ndarray]]:
+    """The number of passages of all texts, and each basis times their Gram matrix, in one pass."""
+    bases = [(one.terms, weighted_vectors(one.basis, one.terms, idf)) for one in sketches]
+    ends = np.cumsum([1, *(vectors.size for _, vectors in bases)]).tolist()
+    shared = texts.sparkSession.sparkContext.broadcast((bases, np.square(idf)))
+
+    def multiply(batches: Batches) -> np.ndarray:
+        hasher, (spaces, squared_idf), total = TermHasher(), shared.value, np.zeros(ends[-1])
+        slots, (count, *images) = [term_slots(terms) for terms, _ in spaces], np.split(total, ends)
+        for chunk in text_chunks(batches):
+            blocks = cut_into_blocks(hasher.words(chunk["text"].to_pylist()), len(chunk))
+            buckets, starts = bucket(blocks.hashes, BUCKET_BITS), blocks.passage_starts
+            scales = np.zeros((len(buckets) - 1, 1), np.float32)
+            passages = np.hstack([buckets[starts], buckets[starts + 1]])
+            scales[starts, 0] = 1 / _squared_lengths(passages, squared_idf).clip(1e-18)
+            count += len(starts)
+            for own, (_, vectors), image in zip(slots, spaces, images):
+                _add_image(image.reshape(vectors.shape), own.take(buckets), vectors, scales)
+        return total
+
+    total = sum_over_tasks(texts.select("text"), multiply, (ends[-1],))
+    shared.destroy()
+    images = [
+        image.reshape(vectors.shape)[:-1] * idf[terms, None]
+        for (terms, vectors), image in zip(bases, np.split(total, ends)[1:])
+    ]
+    return int(total[0]), images
+
+
+def _squared_lengths(buckets: np.ndarray, squared_idf: np.ndarray) -> np.ndarray:
+    """Per row of term buckets, the squared length of its TF-IDF vector."""
+    ordered = np.sort(buckets, axis=1).ravel()
+    new = np.diff(ordered, prepend=ordered[:1]) != 0
+    new[:: buckets.shape[1]] = True
+    firsts = np.flatnonzero(new)
+    squares = squared_idf.take(ordered[firsts]) * np.diff(firsts, append=len(ordered)) ** 2
+    return np.bincount(firsts // buckets.shape[1], squares)
+
+
+def _add_image(
+    image: np.ndarray, slots: np.ndarray, vectors: np.ndarray, scales: np.ndarray
+) -> None:
+    """Add each passage's projection, times its scale, to the rows of all its terms."""
+    halves = project(slots, vectors)
+    passages = halves[:-1] + halves[1:]
+    passages *= scales
+    halves[:-1], halves[-1] = passages, 0
+    halves[1:] += passages
+    known = np.flatnonzero(slots.ravel() < len(vectors) - 1)
+    pairs = np.sort(slots.take(known).astype(np.int64) << 32 | known // BLOCK)
+    firsts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
+    counts, rows = np.diff(firsts, append=len(pairs)), pairs & 0xFFFFFFFF
+    # Terms that occur equally often form a rectangle, which is summed in one step.
+    for count in np.unique(counts).tolist():
+        alike = firsts[counts == count]
+        occurrences = rows[alike + np.arange(count)[:, None]]
+        image[pairs[alike] >> 32] += halves.take(occurrences, axis=0).sum(axis=0)
 
 
 def project(slots: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:

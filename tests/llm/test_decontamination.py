@@ -228,3 +228,31 @@ def test_the_job_finds_what_a_search_of_all_pairs_finds(spark, corpus_dir):
     expected = {n: any(item in text for item in items) for n, text in spelt("documents").items()}
     flagged = jobs.benchmark_contamination(spark, corpus_dir).select("doc_id", "contaminated")
     assert any(expected.values()) and dict(flagged.collect()) == expected
+
+
+def test_every_passage_of_every_document_shapes_the_space(spark):
+    chance, vocabulary = random.Random(0), [f"word{n}" for n in range(12)]
+    items = [" ".join(chance.choices(vocabulary, k=10)) for _ in range(40)]
+    texts = [
+        [*chance.choices(vocabulary[: 2 + n % 7], k=n % 9), *(f"w{n}x{at}" for at in range(n % 50))]
+        for n in range(900)
+    ]
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    with mock.patch.object(decontamination, "_search", wraps=decontamination._search) as search:
+        find_leaks(docs, local_frame(spark, enumerate(items), ITEMS), LeakSettings(rank=3))
+    _, (space,), idf, _ = search.call_args.args
+    hasher = TermHasher()
+
+    def mean_gram(passages):
+        rows = []
+        for words in passages:
+            buckets = bucket(hasher.words([" ".join(words)]).hashes, latent_space.BUCKET_BITS)
+            terms, counts = np.unique(buckets, return_counts=True)
+            values = counts * idf[terms]
+            rows.append((space.terms[:, None] == terms) @ values / (np.linalg.norm(values) or 1))
+        return np.transpose(rows) @ rows / len(rows)
+
+    passages = [one[at : at + 32] for one in texts for at in range(0, max(1, len(one) - 16), 16)]
+    exact = np.linalg.eigh(mean_gram(map(str.split, items)) + mean_gram(passages))[1][:, -3:]
+    basis = space.term_vectors[:-1] / idf[space.terms, None].clip(1e-9)
+    assert np.allclose(basis @ basis.T, exact @ exact.T, atol=1e-4)
