@@ -1,8 +1,11 @@
 """The whole pipeline, on documents that are made up for the test."""
 
+from unittest import mock
+
 import pytest
 
 import corpus_pipeline
+from regulars.llm import latent_space
 from regulars.sources.local import local_frame
 from regulars.sources.scratch import materialise
 from tests.llm.samples import bag, documents, odd_rows, prose, with_clashing_columns
@@ -52,5 +55,19 @@ def test_each_stage_removes_just_its_own_cases(spark, folder):
     assert bag(encoded) == bag(corpus_pipeline.encode_documents(spark, docs, folder))
 
 
+def test_the_space_for_leaks_is_fitted_on_all_documents_of_its_stage(spark, folder):
+    docs, counts = documents(spark, ORDINARY), []
+    multiply = latent_space.corpus_images
+
+    def counting(*arguments):
+        passages, images = multiply(*arguments)
+        counts.append(passages)
+        return passages, images
+
+    with mock.patch.object(latent_space, "corpus_images", counting):
+        corpus_pipeline.remove_benchmark_leaks(spark, docs, folder)
+    assert counts == [2 * len(ORDINARY)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).count() == 0
