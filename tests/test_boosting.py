@@ -5,6 +5,7 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -71,6 +72,19 @@ def test_all_folds_of_a_stack_share_their_passes(customers, passes):
     assert passes.call_count == 3 * 2
 
 
+def test_models_of_one_block_use_several_cores_and_stay_the_same(customers, passes, monkeypatch):
+    requests = [(BoostSettings(3, row_share=0.7), 1), (BoostSettings(1), 2), (BoostSettings(2), 1)]
+    monkeypatch.setattr(boosting, "_PASSES_PER_UPDATE", 3)
+    monkeypatch.setattr(trees, "_BOOST_GRAIN", 500)
+    monkeypatch.setattr(trees, "as_mllib_model", lambda _, grown, *rest: grown)
+    trainer, fits = TreeTrainer(TrainingSide.of(customers, "fold"), 42), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits.append([model.ensemble for model in trainer.boost_all(requests)])
+        assert passes.call_args.args[0].getNumPartitions() == cores
+    assert fits[0] == fits[1]
+
+
 def test_cuts_follow_the_weight_of_all_users(spark, customers, monkeypatch):
     monkeypatch.setattr(bins, "ANCHORS", 300)
     side = TrainingSide.of(customers)
