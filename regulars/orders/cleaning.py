@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from regulars.functions.formulas import is_finite
 from regulars.functions.text import trim_space
 from regulars.operators.dedup import first_row
-from regulars.operators.joins import HotKeys, hot_keys_of, look_up
+from regulars.operators.joins import HotKeys, hot_keys_of, look_up, per_key
 from regulars.sources import schemas
 
 ORDER_COLUMNS = ("order_no", "order_date", "user_id", "r_id", "sales_qty", "sales_amount")
@@ -70,8 +70,18 @@ def counting_faults(inspected: DataFrame, counts: Observation) -> DataFrame:
     )
 
 
-def one_per_visit(orders: DataFrame) -> DataFrame:
-    """Keep the earliest order of each restaurant, user and day."""
+def one_per_visit(orders: DataFrame, busy_users: HotKeys | None = None) -> DataFrame:
+    """Keep the earliest order of each restaurant, user and day.
+
+    Given the `busy_users`, the orders of all others come out together by user, so that later
+    summaries per user need not shuffle them again.
+    """
+    if busy_users is None:
+        return _earliest_by_visit(orders)
+    return per_key(orders, "user_id", busy_users, _earliest_by_visit)
+
+
+def _earliest_by_visit(orders: DataFrame) -> DataFrame:
     # Listing columns follow from the restaurant. As keys they keep this a hash aggregation.
     listing = [name for name in orders.columns if name not in ORDER_COLUMNS]
     return first_row(orders, [*VISIT_KEY, *listing], "order_no")

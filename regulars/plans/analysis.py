@@ -8,7 +8,7 @@ from regulars.churn.network import NetModel, NetSettings, fit_net
 from regulars.churn.stack import ChurnModel
 from regulars.churn.trees import BoostSettings, TreeModel, fit_boosted_trees
 from regulars.customers import features, habits, lifetime, profiles, taste
-from regulars.operators.joins import HotKeys, hot_keys_of, is_small, look_up
+from regulars.operators.joins import HotKeys, hot_keys_of, is_small, look_up, oversized_keys_of
 from regulars.operators.modes import most_frequent
 from regulars.orders import cleaning, cuisines, listings, outliers, regions
 from regulars.orders.enriched import EnrichedOrders
@@ -66,6 +66,11 @@ class Analysis:
         """The restaurants whose orders a join has to spread over several tasks."""
         return hot_keys_of(self.tables["food_orders"], "r_id")
 
+    @stage
+    def busy_users(self) -> HotKeys:
+        """The users with too many orders to be gathered in one task."""
+        return oversized_keys_of(self.tables["food_orders"].where("user_id IS NOT NULL"), "user_id")
+
     @stage
     def clean_orders(self) -> DataFrame:
         """The orders without a fault, with their listings."""
@@ -118,7 +123,8 @@ class Analysis:
 
         Listings are attached afterwards, so only narrow rows are stored and shuffled on the way.
         """
-        orders = cleaning.one_per_visit(self.inlier_orders().select(*cleaning.ORDER_COLUMNS))
+        inliers = self.inlier_orders().select(*cleaning.ORDER_COLUMNS)
+        orders = cleaning.one_per_visit(inliers, self.busy_users)
         if not listing_columns:
             return orders
         details = self.menus.select("r_id", *listing_columns)
