@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from regulars.customers.lifetime import REPEAT_ORDERS, ChurnRule, churn_label, latest_date
 from regulars.functions.aggregates import sums
+from regulars.operators.joins import oversized_keys_of, per_key
 from regulars.sources.scratch import materialise
 
 HABITS = ("most_active_weekday", "most_visited_restaurant")
@@ -27,10 +28,14 @@ def labelled_habits(orders: DataFrame, rule: ChurnRule) -> DataFrame:
 
 
 def _summaries(orders: DataFrame) -> DataFrame:
+    dated = orders.where("order_date IS NOT NULL").select("user_id", "r_id", "order_date")
+    return per_key(dated, "user_id", oversized_keys_of(dated, "user_id"), _tallied)
+
+
+def _tallied(dated: DataFrame) -> DataFrame:
     last_order = F.max("last_order_date").alias("last_order_date")
     visits = (
-        orders.where("order_date IS NOT NULL")
-        .selectExpr(
+        dated.selectExpr(
             "user_id", "r_id", "weekday(order_date) AS day", "order_date AS last_order_date"
         )
         .groupBy("user_id", "r_id")

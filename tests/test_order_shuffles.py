@@ -19,6 +19,10 @@ def test_subtotals_keep_no_state_per_buyer_or_restaurant(analysis, capsys):
     assert "party" not in expanded
 
 
+def test_habits_shuffle_three_columns_of_the_orders_once(analysis, capsys):
+    assert inputs_of("Exchange", analysis.habits, capsys) == [{"user_id", "r_id", "order_date"}]
+
+
 def test_orders_are_never_shuffled_with_the_texts_of_their_listings(spark, dirty_dir, capsys):
     with configured(spark, NO_BROADCASTS):
         shuffles = inputs_of("Exchange", Analysis(spark, dirty_dir).distinct_orders("city"), capsys)
