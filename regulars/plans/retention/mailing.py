@@ -48,10 +48,16 @@ class SavedModels(NamedTuple):
             Output.named(spark, output_dir, "churn_model").load_model(ChurnModel),
         )
 
-    def score(self, analysis: Analysis, orders: DataFrame) -> DataFrame:
-        """Segment and risk of everyone who has paid for one of these orders. Nothing is fitted."""
+    def score(
+        self, analysis: Analysis, orders: DataFrame, accounts: DataFrame | None = None
+    ) -> DataFrame:
+        """Segment and risk of everyone who has paid for one of these orders. Nothing is fitted.
+
+        `accounts` stands in for the profiles of the analysis, and may have further columns.
+        """
+        accounts = analysis.profiles if accounts is None else accounts
         current = analysis.with_orders(materialise(orders.select(*schemas.ORDERS.names), "orders"))
-        users = current.paying_users.join(analysis.profiles, "user_id", "left")
+        users = current.paying_users.join(accounts, "user_id", "left")
         return self.churn_model.score(
             self.segment_model.assign(users), analysis.settings.risk_levels
         )
@@ -78,19 +84,24 @@ class MailRuns:
         """Run once for each drop that has had no run, in name order, and return the whole log."""
         self._orders.start_from(self._analysis.tables["food_orders"])
         self._feed.take(self._analysis.tables["order_feed"])
-        # Built outside the scopes of the runs, so that all of them share its menus.
+        if pending := sorted(self._feed.valid.progress().keys() - self._log.progress().keys()):
+            with scratch_scope(self._spark):
+                self._run(pending)
+        return self._log.read() if self._log.exists() else local_frame(self._spark, [], _LOG)
+
+    def _run(self, drops: list[str]) -> None:
+        # Built outside the scopes of the runs, so that all of them share menus and accounts.
         shared = self._analysis.with_orders(self._analysis.tables["food_orders"])
-        for drop in sorted(self._feed.valid.progress().keys() - self._log.progress().keys()):
+        addresses = mail_addresses(self._analysis.tables["app_users"])
+        accounts = materialise(shared.profiles.join(addresses, "user_id"), "accounts")
+        for drop in drops:
             with scratch_scope(self._spark):
                 self._orders.merge_drops(self._feed, through=drop)
-                self._record(drop, self._models.score(shared, self._orders.read()))
-        return self._log.read() if self._log.exists() else local_frame(self._spark, [], _LOG)
+                self._record(drop, self._models.score(shared, self._orders.read(), accounts))
 
     def _record(self, drop: str, scores: DataFrame) -> None:
-        addresses = mail_addresses(self._analysis.tables["app_users"])
         run = (
             scores.withColumn("file_name", F.lit(drop))
-            .join(addresses, "user_id", "left")
             .join(self._queued_before(drop).withColumn("mailed", F.lit(True)), "user_id", "left")
             .selectExpr(
                 *_OUTBOX,
