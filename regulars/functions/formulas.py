@@ -22,6 +22,14 @@ def finite(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
+def to_hundredths(value: str) -> str:
+    """`bround(value, 2)`, with its slow decimal arithmetic only near ties and for huge values."""
+    scaled = f"(({value}) * 100D)"
+    is_clear = f"abs({scaled}) < 1e11D AND abs({scaled} - rint({scaled})) < 0.499D"
+    # Adding 0 turns a negative zero into the plain one.
+    return f"if({is_clear}, rint({scaled}) / 100D + 0D, bround({value}, 2))"
+
+
 def ratio_or_zero(numerator: str, denominator: str) -> str:
     """A quotient that is 0 where it is undefined."""
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"

@@ -91,15 +91,15 @@ def category_flags() -> list[str]:
     return [f"int(array_contains(categories, '{name}')) AS {flag}" for name, flag in FLAGS.items()]
 
 
-def restaurant_features(restaurants: DataFrame) -> DataFrame:
-    """Category flags, variety and focus ratios from each restaurant's `categories`."""
+def restaurant_features(restaurants: DataFrame, *kept: str) -> DataFrame:
+    """Each restaurant's `kept` columns, and flags, variety and focus ratios of its `categories`."""
     ratios = [
         f"try_divide({' + '.join(FLAGS[name] for name in group)}, cuisine_variety) AS {ratio}"
         for ratio, group in FOCUS_GROUPS.items()
     ]
     flagged = ", ".join(f"if({flag} = 1, '{name}', NULL)" for name, flag in FLAGS.items())
     return (
-        restaurants.selectExpr("r_id", *category_flags())
+        restaurants.selectExpr("r_id", *kept, *category_flags())
         .selectExpr("*", f"{' + '.join(FLAGS.values())} AS cuisine_variety")
         .selectExpr(
             "*",

@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame
 
 from regulars.operators.joins import hot_keys_of, look_up
 from regulars.operators.profiling import distinct_counts
+from regulars.orders.cleaning import ORDER_COLUMNS
 from regulars.orders.cuisines import FLAGS
+from regulars.orders.features import (
+    RATING_FEATURES,
+    SPEND_FEATURES,
+    cost_tertiles,
+    with_spend_features,
+)
+from regulars.orders.listings import DETAILS
 from regulars.sources.scratch import materialise
 
+_LEADING = (*ORDER_COLUMNS, *DETAILS, *SPEND_FEATURES, *RATING_FEATURES)
+
 
 class EnrichedOrders(NamedTuple):
-    """Featured orders, and the features of exactly those buyers and restaurants that they name."""
+    """Orders with their `cost`, and the features of exactly the buyers and restaurants they name.
+
+    Listing details and rating features stay with the restaurants until the wide rows are built.
+    """
 
     orders: DataFrame
     buyers: DataFrame
@@ -21,16 +34,17 @@ class EnrichedOrders(NamedTuple):
         """One wide row per order. Category flags end in `_by_user` or `_by_restaurant`."""
         buyers, restaurants = _stored(self.buyers, "user"), _stored(self.restaurants, "restaurant")
         # Buyers have the most columns, so they join last and pass through no further shuffle.
-        wide = look_up(self.orders, restaurants, "r_id", spread_by="order_no")
+        wide = look_up(self.orders, restaurants.drop("cost"), "r_id", spread_by="order_no")
+        wide = with_spend_features(wide, cost_tertiles(self.orders))
         hot = hot_keys_of(self.orders, "user_id")
         return look_up(wide, buyers, "user_id", spread_by="order_no", hot=hot).select(
-            *self.orders.columns, *buyers.drop("user_id").columns, *restaurants.drop("r_id").columns
+            *_LEADING, *buyers.drop(*_LEADING).columns, *restaurants.drop(*_LEADING).columns
         )
 
     def distinct_counts(self) -> DataFrame:
         """The distinct values per categorical column of the wide table, found without the joins."""
         return (
-            distinct_counts(self.orders)
+            distinct_counts(with_spend_features(self.orders))
             .unionByName(distinct_counts(self.buyers, identifiers=["user_id"]))
             .unionByName(distinct_counts(self.restaurants, identifiers=["r_id"]))
         )

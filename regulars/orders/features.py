@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from regulars.functions.formulas import double
+from regulars.functions.formulas import double, to_hundredths
 from regulars.functions.text import plain_decimal
 from regulars.operators.quantiles import as_series, exact_quantiles
 from regulars.orders.listings import UNRATED
@@ -46,12 +46,14 @@ def cost_tertiles(orders: DataFrame) -> tuple[float, float]:
     return (found["cost"][0].lower, found["cost"][1].lower) if found else (0.0, 0.0)
 
 
-def with_spend_features(orders: DataFrame) -> DataFrame:
+def with_spend_features(
+    orders: DataFrame, tertiles: tuple[float, float] | None = None
+) -> DataFrame:
     """Add `SPEND_FEATURES`: when an order was placed, and its price against the usual one.
 
-    The orders are read more than once.
+    The orders are read more than once, unless their cost `tertiles` are given.
     """
-    low, mid = map(double, cost_tertiles(orders))
+    low, mid = map(double, tertiles or cost_tertiles(orders))
     return orders.selectExpr(
         "*",
         "month(order_date) AS order_month",
@@ -60,8 +62,8 @@ def with_spend_features(orders: DataFrame) -> DataFrame:
         f"""CASE WHEN cost <= {low} THEN 'low'
                  WHEN cost <= {mid} THEN 'mid'
                  ELSE 'high' END AS cost_level""",
-        "bround(try_divide(sales_amount, sales_qty), 2) AS avg_price_per_item",
-        "bround(avg_price_per_item - cost, 2) AS cost_diff",
+        f"{to_hundredths('try_divide(sales_amount, sales_qty)')} AS avg_price_per_item",
+        f"{to_hundredths('avg_price_per_item - cost')} AS cost_diff",
         """CASE WHEN cost_diff < -100 THEN 'under_spender'
                 WHEN cost_diff <= 100 THEN 'expected_level'
                 WHEN cost_diff <= 500 THEN 'premium_spender'

@@ -12,7 +12,7 @@ from regulars.operators.joins import HotKeys, hot_keys_of, is_small, look_up, ov
 from regulars.operators.modes import most_frequent
 from regulars.orders import cleaning, cuisines, listings, outliers, regions
 from regulars.orders.enriched import EnrichedOrders
-from regulars.orders.features import with_rating_features, with_spend_features
+from regulars.orders.features import with_rating_features
 from regulars.plans.stage import stage
 from regulars.segments.model import SegmentModel, paying_users
 from regulars.session import concurrently
@@ -125,8 +125,9 @@ class Analysis:
         """
         inliers = self.inlier_orders().select(*cleaning.ORDER_COLUMNS)
         orders = cleaning.one_per_visit(inliers, self.busy_users)
-        if not listing_columns:
-            return orders
+        return self._with_listings(orders, *listing_columns) if listing_columns else orders
+
+    def _with_listings(self, orders: DataFrame, *listing_columns: str) -> DataFrame:
         details = self.menus.select("r_id", *listing_columns)
         detailed = look_up(orders, details, "r_id", "order_no", "inner", self.busy_restaurants)
         return detailed.select(*cleaning.ORDER_COLUMNS, *listing_columns)
@@ -167,25 +168,33 @@ class Analysis:
         """The habits and churn label of the repeat customers."""
         return habits.labelled_habits(self.tables["food_orders"], self.settings.churn_rule)
 
+    @stage
+    def costed_orders(self) -> DataFrame:
+        """The distinct orders with the `cost` of their listings, stored for several uses."""
+        inliers = self.inlier_orders().select(*cleaning.ORDER_COLUMNS, "cost")
+        return materialise(cleaning.one_per_visit(inliers, self.busy_users), "distinct_orders")
+
     @stage
     def detailed_orders(self) -> DataFrame:
-        """The distinct orders with all details of their listings, stored for several uses."""
-        return materialise(self.distinct_orders(*listings.DETAILS, "categories"), "distinct_orders")
+        """The stored distinct orders with the `region` and `categories` of their listings."""
+        return self._with_listings(self.costed_orders, "region", "categories")
 
     @stage
     def enriched_orders(self) -> EnrichedOrders:
         """The distinct orders with all features of the order, its buyer and its restaurant."""
-        orders = self.detailed_orders
-        categories = materialise(taste.categories_per_user(orders), "user_categories")
+        orders = self.costed_orders
+        categories = taste.categories_per_user(self._with_listings(orders, "categories"))
+        categories = materialise(categories, "user_categories")
         flagged = categories.selectExpr("*", *cuisines.category_flags())
         tastes = taste.with_preferences(flagged, self.settings.cuisine_groups)
         usual = self.labelled_habits.drop("churn")
         known = self.profiles.join(self.lifetime_values, "user_id").join(usual, "user_id")
         active = self.menus.join(orders.select("r_id").distinct(), "r_id")
+        described = cuisines.restaurant_features(active, *listings.DETAILS)
         return EnrichedOrders(
-            orders=with_rating_features(with_spend_features(orders.drop("categories"))),
+            orders=orders,
             buyers=tastes.join(known, "user_id", "left"),
-            restaurants=cuisines.restaurant_features(active),
+            restaurants=with_rating_features(described),
         )
 
     @stage
