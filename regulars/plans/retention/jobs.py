@@ -76,10 +76,7 @@ def score_current_customers(
     `churn_risk_scores` together.
     """
     models, analysis = SavedModels.load(spark, output_dir), Analysis(spark, data_dir, settings)
-    scored = models.score(analysis, order_upsert(spark, data_dir, output_dir)).select(
-        "user_id", "total_sales_amount", "active_days", "segment", "predicted_prob", "risk_level"
-    )
-    return Output.named(spark, output_dir, "current_scores").save_table(scored)
+    return _save_scores(models, analysis, order_upsert(spark, data_dir, output_dir), output_dir)
 
 
 def saved_model_rescore(
@@ -87,11 +84,16 @@ def saved_model_rescore(
 ) -> DataFrame:
     """Score current customers with the saved models, after fitting them if there are none yet.
 
-    Models are fitted on the exports alone, without the order feed.
+    Models are fitted on the exports alone, while the order feed is merged beside them.
     """
     output_dir = output_dir or scratch_path(spark, "models")
-    SavedModels.ensure(Analysis(spark, data_dir, settings), output_dir)
-    return score_current_customers(spark, data_dir, output_dir, settings)
+    analysis = Analysis(spark, data_dir, settings)
+    _, orders = concurrently(
+        spark,
+        partial(SavedModels.ensure, analysis, output_dir),
+        partial(order_upsert, spark, data_dir, output_dir),
+    )
+    return _save_scores(SavedModels.load(spark, output_dir), analysis, orders, output_dir)
 
 
 def retention_mail_runs(
@@ -106,3 +108,12 @@ def retention_mail_runs(
     output_dir = output_dir or scratch_path(spark, "mailing")
     SavedModels.ensure(Analysis(spark, data_dir, settings), output_dir)
     return MailRuns(spark, data_dir, output_dir, settings).catch_up()
+
+
+def _save_scores(
+    models: SavedModels, analysis: Analysis, orders: DataFrame, output_dir: str
+) -> DataFrame:
+    scored = models.score(analysis, orders).select(
+        "user_id", "total_sales_amount", "active_days", "segment", "predicted_prob", "risk_level"
+    )
+    return Output.named(analysis.spark, output_dir, "current_scores").save_table(scored)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regulars.operators.joins import hashed_if_fitting
 from regulars.sources import files
 from regulars.sources.outputs import Output, Version
 
@@ -167,4 +168,5 @@ class IncrementalTable:
 
     def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
-        return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], how)
+        equal = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        return rows.join(hashed_if_fitting(keys), equal, how)
