@@ -230,6 +230,14 @@ class Analysis:
         """The fitted segments."""
         return SegmentModel.fit(self.paying_users, self.settings.segments, self.settings.seed)
 
+    @stage
+    def members(self) -> DataFrame:
+        """The segment of each paying user.
+
+        It is stored, since a filter on it would work out each distance anew wherever it occurs.
+        """
+        return materialise(self.segment_model.members(self.paying_users), "members")
+
     @stage
     def training_set(self) -> DataFrame:
         """The labelled customers with their model inputs."""
@@ -316,8 +324,8 @@ class Analysis:
     @stage
     def segmented_scores(self) -> DataFrame:
         """The risk scores with each user's segment."""
-        segment_model, _ = self.fit_models()
-        return self.risk_scores.join(segment_model.members(self.paying_users), "user_id", "left")
+        members, scores = concurrently(self.spark, lambda: self.members, lambda: self.risk_scores)
+        return scores.join(members, "user_id", "left")
 
     def fit_models(self) -> tuple[SegmentModel, ChurnModel]:
         """The segment model and the churn model, fitted side by side."""
