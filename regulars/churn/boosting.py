@@ -5,6 +5,7 @@ regression trees on the residuals of half the log-odds. That estimator fits one
 shuffles for every level of every tree and visits every indicator of every user. Here one pass over
 the cached users grows a level in all models, counts an attribute once whatever its number of
 values, and counts only the smaller side of a split, since the other is what remains of its parent.
+Users are cached once, binned at the cuts of all models, and each model splits only at its own cuts.
 With fewer blocks of users than cores, the models of a block are dealt over several tasks.
 """
 
@@ -96,6 +97,14 @@ class _Question(NamedTuple):
     paths: list[Path]
 
 
+class _Users(NamedTuple):
+    """The users of a block: their parts, their classes as -1 and 1, and a row of bins per input."""
+
+    parts: np.ndarray
+    signs: np.ndarray
+    bins: np.ndarray
+
+
 class _Answers(dict[int, np.ndarray]):
     """Histograms by model, which add up model by model."""
 
@@ -118,9 +127,10 @@ def boost(
     `blocks` has numbered matrices of part, class, the numeric inputs and the category numbers.
     """
     cuts = fit_cuts(side, blocks.values(), sorted({part for _, part in requests}), seed)
-    bins, seed = {part: Bins(own, category_counts) for part, own in cuts.items()}, seed % 2**64
-    models = [_Model(settings, bins[part], side, part, seed) for settings, part in requests]
-    fits = [(part, settings.row_share, bins[part].groups) for settings, part in requests]
+    all_cuts = [np.unique(np.concatenate(of_input)) for of_input in zip(*cuts.values())]
+    bins, seed = Bins(all_cuts, category_counts), seed % 2**64
+    models = [_Model(settings, bins, cuts[part], side, part, seed) for settings, part in requests]
+    fits = [(part, settings.row_share) for settings, part in requests]
     parts, growing = [part for _, part in requests], [model.grow() for model in models]
     questions, passes = {at: next(growth) for at, growth in enumerate(growing)}, 0
     spark = side.rows.sparkSession
@@ -131,9 +141,9 @@ def boost(
             passes += 1
             if passes % _PASSES_PER_UPDATE == 0:
                 newer = {at: models[at].take_newer() for at in questions}
-                users = generations.advance(users.mapValues(partial(_updated, parts, newer)))
+                users = generations.advance(users.mapValues(partial(_updated, newer)))
             asked = {at: (*fits[at], models[at].newer, *own) for at, own in questions.items()}
-            sums = ordered_sum(users.map(partial(_histograms, asked, seed)))
+            sums = ordered_sum(users.map(partial(_histograms, bins, asked, seed)))
             for at, question in list(questions.items()):
                 questions[at] = growing[at].send(sums[at].reshape(len(question.paths), 2, 2, -1))
             questions = {at: question for at, question in questions.items() if question}
@@ -144,7 +154,13 @@ class _Model:
     """Chooses splits from histograms, which hold users and summed errors by class and bin."""
 
     def __init__(
-        self, settings: BoostSettings, bins: Bins, side: TrainingSide, held_out: int, seed: int
+        self,
+        settings: BoostSettings,
+        bins: Bins,
+        own_cuts: list[np.ndarray],
+        side: TrainingSide,
+        held_out: int,
+        seed: int,
     ):
         self._settings, self._seed = settings, seed
         self._class_weights = side.class_weights(held_out)
@@ -155,8 +171,8 @@ class _Model:
         self.width, self._column_count = starts[-1], len(bins.cuts) + sum(bins.values)
         splits = [
             (at, cut, (at, number, False), starts[at] + number + 1, starts[at + 1])
-            for at, cuts in enumerate(bins.cuts)
-            for number, cut in enumerate(cuts.tolist())
+            for at, cuts in enumerate(own_cuts)
+            for number, cut in zip(np.searchsorted(bins.cuts[at], cuts).tolist(), cuts.tolist())
         ]
         categories = [
             (at, number)
@@ -255,20 +271,19 @@ def _shared_out(blocks: RDD, models: int) -> RDD:
     return shares.partitionBy(count * ways) if ways > 1 else shares
 
 
-def _binned(bins: dict[int, Bins], parts: list[int], share: tuple) -> tuple[int, dict, dict]:
-    """A block as the users outside each held-out part, and each model's margins for its users."""
-    (number, block, models), users = share, {}
-    for part in {parts[at] for at in models}:
-        own, columns = bins[part], block[block[:, 0] != part].T
-        churn, numbers = columns[1].astype(np.int8), own.of(columns[2:])
-        users[part] = 2 * churn - 1, numbers, own.combined(numbers, churn)
-    return number, users, {at: np.zeros(len(users[parts[at]][0])) for at in models}
+def _binned(bins: Bins, parts: list[int], share: tuple) -> tuple[int, _Users, dict]:
+    """A block as the users that any of its models learns from, and each model's margins."""
+    number, block, models = share
+    columns = block[np.any([block[:, 0] != parts[at] for at in models], axis=0)].T
+    signs = 2 * columns[1].astype(np.int8) - 1
+    users = _Users(columns[0].astype(np.int32), signs, bins.of(columns[2:]))
+    return number, users, {at: np.zeros(len(signs)) for at in models}
 
 
-def _updated(parts: list[int], newer: dict[int, list], block: tuple) -> tuple[int, dict, dict]:
+def _updated(newer: dict[int, list], block: tuple) -> tuple[int, _Users, dict]:
     number, users, margins = block
     kept = margins.keys() & newer.keys()
-    return number, users, {at: _added(margins[at], newer[at], users[parts[at]][1]) for at in kept}
+    return number, users, {at: _added(margins[at], newer[at], users.bins) for at in kept}
 
 
 def _goes_right(test: Test, bins: np.ndarray) -> np.ndarray:
@@ -293,24 +308,26 @@ def _added(margins: np.ndarray, outlines: list, bins: np.ndarray) -> np.ndarray:
     return margins
 
 
-def _histograms(asked: dict[int, tuple], seed: int, keyed: tuple) -> tuple[int, _Answers]:
+def _histograms(
+    layout: Bins, asked: dict[int, tuple], seed: int, keyed: tuple
+) -> tuple[int, _Answers]:
     """A task's share of the histograms that are asked for, in one flat array per model."""
-    task, (block, users, margins) = keyed
-    answers = _Answers()
+    task, (block, (parts, signs, bins), margins) = keyed
+    answers, codes, groups = _Answers(), layout.combined(bins, signs > 0), layout.groups
     for at in margins.keys() & asked.keys():
-        part, row_share, groups, newer, tree, paths = asked[at]
-        (signs, bins, codes), found = users[part], []
-        current, drawn = _added(margins[at], newer, bins), np.ones(len(signs), bool)
+        part, row_share, newer, tree, paths = asked[at]
+        current, drawn, found = _added(margins[at], newer, bins), parts != part, []
         if row_share < 1:
-            random = np.random.default_rng([seed, tree, 0, block])
-            drawn = random.random(len(signs), np.float32) < row_share
+            random, learners = np.random.default_rng([seed, tree, 0, block]), np.flatnonzero(drawn)
+            drawn[learners] = random.random(len(learners), np.float32) < row_share
         for path in paths:
             reaches = drawn
             for test, right in path:
                 reaches = reaches & (_goes_right(test, bins) == right)
-            rows = slice(None) if reaches.all() else np.flatnonzero(reaches)
-            errors = 1 / (1 + np.exp(2 * signs[rows] * current[rows]))
-            counted = (_marginals(code[rows], errors, sizes) for code, sizes in zip(codes, groups))
+            rows = np.flatnonzero(reaches)
+            errors = 1 / (1 + np.exp(2 * signs.take(rows) * current.take(rows)))
+            reached = (code.take(rows) for code in codes)
+            counted = (_marginals(code, errors, sizes) for code, sizes in zip(reached, groups))
             found.append(np.hstack([one for group in counted for one in group]).ravel())
         answers[at] = np.concatenate(found)
     return task, answers
