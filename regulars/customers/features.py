@@ -13,12 +13,23 @@ from regulars.customers.profiles import DEMOGRAPHICS
 from regulars.customers.taste import PREFERENCE_TYPE
 from regulars.sources.scratch import materialise
 
+# Beyond this many days, a set of each user's own days takes less room than a bit for every day.
+MAX_MARKED_DAYS = 2048
 
-def order_statistics(distinct_orders: DataFrame, **extra: Column) -> DataFrame:
+
+def calendar_of(orders: DataFrame) -> range:
+    """The days from the first order to the last, counted from 1970-01-01."""
+    first, last = orders.select(*(f(F.unix_date("order_date")) for f in (F.min, F.max))).first()
+    return range(0) if first is None else range(first, last + 1)
+
+
+def order_statistics(
+    distinct_orders: DataFrame, calendar: range | None = None, **extra: Column
+) -> DataFrame:
     """Spend, frequency and recency per user, and any `extra` aggregates of the same orders.
 
     Recency counts from the latest of all these orders. The state per user is bounded by the
-    calendar, not by their number of orders.
+    calendar, not by their number of orders. A `calendar` that covers all orders saves sorting them.
     """
     summaries = distinct_orders.groupBy("user_id").agg(
         F.expr("count(*) AS total_order_count"),
@@ -27,7 +38,7 @@ def order_statistics(distinct_orders: DataFrame, **extra: Column) -> DataFrame:
         F.expr("sum(sales_qty) AS total_quantity"),
         F.expr("sum(if(sales_amount > 0, sales_amount, 0D)) AS total_sales_amount"),
         F.expr("count_if(sales_amount > 0) AS paid_orders"),
-        F.expr("size(collect_set(order_date)) AS order_days"),
+        F.expr(f"{_order_days(calendar)} AS order_days"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
     summaries = materialise(summaries, "order_summaries")
@@ -53,6 +64,18 @@ def order_statistics(distinct_orders: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
+def _order_days(calendar: range | None) -> str:
+    """SQL that counts distinct order dates. Unlike sets, bits keep this a hash aggregation."""
+    if not calendar or len(calendar) > MAX_MARKED_DAYS:
+        return "size(collect_set(order_date))"
+    day = f"(unix_date(order_date) - {calendar.start})"
+    marks = (
+        f"bit_or(if(shiftright({day}, 6) = {word}, shiftleft(1L, {day} & 63), 0L))"
+        for word in range(len(calendar[::64]))
+    )
+    return " + ".join(f"bit_count({mark})" for mark in marks)
+
+
 def known_customers(profiles: DataFrame, lifetime_values: DataFrame) -> DataFrame:
     """Demographics and churn label of the repeat customers who still have an account."""
     return profiles.join(lifetime_values.select("user_id", "churn"), "user_id")

@@ -200,7 +200,11 @@ class Analysis:
     @stage
     def order_statistics(self) -> DataFrame:
         """Spend, frequency and recency of each user with distinct orders."""
-        return features.order_statistics(self.distinct_orders())
+        orders = self.tables["food_orders"]
+        calendar, *_ = concurrently(
+            self.spark, lambda: features.calendar_of(orders), self.busy_users, self.inlier_orders
+        )
+        return features.order_statistics(self.distinct_orders(), calendar)
 
     @stage
     def user_features(self) -> DataFrame:
