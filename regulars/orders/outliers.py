@@ -42,7 +42,13 @@ def measure_values(orders: DataFrame) -> DataFrame:
 
 def tally_measures(orders: DataFrame) -> DataFrame:
     """Like `measure_values`, with one row per distinct value. Prices repeat, so this is short."""
-    return measure_values(orders).groupBy("series", "value").agg(F.sum("weight").alias("weight"))
+    measures = orders.selectExpr(*(f"double({m}) AS {m}" for m in MEASURES), "entry_count")
+    series = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in MEASURES))
+    return (
+        measures.groupingSets([[name] for name in MEASURES], *MEASURES)
+        .agg(series.alias("series"), F.expr("sum(bigint(entry_count)) AS weight"))
+        .select("series", F.coalesce(*MEASURES).alias("value"), "weight")
+    )
 
 
 def exact_fences(tally: DataFrame, factor: float) -> dict[str, Fence]:
