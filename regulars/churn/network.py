@@ -86,7 +86,9 @@ class NetModel:
         """Scale logged inputs. When scoring, a value that has no logarithm counts as average."""
         centres = np.array([self.scaler.centres[name] for name in NUMERIC_INPUTS], dtype=float)
         scales = np.array([self.scaler.scales[name] for name in NUMERIC_INPUTS])
-        return np.nan_to_num((logged - centres) / scales, copy=False)
+        scaled = logged - centres
+        scaled /= scales
+        return scaled if np.isfinite(scaled).all() else np.nan_to_num(scaled, copy=False)
 
     def predict(self, logged: np.ndarray) -> np.ndarray:
         """Churn probabilities for a matrix of logged inputs."""
@@ -198,14 +200,15 @@ def _train_block(
     fits: list[tuple[NetModel, np.ndarray, int]], seed: int, block: np.ndarray
 ) -> np.ndarray:
     """Per net: the block's users, their summed loss, and new weights and moments times users."""
-    results = []
+    results, block = [], np.asfortranarray(block)
+    rows = block[:, 1:].astype(np.float32, order="C")
     for net, moments, held_out in fits:
         random = np.random.default_rng([seed, len(net.losses), len(block)])
-        rows = block[block[:, 0] != held_out]
-        examples = np.column_stack([rows[:, 1], net.standardise(rows[:, 2:])]).astype(np.float32)
+        rows[:, 1:] = net.standardise(block[:, 2:])
+        examples = rows.compress(block[:, 0] != held_out, axis=0)
         state = np.vstack([net.weights, moments], dtype=np.float32)
         loss = _adam_epoch(net, state, examples, random)
-        results += [[len(rows), loss], len(rows) * state.ravel().astype(np.float64)]
+        results += [[len(examples), loss], len(examples) * state.ravel().astype(np.float64)]
     return np.concatenate(results)
 
 
@@ -229,6 +232,20 @@ def _adam_epoch(
     return loss
 
 
+def _short_draws(count: int, random: np.random.Generator) -> np.ndarray:
+    """Halves of the generator's 32-bit numbers. All but those at the ends are drawn in pairs."""
+    words, source = (count + 1) // 2, random.bit_generator
+    waiting = source.state["has_uint32"]
+    pairs, odd = divmod(words - waiting, 2)
+    drawn = np.empty(words, np.uint32)
+    if waiting:
+        drawn[0] = random.integers(2**32, dtype=np.uint32)
+    drawn[waiting : words - odd] = source.random_raw(pairs).view(np.uint32)
+    if odd:
+        drawn[-1] = random.integers(2**32, dtype=np.uint32)
+    return drawn.view(np.uint16)[:count]
+
+
 def _backpropagate(
     layers: list[np.ndarray],
     slopes: list[np.ndarray],
@@ -242,9 +259,7 @@ def _backpropagate(
     for layer in layers[:-1]:
         raw = signals[-1] @ layer[:-1]
         raw += layer[-1]
-        # Each 32-bit draw serves two units, which is much faster than drawing 16 bits at a time.
-        draws = random.integers(2**32, size=(raw.size + 1) // 2, dtype=np.uint32).view(np.uint16)
-        kept = draws[: raw.size].reshape(raw.shape) >= int(dropout * 2**16)
+        kept = _short_draws(raw.size, random).reshape(raw.shape) >= int(dropout * 2**16)
         kept &= raw > 0
         gate = kept.view(np.uint8).astype(np.float32)
         gate *= np.float32(1 / (1 - dropout))
@@ -254,8 +269,10 @@ def _backpropagate(
     logits = signals[-1] @ layers[-1][:-1] + layers[-1][-1]
     error = (_sigmoid(logits) - labels) / len(labels)
     for layer, slope in zip(reversed(layers), reversed(slopes)):
-        slope[:-1], slope[-1] = signals.pop().T @ error, error.sum(axis=0)
+        signal, single = signals.pop(), layer.shape[1] == 1
+        np.matmul(signal.T, error, out=slope[:-1])
+        slope[-1] = error.sum() if single else np.einsum("ij->j", error)
         if gates:
-            error = error @ layer[:-1].T
+            error = np.dot(error, layer[:-1].T, out=signal)
             error *= gates.pop()
     return float((np.logaddexp(0, logits) - labels * logits).sum())
