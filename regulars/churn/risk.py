@@ -8,6 +8,7 @@ from regulars.operators.histogram import histogram
 from regulars.operators.ranking import with_rank
 from regulars.segments.model import SegmentModel
 from regulars.sources.local import local_frame
+from regulars.sources.scratch import materialise
 
 RISK_LEVELS = ("low", "mid", "high")
 MAILED_LEVELS = ("mid", "high")
@@ -88,7 +89,7 @@ def labels_by_level(scores: DataFrame) -> DataFrame:
 
 def probability_histogram(scores: DataFrame) -> DataFrame:
     """The distribution of `predicted_prob` in the cohorts 'all' and 'vip'."""
-    values = scores.selectExpr(
+    values = materialise(scores.select("is_vip", "predicted_prob"), "probabilities").selectExpr(
         "explode(if(is_vip, array('all', 'vip'), array('all'))) AS series",
         "predicted_prob AS value",
         "1L AS weight",

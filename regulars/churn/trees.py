@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -13,7 +14,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.churn.boosting import MAX_INDICATORS, BoostSettings, boost
@@ -26,7 +27,9 @@ from regulars.churn.inputs import (
     NUMERIC_INPUTS,
     TrainingSide,
 )
+from regulars.churn.rules import Rule, compared_features, probabilities, rules_of
 from regulars.errors import DataCheckError
+from regulars.functions.matrices import map_rows
 from regulars.operators.blocks import Blocks, partition_count, stable_layout
 from regulars.operators.encoding import SLOT_ORDER, attribute_values, tagged
 from regulars.session import concurrently
@@ -83,6 +86,13 @@ class InputEncoder:
         """Add the vector column `features`."""
         return self._stages.transform(_named(customers)).drop("_names", "_indicators")
 
+    def feature(self, position: int) -> Column:
+        """The value at one position of the feature vector."""
+        owner, *value = self.columns[position].partition("=")
+        if position < len(NUMERIC_INPUTS):
+            return F.col(owner).cast("double")
+        return (F.expr(tagged(owner)) == "".join(value)).cast("double")
+
     def with_indicator_positions(self, customers: DataFrame) -> DataFrame:
         """Add `positions`: the rising positions in `indicators` of those that are set."""
         indicated = self._stages.stages[0].transform(_named(customers))
@@ -103,10 +113,14 @@ def _named(customers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree ensemble with its encoder."""
+    """A fitted tree ensemble with its encoder.
+
+    With the `rules` of its trees, it scores without building a feature vector for each customer.
+    """
 
     encoder: InputEncoder
     ensemble: GBTClassificationModel | RandomForestClassificationModel
+    rules: list[Rule] | None = None
 
     inputs = INPUTS
     threshold = DECISION_THRESHOLD
@@ -119,13 +133,18 @@ class TreeModel:
 
     def score(self, customers: DataFrame, column: str) -> DataFrame:
         """Add each customer's churn probability as `column`."""
+        if self.rules:
+            features = sorted({*range(len(NUMERIC_INPUTS)), *compared_features(self.rules)})
+            values = F.array(*map(self.encoder.feature, features))
+            scores = map_rows(partial(_score_batch, self.rules, features), values)
+            return customers.select("*", scores[0].alias(column))
         scored = self.ensemble.transform(self.encoder.transform(customers))
         return scored.select(*customers.columns, vector_to_array("probability")[1].alias(column))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write encoder and ensemble."""
         about = {"kind": type(self.ensemble).__name__, "indicators": self.encoder.indicators}
-        files.write_json(spark, f"{folder}/encoder.json", about)
+        files.write_json(spark, f"{folder}/encoder.json", {**about, "rules": self.rules})
         self.ensemble.save(f"{folder}/trees")
 
     @classmethod
@@ -133,7 +152,13 @@ class TreeModel:
         """Read what `save` wrote."""
         about = files.read_json(spark, f"{folder}/encoder.json")
         ensemble = _MODEL_CLASSES[about["kind"]].load(f"{folder}/trees")
-        return cls(InputEncoder(about["indicators"]), ensemble)
+        return cls(InputEncoder(about["indicators"]), ensemble, about.get("rules"))
+
+
+def _score_batch(rules: list[Rule], features: list[int], rows: np.ndarray) -> np.ndarray:
+    if np.isnan(rows).any():
+        raise DataCheckError("a customer with a null or NaN numeric input cannot be scored")
+    return probabilities(rules, features, rows)[:, None]
 
 
 class TreeTrainer:
@@ -175,7 +200,10 @@ class TreeTrainer:
             partial(as_mllib_model, spark, trees, settings, len(encoder.columns))
             for trees, (settings, _) in zip(grown, requests)
         )
-        return [TreeModel(encoder, ensemble) for ensemble in concurrently(spark, *loads)]
+        return [
+            TreeModel(encoder, ensemble, rules_of(trees, settings))
+            for ensemble, trees, (settings, _) in zip(concurrently(spark, *loads), grown, requests)
+        ]
 
     def forest(self, settings: ForestSettings) -> TreeModel:
         """Fit a random forest."""
