@@ -37,8 +37,13 @@ def standardise_listings(
         F.expr("address IS NOT NULL AS has_address"),
     )
     respelled = look_up(first_row(listed, ["r_id"], "row_no"), city_aliases, "spelling", "r_id")
-    placed = respelled.withColumn("city", title_case(F.coalesce("city", "spelling")))
     filled = " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED)
-    return look_up(placed, region_map.select("city", "region"), "city", "r_id").selectExpr(
-        "r_id", *LISTING_COLUMNS, f"has_address AND {filled} AS complete"
+    # Completeness comes first, so that a filter on it does not title-case each city once more.
+    placed = (
+        respelled.withColumn("city", F.coalesce("city", "spelling"))
+        .withColumn("complete", F.expr(f"has_address AND {filled}"))
+        .withColumn("city", title_case("city"))
+    )
+    return look_up(placed, region_map.select("city", "region"), "city", "r_id").select(
+        "r_id", *LISTING_COLUMNS, "complete"
     )

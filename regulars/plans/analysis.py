@@ -1,5 +1,7 @@
 """How the stages of the analysis build on each other."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -317,18 +319,31 @@ class Analysis:
     @stage
     def risk_scores(self) -> DataFrame:
         """The training set with its split and the stack's probabilities and risk levels."""
-        customers = self.split_customers.drop(*splits.DRAWS)
+        return self._scored(self.split_customers)
+
+    def _scored(self, customers: DataFrame) -> DataFrame:
+        customers = customers.drop(*splits.DRAWS)
         return materialise(self.churn_model.score(customers, self.settings.risk_levels), "scores")
 
     @stage
     def test_scores(self) -> DataFrame:
-        """The risk scores of the test users."""
-        return self.risk_scores.where("split = 'test'")
+        """The risk scores of the test users, taken from those of all users if these are stored."""
+        if "risk_scores" in vars(self):
+            return self.risk_scores.where("split = 'test'")
+        return self._scored(self.test_customers)
 
     @stage
     def segmented_scores(self) -> DataFrame:
         """The risk scores with each user's segment."""
-        members, scores = concurrently(self.spark, lambda: self.members, lambda: self.risk_scores)
+        return self._with_segments(lambda: self.risk_scores)
+
+    @stage
+    def segmented_test_scores(self) -> DataFrame:
+        """The risk scores of the test users with each one's segment."""
+        return self._with_segments(lambda: self.test_scores)
+
+    def _with_segments(self, score: Callable[[], DataFrame]) -> DataFrame:
+        members, scores = concurrently(self.spark, lambda: self.members, score)
         return scores.join(members, "user_id", "left")
 
     def fit_models(self) -> tuple[SegmentModel, ChurnModel]:

@@ -20,8 +20,7 @@ def segment_risk_shares(
     One row per segment and level. It shows how much of the VIP segment is at risk.
     """
     analysis = Analysis(spark, data_dir, settings)
-    scores = analysis.segmented_scores.where("split = 'test'")
-    return risk.shares_by_segment(scores, analysis.segment_model)
+    return risk.shares_by_segment(analysis.segmented_test_scores, analysis.segment_model)
 
 
 def risk_feature_profile(
@@ -51,8 +50,7 @@ def risk_score_histogram(
 
     A hundred equal bins per cohort, to see where the limits of the risk levels cut.
     """
-    scores = Analysis(spark, data_dir, settings).segmented_scores
-    return risk.probability_histogram(scores.where("split = 'test'"))
+    return risk.probability_histogram(Analysis(spark, data_dir, settings).segmented_test_scores)
 
 
 def churn_rate_by_attribute(
