@@ -1,7 +1,9 @@
 """Repeated numeric passes over a table, for iterative fits that must be reproducible."""
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import starmap
 from operator import itemgetter
 from typing import Self
@@ -42,6 +44,16 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small(rows) else rows
 
 
+@cache
+def prepare_for_short_tasks() -> None:
+    """Exempt the libraries that this Python worker has loaded from garbage collection, once.
+
+    A worker collects after every task, and searching them can take longer than a pass over a block.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 class Blocks:
     """Numeric columns cached as matrices, for as long as a `with` block lasts.
 
@@ -85,6 +97,7 @@ class Blocks:
         width, tasks = self._width, self._tasks
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            prepare_for_short_tasks()
             sums: dict[int, np.ndarray] = {}
             for batch in batches:
                 for block, content in zip(*batch.columns):

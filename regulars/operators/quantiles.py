@@ -103,8 +103,11 @@ def _split(banded: DataFrame, buckets: list[Row]) -> DataFrame:
         [(b.series, b.band, b.low, b.high, b.start, b.total) for b in buckets],
         "series string, band double, low double, high double, below bigint, total bigint",
     )
+    # Plain comparisons spare nearly all values the logarithm of their band and the join.
+    near = " OR ".join(f"value >= {double(b.low)} AND value <= {double(b.high)}" for b in buckets)
     return (
-        banded.join(F.broadcast(ranges), ["series", "band"])
+        banded.where(near)
+        .join(F.broadcast(ranges), ["series", "band"])
         .where("value BETWEEN low AND high")
         .withColumn("bucket", F.expr(f"floor((value - low) / (high - low) * {_SPLITS_PER_PASS})"))
     )
