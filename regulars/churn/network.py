@@ -10,11 +10,10 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regulars.churn.augmentation import enlarge
 from regulars.churn.inputs import (
@@ -24,7 +23,7 @@ from regulars.churn.inputs import (
     NUMERIC_INPUTS,
     TrainingSide,
 )
-from regulars.functions.matrices import map_rows, vector
+from regulars.functions.matrices import in_chunks, map_rows, vector
 from regulars.operators.blocks import Blocks
 from regulars.operators.checks import require_finite
 from regulars.operators.scaling import Scaler, fit_standard_scalers, unscaled
@@ -39,6 +38,7 @@ _TASK_GRAIN = 300
 _BETA1, _BETA2 = 0.9, 0.999
 _MIN_STEPS_PER_EPOCH = 8
 _MAX_BATCH_ROWS = 1024
+_DRAWS_PER_CHUNK = 2**16
 
 
 @dataclass(frozen=True)
@@ -93,11 +93,16 @@ class NetModel:
     def predict(self, logged: np.ndarray) -> np.ndarray:
         """Churn probabilities for a matrix of logged inputs."""
         *hidden, last = _layers(self.weights, self.settings)
-        signal = self.standardise(logged)
-        for layer in hidden:
-            signal = np.maximum(signal @ layer[:-1] + layer[-1], 0)
+
+        def logits(signal: np.ndarray) -> np.ndarray:
+            for layer in hidden:
+                signal = np.maximum(signal @ layer[:-1] + layer[-1], 0)
+            return signal @ last[:-1] + last[-1]
+
+        if not len(logged):
+            return np.empty(0)
         # Rounding removes the last-bit noise that depends on a row's place in its batch.
-        return _sigmoid(signal @ last[:-1] + last[-1]).ravel().round(10)
+        return _sigmoid(in_chunks(logits, self.standardise(logged))).ravel().round(10)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write settings, scaler, weights and training losses."""
@@ -171,8 +176,7 @@ def _scalers_without(side: TrainingSide, parts: list[int]) -> dict[int, Scaler]:
     """For each part, the scaler of the train users outside it."""
     for part in parts:
         side.require_both_classes(part)
-    copies = side.rows.withColumn("held_out", F.explode(F.lit(parts))).where("part != held_out")
-    scalers = fit_standard_scalers(copies, "held_out", NUMERIC_INPUTS, LOGGED_INPUTS)
+    scalers = fit_standard_scalers(side.rows, "part", NUMERIC_INPUTS, LOGGED_INPUTS, parts)
     return {part: scaler.rounded() for part, scaler in scalers.items()}
 
 
@@ -196,35 +200,75 @@ def _batch_size(rows: int) -> int:
     return min(rows // _MIN_STEPS_PER_EPOCH + 1, _MAX_BATCH_ROWS)
 
 
+@dataclass
+class _Masks:
+    """Reads which units are kept from `bits`, where `_short_draws` would draw their numbers."""
+
+    bits: np.ndarray
+    position: int
+
+    def take(self, count: int) -> np.ndarray:
+        byte, skipped = divmod(self.position, 8)
+        self.position += count + count % 2
+        return np.unpackbits(self.bits[byte:], count=skipped + count)[skipped:].view(bool)
+
+
+class _SharedDraws:
+    """The dropout of an epoch, drawn once for all nets whose generators have the same seed.
+
+    Each net first shuffles its own users, so each goes on from another place in the same stream.
+    """
+
+    def __init__(self, seed: tuple[int, ...], dropout: float, rows: int, units: int):
+        # A shuffle takes under two 32-bit numbers a row on average; this leaves room for four.
+        lead = 8 * rows + 4096
+        self._lead = _short_draws(lead, np.random.default_rng(seed)).tobytes()
+        random = np.random.default_rng(seed)
+        starts = range(0, lead + rows * units, _DRAWS_PER_CHUNK)
+        chunks = [np.packbits(_kept(_DRAWS_PER_CHUNK, dropout, random)) for _ in starts]
+        self._bits = np.concatenate(chunks)
+
+    def after(self, random: np.random.Generator) -> _Masks:
+        """The masks from the place that a generator has reached, found by its next 128 bits."""
+        return _Masks(self._bits, self._lead.index(_short_draws(8, random).tobytes()) // 2)
+
+
 def _train_block(
     fits: list[tuple[NetModel, np.ndarray, int]], seed: int, block: np.ndarray
 ) -> np.ndarray:
     """Per net: the block's users, their summed loss, and new weights and moments times users."""
     results, block = [], np.asfortranarray(block)
     rows = block[:, 1:].astype(np.float32, order="C")
+    shared_draws = lru_cache(maxsize=1)(_SharedDraws)
     for net, moments, held_out in fits:
-        random = np.random.default_rng([seed, len(net.losses), len(block)])
+        epoch_seed = (seed, len(net.losses), len(block))
+        units = sum(units + units % 2 for _, units in net.settings.shapes[:-1])
+        draws = shared_draws(epoch_seed, net.settings.dropout, len(block), units)
         rows[:, 1:] = net.standardise(block[:, 2:])
         examples = rows.compress(block[:, 0] != held_out, axis=0)
         state = np.vstack([net.weights, moments], dtype=np.float32)
-        loss = _adam_epoch(net, state, examples, random)
+        loss = _adam_epoch(net, state, examples, np.random.default_rng(epoch_seed), draws)
         results += [[len(examples), loss], len(examples) * state.ravel().astype(np.float64)]
     return np.concatenate(results)
 
 
 def _adam_epoch(
-    net: NetModel, state: np.ndarray, examples: np.ndarray, random: np.random.Generator
+    net: NetModel,
+    state: np.ndarray,
+    examples: np.ndarray,
+    random: np.random.Generator,
+    draws: _SharedDraws,
 ) -> float:
     """Advance weights and moments by an epoch of Adam (Kingma and Ba, 2015); returns its loss."""
     settings, (weights, momentum, energy) = net.settings, state
     gradient = np.zeros_like(weights)
     layers, slopes = _layers(weights, settings), _layers(gradient, settings)
     order, size, loss = random.permutation(len(examples)), _batch_size(len(examples)), 0.0
-    starts = range(0, len(order), size)
+    starts, masks = range(0, len(order), size), draws.after(random)
     for step, start in enumerate(starts, start=len(net.losses) * len(starts) + 1):
         batch = examples.take(order[start : start + size], axis=0)
         labels, inputs = batch[:, :1], batch[:, 1:]
-        loss += _backpropagate(layers, slopes, inputs, labels, settings.dropout, random)
+        loss += _backpropagate(layers, slopes, inputs, labels, settings.dropout, masks)
         momentum += (1 - _BETA1) * (gradient - momentum)
         energy += (1 - _BETA2) * (gradient * gradient - energy)
         rate = settings.learning_rate * math.sqrt(1 - _BETA2**step) / (1 - _BETA1**step)
@@ -246,20 +290,27 @@ def _short_draws(count: int, random: np.random.Generator) -> np.ndarray:
     return drawn.view(np.uint16)[:count]
 
 
+def _kept(count: int, dropout: float, random: np.random.Generator | _Masks) -> np.ndarray:
+    """Which of the next `count` units do not drop out."""
+    if isinstance(random, _Masks):
+        return random.take(count)
+    return _short_draws(count, random) >= int(dropout * 2**16)
+
+
 def _backpropagate(
     layers: list[np.ndarray],
     slopes: list[np.ndarray],
     inputs: np.ndarray,
     labels: np.ndarray,
     dropout: float,
-    random: np.random.Generator,
+    random: np.random.Generator | _Masks,
 ) -> float:
     """Write the gradient of the mean cross-entropy into `slopes` and return the summed loss."""
     signals, gates = [inputs], []
     for layer in layers[:-1]:
         raw = signals[-1] @ layer[:-1]
         raw += layer[-1]
-        kept = _short_draws(raw.size, random).reshape(raw.shape) >= int(dropout * 2**16)
+        kept = _kept(raw.size, dropout, random).reshape(raw.shape)
         kept &= raw > 0
         gate = kept.view(np.uint8).astype(np.float32)
         gate *= np.float32(1 / (1 - dropout))

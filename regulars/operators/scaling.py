@@ -1,5 +1,6 @@
 """Feature scaling with statistics that are fitted once and applied as plain expressions."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -66,22 +67,49 @@ def fit_standard_scaler(
 
 
 def fit_standard_scalers(
-    rows: DataFrame, by: str, features: Sequence[str], logged: Sequence[str] = ()
+    rows: DataFrame,
+    by: str,
+    features: Sequence[str],
+    logged: Sequence[str] = (),
+    held_out: Sequence[Any] | None = None,
 ) -> dict[Any, Scaler]:
-    """One standard scaler for each of the few values of `by`, in a single pass."""
+    """One standard scaler for each of the few values of `by`, in a single pass.
+
+    Given `held_out` values, each of these gets the scaler of the rows with any other value instead.
+    """
     groups = rows.groupBy(by).agg(*map(F.expr, _moments(features, logged))).collect()
-    return {group[by]: _standard_scaler(group, features, logged) for group in groups}
+    if held_out is None:
+        return {group[by]: _standard_scaler(group, features, logged) for group in groups}
+
+    def without(value: Any) -> dict[str, list]:
+        others = [group for group in groups if group[by] not in (value, None)]
+        return {name: _pooled([group[name] for group in others]) for name in features}
+
+    return {value: _standard_scaler(without(value), features, logged) for value in held_out}
 
 
 def _moments(features: Sequence[str], logged: Sequence[str]) -> list[str]:
-    template = "array(avg({0}), stddev_pop({0}), min({0}), max({0})) AS {1}"
+    template = "array(count({0}), avg({0}), stddev_pop({0}), min({0}), max({0})) AS {1}"
     return [template.format(unscaled(name, logged), name) for name in features]
 
 
+def _pooled(groups: list[list]) -> list:
+    """The `_moments` of one feature over several groups, from those of each."""
+    filled = sorted(group for group in groups if group[0])
+    if not filled:
+        return [0, None, None, None, None]
+    sizes, means, deviations, lows, highs = zip(*filled)
+    total = sum(sizes)
+    mean = sum(size * own for size, own in zip(sizes, means)) / total
+    spreads = (math.hypot(deviation, own - mean) for deviation, own in zip(deviations, means))
+    shares = (math.sqrt(size / total) * spread for size, spread in zip(sizes, spreads))
+    return [total, mean, math.hypot(*shares), min(lows), max(highs)]
+
+
 def _standard_scaler(moments: Any, features: Sequence[str], logged: Sequence[str]) -> Scaler:
     centres, scales = {}, {}
     for name in features:
-        mean, deviation, low, high = moments[name]
+        _, mean, deviation, low, high = moments[name]
         # The extremes decide what is constant; the mean of equal values can carry rounding noise.
         centres[name], scales[name] = (low, 1.0) if low == high else (mean, deviation or 1.0)
     return Scaler(centres, scales, list(logged))
