@@ -47,8 +47,11 @@ class Bins(NamedTuple):
         """Per group of inputs, one number for each user's class and bins."""
         inputs, codes = iter(bins), []
         for sizes in self.groups:
-            code = np.ravel_multi_index([churn, *(next(inputs) for _ in sizes)], [2, *sizes])
-            codes.append(code.astype(np.min_scalar_type(2 * np.prod(sizes))))
+            code = churn.astype(np.min_scalar_type(2 * np.prod(sizes)))
+            for size in sizes:
+                code *= size
+                code += next(inputs)
+            codes.append(code)
         return codes
 
 

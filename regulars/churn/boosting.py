@@ -9,7 +9,7 @@ With fewer blocks of users than cores, the models of a block are dealt over seve
 """
 
 import math
-from collections.abc import Generator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from pyspark import RDD
 
 from regulars.churn.bins import Bins, fit_cuts
 from regulars.churn.inputs import TrainingSide
-from regulars.operators.blocks import FAN_IN, ordered_sum
+from regulars.operators.blocks import FAN_IN, ordered_sum, prepare_for_short_tasks
 from regulars.operators.iteration import Generations
 from regulars.sources.scratch import scratch_scope
 
@@ -90,10 +90,11 @@ class Node:
 
 
 class _Question(NamedTuple):
-    """The nodes of a tree whose histograms a model needs next."""
+    """The nodes of a tree whose histograms a model needs next, and if it lacks their users."""
 
     tree: int
     paths: list[Path]
+    count_users: bool = True
 
 
 class _Answers(dict[int, np.ndarray]):
@@ -120,18 +121,18 @@ def boost(
     cuts = fit_cuts(side, blocks.values(), sorted({part for _, part in requests}), seed)
     bins, seed = {part: Bins(own, category_counts) for part, own in cuts.items()}, seed % 2**64
     models = [_Model(settings, bins[part], side, part, seed) for settings, part in requests]
-    fits = [(part, settings.row_share, bins[part].groups) for settings, part in requests]
+    fits = [(settings.row_share, bins[part]) for settings, part in requests]
     parts, growing = [part for _, part in requests], [model.grow() for model in models]
     questions, passes = {at: next(growth) for at, growth in enumerate(growing)}, 0
     spark = side.rows.sparkSession
     with scratch_scope(spark), Generations(spark) as generations:
         shares = _shared_out(blocks, len(models))
-        users = generations.advance(shares.mapValues(partial(_binned, bins, parts)))
+        users = generations.advance(shares.flatMapValues(partial(_binned, bins, parts)))
         while questions:
             passes += 1
             if passes % _PASSES_PER_UPDATE == 0:
                 newer = {at: models[at].take_newer() for at in questions}
-                users = generations.advance(users.mapValues(partial(_updated, parts, newer)))
+                users = generations.advance(users.mapValues(partial(_updated, newer)))
             asked = {at: (*fits[at], models[at].newer, *own) for at, own in questions.items()}
             sums = ordered_sum(users.map(partial(_histograms, asked, seed)))
             for at, question in list(questions.items()):
@@ -177,8 +178,13 @@ class _Model:
 
     def grow(self) -> Generator[_Question | None, np.ndarray, None]:
         """Grow all trees, pausing for the histograms of each level. The last yield is None."""
+        users = None
         for tree in range(self._settings.trees):
-            (histogram,) = yield _Question(tree, [()])
+            # Without draws, the roots of all trees have the same users in each bin.
+            count_users = users is None or self._settings.row_share < 1
+            (histogram,) = yield _Question(tree, [()], count_users)
+            users = histogram[0] if count_users else users
+            histogram = np.array([users, histogram[1]])
             root = self._node(self._totals(histogram), tree)
             level = [(root, 1, (), histogram)]
             for depth in range(1, self._settings.max_depth + 1):
@@ -255,20 +261,24 @@ def _shared_out(blocks: RDD, models: int) -> RDD:
     return shares.partitionBy(count * ways) if ways > 1 else shares
 
 
-def _binned(bins: dict[int, Bins], parts: list[int], share: tuple) -> tuple[int, dict, dict]:
-    """A block as the users outside each held-out part, and each model's margins for its users."""
-    (number, block, models), users = share, {}
+def _binned(bins: dict[int, Bins], parts: list[int], share: tuple) -> Iterator[tuple]:
+    """Per held-out part: the block's number, and the classes, bins and margins of its other users.
+
+    Every pass reads these records anew, so they are small and a task holds one at a time.
+    """
+    number, block, models = share
+    inputs = np.ascontiguousarray(block.T)
     for part in {parts[at] for at in models}:
-        own, columns = bins[part], block[block[:, 0] != part].T
-        churn, numbers = columns[1].astype(np.int8), own.of(columns[2:])
-        users[part] = 2 * churn - 1, numbers, own.combined(numbers, churn)
-    return number, users, {at: np.zeros(len(users[parts[at]][0])) for at in models}
+        others = inputs[0] != part
+        signs = 2 * inputs[1, others].astype(np.int8) - 1
+        margins = {at: np.zeros(len(signs)) for at in models if parts[at] == part}
+        yield number, signs, bins[part].of(inputs[2:]).compress(others, axis=1), margins
 
 
-def _updated(parts: list[int], newer: dict[int, list], block: tuple) -> tuple[int, dict, dict]:
-    number, users, margins = block
+def _updated(newer: dict[int, list], users: tuple) -> tuple:
+    number, signs, bins, margins = users
     kept = margins.keys() & newer.keys()
-    return number, users, {at: _added(margins[at], newer[at], users[parts[at]][1]) for at in kept}
+    return number, signs, bins, {at: _added(margins[at], newer[at], bins) for at in kept}
 
 
 def _goes_right(test: Test, bins: np.ndarray) -> np.ndarray:
@@ -295,11 +305,12 @@ def _added(margins: np.ndarray, outlines: list, bins: np.ndarray) -> np.ndarray:
 
 def _histograms(asked: dict[int, tuple], seed: int, keyed: tuple) -> tuple[int, _Answers]:
     """A task's share of the histograms that are asked for, in one flat array per model."""
-    task, (block, users, margins) = keyed
-    answers = _Answers()
+    prepare_for_short_tasks()
+    task, (block, signs, bins, margins) = keyed
+    answers, codes = _Answers(), None
     for at in margins.keys() & asked.keys():
-        part, row_share, groups, newer, tree, paths = asked[at]
-        (signs, bins, codes), found = users[part], []
+        row_share, layout, newer, tree, paths, count_users = asked[at]
+        codes, groups, found = codes or layout.combined(bins, signs > 0), layout.groups, []
         current, drawn = _added(margins[at], newer, bins), np.ones(len(signs), bool)
         if row_share < 1:
             random = np.random.default_rng([seed, tree, 0, block])
@@ -310,16 +321,22 @@ def _histograms(asked: dict[int, tuple], seed: int, keyed: tuple) -> tuple[int,
                 reaches = reaches & (_goes_right(test, bins) == right)
             rows = slice(None) if reaches.all() else np.flatnonzero(reaches)
             errors = 1 / (1 + np.exp(2 * signs[rows] * current[rows]))
-            counted = (_marginals(code[rows], errors, sizes) for code, sizes in zip(codes, groups))
+            counted = (
+                _marginals(code[rows], errors, sizes, count_users)
+                for code, sizes in zip(codes, groups)
+            )
             found.append(np.hstack([one for group in counted for one in group]).ravel())
         answers[at] = np.concatenate(found)
     return task, answers
 
 
-def _marginals(codes: np.ndarray, errors: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+def _marginals(
+    codes: np.ndarray, errors: np.ndarray, sizes: list[int], count_users: bool
+) -> list[np.ndarray]:
     """Per input of a group: users and summed errors by class, as four rows over its bins."""
     codes, cells = codes.astype(np.intp), 2 * math.prod(sizes)
-    joint = np.array([np.bincount(codes, weights, cells) for weights in (None, errors)], float)
+    users = np.bincount(codes, None, cells) if count_users else np.zeros(cells)
+    joint = np.array([users, np.bincount(codes, errors, cells)], float)
     return [
         np.einsum("ijkl->ik", joint.reshape(4, math.prod(sizes[:at]), size, -1))
         for at, size in enumerate(sizes)
